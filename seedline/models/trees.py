@@ -1,0 +1,104 @@
+"""What one task of the random forest does: grow a few trees on weighted categories, or ask them."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+# Gini gains below this share of a node's weight are rounding noise.
+_SMALLEST_GAIN = 1e-12
+
+
+class Trees(NamedTuple):
+    """Binary trees in flat arrays over their nodes, the roots first.
+
+    A row at node ``n`` whose ``feature[n]`` has category ``c`` finds ``n * categories + c`` in the sorted
+    ``branches`` and moves to the matching entry of ``children``. Without one, it takes ``majority[n]``.
+    """
+
+    feature: np.ndarray
+    majority: np.ndarray
+    branches: np.ndarray
+    children: np.ndarray
+
+
+def _tally(group: np.ndarray, label: np.ndarray, weight: np.ndarray, groups: int, classes: int) -> np.ndarray:
+    return np.bincount(group * classes + label, weight, groups * classes).reshape(groups, classes)
+
+
+def _purity(counts: np.ndarray) -> np.ndarray:
+    """Weight times one minus Gini impurity, for each row of class counts."""
+    return np.einsum("ij,ij->i", counts, counts) / np.maximum(counts.sum(axis=1), 1)
+
+
+def _best_cuts(
+    node: np.ndarray, code: np.ndarray, label: np.ndarray, weight: np.ndarray, totals: np.ndarray, categories: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best split of one feature: its gain, then its branches and which of them go right.
+
+    A node's categories are lined up by their share of its commonest class and cut at the best point.
+    """
+    branches, branch = np.unique(node * categories + code, return_inverse=True)
+    counts = _tally(branch, label, weight, len(branches), totals.shape[1])
+    owner, position = branches // categories, np.arange(len(branches))
+    lineup = np.lexsort((counts[position, totals.argmax(axis=1)[owner]] / counts.sum(axis=1), owner))
+    left = counts[lineup].cumsum(axis=0) - (totals.cumsum(axis=0) - totals)[owner]
+    gain = _purity(left) + _purity(totals[owner] - left) - _purity(totals)[owner]
+    cut = np.lexsort((-gain, owner))[np.searchsorted(owner, np.arange(len(totals)))]
+    return gain[cut], branches[lineup], position > cut[owner]
+
+
+def grow(
+    codes: np.ndarray, labels: np.ndarray, weights: np.ndarray, categories: int, random: np.random.Generator
+) -> tuple[Trees, np.ndarray]:
+    """Grow one full tree per row of ``weights``, all a level at a time; also return each feature's Gini gain.
+
+    ``codes`` holds a category per case and feature. Every node tries the square root of the features.
+    """
+    features, classes = codes.shape[1], labels.max() + 1
+    node, case = np.nonzero(weights)
+    weight, width, first = weights[node, case], len(weights), 0
+    levels, feature_gains = [], np.zeros(features)
+    while width:
+        totals = _tally(node, labels[case], weight, width, classes)
+        tried = random.random((width, features)).argsort(axis=1).T[: int(features**0.5)]
+        cuts = [_best_cuts(node, codes[case, it[node]], labels[case], weight, totals, categories) for it in tried]
+        gains = np.array([cut[0] for cut in cuts])
+        choice, gain = gains.argmax(axis=0), gains.max(axis=0)
+        feature, splits = tried[choice, np.arange(width)], gain > _SMALLEST_GAIN * totals.sum(axis=1)
+        feature_gains += np.bincount(feature[splits], gain[splits], features)
+
+        attempt = np.repeat(np.arange(len(cuts)), [len(cut[1]) for cut in cuts])
+        branches, goes_right = (np.concatenate([cut[part] for cut in cuts]) for part in (1, 2))
+        kept = np.flatnonzero((attempt == choice[branches // categories]) & splits[branches // categories])
+        kept = kept[branches[kept].argsort()]
+        branches = branches[kept]
+        children = 2 * (splits.cumsum() - 1)[branches // categories] + goes_right[kept]
+        levels.append((feature, totals.argmax(axis=1), branches + first * categories, children + first + width))
+
+        node, case, weight = (column[splits[node]] for column in (node, case, weight))
+        node = children[np.searchsorted(branches, node * categories + codes[case, feature[node]])]
+        first, width = first + width, 2 * int(splits.sum())
+    return Trees(*map(np.concatenate, zip(*levels, strict=True))), feature_gains
+
+
+def classify(trees: Trees, roots: int, codes: np.ndarray, categories: int) -> np.ndarray:
+    """The class that each of the ``roots`` trees gives each case, as trees by cases."""
+    node, case = np.divmod(np.arange(roots * len(codes)), len(codes))
+    moving = np.arange(len(node) if len(trees.branches) else 0)
+    while len(moving):
+        wanted = node[moving] * categories + codes[case[moving], trees.feature[node[moving]]]
+        slot = np.searchsorted(trees.branches, wanted).clip(max=len(trees.branches) - 1)
+        found = trees.branches[slot] == wanted
+        moving = moving[found]
+        node[moving] = trees.children[slot[found]]
+    return trees.majority[node].reshape(roots, len(codes))
+
+
+def count_votes(picks: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum the ``counted`` picks over the trees, as parallel arrays of case, class and votes."""
+    tree, case = np.nonzero(counted)
+    votes = _tally(case, picks[tree, case], None, picks.shape[1], picks.max() + 1)
+    case, label = np.nonzero(votes)
+    return case, label, votes[case, label]
