@@ -11,8 +11,10 @@ from seedline.plans import (
     favorites,
     forecasters,
     history,
+    history_steps,
     ingestion,
     maintenance,
+    matchup_steps,
     matchups,
     quality,
     seasons,
@@ -35,6 +37,8 @@ JOB_MODULES = (
     aggregates,
     feeds,
     predictions,
+    matchup_steps,
+    history_steps,
 )
 
 

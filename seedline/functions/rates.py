@@ -11,20 +11,20 @@ PROBABILITY_CLIP = 1e-7
 
 def win_share(wins: str = "wins", losses: str = "losses") -> Column:
     """Share of games won, from 0 to 1; null without games."""
-    return F.try_divide(wins, F.col(wins) + F.col(losses))
+    return F.expr(f"try_divide({wins}, {wins} + {losses})")
 
 
-def blended_mean(wins: Column, mean_in_wins: Column, losses: Column, mean_in_losses: Column) -> Column:
-    """Per-game mean from the means in wins and in losses; null if either of them is.
+def blended_mean(wins: str, mean_in_wins: str, losses: str, mean_in_losses: str) -> Column:
+    """Per-game mean from the means in wins and in losses (columns or aggregates); null if either is.
 
     Unlike a plain mean, it weighs each outcome by all its games, also those whose value is missing.
     """
-    return F.try_divide(wins * mean_in_wins + losses * mean_in_losses, wins + losses)
+    return F.expr(f"try_divide({wins} * {mean_in_wins} + {losses} * {mean_in_losses}, {wins} + {losses})")
 
 
 def margin(score: str, other_score: str) -> Column:
     """Difference of two scores, wide enough for any pair of 32-bit values."""
-    return F.col(score).cast("bigint") - F.col(other_score)
+    return F.expr(f"bigint({score}) - {other_score}")
 
 
 def total_if(condition: Column, amount: Column | str) -> Column:

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 
-def strict_integer(text: Column, data_type: str) -> Column:
-    """Read an optional minus and digits. Spaces, signs and decimals that a cast lets by give null."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type))
+def quoted(name: str) -> str:
+    """A column name made safe for use in a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def strict_integer(text: str, data_type: str) -> Column:
+    """Read an optional minus and digits. The spaces and plus sign that a cast lets by give null."""
+    return F.expr(f"if({quoted(text)} RLIKE r'{WHOLE_NUMBER}', try_cast({quoted(text)} AS {data_type}), NULL)")
 
 
 def plain_name(name: str) -> Column:
@@ -36,6 +41,6 @@ def folded_name(name: str) -> Column:
     return F.trim(F.regexp_replace(unaccented, r"[\s\p{Z}]+", " "))
 
 
-def names_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, as an array. A null condition does not apply."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+def names_that_apply(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, as an array. A null condition does not apply."""
+    return F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in conditions.items()]))

@@ -185,6 +185,14 @@ class Forest:
         judged = self.bags.join(_elect(votes), "case", "left").groupBy(F.col("actual").alias(self.label))
         return judged.agg(F.sum("rows").alias("games"), total_if(wrong, "rows").alias("errors"))
 
+    def split_counts(self) -> DataFrame:
+        """Per feature in use, the number of nodes that split on it and how many of those are roots."""
+        splitting = F.expr("array_distinct(transform(branches, branch -> branch div (size(categories) + 1)))")
+        nodes = self.groves.withColumn("node", F.explode(splitting))
+        return nodes.groupBy(F.lit(list(self.features))[F.col("feature")[F.col("node")]].alias("feature")).agg(
+            F.count("*").alias("splits"), F.count_if(F.col("node") < F.col("roots")).alias("root_splits")
+        )
+
     def impurity_importance(self) -> DataFrame:
         """Each feature's share of the fall in Gini impurity over all splits; 0 if no tree has any."""
         sums = self.groves.agg(*[F.sum(F.col("gains")[index]) for index in range(len(self.features))]).first()

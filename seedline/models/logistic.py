@@ -1,12 +1,16 @@
-"""Ridge logistic regression: the repeatable baseline for a 0/1 label."""
+"""Ridge logistic regression: the repeatable baseline for a 0/1 label.
+
+With a few dozen features at most, Newton's method reaches the exact optimum in about six passes,
+each a single aggregation. MLlib's L-BFGS needs several times as many and stops short of it.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,37 @@ from seedline.operators.features import Scaling
 # The objective is the mean log loss plus this much of the sum of squared weights.
 WEIGHT_PENALTY = 0.005
 
+# After a Newton step this small, the remaining error is about its square.
+_LAST_STEP = 1e-6
+_MAX_PASSES = 100
+
+
+def _logit(inputs: Column, weights: Sequence[float], intercept: float) -> Column:
+    terms = F.zip_with(inputs, F.lit(np.array(weights, float)), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(float(intercept)), lambda total, term: total + term)
+
+
+def _loss_and_derivatives(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss with its gradient and Hessian; the intercept is the last coefficient."""
+    inputs = [*(f"x[{index}]" for index in range(len(coefficients) - 1)), "1"]
+    upper = np.triu_indices(len(inputs))
+    slopes = [f"sum((p - y) * {value})" for value in inputs]
+    bends = [f"sum(p * (1 - p) * {inputs[row]} * {inputs[column]})" for row, column in zip(*upper, strict=True)]
+    rows, loss, gradient, curvature = (
+        examples.withColumn("logit", _logit(F.col("x"), coefficients[:-1], coefficients[-1]))
+        .selectExpr("*", "1 / (1 + exp(-logit)) AS p")
+        .selectExpr(
+            "count(*)",
+            "sum(greatest(logit, 0) - y * logit + log1p(exp(-abs(logit))))",
+            f"array({', '.join(slopes)})",
+            f"array({', '.join(bends)})",
+        )
+        .first()
+    )
+    hessian = np.zeros((len(inputs), len(inputs)))
+    hessian[upper] = hessian.T[upper] = curvature
+    return loss / rows, np.array(gradient) / rows, hessian / rows
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -25,25 +60,31 @@ class Logistic:
     intercept: float
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, features: Sequence[str], label: str, penalty: float = WEIGHT_PENALTY
-    ) -> Logistic:
-        """Fit to convergence. Without training rows all weights are 0."""
-        scaling = Scaling.fit(train, features)
-        if not scaling.rows:
-            return cls(scaling, [0.0] * len(features), 0.0)
-        binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        examples = train.select(
-            array_to_vector(scaling.inputs()).alias("features"),
-            F.col(label).cast("double").alias("label", metadata=binary),
-        )
-        # MLlib halves the sum of squares that its parameter multiplies.
-        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500)
-        model = learner.fit(examples)
-        return cls(scaling, model.coefficients.toArray().tolist(), model.intercept)
+    def fit(cls, train: DataFrame, features: Sequence[str], label: str, penalty: float = WEIGHT_PENALTY) -> Logistic:
+        """Fit to convergence, reading ``train`` once per pass. Without training rows all weights are 0."""
+        scaling, no_weights = Scaling.fit(train, features), [0.0] * len(features)
+        share = train.agg(F.avg(label)).first()[0]
+        if share in (None, 0, 1):
+            return cls(scaling, no_weights, {None: 0.0, 0: -math.inf, 1: math.inf}[share])
+
+        examples = train.select(scaling.inputs().alias("x"), F.col(label).alias("y"))
+        ridge = np.diag([2 * penalty] * len(features) + [0.0])
+        coefficients = np.array([*no_weights, math.log(share / (1 - share))])
+        best, step = math.inf, np.zeros_like(coefficients)
+        for _ in range(_MAX_PASSES):
+            loss, gradient, hessian = _loss_and_derivatives(examples, coefficients)
+            objective = loss + coefficients @ ridge @ coefficients / 2
+            if objective > best and not math.isclose(objective, best):
+                # The last step overshot, so half of it is taken back.
+                step /= 2
+                coefficients += step
+                continue
+            best, step = objective, np.linalg.solve(hessian + ridge, gradient + ridge @ coefficients)
+            coefficients -= step
+            if np.abs(step).max() < _LAST_STEP:
+                return cls(scaling, coefficients[:-1].tolist(), float(coefficients[-1]))
+        raise RuntimeError(f"Logistic regression did not converge in {_MAX_PASSES} passes.")
 
     def probability(self) -> Column:
         """The chance of label 1, as a plain expression over the feature columns."""
-        values = [F.coalesce(value, F.lit(0.0)) for value in self.scaling.columns().values()]
-        logit = sum((value * weight for value, weight in zip(values, self.weights, strict=True)), self.intercept)
-        return 1 / (1 + F.exp(-logit))
+        return 1 / (1 + F.exp(-_logit(self.scaling.inputs(), self.weights, self.intercept)))

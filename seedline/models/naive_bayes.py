@@ -7,15 +7,14 @@ every fold of a cross-validation, every year of a backtest, or a stream.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedline.functions.text import quoted
 from seedline.operators.joins import lookup
-from seedline.session import materialize
+from seedline.session import scratch_table
 
 # The class totals are kept as a feature of this name, whose one value is the empty text.
 PRIOR = "prior"
@@ -26,75 +25,55 @@ PROBABILITY_FLOOR = 0.001
 # Classes that score within this fraction of the best are tied, and the first of them is predicted.
 TIE_TOLERANCE = 1e-9
 
+# Which parts train a part's model: all the others (cross-validation) or those before it (a backtest).
+OTHER_PARTS = "sum({count}) OVER (PARTITION BY feature, value) - {count}"
+EARLIER_PARTS = "sum({count}) OVER (PARTITION BY feature, value ORDER BY {part}) - {count}"
+
 
 def count_values(rows: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Train: the number of ``games`` per feature, non-null value and class. Works on a stream as well."""
-    texts = {PRIOR: F.lit(""), **{name: F.col(name).cast("string") for name in features}}
+    texts = {PRIOR: F.lit(""), **{name: F.expr(f"string({quoted(name)})") for name in features}}
     long = rows.withColumns(texts).unpivot([*by, label], list(texts), "feature", "value")
-    return long.dropna(subset=["value", label]).groupBy(*by, "feature", "value", label).agg(F.count("*").alias("games"))
+    return long.dropna(subset=["value", label]).groupBy(*by, "feature", "value", label).agg(F.expr("count(*) AS games"))
 
 
 def with_probabilities(counts: DataFrame, label: str) -> DataFrame:
     """Add each value's ``probability`` given its class; for the prior, each class's share of all rows."""
-    within = F.when(F.col("feature") == PRIOR, "").otherwise(F.col(label).cast("string"))
-    counts = materialize(counts).withColumn("within", within)
-    totals = counts.groupBy("feature", "within").agg(F.sum("games").alias("total"))
+    counts = scratch_table(counts).withColumn("within", F.expr(f"if(feature = '{PRIOR}', '', string({quoted(label)}))"))
+    totals = counts.groupBy("feature", "within").agg(F.expr("sum(games) AS total"))
     shares = lookup(counts, totals, ["feature", "within"])
-    return shares.select("feature", "value", label, "games", (F.col("games") / F.col("total")).alias("probability"))
-
-
-def from_other_parts(part: str) -> Callable[[str], Column]:
-    """Train the model of each ``part`` on all the others, as in cross-validation."""
-    return lambda count: F.sum(count).over(Window.partitionBy("feature", "value")) - F.col(count)
-
-
-def from_earlier_parts(part: str) -> Callable[[str], Column]:
-    """Train the model of each ``part`` on those that sort before it, as in a backtest."""
-    earlier = Window.partitionBy("feature", "value").orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    return lambda count: F.coalesce(F.sum(count).over(earlier), F.lit(0))
+    return shares.select("feature", "value", label, "games", F.expr("games / total AS probability"))
 
 
 class NaiveBayes:
     """A model ready for scoring: per feature and value, one log-probability for each of ``classes``.
 
-    With ``part``, the counts must have been taken by that column and each of its values gets a model
-    of its own. ``training`` (``from_other_parts`` or ``from_earlier_parts``) says whose counts it uses.
+    With ``part``, the counts must have been taken by that column, and each of its values gets a model
+    of its own from the parts that ``trained_on`` selects.
     """
 
     def __init__(
-        self,
-        counts: DataFrame,
-        label: str,
-        classes: Sequence,
-        part: str | None = None,
-        training: Callable[[str], Callable[[str], Column]] = from_other_parts,
+        self, counts: DataFrame, label: str, classes: Sequence, part: str | None = None, trained_on: str = OTHER_PARTS
     ):
-        self.classes = list(classes)
+        self.classes = F.lit(list(classes))
         self.by = [part] if part else []
-        tallies = [f"class_{number}" for number in range(len(self.classes))]
+        keys, tallies = [*self.by, "feature", "value"], [f"class_{number}" for number in range(len(classes))]
         # The second grouping set yields each feature's class totals, as a row without a value.
-        keys = [*self.by, "feature", "value"]
-        wide = counts.groupingSets([keys, keys[:-1]], *keys).agg(
-            *[
-                F.sum(F.when(F.col(label) == value, F.col("games")).otherwise(0)).alias(name)
-                for name, value in zip(tallies, self.classes, strict=True)
-            ]
-        )
-        trained = map(training(part), tallies) if part else tallies
-        wide = materialize(wide.select(*keys, F.array(*trained).alias("counts")).where("array_max(counts) > 0"))
-        totals = wide.where(F.col("value").isNull()).select(*keys[:-1], F.col("counts").alias("totals"))
-
-        def log_share(count: Column, total: Column) -> Column:
-            # Priors stay unnormalized, which scales all classes alike. A class that never trained is out.
-            prior = F.when(count > 0, F.log(count)).otherwise(-math.inf)
-            likelihood = F.log(F.when(count > 0, count / total).otherwise(PROBABILITY_FLOOR))
-            return F.when(F.col("feature") == PRIOR, prior).otherwise(likelihood)
-
-        self.log_shares = materialize(
-            lookup(wide.dropna(subset="value"), totals, keys[:-1]).select(
-                *keys, F.zip_with("counts", "totals", log_share).alias("logs")
-            )
+        wide = (
+            counts.withColumn("class_no", F.array_position(self.classes, F.col(label)) - 1)
+            .groupingSets([keys, keys[:-1]], *keys)
+            .agg(*[F.expr(f"sum(if(class_no = {number}, games, 0)) AS {name}") for number, name in enumerate(tallies)])
         )
+        if part:
+            tallies = [trained_on.format(count=name, part=quoted(part)) for name in tallies]
+        wide = wide.select(*keys, F.expr(f"array({', '.join(tallies)}) AS counts")).where("array_max(counts) > 0")
+        totals = wide.where("value IS NULL").drop("value")
+        # Priors stay unnormalized, which scales all classes alike. A class that never trained is ruled out.
+        logs = f"""zip_with(counts, all_counts, (n, total) -> CASE
+            WHEN feature = '{PRIOR}' THEN if(n > 0, ln(n), double('-inf'))
+            ELSE ln(if(n > 0, n / total, {PROBABILITY_FLOOR}D)) END) AS logs"""
+        with_totals = lookup(wide.where("value IS NOT NULL"), totals, keys[:-1], "inner", "all_")
+        self.log_shares = scratch_table(with_totals.select(*keys, F.expr(logs)))
 
     def predict(self, rows: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
         """Add a struct per feature set with the ``predicted`` class, its ``posterior`` and all ``posteriors``.
@@ -104,39 +83,34 @@ class NaiveBayes:
         """
         priors = self._table(PRIOR).drop("value")
         if self.by:
-            scored = lookup(rows, priors, self.by, prefix="_prior_")
+            scored = lookup(rows, priors, self.by, "inner", "_prior_")
         else:
-            scored = rows.withColumn("_prior_logs", priors.scalar())
-        scored = scored.dropna(subset="_prior_logs")
-        for name in dict.fromkeys(name for features in feature_sets.values() for name in features):
-            on = {**{column: column for column in self.by}, "_value": "value"}
-            scored = scored.withColumn("_value", F.col(name).cast("string"))
-            scored = lookup(scored, self._table(name), on, prefix=f"_{name}_")
-
-        def add(total: Column, name: str) -> Column:
-            logs = F.coalesce(f"_{name}_logs", F.array_repeat(F.lit(0.0), len(self.classes)))
-            return F.zip_with(total, logs, lambda left, right: left + right)
-
-        # Each step is a projection of its own, so that no array is recomputed inside a lambda.
-        steps = [
-            lambda logs: F.struct(logs.alias("logs"), F.array_max(logs).alias("best")),
-            lambda it: F.transform(it.logs, lambda log: F.exp(log - it.best)),
-            lambda odds: F.struct(
-                odds.alias("odds"),
-                F.aggregate(odds, F.lit(0.0), lambda left, right: left + right).alias("total"),
-                (F.array_position(F.transform(odds, lambda x: x >= 1 - TIE_TOLERANCE), True) - 1).alias("first"),
-            ),
-            lambda it: F.struct(
-                F.lit(self.classes)[it.first].alias("predicted"),
-                (it.odds[it.first] / it.total).alias("posterior"),
-                F.transform(it.odds, lambda x: x / it.total).alias("posteriors"),
-            ),
-        ]
-        sums = [reduce(add, features, F.col("_prior_logs")).alias(name) for name, features in feature_sets.items()]
-        scored = scored.select(*rows.columns, *sums)
-        for step in steps:
-            scored = scored.withColumns({name: step(F.col(name)) for name in feature_sets})
-        return scored
+            scored = rows.withColumn("_prior_logs", priors.scalar()).where("_prior_logs IS NOT NULL")
+        on = {**{column: column for column in self.by}, "_value": "value"}
+        features = list(dict.fromkeys(name for names in feature_sets.values() for name in names))
+        for number, name in enumerate(features):
+            scored = scored.withColumn("_value", F.expr(f"string({quoted(name)})"))
+            scored = lookup(scored, self._table(name), on, prefix=f"_{number}_")
+
+        def log_scores(names: Sequence[str]) -> str:
+            terms = "".join(f" + coalesce(_{features.index(name)}_logs[class], 0)" for name in names)
+            return f"transform(_prior_logs, (prior, class) -> prior{terms})"
+
+        scored = scored.withColumns({name: F.expr(log_scores(names)) for name, names in feature_sets.items()})
+        scored = scored.select(*rows.columns, *feature_sets, self.classes.alias("_classes"))
+        # From log scores to a pick. Each step is its own projection, so no lambda recomputes an array.
+        for step in (
+            "named_struct('logs', {0}, 'best', array_max({0}))",
+            "transform({0}.logs, log -> exp(log - {0}.best))",
+            """named_struct('odds', {0}, 'total', aggregate({0}, 0D, (total, odds) -> total + odds),
+                            'pick', array_position(transform({0}, odds -> odds >= 1 - {1}D), true) - 1)""",
+            """named_struct('predicted', _classes[{0}.pick], 'posterior', {0}.odds[{0}.pick] / {0}.total,
+                            'posteriors', transform({0}.odds, odds -> odds / {0}.total))""",
+        ):
+            scored = scored.withColumns(
+                {name: F.expr(step.format(quoted(name), TIE_TOLERANCE)) for name in feature_sets}
+            )
+        return scored.drop("_classes")
 
     def _table(self, feature: str) -> DataFrame:
         return self.log_shares.where(F.col("feature") == feature).drop("feature")

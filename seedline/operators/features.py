@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seedline.functions.text import quoted
 from seedline.operators.joins import stack
 from seedline.operators.splits import is_train
 from seedline.sources.tables import small_table
@@ -32,22 +33,24 @@ class Scaling:
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> Scaling:
         """Measure ``features`` in one pass, skipping nulls."""
-        means, variances, rows = train.agg(
-            F.array(*map(F.avg, features)), F.array(*map(F.var_pop, features)), F.count("*")
-        ).first()
+        moments = [", ".join(f"{moment}({quoted(name)})" for name in features) for moment in ("avg", "var_pop")]
+        means, variances, rows = train.selectExpr(*[f"array({each})" for each in moments], "count(*)").first()
         spreads = [None if variance is None else math.sqrt(variance + VARIANCE_EPSILON) for variance in variances]
         return cls(list(features), means, spreads, rows)
 
     def columns(self) -> dict[str, Column]:
         """Each feature standardized; nulls stay null."""
-        return {
-            name: (F.col(name) - F.lit(center).cast("double")) / F.lit(spread).cast("double")
-            for name, center, spread in zip(self.features, self.centers, self.spreads, strict=True)
-        }
+        return dict(zip(self.features, map(F.expr, self._formulas()), strict=True))
 
     def inputs(self) -> Column:
         """The standardized features as one array, with 0 (the training mean) for what is missing."""
-        return F.array(*[F.coalesce(value, F.lit(0.0)) for value in self.columns().values()])
+        return F.expr(f"array({', '.join(f'coalesce({formula}, 0)' for formula in self._formulas())})")
+
+    def _formulas(self) -> list[str]:
+        return [
+            "double(NULL)" if center is None else f"({quoted(name)} - ({center!r}D)) / {spread!r}D"
+            for name, center, spread in zip(self.features, self.centers, self.spreads, strict=True)
+        ]
 
 
 def assemble(rows: DataFrame, features: Sequence[str], label: str, key: str) -> DataFrame:

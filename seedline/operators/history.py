@@ -41,10 +41,15 @@ def history_features(history: DataFrame, ties: Ties = "winner", min_gap: int = U
         "favorite": ("winner", "loser"),
         "underdog": ("loser", "winner"),
     }
-    return history.withColumn("game_date", parse_date("date_text")).select(
+    derived = {
+        "game_date": parse_date("date_text"),
+        "favorite_won": favorite_won,
+        "upset": is_upset(*SEED_PAIR, min_gap),
+    }
+    return history.withColumns(derived).selectExpr(
         "history_id",
         "game_date",
-        F.year("game_date").alias("year"),
+        "year(game_date) AS year",
         "round",
         "region",
         "winning_seed",
@@ -52,10 +57,10 @@ def history_features(history: DataFrame, ties: Ties = "winner", min_gap: int = U
         "losing_seed",
         "loser",
         *[
-            F.when(favorite_won, F.col(if_won)).when(~favorite_won, F.col(if_lost)).alias(name)
+            f"CASE WHEN favorite_won THEN {if_won} WHEN NOT favorite_won THEN {if_lost} END AS {name}"
             for name, (if_won, if_lost) in by_seed.items()
         ],
-        is_upset(*SEED_PAIR, min_gap).cast("int").alias("is_upset"),
+        "int(upset) AS is_upset",
     )
 
 
@@ -83,10 +88,10 @@ def seed_frequencies(history: DataFrame, rounds: Sequence[str] = ROUNDS) -> Data
     return results.select("round", round_no.alias("round_no"), "seed", "wins", "losses")
 
 
-def unpivot_frequencies(frequencies: DataFrame) -> DataFrame:
+def unpivot_frequencies(frequencies: DataFrame, keys: Sequence[str] = ("round", "seed")) -> DataFrame:
     """Seed frequencies with one row per bar of a grouped bar chart."""
     labeled = frequencies.withColumnsRenamed(FREQUENCY_LABELS)
-    return labeled.unpivot(["round", "seed"], list(FREQUENCY_LABELS.values()), "frequency_type", "games")
+    return labeled.unpivot(list(keys), list(FREQUENCY_LABELS.values()), "frequency_type", "games")
 
 
 def winless_seeds(features: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedline.functions.text import quoted
 from seedline.session import materialize, task_count
 
 
@@ -30,12 +31,12 @@ def lookup(
     can always be split, and gives its sort a selective first column.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    _require_same_types(rows, table, keys)
     hidden = {name: f"_key_{name}" for name in keys.values()}
     renamed = table.toDF(*[hidden.get(name, prefix + name) for name in table.columns])
-    matches = [F.xxhash64(*keys) == F.xxhash64(*hidden.values())]
-    matches += [F.col(own) == F.col(hidden[other]) for own, other in keys.items()]
-    _require_same_types(rows, table, keys)
-    return rows.join(renamed, matches, how).drop(*hidden.values())
+    own, other = [quoted(name) for name in keys], [quoted(hidden[name]) for name in keys.values()]
+    matches = [f"xxhash64({', '.join(own)}) = xxhash64({', '.join(other)})", *map("{} = {}".format, own, other)]
+    return rows.join(renamed, F.expr(" AND ".join(matches)), how).drop(*hidden.values())
 
 
 def _require_same_types(rows: DataFrame, table: DataFrame, keys: Mapping[str, str]) -> None:

@@ -65,11 +65,12 @@ def orient(games: DataFrame, attributes: Sequence[str], ties: Ties = "winner") -
     """
     favorite_won = winner_is_favorite(("w_seed", "l_seed"), ("w_team_id", "l_team_id"), ties)
     oriented = [
-        F.when(favorite_won, F.col(if_won + name)).otherwise(F.col(if_lost + name)).alias(side + name)
+        f"if({LABEL} = 1, {if_won}{name}, {if_lost}{name}) AS {side}{name}"
         for side, if_won, if_lost in (("high_", "w_", "l_"), ("low_", "l_", "w_"))
         for name in attributes
     ]
-    return games.select("game_id", "season", "day_num", *oriented, favorite_won.cast("int").alias(LABEL))
+    labeled = games.withColumn(LABEL, favorite_won.cast("int"))
+    return labeled.selectExpr("game_id", "season", "day_num", *oriented, LABEL)
 
 
 def build_matchups(games: DataFrame, entrants: DataFrame, ties: Ties = "winner") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from seedline.functions.rates import total_if
+from seedline.functions.text import quoted
 from seedline.operators.joins import stack
 from seedline.operators.seasons import between_two_teams, with_team_pair
 from seedline.sources.schemas import BOX_COUNTS
@@ -39,7 +40,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     for table_name, rows in tables.items():
         entries = []
         for field in rows.schema:
-            name = "`" + field.name.replace("`", "``") + "`"
+            name = quoted(field.name)
             number, text = (name, "NULL") if isinstance(field.dataType, IntegralType) else ("NULL", name)
             entries.append(f"{len(columns)}, bigint({number}), string({text})")
             columns.append((len(columns), table_name, field.name))

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.text import names_that_apply
-from seedline.operators.joins import lookup
-from seedline.operators.seasons import both_sides
+from seedline.operators.joins import lookup, stack
 from seedline.sources.schemas import BOX_COUNTS, GAME_COLUMNS
 
 REPEATED = "repeated"
+
+# What can be wrong with a game row, as SQL conditions. A condition that is null does not apply.
+GAME_FAULTS = {
+    "missing_value": "day_num IS NULL OR w_team_id IS NULL OR l_team_id IS NULL OR w_score IS NULL OR l_score IS NULL",
+    "same_team": "w_team_id = l_team_id",
+    "unknown_team": "(w_team_id IS NOT NULL AND w_listed IS NULL) OR (l_team_id IS NOT NULL AND l_listed IS NULL)",
+    "negative_score": "w_score < 0 OR l_score < 0",
+    "winner_not_ahead": "w_score <= l_score",
+    "bad_location": "w_loc NOT IN ('H', 'A', 'N')",
+    REPEATED: "copies > 1",
+}
+
 BOX_VALUES = ("score", *BOX_COUNTS)
 
+# What can be wrong with one side of a box score; the braces take that side's columns.
+BOX_FAULTS = {
+    "incomplete": " OR ".join(f"{{{name}}} IS NULL" for name in BOX_VALUES),
+    "negative": " OR ".join(f"{{{name}}} < 0" for name in BOX_VALUES),
+    "impossible_shooting": "{fgm} > {fga} OR {fgm3} > {fga3} OR {ftm} > {fta} OR {fgm3} > {fgm} OR {fga3} > {fga}",
+    "points_mismatch": "{score} != 2L * {fgm} + {fgm3} + {ftm}",
+}
+
 
 def check_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     """The distinct game rows, each with its number of ``copies`` and its ``reasons`` for concern."""
@@ -24,18 +39,7 @@ def check_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     listed = teams.select("team_id", F.lit(True).alias("listed"))
     for side in ("w_", "l_"):
         distinct = lookup(distinct, listed, {f"{side}team_id": "team_id"}, prefix=side)
-    rules = {
-        "missing_value": "day_num IS NULL OR w_team_id IS NULL OR l_team_id IS NULL"
-        " OR w_score IS NULL OR l_score IS NULL",
-        "same_team": "w_team_id = l_team_id",
-        "unknown_team": "(w_team_id IS NOT NULL AND w_listed IS NULL) OR (l_team_id IS NOT NULL AND l_listed IS NULL)",
-        "negative_score": "w_score < 0 OR l_score < 0",
-        "winner_not_ahead": "w_score <= l_score",
-        "bad_location": "w_loc NOT IN ('H', 'A', 'N')",
-        REPEATED: "copies > 1",
-    }
-    reasons = names_that_apply({reason: F.expr(rule) for reason, rule in rules.items()})
-    return distinct.select(*GAME_COLUMNS, reasons.alias("reasons"), "copies")
+    return distinct.select(*GAME_COLUMNS, names_that_apply(GAME_FAULTS).alias("reasons"), "copies")
 
 
 def separate_games(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,30 +52,31 @@ def separate_games(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(sound).select(*GAME_COLUMNS), rejected
 
 
-def _box_faults(value: Callable[[str], Column]) -> dict[str, Column]:
-    """The faults that one side of a box score can have; ``value`` gives that side's columns by name."""
-    at_most = [("fgm", "fga"), ("fgm3", "fga3"), ("ftm", "fta"), ("fgm3", "fgm"), ("fga3", "fga")]
-    return {
-        "incomplete": reduce(or_, [value(name).isNull() for name in BOX_VALUES]),
-        "negative": F.least(*map(value, BOX_VALUES)) < 0,
-        "impossible_shooting": reduce(or_, [value(part) > value(whole) for part, whole in at_most]),
-        "points_mismatch": value("score") != 2 * value("fgm").cast("bigint") + value("fgm3") + value("ftm"),
-    }
+def _box_faults(prefix: str) -> dict[str, str]:
+    columns = {name: prefix + name for name in BOX_VALUES}
+    return {fault: condition.format(**columns) for fault, condition in BOX_FAULTS.items()}
 
 
 def faulty_box_scores(box_scores: DataFrame) -> DataFrame:
     """The box scores with a faulty side, each side's faults named in ``w_faults`` and ``l_faults``."""
-    winner, loser = _box_faults(lambda name: F.col(f"w_{name}")), _box_faults(lambda name: F.col(f"l_{name}"))
-    faulty = box_scores.where(reduce(or_, [*winner.values(), *loser.values()]))
+    winner, loser = _box_faults("w_"), _box_faults("l_")
+    faulty = box_scores.where(" OR ".join([*winner.values(), *loser.values()]))
     return faulty.withColumns({"w_faults": names_that_apply(winner), "l_faults": names_that_apply(loser)})
 
 
-def box_fault_report(box_scores: DataFrame) -> DataFrame:
-    """Per season, how many box-score sides have each fault and how many have none."""
-    faults = _box_faults(F.col)
-    sides = both_sides(box_scores, {name: (f"w_{name}", f"l_{name}") for name in BOX_VALUES})
-    return sides.groupBy("season").agg(
-        F.count("*").alias("sides"),
-        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
-        (F.count("*") - F.count_if(reduce(or_, faults.values()))).alias("sound"),
+def box_fault_report(box_scores: DataFrame, faulty: DataFrame) -> DataFrame:
+    """Per season, how many box-score sides have each fault and how many have none.
+
+    The faults come from the few ``faulty`` rows, so of all the others only the season is read again.
+    """
+    all_sides = box_scores.groupBy("season").agg(F.expr("2 * count(*) AS sides"))
+    faulty_sides = faulty.selectExpr("season", "explode(array(w_faults, l_faults)) AS faults")
+    return (
+        stack([all_sides, faulty_sides])
+        .groupBy("season")
+        .agg(
+            F.expr("sum(sides) AS sides"),
+            *[F.expr(f"count_if(array_contains(faults, '{fault}')) AS {fault}") for fault in BOX_FAULTS],
+            F.expr("sum(sides) - count_if(array_size(faults) > 0) AS sound"),
+        )
     )

@@ -22,9 +22,8 @@ def both_sides(games: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFr
     ``pairs`` maps each new column to the columns that hold it for the winner and for the loser. The
     input is scanned once, and pairs that the caller leaves unused are pruned from the scan.
     """
-    won = F.col("won")
-    return games.withColumn("won", F.explode(F.lit([True, False]))).withColumns(
-        {name: F.when(won, F.col(winner)).otherwise(F.col(loser)) for name, (winner, loser) in pairs.items()}
+    return games.selectExpr("*", "explode(array(true, false)) AS won").withColumns(
+        {name: F.expr(f"if(won, {winner}, {loser})") for name, (winner, loser) in pairs.items()}
     )
 
 
@@ -32,28 +31,26 @@ def team_games(games: DataFrame, stats: Sequence[str] = ("score",)) -> DataFrame
     """One row per game and known team, with ``team_id``, ``opponent_id``, ``won`` and its own ``stats``."""
     pairs = {name: (f"w_{name}", f"l_{name}") for name in ("team_id", *stats)}
     sides = both_sides(games, {**pairs, "opponent_id": ("l_team_id", "w_team_id")})
-    return sides.where(F.col("team_id").isNotNull())
+    return sides.where("team_id IS NOT NULL")
 
 
 def between_two_teams(games: DataFrame) -> DataFrame:
     """The games whose two teams are known and differ."""
-    return games.where(F.col("w_team_id") != F.col("l_team_id"))
+    return games.where("w_team_id != l_team_id")
 
 
 def with_team_pair(games: DataFrame) -> DataFrame:
     """Add ``team_a`` and ``team_b``, the two ids in rising order; both are null if either id is."""
-    known = F.col("w_team_id").isNotNull() & F.col("l_team_id").isNotNull()
-    return games.withColumns(
-        {
-            "team_a": F.when(known, F.least("w_team_id", "l_team_id")),
-            "team_b": F.when(known, F.greatest("w_team_id", "l_team_id")),
-        }
+    return games.selectExpr(
+        "*",
+        "CASE WHEN w_team_id <= l_team_id THEN w_team_id WHEN w_team_id > l_team_id THEN l_team_id END AS team_a",
+        "CASE WHEN w_team_id <= l_team_id THEN l_team_id WHEN w_team_id > l_team_id THEN w_team_id END AS team_b",
     )
 
 
 def wins_and_losses() -> list[Column]:
     """Aggregates that count the sides which won and those which lost."""
-    return [F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")]
+    return [F.expr("count_if(won) AS wins"), F.expr("count_if(NOT won) AS losses")]
 
 
 def outcome_splits(games: DataFrame) -> DataFrame:
@@ -71,16 +68,16 @@ def outcome_splits(games: DataFrame) -> DataFrame:
 
 def _season_means(sides: DataFrame, stats: Mapping[str, str], require_both: bool) -> DataFrame:
     """Wins, losses and one per-game mean for each ``{output name: statistic}``, in one aggregation."""
-    won, lost = F.col("won"), ~F.col("won")
-    wins, losses = F.count_if(won), F.count_if(lost)
 
-    def per_game(value: Column) -> Column:
-        if require_both:
-            return blended_mean(wins, F.avg(F.when(won, value)), losses, F.avg(F.when(lost, value)))
-        return F.avg(value)
+    def per_game(stat: str) -> Column:
+        if not require_both:
+            return F.avg(stat)
+        return blended_mean(
+            "count_if(won)", f"avg(if(won, {stat}, NULL))", "count_if(NOT won)", f"avg(if(won, NULL, {stat}))"
+        )
 
-    means = [per_game(F.col(stat)).alias(name) for name, stat in stats.items()]
-    totals = sides.groupBy(*TEAM_SEASON).agg(*wins_and_losses(), *means)
+    totals = sides.groupBy(*TEAM_SEASON).agg(*wins_and_losses(), *map(per_game, stats.values()))
+    totals = totals.toDF(*TEAM_SEASON, "wins", "losses", *stats)
     return totals.where("wins > 0 AND losses > 0") if require_both else totals
 
 

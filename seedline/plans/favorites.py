@@ -19,7 +19,7 @@ from seedline.operators.ranking import with_place_among_few
 from seedline.operators.splits import TEST, TRAIN, is_train
 from seedline.plans.matchups import BASIC, DETAILED, OUTCOME_BLIND, Variant, load_entrants
 from seedline.session import in_parallel, materialize, output_folder
-from seedline.sources.store import store, store_all
+from seedline.sources.store import StoredTable, store, store_all
 from seedline.sources.tables import load_table
 
 BUDGETS = (128, 256, 512)
@@ -34,6 +34,13 @@ def fit_network(
     return Network.start(train, feature_columns(rows)).train(train, LABEL, "game_id", passes), rows
 
 
+def stored_network(spark: SparkSession, data_dir: str, variant: Variant, path: str, passes: int = PASSES) -> Network:
+    """The network stored at ``path``, which is first trained and stored if there is none."""
+    if not StoredTable(spark, path).exists():
+        fit_network(spark, data_dir, variant, passes)[0].save(spark, path)
+    return Network.load(spark, path)
+
+
 def _for_both_variants(spark: SparkSession, job: Callable[[Variant], DataFrame]) -> list[DataFrame]:
     return in_parallel(spark, partial(job, BASIC), partial(job, DETAILED))
 
@@ -76,6 +83,32 @@ def predict_favorite_detailed(
     return _predict_favorite(spark, data_dir, output_dir, DETAILED, passes)
 
 
+def predict_favorite_outcome_blind(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES
+) -> DataFrame:
+    """The basic job on the leak-free matchups, whose test figures are the ones to expect in real use.
+
+    ``favorite_outcome_blind`` receives the same tables as ``favorite_basic``.
+    """
+    return _predict_favorite(spark, data_dir, output_dir, OUTCOME_BLIND, passes)
+
+
+def train_basic_network(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES
+) -> DataFrame:
+    """Train the basic network, store it as ``favorite_basic/model`` and return the passes that it took."""
+    network, _ = fit_network(spark, data_dir, BASIC, passes)
+    network.save(spark, f"{output_folder(spark, output_dir)}/favorite_basic/model")
+    return network.curve(spark)
+
+
+def score_held_out_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the games from 2010 on with the network in ``favorite_basic/model``, training it only if absent."""
+    network = stored_network(spark, data_dir, BASIC, f"{output_folder(spark, output_dir)}/favorite_basic/model")
+    scored = network.score(BASIC.matchups(spark, data_dir).where(F.col("season") >= BASIC.cutoff))
+    return scored.select("game_id", LABEL, "probability", threshold_prediction("probability").alias("prediction"))
+
+
 def network_training_curve(spark: SparkSession, data_dir: str, passes: int = PASSES) -> DataFrame:
     """The training loss and accuracy of the basic and the detailed network in every pass."""
 

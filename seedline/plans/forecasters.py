@@ -72,3 +72,30 @@ def forecaster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_forecaster_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """For forecasters who picked the same games, whether one did significantly better on them."""
     return picks.paired_comparison(picks.final_picks(*_inputs(spark, data_dir)))
+
+
+def favorite_calls(spark: SparkSession, data_dir: str, cutoff: float = 0.5) -> DataFrame:
+    """Each usable probability turned into a yes or no call on the favorite, beside what happened."""
+    calls = evaluation.with_prediction(picks.probability_picks(*_inputs(spark, data_dir)), cutoff)
+    return calls.select("pick_id", "probability", "predicted", "actual")
+
+
+def crowd_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean squared error of all forecasters' calls together, and of their probabilities."""
+    return evaluation.error_metrics(picks.probability_picks(*_inputs(spark, data_dir))).select("cases", "mse", "brier")
+
+
+def crowd_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log loss and accuracy of all forecasters' probabilities together."""
+    metrics = evaluation.error_metrics(picks.probability_picks(*_inputs(spark, data_dir)))
+    return metrics.select("cases", "log_loss", "accuracy")
+
+
+def crowd_seed_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of all forecasters' winning-seed picks together."""
+    return evaluation.accuracy(picks.seed_picks(*_inputs(spark, data_dir)))
+
+
+def crowd_seed_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All forecasters' picks together by actual and picked winning seed, as a full 16 by 16 table."""
+    return evaluation.confusion_matrix(picks.seed_picks(*_inputs(spark, data_dir)), SEEDS)

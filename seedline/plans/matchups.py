@@ -16,7 +16,7 @@ from seedline.operators.seasons import season_box_stats, season_records
 from seedline.operators.splits import TEST, TRAIN, is_train, season_split
 from seedline.session import in_parallel, materialize, output_folder
 from seedline.sources.store import store_all
-from seedline.sources.tables import load_table
+from seedline.sources.tables import load_table, load_tables
 
 
 def parse_seed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,12 @@ def outcome_blind_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_matchups(load_table(spark, data_dir, "tourney_games"), teams, ties="team")
 
 
+def enrich_tourney_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All tournament games with both teams' seeds and records, and why any is missing from the matchups."""
+    games, seedings, regular_games = load_tables(spark, data_dir, "tourney_games", "tourney_seedings", "regular_games")
+    return explain_dropouts(games, seedings, season_records(regular_games, require_both=False))
+
+
 class Variant(NamedTuple):
     """A matchup table and the first of its seasons that is held out for testing."""
 
@@ -68,6 +74,12 @@ class Variant(NamedTuple):
         """The matchups with their ``split``."""
         return season_split(self.matchups(spark, data_dir), self.cutoff)
 
+    def standardized(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Game id, split, label and the features, centered and scaled by the training seasons alone."""
+        rows = materialize(self.split(spark, data_dir))
+        scaling = Scaling.fit(rows.where(is_train()), feature_columns(rows))
+        return rows.withColumns(scaling.columns()).select("game_id", "split", *scaling.features, LABEL)
+
 
 # Each cutoff holds out roughly the last 30% of the seasons that its table covers.
 BASIC = Variant("basic", basic_matchups, 2010)
@@ -111,9 +123,7 @@ def season_split_summary(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def standardize_matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic features as the models see them: centered and scaled by the training seasons alone."""
-    rows = materialize(BASIC.split(spark, data_dir))
-    scaling = Scaling.fit(rows.where(is_train()), feature_columns(rows))
-    return rows.withColumns(scaling.columns()).select("game_id", "split", *scaling.features, LABEL)
+    return BASIC.standardized(spark, data_dir)
 
 
 def feature_signal_and_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def validate_regular_games(spark: SparkSession, data_dir: str, output_dir: str |
 def validate_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count each season's box-score faults, and store the rows that have any as ``rejected_box_scores``."""
     box_scores = load_table(spark, data_dir, "regular_box_scores")
-    store(quality.faulty_box_scores(box_scores), output_folder(spark, output_dir), "rejected_box_scores")
-    return quality.box_fault_report(box_scores)
+    faulty = store(quality.faulty_box_scores(box_scores), output_folder(spark, output_dir), "rejected_box_scores")
+    return quality.box_fault_report(box_scores, faulty)
 
 
 def reconcile_compact_and_box(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seedline.functions.seeds import SEEDS
 from seedline.models.forest import TREES, Forest
-from seedline.models.naive_bayes import NaiveBayes, count_values, from_earlier_parts, with_probabilities
+from seedline.models.naive_bayes import EARLIER_PARTS, NaiveBayes, count_values, with_probabilities
 from seedline.operators import evaluation
 from seedline.operators.history import with_bracket_seeds
 from seedline.operators.joins import stack
@@ -59,6 +59,11 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_probabilities(count_values(train, CLASS, BAYES_FEATURES), CLASS)
 
 
+def naive_bayes_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model trained on every game, for use on tournaments still to come."""
+    return with_probabilities(count_values(_games(spark, data_dir), CLASS, BAYES_FEATURES), CLASS)
+
+
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-feature model's pick for each held-out game, with its posterior probability."""
     picks = _bayes_picks(*train_and_test(_games(spark, data_dir)), {"pick": BAYES_FEATURES})
@@ -121,7 +126,7 @@ def naive_bayes_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-feature model's accuracy in each year when it knows only the years before."""
     games = _games(spark, data_dir).dropna(subset="year")
     counts = count_values(games, CLASS, BAYES_FEATURES, ["year"])
-    picks = NaiveBayes(counts, CLASS, SEEDS, "year", from_earlier_parts).predict(games, {"pick": BAYES_FEATURES})
+    picks = NaiveBayes(counts, CLASS, SEEDS, "year", EARLIER_PARTS).predict(games, {"pick": BAYES_FEATURES})
     scored = picks.withColumns({"actual": F.col(CLASS), "predicted": F.col("pick.predicted")})
     favorite_accuracy = F.expr("avg(int(winning_seed <= losing_seed)) AS favorite_accuracy")
     before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,6 +153,12 @@ def forest_predict(spark: SparkSession, data_dir: str, trees: int = TREES) -> Da
     return picks.select("history_id", "high_seed", "low_seed", CLASS, "predicted_seed", "support")
 
 
+def forest_split_counts(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Train the forest and count how often each feature splits a node, and how often a root."""
+    forest, _ = _fit_forest(spark, data_dir, trees)
+    return forest.split_counts()
+
+
 def forest_error_estimate(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """The forest's out-of-bag error for each winning seed and, under seed 0, overall."""
     forest, _ = _fit_forest(spark, data_dir, trees)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seedline.sources.deliveries import MISSING_VALUES
+from seedline.sources.schemas import SCHEMAS
+from seedline.sources.tables import table_path
 
 # Published headers, without case and punctuation, that differ from the column they fill.
 HEADER_ALIASES = {
@@ -24,6 +26,9 @@ HEADER_ALIASES = {
     "lto": "l_tov",
 }
 
+# The tables whose rows are numbered on loading, and the column that takes the number.
+ROW_IDS = {"tourney_games": "game_id", "game_history": "history_id", "game_picks": "pick_id"}
+
 
 def snake_case(header: str) -> str:
     """A header as a column name: 'WTeamID' gives 'w_team_id' and 'Winning Seed' 'winning_seed'."""
@@ -62,6 +67,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return texts.select(*columns)
 
 
+def import_table(spark: SparkSession, path: str, data_dir: str, name: str) -> None:
+    """Create the input table ``name`` from CSV files, numbering the rows if it needs ids that they lack."""
+    rows, id_column = read_csv(spark, path, SCHEMAS[name]), ROW_IDS.get(name)
+    if id_column and rows.dropna(subset=id_column).isEmpty():
+        rows = rows.withColumn(id_column, F.monotonically_increasing_id())
+    rows.write.parquet(table_path(data_dir, name))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder of CSV files that ``read_csv`` reads back."""
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

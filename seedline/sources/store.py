@@ -23,9 +23,6 @@ from seedline.sources.tables import escape_glob
 # Rows of an upsert with this column set remove their key instead of giving it new values.
 DELETED = "_deleted"
 
-# After this many upserts they are folded into a new snapshot, to keep reading cheap.
-UPSERTS_PER_SNAPSHOT = 32
-
 _FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|upsert)(?:-([\w-]+))?")
 
 
@@ -40,13 +37,15 @@ class StoredTable:
     """A table in the folder ``path``; ``key`` names the columns that upserts match on.
 
     Each write takes an optional ``tag``. A write whose tag is already in the table is skipped, which
-    makes it safe to repeat a micro-batch or a step of a restarted job.
+    makes it safe to repeat a micro-batch or a step of a restarted job. Every so many upserts are folded
+    into a new snapshot, to keep reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), upserts_per_snapshot: int = 32):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.key = list(key)
+        self.upserts_per_snapshot = upserts_per_snapshot
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
@@ -79,7 +78,7 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts.")
         self._write(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), "upsert", tag)
-        if len(self._current()) > UPSERTS_PER_SNAPSHOT:
+        if len(self._current()) > self.upserts_per_snapshot:
             self._write_folder(self.read(), "snapshot", self._current()[-1].tag)
         return self
 

@@ -40,11 +40,11 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_size: str = "64g") -> DataFrame:
-    """Follow an input table as its files arrive, taking at most ``max_batch_size`` per micro-batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """Follow an input table as its files arrive, taking at most ``max_batch_bytes`` per micro-batch."""
     # A file stream accepts a single file only through a pattern; this one fits a file or a folder.
     pattern = table_path(escape_glob(str(data_dir)), f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_size).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
 def require_columns(spark: SparkSession, data_dir: str, needed: Mapping[str, Iterable[str]]) -> None:

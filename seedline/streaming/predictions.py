@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import threshold_prediction
-from seedline.models.network import PASSES, Network
+from seedline.models.network import PASSES
 from seedline.operators.matchups import LABEL, build_matchups
-from seedline.plans.favorites import fit_network
+from seedline.plans.favorites import stored_network
 from seedline.plans.matchups import BASIC, load_entrants
 from seedline.session import in_parallel, scratch_table
 from seedline.streaming.runner import Pace, StreamJob
@@ -19,17 +19,12 @@ def stream_favorite_predictions(
 ) -> DataFrame:
     """Score each arriving game from 2010 on exactly once with the basic network, trained on the first run."""
     job = StreamJob(spark, data_dir, output_dir, "live_favorite_predictions", pace)
-    model, predictions = job.table("model"), job.table("predictions")
-    held_out = F.col("season") >= BASIC.cutoff
-
-    def stored_network() -> Network:
-        if not model.exists():
-            fit_network(spark, data_dir, BASIC, passes)[0].save(spark, model.path)
-        return Network.load(spark, model.path)
-
+    predictions, held_out = job.table("predictions"), F.col("season") >= BASIC.cutoff
     # The records are computed once per run, not once per micro-batch.
     network, teams = in_parallel(
-        spark, stored_network, lambda: scratch_table(load_entrants(spark, data_dir, require_both=True).where(held_out))
+        spark,
+        lambda: stored_network(spark, data_dir, BASIC, f"{job.folder}/model", passes),
+        lambda: scratch_table(load_entrants(spark, data_dir, require_both=True).where(held_out)),
     )
     sides = [side + name for name in ("team_id", "seed", "win_pct") for side in ("high_", "low_")]
 

@@ -15,7 +15,7 @@ from seedline.sources.tables import stream_table
 class Pace(NamedTuple):
     """How much input a micro-batch may take and, to keep the job running, how often to look for more."""
 
-    max_batch_size: str = "64g"
+    max_batch_bytes: int = 2**38
     interval: str | None = None
 
 
@@ -28,7 +28,7 @@ class StreamJob:
 
     def follow(self, name: str) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.spark, self.data_dir, name, self.pace.max_batch_size)
+        return stream_table(self.spark, self.data_dir, name, self.pace.max_batch_bytes)
 
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
