@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -74,6 +75,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("seedline").setLevel(logging.INFO)
     if arguments.command == "list":
         for name, job in JOBS.items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")

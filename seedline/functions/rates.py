@@ -15,11 +15,11 @@ def win_share(wins: str = "wins", losses: str = "losses") -> Column:
 
 
 def blended_mean(wins: str, mean_in_wins: str, losses: str, mean_in_losses: str) -> Column:
-    """Per-game mean from the means in wins and in losses (columns or aggregates); null if either is.
+    """Per-game mean from the means in wins and in losses; null if either is.
 
     Unlike a plain mean, it weighs each outcome by all its games, also those whose value is missing.
     """
-    return F.expr(f"try_divide({wins} * {mean_in_wins} + {losses} * {mean_in_losses}, {wins} + {losses})")
+    return F.expr(f"try_divide({wins} * {mean_in_wins} + {losses} * {mean_in_losses}, double({wins}) + {losses})")
 
 
 def margin(score: str, other_score: str) -> Column:

@@ -22,9 +22,14 @@ def strict_integer(text: str, data_type: str) -> Column:
     return F.expr(f"if({quoted(text)} RLIKE r'{WHOLE_NUMBER}', try_cast({quoted(text)} AS {data_type}), NULL)")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case; all other characters stay."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def plain_name(name: str) -> Column:
-    """A name without outer spaces and with A to Z in lower case; all other characters stay."""
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+    """A name without outer spaces and with A to Z in lower case."""
+    return ascii_lower(F.trim(name))
 
 
 def folded_name(name: str) -> Column:
@@ -42,5 +47,9 @@ def folded_name(name: str) -> Column:
 
 
 def names_that_apply(conditions: Mapping[str, str]) -> Column:
-    """The names whose SQL condition is true, as an array. A null condition does not apply."""
-    return F.array_compact(F.array(*[F.when(F.expr(condition), name) for name, condition in conditions.items()]))
+    """The names whose SQL condition is true, as an array. A null condition does not apply.
+
+    Going through text keeps the expression compiled, which ``array_compact`` would not.
+    """
+    listed = F.concat_ws(",", *[F.when(F.expr(condition), name) for name, condition in conditions.items()])
+    return F.when(listed == "", F.array()).otherwise(F.split(listed, ","))

@@ -66,7 +66,8 @@ class NaiveBayes:
         )
         if part:
             tallies = [trained_on.format(count=name, part=quoted(part)) for name in tallies]
-        wide = wide.select(*keys, F.expr(f"array({', '.join(tallies)}) AS counts")).where("array_max(counts) > 0")
+        wide = wide.select(*keys, F.expr(f"array({', '.join(tallies)}) AS counts"))
+        wide = scratch_table(wide).where("array_max(counts) > 0")
         totals = wide.where("value IS NULL").drop("value")
         # Priors stay unnormalized, which scales all classes alike. A class that never trained is ruled out.
         logs = f"""zip_with(counts, all_counts, (n, total) -> CASE

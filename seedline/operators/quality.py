@@ -23,11 +23,12 @@ GAME_FAULTS = {
 }
 
 BOX_VALUES = ("score", *BOX_COUNTS)
+_ALL_VALUES = ["{" + name + "}" for name in BOX_VALUES]
 
 # What can be wrong with one side of a box score; the braces take that side's columns.
 BOX_FAULTS = {
-    "incomplete": " OR ".join(f"{{{name}}} IS NULL" for name in BOX_VALUES),
-    "negative": " OR ".join(f"{{{name}}} < 0" for name in BOX_VALUES),
+    "incomplete": f"({' | '.join(_ALL_VALUES)}) IS NULL",
+    "negative": f"least({', '.join(_ALL_VALUES)}) < 0",
     "impossible_shooting": "{fgm} > {fga} OR {fgm3} > {fga3} OR {ftm} > {fta} OR {fgm3} > {fgm} OR {fga3} > {fga}",
     "points_mismatch": "{score} != 2L * {fgm} + {fgm3} + {ftm}",
 }
@@ -45,10 +46,10 @@ def check_games(games: DataFrame, teams: DataFrame) -> DataFrame:
 def separate_games(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split checked games into clean rows, each once, and the faulty rows and surplus copies.
 
-    The clean rows and the ``copies`` of the others add up to the rows that were checked.
+    The clean rows and the ``rejected_copies`` of the others add up to the rows that were checked.
     """
     sound = F.size(F.array_remove("reasons", REPEATED)) == 0
-    rejected = checked.withColumn("copies", F.col("copies") - sound.cast("int")).where(F.col("copies") > 0)
+    rejected = checked.where("array_size(reasons) > 0").withColumn("rejected_copies", F.col("copies") - sound.cast("int"))
     return checked.where(sound).select(*GAME_COLUMNS), rejected
 
 

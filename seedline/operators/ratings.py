@@ -20,7 +20,10 @@ from seedline.sources.tables import small_table
 _ON_OPPONENT = {"season": "season", "opponent_id": "team_id"}
 
 # Rating steps that share one query, and so one shuffle of the schedule, before the lineage is cut.
-_STEPS_PER_QUERY = 5
+_STEPS_PER_QUERY = 10
+
+# Up to this many teams per partition fit a hash table, which spares sorting the schedule in every step.
+_HASHED_TEAMS = 2_000_000
 
 
 def strength_of_schedule(games: DataFrame) -> DataFrame:
@@ -73,11 +76,13 @@ def adjusted_ratings(games: DataFrame, steps: int = 20, start: float = 100.0) ->
         ((own_rating + target) / 2).alias("rating"),
     ]
     ratings = schedule.withColumn("rating", F.lit(float(start))).groupBy(*TEAM_SEASON).agg(*updates)
+    partitions = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if schedule.where("games = 0").count() <= partitions * _HASHED_TEAMS else "merge"
     for done in range(1, steps):
         latest = ratings.select(*TEAM_SEASON, "rating")
         if done % _STEPS_PER_QUERY == 0:
             latest = scratch_table(latest)
-        ratings = lookup(schedule, latest, _ON_OPPONENT).groupBy(*TEAM_SEASON).agg(*updates)
+        ratings = lookup(schedule, latest.hint(strategy), _ON_OPPONENT, "inner").groupBy(*TEAM_SEASON).agg(*updates)
     return ratings
 
 

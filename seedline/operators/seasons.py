@@ -68,17 +68,16 @@ def outcome_splits(games: DataFrame) -> DataFrame:
 
 def _season_means(sides: DataFrame, stats: Mapping[str, str], require_both: bool) -> DataFrame:
     """Wins, losses and one per-game mean for each ``{output name: statistic}``, in one aggregation."""
-
-    def per_game(stat: str) -> Column:
-        if not require_both:
-            return F.avg(stat)
-        return blended_mean(
-            "count_if(won)", f"avg(if(won, {stat}, NULL))", "count_if(NOT won)", f"avg(if(won, NULL, {stat}))"
-        )
-
-    totals = sides.groupBy(*TEAM_SEASON).agg(*wins_and_losses(), *map(per_game, stats.values()))
-    totals = totals.toDF(*TEAM_SEASON, "wins", "losses", *stats)
-    return totals.where("wins > 0 AND losses > 0") if require_both else totals
+    team_seasons, counts = sides.groupBy(*TEAM_SEASON), [*TEAM_SEASON, "wins", "losses"]
+    if not require_both:
+        return team_seasons.agg(*wins_and_losses(), *map(F.avg, stats.values())).toDF(*counts, *stats)
+    means = team_seasons.agg(
+        *wins_and_losses(),
+        *[F.expr(f"avg(if(won, {stat}, NULL)) AS {stat}_in_wins") for stat in stats.values()],
+        *[F.expr(f"avg(if(won, NULL, {stat})) AS {stat}_in_losses") for stat in stats.values()],
+    )
+    blends = [blended_mean("wins", f"{stat}_in_wins", "losses", f"{stat}_in_losses") for stat in stats.values()]
+    return means.where("wins > 0 AND losses > 0").select(*counts, *blends).toDF(*counts, *stats)
 
 
 def season_records(games: DataFrame, require_both: bool = True, only: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from seedline.operators.corrections import (
     usable_corrections,
 )
 from seedline.operators.history import history_features, seed_frequencies
-from seedline.operators.joins import lookup
 from seedline.operators.matchups import build_matchups, entrants
 from seedline.operators.profiles import table_shapes
 from seedline.operators.seasons import BOX_FEATURES, TEAM_SEASON, season_box_stats, season_records
@@ -92,7 +91,7 @@ def merge_corrections(corrections: DataFrame, folder: str) -> None:
     ledger = StoredTable(spark, f"{folder}/deciding_corrections", GAME_KEY)
     rivals = usable_corrections(corrections)
     if ledger.exists():
-        rivals = rivals.unionByName(lookup(ledger.read(), rivals.select(*GAME_KEY).distinct(), GAME_KEY, "left_semi"))
+        rivals = rivals.unionByName(ledger.read_matching(rivals, GAME_KEY))
     deciding = materialize(deciding_corrections(rivals).drop("versions"))
     ledger.upsert(deciding)
     corrected_games(spark, folder).upsert(deciding.drop("issued_at").withColumnRenamed("voided", DELETED))

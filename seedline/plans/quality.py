@@ -9,7 +9,7 @@ from seedline.operators import names, quality, reconcile
 from seedline.operators.matchups import attach_to_sides
 from seedline.operators.profiles import profile_columns
 from seedline.operators.seasons import season_records
-from seedline.session import output_folder, scratch_table
+from seedline.session import cached, output_folder
 from seedline.sources.schemas import GAME_COLUMNS
 from seedline.sources.store import store, store_all
 from seedline.sources.tables import load_table, load_tables
@@ -24,10 +24,10 @@ def profile_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_regular_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each fault of the regular-season rows, and store ``clean_games`` apart from ``rejected_games``."""
-    checked = scratch_table(quality.check_games(*load_tables(spark, data_dir, "regular_games", "teams")))
-    clean, rejected = quality.separate_games(checked)
-    store_all(spark, output_folder(spark, output_dir), {"clean_games": clean, "rejected_games": rejected})
-    return checked.select(*GAME_COLUMNS, F.explode("reasons").alias("reason"), "copies")
+    with cached(quality.check_games(*load_tables(spark, data_dir, "regular_games", "teams"))) as checked:
+        tables = dict(zip(("clean_games", "rejected_games"), quality.separate_games(checked), strict=True))
+        rejected = store_all(spark, output_folder(spark, output_dir), tables)["rejected_games"]
+    return rejected.select(*GAME_COLUMNS, F.explode("reasons").alias("reason"), "copies")
 
 
 def validate_box_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

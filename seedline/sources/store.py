@@ -7,6 +7,7 @@ contents readable and a job may read the table that it is replacing. A table has
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -20,6 +21,8 @@ from seedline.operators.joins import lookup, stack
 from seedline.session import in_parallel
 from seedline.sources.tables import escape_glob
 
+logger = logging.getLogger(__name__)
+
 # Rows of an upsert with this column set remove their key instead of giving it new values.
 DELETED = "_deleted"
 
@@ -99,6 +102,10 @@ class StoredTable:
             return changed
         return lookup(self._scan(plain), changes.select(*self.key), self.key, "left_anti").unionByName(changed)
 
+    def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that share a key with ``rows``. For a small batch, the table is scanned but not shuffled."""
+        return lookup(self.read(), rows.select(*on).distinct(), on, "left_semi")
+
     def superseded(self) -> list[str]:
         """Folders that no new reader will open, for the owner's retention policy to clear."""
         current, version = self._current(), self.version()
@@ -132,6 +139,7 @@ class StoredTable:
         path = f"{self.path}/{name}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schemas = {path: rows.schema}
+        logger.info("Stored %s", path)
 
     def _current(self) -> list[_Write]:
         writes = self._writes()

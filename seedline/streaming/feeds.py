@@ -25,9 +25,7 @@ from seedline.streaming.runner import Pace, StreamJob
 
 def _with_stored(rows: DataFrame, table: StoredTable, on: Sequence[str]) -> DataFrame:
     """``rows`` together with the stored rows that share a key with them."""
-    if not table.exists():
-        return rows
-    return stack([rows, lookup(table.read(), rows.select(*on).distinct(), on, "left_semi")])
+    return stack([rows, table.read_matching(rows, on)]) if table.exists() else rows
 
 
 def stream_result_files(
@@ -99,8 +97,10 @@ def stream_pick_accuracy(
             return
         results.append(events.dropna(subset="winning_seed").select("history_id", "winning_seed"), tag)
         arrived = events.dropna(subset="picked_seed").groupBy(*pick).agg(F.count("*").alias("picks"))
-        open_picks = stack([arrived.withColumn("is_new", F.lit(True)), *([waiting.read()] if waiting.exists() else [])])
-        matched = materialize(lookup(open_picks, results.read(), ["history_id"]))
+        open_picks = materialize(arrived).withColumn("is_new", F.lit(True))
+        if waiting.exists():
+            open_picks = stack([open_picks, waiting.read()])
+        matched = materialize(lookup(open_picks, results.read_matching(open_picks, ["history_id"]), ["history_id"]))
         played = F.col("winning_seed").isNotNull()
         changes = matched.where(played | F.col("is_new")).groupBy("forecaster_id")
         changes = changes.agg(
@@ -111,7 +111,7 @@ def stream_pick_accuracy(
         totals = _with_stored(changes, scores, ["forecaster_id"]).groupBy("forecaster_id")
         totals = totals.agg(*[F.sum(name).alias(name) for name in ("settled", "unsettled", "correct")])
         scores.upsert(totals.withColumn("accuracy", F.try_divide("correct", "settled")), tag)
-        waiting.replace(matched.where(~played).select(*pick, "picks"), tag)
+        waiting.replace(matched.where(~played).select(*pick, "picks").dropna(subset="history_id"), tag)
 
     picks = job.follow("game_picks").where(is_bracket_seed("picked_seed")).select(*pick)
     games = job.follow("game_history").where(is_bracket_seed("winning_seed")).select("history_id", "winning_seed")

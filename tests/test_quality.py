@@ -11,7 +11,7 @@ from tests.helpers import frame, runs, tuples
 @runs("validate_regular_games", "awkward")
 def test_clean_and_rejected_games_account_for_every_row(spark, outcome):
     clean, rejected = outcome.stored(spark, "clean_games"), outcome.stored(spark, "rejected_games")
-    assert len(clean) + rejected.copies.sum() == len(outcome.sql("FROM regular_games"))
+    assert len(clean) + rejected.rejected_copies.sum() == len(outcome.sql("FROM regular_games"))
     assert not clean.duplicated().any() and (clean.w_score > clean.l_score).all()
     assert (rejected.reasons.map(len) > 0).all()
 
