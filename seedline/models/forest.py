@@ -1,7 +1,7 @@
 """A random forest for categorical features and an integer label.
 
 Trees over categories see their rows only through counts, so Spark first reduces the training rows to
-one count per combination of features and class. That single aggregation is all that grows with the
+cells: one count per combination of features and class. That aggregation is all that grows with the
 number of games. The counts are cut into bags, the unit that trees resample, and shuffled to groves:
 tasks that each grow a few full trees. The forest remains a table of groves and votes are summed by
 Spark. MLlib's forest is not used because it revisits every row for every tree and level, and because
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from seedline.functions.rates import total_if
 from seedline.models import trees as tree_math
 from seedline.operators.joins import lookup
-from seedline.session import materialize, task_count
+from seedline.session import materialize, scratch_table, task_count
 from seedline.sources.tables import small_table
 
 # Tasks receive this code with their closure, so executors need no copy of the package.
@@ -42,12 +42,11 @@ GROVES = 32
 # Trees times bags (or times cases to classify) that one task takes on.
 TASK_CAPACITY = 2_000_000
 
-_BAG_COLUMNS = ("cell", "case", "categories", "actual", "rows")
-_VOTES = "case bigint, label bigint, votes bigint"
+_VOTES = "case_id bigint, label bigint, votes bigint"
 _GROVE = (
     "grove int, roots int, categories array<bigint>, classes array<bigint>, gains array<double>, "
     "feature array<bigint>, majority array<bigint>, branches array<bigint>, children array<bigint>, "
-    "case array<bigint>, label array<bigint>, votes array<bigint>"
+    "case_id array<bigint>, label array<bigint>, votes array<bigint>"
 )
 
 
@@ -56,10 +55,9 @@ def _categories(features: Sequence[str]) -> Column:
     return F.array(*[F.xxhash64(F.col(name).cast("string"), F.col(name).isNull()) for name in features])
 
 
-def _grow_grove(bags: pd.DataFrame) -> pd.DataFrame:
-    """One row with a grove's trees, their Gini gains, and their votes on the bags that they left out."""
-    bags = bags.sort_values(["cell", "case"])
-    grove, roots, seed = (int(bags[name].iloc[0]) for name in ("grove", "roots", "seed"))
+def _grow_grove(bags: pd.DataFrame, grove: int, roots: int, seed: int) -> pd.DataFrame:
+    """One row with ``roots`` trees, their Gini gains, and their votes on the bags that they left out."""
+    bags = bags.sort_values(["cell", "case_id"])
     random = np.random.default_rng([seed, grove])
     _, starts, cell = np.unique(bags["cell"], return_index=True, return_inverse=True)
     categories, codes = np.unique(np.stack(bags["categories"].iloc[starts]), return_inverse=True)
@@ -70,7 +68,7 @@ def _grow_grove(bags: pd.DataFrame) -> pd.DataFrame:
     trees, gains = tree_math.grow(codes, labels, weights, len(categories) + 1, random)
     picks = tree_math.classify(trees, roots, codes, len(categories) + 1)
     bag, label, votes = tree_math.count_votes(picks[:, cell], draws == 0)
-    out_of_bag = (bags["case"].to_numpy()[bag], classes[label], votes)
+    out_of_bag = (bags["case_id"].to_numpy()[bag], classes[label], votes)
     return pd.DataFrame([(grove, roots, categories, classes, gains, *trees, *out_of_bag)])
 
 
@@ -84,38 +82,55 @@ def _ask_grove(groves: pd.DataFrame, cases: pd.DataFrame) -> pd.DataFrame:
     trees = tree_math.Trees(*grove[list(tree_math.Trees._fields)])
     picks = tree_math.classify(trees, int(grove["roots"]), codes, len(known) + 1)
     case, label, votes = tree_math.count_votes(picks, np.ones_like(picks))
-    return pd.DataFrame({"case": cases["case"].to_numpy()[case], "label": grove["classes"][label], "votes": votes})
+    case_ids = cases["case_id"].to_numpy()
+    return pd.DataFrame({"case_id": case_ids[case], "label": grove["classes"][label], "votes": votes})
 
 
 def _elect(votes: DataFrame) -> DataFrame:
     """Per case, the class with the most votes (the smallest on ties) and its share of them."""
-    totals = votes.groupBy("case", "label").agg(F.sum("votes").alias("votes"))
-    return totals.groupBy("case").agg(
+    totals = votes.groupBy("case_id", "label").agg(F.sum("votes").alias("votes"))
+    return totals.groupBy("case_id").agg(
         F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"),
         (F.max("votes") / F.sum("votes")).alias("support"),
     )
 
 
-def _shard_count(cells: DataFrame, trees: int, capacity: int) -> int:
+def _shard_count(cell_sizes: Mapping[int, int], trees: int, capacity: int) -> int:
     """Into how many parts the training rows must be dealt for a grove's part to fit its task.
 
     One part, the usual answer, lets every tree resample all rows. With more, each row still trains
     the trees of exactly one part.
     """
-    options = [*(2**power for power in range(trees.bit_length())), trees]
-    bag_counts = cells.agg(*[F.sum(F.least("games", F.lit(BAGS_PER_CELL * shards))) for shards in options]).first()
-    for shards, bags in zip(options, bag_counts, strict=True):
-        if (bags or 0) / shards * math.ceil(trees / max(GROVES, shards)) <= capacity:
+    for shards in [*(2**power for power in range(trees.bit_length())), trees]:
+        bags = sum(min(size, BAGS_PER_CELL * shards) * cells for size, cells in cell_sizes.items())
+        if bags / shards * math.ceil(trees / max(GROVES, shards)) <= capacity:
             return shards
     raise ValueError(f"The features have too many combinations for {trees} trees; raise trees or capacity.")
 
 
+def _cut_into_bags(cells: DataFrame, shards: int) -> DataFrame:
+    """Each cell's games as bags of nearly equal ``rows``, dealt to the shards in turn."""
+    return (
+        cells.selectExpr("*", "xxhash64(categories, actual) AS cell", f"least(games, {BAGS_PER_CELL * shards}) AS bags")
+        .selectExpr("*", "explode(sequence(0, bags - 1)) AS bag")
+        .selectExpr(
+            "cell",
+            "categories",
+            "actual",
+            "xxhash64(cell, bag) AS case_id",
+            "games div bags + int(bag < games % bags) AS rows",
+            f"int((pmod(cell, {shards}) + bag) % {shards}) AS shard",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Forest:
     """A trained forest: its ``groves`` of trees and the ``bags`` of training rows that they resampled."""
 
     features: Sequence[str]
     label: str
+    train_rows: int
     groves: DataFrame
     bags: DataFrame
     grove_count: int
@@ -132,58 +147,60 @@ class Forest:
         capacity: int = TASK_CAPACITY,
     ) -> Forest:
         """Grow ``trees`` full trees. The result depends on the rows and ``seed``, not on their layout."""
-        cells = train.dropna(subset=label).groupBy(
-            _categories(features).alias("categories"), F.col(label).alias("actual")
-        )
-        cells = materialize(cells.agg(F.count("*").alias("games")))
-        shards = _shard_count(cells, trees, capacity)
-        grove_count = min(max(GROVES, shards), trees)
-        bags = (
-            cells.withColumn("cell", F.xxhash64("categories", "actual"))
-            .withColumn("bags", F.least("games", F.lit(BAGS_PER_CELL * shards)))
-            .withColumn("bag", F.expr("explode(sequence(0, bags - 1))"))
-            .withColumn("case", F.xxhash64("cell", "bag"))
-            .withColumn("rows", F.expr("games div bags + int(bag < games % bags)"))
+        cells = materialize(
+            train.dropna(subset=label)
+            .groupBy(_categories(features).alias("categories"), F.col(label).alias("actual"))
+            .agg(F.expr("count(*) AS games"))
         )
-        shard = (F.pmod("cell", F.lit(shards)) + F.col("bag")).cast("int") % shards
-        roots = trees // grove_count + (F.col("grove") < trees % grove_count).cast("int")
+        # Sizes beyond the most bags that a cell can get count as one, which bounds this histogram.
+        by_size = cells.groupBy(F.least("games", F.lit(BAGS_PER_CELL * trees)))
+        sizes = by_size.agg(F.count("*"), F.sum("games")).collect()
+        shards = _shard_count({size: count for size, count, _ in sizes}, trees, capacity)
+        grove_count, bags = min(max(GROVES, shards), trees), _cut_into_bags(cells, shards)
+
+        def grow(own_bags: pd.DataFrame) -> pd.DataFrame:
+            grove = int(own_bags["grove"].iloc[0])
+            return _grow_grove(own_bags, grove, len(range(grove, trees, grove_count)), seed)
+
         groves = (
-            bags.withColumn("grove", F.explode(F.sequence(shard, F.lit(grove_count - 1), F.lit(shards))))
+            bags.selectExpr("*", f"explode(sequence(shard, {grove_count - 1}, {shards})) AS grove")
             .repartitionById(min(grove_count, task_count(train.sparkSession)), "grove")
-            .select("grove", roots.alias("roots"), F.lit(seed).alias("seed"), *_BAG_COLUMNS)
             .groupBy("grove")
-            .applyInPandas(_grow_grove, _GROVE)
+            .applyInPandas(grow, _GROVE)
         )
-        cases_per_task = max(capacity * grove_count // trees, 1)
-        return cls(features, label, materialize(groves), bags, grove_count, cases_per_task)
+        train_rows, cases_per_task = sum(games for *_, games in sizes), max(capacity * grove_count // trees, 1)
+        return cls(features, label, train_rows, materialize(groves), bags, grove_count, cases_per_task)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` class and the ``support`` for it; an untrained forest gives no rows.
 
         The trees are asked once per distinct combination of features, and the answers joined back.
         """
-        keyed = rows.withColumn("categories", _categories(self.features)).withColumn("case", F.xxhash64("categories"))
-        cases = materialize(keyed.select("case", "categories").distinct())
+        keyed = rows.where(F.lit(self.train_rows > 0)).withColumn("categories", _categories(self.features))
+        keyed = keyed.withColumn("case_id", F.xxhash64("categories"))
+        answers = _elect(self._votes(materialize(keyed.select("case_id", "categories").distinct())))
+        predicted = F.col("predicted").cast(self.bags.schema["actual"].dataType)
+        return lookup(keyed, scratch_table(answers), ["case_id"]).select(*rows.columns, predicted, "support")
+
+    def _votes(self, cases: DataFrame) -> DataFrame:
+        """Every grove's votes on the cases. A task puts one batch of cases to one grove."""
         batches = max(math.ceil(cases.count() / self.cases_per_task), 1)
-        first_task = F.col("grove") * batches
-        askers = self.groves.drop("case", "label", "votes").withColumn(
-            "task", F.explode(F.sequence(first_task, first_task + batches - 1))
+        tasks = self.grove_count * batches
+        groves = self.groves.drop("case_id", "label", "votes").selectExpr(
+            "*", f"explode(sequence(grove, {tasks - 1}, {self.grove_count})) AS task"
         )
-        batch = F.pmod("case", F.lit(batches)).cast("int")
-        last_task = F.lit(self.grove_count * batches - 1)
-        asked = cases.withColumn("task", F.explode(F.sequence(batch, last_task, F.lit(batches))))
-        tasks = min(self.grove_count * batches, task_count(rows.sparkSession))
-        askers, asked = (side.repartitionById(tasks, "task").groupBy("task") for side in (askers, asked))
-        answers = _elect(askers.cogroup(asked).applyInPandas(_ask_grove, _VOTES))
-        predicted = F.col("predicted").cast(self.bags.schema["actual"].dataType)
-        return lookup(keyed, answers, ["case"], "inner").select(*rows.columns, predicted, "support")
+        first_task = f"int(pmod(case_id, {batches})) * {self.grove_count}"
+        cases = cases.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {self.grove_count - 1})) AS task")
+        partitions = min(tasks, task_count(cases.sparkSession))
+        groves, cases = (side.repartitionById(partitions, "task").groupBy("task") for side in (groves, cases))
+        return groves.cogroup(cases).applyInPandas(_ask_grove, _VOTES)
 
     def out_of_bag_errors(self) -> DataFrame:
         """Per class, the training ``games`` and the ``errors`` on them of the trees that left them out."""
-        votes = self.groves.select(F.inline(F.arrays_zip("case", "label", "votes")))
+        votes = self.groves.select(F.inline(F.arrays_zip("case_id", "label", "votes")))
         wrong = ~F.col("predicted").eqNullSafe(F.col("actual"))
-        judged = self.bags.join(_elect(votes), "case", "left").groupBy(F.col("actual").alias(self.label))
-        return judged.agg(F.sum("rows").alias("games"), total_if(wrong, "rows").alias("errors"))
+        by_class = self.bags.join(_elect(votes), "case_id", "left").groupBy(F.col("actual").alias(self.label))
+        return by_class.agg(F.sum("rows").alias("games"), total_if(wrong, "rows").alias("errors"))
 
     def split_counts(self) -> DataFrame:
         """Per feature in use, the number of nodes that split on it and how many of those are roots."""
@@ -195,10 +212,10 @@ class Forest:
 
     def impurity_importance(self) -> DataFrame:
         """Each feature's share of the fall in Gini impurity over all splits; 0 if no tree has any."""
-        sums = self.groves.agg(*[F.sum(F.col("gains")[index]) for index in range(len(self.features))]).first()
-        gains = [gain or 0.0 for gain in sums]
-        train_rows, total = self.bags.agg(F.sum("rows")).first()[0] or 0, sum(gains) or 1.0
-        rows = [(name, train_rows, gain / total) for name, gain in zip(self.features, gains, strict=True)]
+        per_grove = self.groves.select("gains").collect()
+        gains = [math.fsum(grove.gains[index] for grove in per_grove) for index in range(len(self.features))]
+        total = sum(gains) or 1.0
+        rows = [(name, self.train_rows, gain / total) for name, gain in zip(self.features, gains, strict=True)]
         return small_table(self.groves.sparkSession, rows, "feature string, train_rows bigint, importance double")
 
     def permutation_importance(self, test: DataFrame, key: str, seed: int = 0, circle_size: int = 1000) -> DataFrame:
@@ -212,24 +229,26 @@ class Forest:
         circle = circle.orderBy(F.xxhash64(F.lit(seed), key), key)
         values = F.struct(*self.features)
         neighbor = F.coalesce(F.lead(values).over(circle), F.first(values).over(circle))
-        variants = (
+        shuffled = {
+            name: F.when(F.col("feature") == name, F.col("neighbor")[name]).otherwise(F.col(name))
+            for name in self.features
+        }
+        # Each row appears once per shuffled feature and once, under a null feature, as it is.
+        variants = materialize(
             test.select(self.label, *self.features, neighbor.alias("neighbor"))
             .withColumn("feature", F.explode(F.lit([None, *self.features])))
-            .withColumns(
-                {
-                    name: F.when(F.col("feature") == name, F.col("neighbor")[name]).otherwise(F.col(name))
-                    for name in self.features
-                }
-            )
+            .withColumns(shuffled)
+            .groupBy("feature", F.col(self.label).alias("actual"), *self.features)
+            .agg(F.expr("count(*) AS games"))
         )
         scores = self.predict(variants).groupBy("feature")
         scores = scores.agg(
-            F.count("*").alias("test_rows"),
-            F.avg((F.col("predicted") == F.col(self.label)).cast("int")).alias("shuffled_accuracy"),
+            F.expr("sum(games) AS test_rows"),
+            F.expr("sum(if(predicted = actual, games, 0)) / sum(games) AS shuffled_accuracy"),
         )
-        unshuffled = F.max(F.when(F.col("feature").isNull(), F.col("shuffled_accuracy"))).over(Window.partitionBy())
+        unshuffled = F.expr("max(if(feature IS NULL, shuffled_accuracy, NULL)) OVER () AS accuracy")
         return (
-            scores.select("feature", "test_rows", unshuffled.alias("accuracy"), "shuffled_accuracy")
+            scores.select("feature", "test_rows", unshuffled, "shuffled_accuracy")
             .withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
             .dropna(subset="feature")
         )

@@ -7,9 +7,10 @@ every fold of a cross-validation, every year of a backtest, or a stream.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.text import quoted
@@ -19,7 +20,7 @@ from seedline.session import scratch_table
 # The class totals are kept as a feature of this name, whose one value is the empty text.
 PRIOR = "prior"
 
-# Stands in for the share of a value that a class never showed, so that it is not ruled out.
+# Stands in for the share of a value that a class never showed, so that the class is not ruled out.
 PROBABILITY_FLOOR = 0.001
 
 # Classes that score within this fraction of the best are tied, and the first of them is predicted.
@@ -49,69 +50,84 @@ class NaiveBayes:
     """A model ready for scoring: per feature and value, one log-probability for each of ``classes``.
 
     With ``part``, the counts must have been taken by that column, and each of its values gets a model
-    of its own from the parts that ``trained_on`` selects.
+    of its own from the parts that ``trained_on`` selects. ``train_rows`` says how many rows each saw.
     """
 
     def __init__(
-        self, counts: DataFrame, label: str, classes: Sequence, part: str | None = None, trained_on: str = OTHER_PARTS
+        self,
+        counts: DataFrame,
+        label: str,
+        classes: Sequence,
+        part: str | None = None,
+        trained_on: str = OTHER_PARTS,
+        floor: float = PROBABILITY_FLOOR,
     ):
-        self.classes = F.lit(list(classes))
-        self.by = [part] if part else []
-        keys, tallies = [*self.by, "feature", "value"], [f"class_{number}" for number in range(len(classes))]
-        # The second grouping set yields each feature's class totals, as a row without a value.
+        self._classes = F.lit(list(classes))
+        self._slots = [f"class_{number}" for number in range(len(classes))]
+        self._by = [part] if part else []
+        scope = [*self._by, "feature"]
+
+        # One column per class. The second grouping set adds each feature's totals, as a row without a value.
         wide = (
-            counts.withColumn("class_no", F.array_position(self.classes, F.col(label)) - 1)
-            .groupingSets([keys, keys[:-1]], *keys)
-            .agg(*[F.expr(f"sum(if(class_no = {number}, games, 0)) AS {name}") for number, name in enumerate(tallies)])
+            counts.withColumn("slot", F.array_position(self._classes, F.col(label)) - 1)
+            .groupingSets([[*scope, "value"], scope], *scope, "value")
+            .agg(*[F.expr(f"sum(if(slot = {number}, games, 0)) AS {slot}") for number, slot in enumerate(self._slots)])
         )
         if part:
-            tallies = [trained_on.format(count=name, part=quoted(part)) for name in tallies]
-        wide = wide.select(*keys, F.expr(f"array({', '.join(tallies)}) AS counts"))
-        wide = scratch_table(wide).where("array_max(counts) > 0")
-        totals = wide.where("value IS NULL").drop("value")
-        # Priors stay unnormalized, which scales all classes alike. A class that never trained is ruled out.
-        logs = f"""zip_with(counts, all_counts, (n, total) -> CASE
-            WHEN feature = '{PRIOR}' THEN if(n > 0, ln(n), double('-inf'))
-            ELSE ln(if(n > 0, n / total, {PROBABILITY_FLOOR}D)) END) AS logs"""
-        with_totals = lookup(wide.where("value IS NOT NULL"), totals, keys[:-1], "inner", "all_")
-        self.log_shares = scratch_table(with_totals.select(*keys, F.expr(logs)))
+            trained = [f"{trained_on.format(count=slot, part=quoted(part))} AS {slot}" for slot in self._slots]
+            wide = wide.selectExpr(*map(quoted, scope), "value", *trained)
+        wide = scratch_table(wide.withColumn("train_rows", F.expr(" + ".join(self._slots))).where("train_rows > 0"))
+
+        priors = wide.where(f"feature = '{PRIOR}' AND value IS NULL")
+        self.train_rows = priors.select(*self._by, "train_rows")
+        # A class that never trained is ruled out.
+        log_priors = self._per_class(f"coalesce(ln({slot} / train_rows), double('-inf'))" for slot in self._slots)
+        self._priors = priors.select(*self._by, log_priors.alias("_prior"))
+
+        # The totals, one row per feature and part, are joined once here rather than once per lookup.
+        shares = lookup(wide.where("value IS NOT NULL"), wide.where("value IS NULL"), scope, "inner", "all_")
+        log_shares = self._per_class(f"ln(if({slot} > 0, {slot} / all_{slot}, {floor!r}D))" for slot in self._slots)
+        self._shares = scratch_table(shares.select(*scope, "value", log_shares.alias("logs")))
 
     def predict(self, rows: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
         """Add a struct per feature set with the ``predicted`` class, its ``posterior`` and all ``posteriors``.
 
-        Each feature is looked up once for all sets. A null or never seen value is skipped, and rows
-        whose model had nothing to train on are dropped.
+        Each feature is looked up once for all sets, in the order of the largest. A null or never seen
+        value is skipped, and rows whose model had nothing to train on are dropped.
         """
-        priors = self._table(PRIOR).drop("value")
-        if self.by:
-            scored = lookup(rows, priors, self.by, "inner", "_prior_")
-        else:
-            scored = rows.withColumn("_prior_logs", priors.scalar()).where("_prior_logs IS NOT NULL")
-        on = {**{column: column for column in self.by}, "_value": "value"}
-        features = list(dict.fromkeys(name for names in feature_sets.values() for name in names))
+        largest_first = sorted(feature_sets.values(), key=len, reverse=True)
+        features = list(dict.fromkeys(name for names in largest_first for name in names))
+        scored, on = rows, {**{column: column for column in self._by}, "_value": "value"}
         for number, name in enumerate(features):
+            shares = self._shares.where(F.col("feature") == name).drop("feature")
             scored = scored.withColumn("_value", F.expr(f"string({quoted(name)})"))
-            scored = lookup(scored, self._table(name), on, prefix=f"_{number}_")
-
-        def log_scores(names: Sequence[str]) -> str:
-            terms = "".join(f" + coalesce(_{features.index(name)}_logs[class], 0)" for name in names)
-            return f"transform(_prior_logs, (prior, class) -> prior{terms})"
-
-        scored = scored.withColumns({name: F.expr(log_scores(names)) for name, names in feature_sets.items()})
-        scored = scored.select(*rows.columns, *feature_sets, self.classes.alias("_classes"))
-        # From log scores to a pick. Each step is its own projection, so no lambda recomputes an array.
-        for step in (
-            "named_struct('logs', {0}, 'best', array_max({0}))",
-            "transform({0}.logs, log -> exp(log - {0}.best))",
-            """named_struct('odds', {0}, 'total', aggregate({0}, 0D, (total, odds) -> total + odds),
-                            'pick', array_position(transform({0}, odds -> odds >= 1 - {1}D), true) - 1)""",
-            """named_struct('predicted', _classes[{0}.pick], 'posterior', {0}.odds[{0}.pick] / {0}.total,
-                            'posteriors', transform({0}.odds, odds -> odds / {0}.total))""",
-        ):
-            scored = scored.withColumns(
-                {name: F.expr(step.format(quoted(name), TIE_TOLERANCE)) for name in feature_sets}
-            )
-        return scored.drop("_classes")
-
-    def _table(self, feature: str) -> DataFrame:
-        return self.log_shares.where(F.col("feature") == feature).drop("feature")
+            scored = lookup(scored, shares, on, prefix=f"_{number}_")
+        if self._by:
+            scored = lookup(scored, self._priors, self._by, "inner")
+        else:
+            scored = scored.withColumn("_prior", self._priors.scalar()).where("_prior IS NOT NULL")
+
+        def log_scores(names: Sequence[str]) -> Column:
+            terms = ["_prior.{0}", *(f"coalesce(_{features.index(name)}_logs.{{0}}, 0)" for name in names)]
+            return F.expr(f"array({', '.join(' + '.join(terms).format(slot) for slot in self._slots)})")
+
+        scored = scored.select(*rows.columns, *[log_scores(names).alias(name) for name, names in feature_sets.items()])
+        return scored.withColumns({name: self._decide(quoted(name)) for name in feature_sets})
+
+    def _decide(self, scores: str) -> Column:
+        """The pick that an array of log scores leads to."""
+        # Whole-array values are repeated per class, because a lambda would recompute them for each.
+        against_best = f"{scores}, array_repeat(array_max({scores}), {len(self._slots)}), (score, best) ->"
+        tied = f"zip_with({against_best} score - best >= {math.log1p(-TIE_TOLERANCE)!r}D)"
+        odds = f"zip_with({against_best} exp(score - best))"
+        totals = f"array_repeat(aggregate({odds}, 0D, (total, odds) -> total + odds), {len(self._slots)})"
+        posteriors = F.expr(f"zip_with({odds}, {totals}, (odds, total) -> odds / total)")
+        pick = F.expr(f"array_position({tied}, true) - 1")
+        return F.struct(
+            self._classes[pick].alias("predicted"), posteriors[pick].alias("posterior"), posteriors.alias("posteriors")
+        )
+
+    def _per_class(self, formulas: Iterable[str]) -> Column:
+        """A struct with one field per class."""
+        fields = [f"{formula} AS {slot}" for formula, slot in zip(formulas, self._slots, strict=True)]
+        return F.expr(f"struct({', '.join(fields)})")

@@ -36,25 +36,27 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is scanned once, and only its distinct (column, value) pairs are shuffled.
     """
-    columns, cells = [], []
+    table_names, column_names, cells = [], [], []
     for table_name, rows in tables.items():
         entries = []
         for field in rows.schema:
             name = quoted(field.name)
             number, text = (name, "NULL") if isinstance(field.dataType, IntegralType) else ("NULL", name)
-            entries.append(f"{len(columns)}, bigint({number}), string({text})")
-            columns.append((len(columns), table_name, field.name))
+            entries.append(f"{len(column_names)}, bigint({number}), string({text})")
+            table_names.append(table_name)
+            column_names.append(field.name)
         cells.append(rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column_no, number, text)"))
 
     values = stack(cells).groupBy("column_no", "number", "text").agg(F.count("*").alias("copies"))
-    names = small_table(values.sparkSession, columns, "column_no int, table_name string, column_name string")
+    # These keep the columns of an empty table in the result.
+    placeholders = small_table(values.sparkSession, zip(range(len(column_names))), "column_no int")
     is_null = F.col("number").isNull() & F.col("text").isNull()
     return (
-        stack([values, names])
+        stack([values, placeholders])
         .groupBy("column_no")
         .agg(
-            F.max("table_name").alias("table_name"),
-            F.max("column_name").alias("column_name"),
+            F.lit(table_names)[F.col("column_no")].alias("table_name"),
+            F.lit(column_names)[F.col("column_no")].alias("column_name"),
             F.coalesce(F.sum("copies"), F.lit(0)).alias("row_count"),
             total_if(is_null, "copies").alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),

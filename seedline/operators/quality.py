@@ -34,23 +34,27 @@ BOX_FAULTS = {
 }
 
 
-def check_games(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The distinct game rows, each with its number of ``copies`` and its ``reasons`` for concern."""
+def faulty_games(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The distinct game rows with a fault, with their ``reasons`` and number of ``copies``.
+
+    ``rejected_copies`` is one less if being repeated is a row's only fault, since one copy can stay.
+    """
     distinct = games.groupBy(*GAME_COLUMNS).agg(F.count("*").alias("copies"))
     listed = teams.select("team_id", F.lit(True).alias("listed"))
     for side in ("w_", "l_"):
         distinct = lookup(distinct, listed, {f"{side}team_id": "team_id"}, prefix=side)
-    return distinct.select(*GAME_COLUMNS, names_that_apply(GAME_FAULTS).alias("reasons"), "copies")
-
+    return (
+        distinct.where(" OR ".join(GAME_FAULTS.values()))
+        .select(*GAME_COLUMNS, names_that_apply(GAME_FAULTS).alias("reasons"), "copies")
+        .withColumn("rejected_copies", F.expr(f"copies - int(reasons = array('{REPEATED}'))"))
+    )
 
-def separate_games(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split checked games into clean rows, each once, and the faulty rows and surplus copies.
 
-    The clean rows and the ``rejected_copies`` of the others add up to the rows that were checked.
-    """
-    sound = F.size(F.array_remove("reasons", REPEATED)) == 0
-    rejected = checked.where("array_size(reasons) > 0").withColumn("rejected_copies", F.col("copies") - sound.cast("int"))
-    return checked.where(sound).select(*GAME_COLUMNS), rejected
+def clean_games(games: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The games that remain once the rejected copies of the ``faulty`` rows are taken out."""
+    whole_row = F.struct(*GAME_COLUMNS).alias("whole_row")
+    sound = lookup(games.select(*GAME_COLUMNS, whole_row), faulty.select(whole_row), ["whole_row"], "left_anti")
+    return sound.drop("whole_row").union(faulty.where("rejected_copies < copies").select(*GAME_COLUMNS))
 
 
 def _box_faults(prefix: str) -> dict[str, str]:
@@ -61,7 +65,7 @@ def _box_faults(prefix: str) -> dict[str, str]:
 def faulty_box_scores(box_scores: DataFrame) -> DataFrame:
     """The box scores with a faulty side, each side's faults named in ``w_faults`` and ``l_faults``."""
     winner, loser = _box_faults("w_"), _box_faults("l_")
-    faulty = box_scores.where(" OR ".join([*winner.values(), *loser.values()]))
+    faulty = box_scores.where(" OR ".join([*winner.values(), *loser.values()])).hint("rebalance")
     return faulty.withColumns({"w_faults": names_that_apply(winner), "l_faults": names_that_apply(loser)})
 
 

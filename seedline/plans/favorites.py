@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import threshold_prediction
+from seedline.models.layers import Settings
 from seedline.models.logistic import Logistic
 from seedline.models.network import PASSES, Network
 from seedline.operators import evaluation
@@ -24,20 +26,33 @@ from seedline.sources.tables import load_table
 
 BUDGETS = (128, 256, 512)
 
+# Changes to the network's default ``Settings``, such as {"hidden": [32, 16]}.
+Changes = Mapping[str, object] | None
+
 
 def fit_network(
-    spark: SparkSession, data_dir: str, variant: Variant, passes: int = PASSES
+    spark: SparkSession,
+    data_dir: str,
+    variant: Variant,
+    passes: int = PASSES,
+    settings: Changes = None,
+    with_identifiers: bool = False,
 ) -> tuple[Network, DataFrame]:
-    """A network trained on a variant's training seasons, and all the variant's rows with their split."""
+    """A network trained on a variant's training seasons, and all the variant's rows with their split.
+
+    With ``with_identifiers`` it also learns from season, day and team ids.
+    """
     rows = materialize(variant.split(spark, data_dir))
     train = rows.where(is_train())
-    return Network.start(train, feature_columns(rows)).train(train, LABEL, "game_id", passes), rows
+    untrained = Network.start(train, feature_columns(rows, with_identifiers), Settings(**(settings or {})))
+    return untrained.train(train, LABEL, "game_id", passes), rows
 
 
 def stored_network(spark: SparkSession, data_dir: str, variant: Variant, path: str, passes: int = PASSES) -> Network:
     """The network stored at ``path``, which is first trained and stored if there is none."""
-    if not StoredTable(spark, path).exists():
-        fit_network(spark, data_dir, variant, passes)[0].save(spark, path)
+    if StoredTable(spark, path).exists() and (network := Network.load(spark, path)).passes:
+        return network
+    fit_network(spark, data_dir, variant, passes)[0].save(spark, path)
     return Network.load(spark, path)
 
 
@@ -45,13 +60,11 @@ def _for_both_variants(spark: SparkSession, job: Callable[[Variant], DataFrame])
     return in_parallel(spark, partial(job, BASIC), partial(job, DETAILED))
 
 
-def _predict_favorite(
-    spark: SparkSession, data_dir: str, output_dir: str | None, variant: Variant, passes: int
-) -> DataFrame:
-    folder = f"{output_folder(spark, output_dir)}/favorite_{variant.name}"
-    network, rows = fit_network(spark, data_dir, variant, passes)
-    predictions = network.score(rows).select("game_id", "season", "split", LABEL, "probability")
-    predictions = store(predictions.withColumn("prediction", threshold_prediction("probability")), folder, "predictions")
+def _predict_and_report(network: Network, rows: DataFrame, folder: str) -> DataFrame:
+    """Store the network, its predictions for ``rows`` and the reports on them, and return the predictions."""
+    spark = rows.sparkSession
+    chances = network.score(rows).select("game_id", "season", "split", LABEL, "probability")
+    predictions = store(chances.withColumn("prediction", threshold_prediction("probability")), folder, "predictions")
     scored = predictions.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"})
     reports = {
         "training_curve": network.curve(spark),
@@ -63,41 +76,54 @@ def _predict_favorite(
 
 
 def predict_favorite_basic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    passes: int = PASSES,
+    settings: Changes = None,
+    with_identifiers: bool = False,
 ) -> DataFrame:
     """Train the network on seeds and season records before 2010, and score every matchup.
 
     ``favorite_basic`` receives the model, its predictions and training curve, and each split's metrics
     and confusion counts.
     """
-    return _predict_favorite(spark, data_dir, output_dir, BASIC, passes)
+    network, rows = fit_network(spark, data_dir, BASIC, passes, settings, with_identifiers)
+    return _predict_and_report(network, rows, f"{output_folder(spark, output_dir)}/favorite_basic")
 
 
 def predict_favorite_detailed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    passes: int = PASSES,
+    settings: Changes = None,
+    with_identifiers: bool = False,
 ) -> DataFrame:
     """Train the network on seeds and box-score averages before 2015, and score every matchup.
 
     ``favorite_detailed`` receives the same tables as ``favorite_basic``.
     """
-    return _predict_favorite(spark, data_dir, output_dir, DETAILED, passes)
+    network, rows = fit_network(spark, data_dir, DETAILED, passes, settings, with_identifiers)
+    return _predict_and_report(network, rows, f"{output_folder(spark, output_dir)}/favorite_detailed")
 
 
 def predict_favorite_outcome_blind(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES, settings: Changes = None
 ) -> DataFrame:
     """The basic job on the leak-free matchups, whose test figures are the ones to expect in real use.
 
     ``favorite_outcome_blind`` receives the same tables as ``favorite_basic``.
     """
-    return _predict_favorite(spark, data_dir, output_dir, OUTCOME_BLIND, passes)
+    network, rows = fit_network(spark, data_dir, OUTCOME_BLIND, passes, settings)
+    return _predict_and_report(network, rows, f"{output_folder(spark, output_dir)}/favorite_outcome_blind")
 
 
 def train_basic_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES, settings: Changes = None
 ) -> DataFrame:
     """Train the basic network, store it as ``favorite_basic/model`` and return the passes that it took."""
-    network, _ = fit_network(spark, data_dir, BASIC, passes)
+    network, _ = fit_network(spark, data_dir, BASIC, passes, settings)
     network.save(spark, f"{output_folder(spark, output_dir)}/favorite_basic/model")
     return network.curve(spark)
 
@@ -109,42 +135,49 @@ def score_held_out_games(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored.select("game_id", LABEL, "probability", threshold_prediction("probability").alias("prediction"))
 
 
-def network_training_curve(spark: SparkSession, data_dir: str, passes: int = PASSES) -> DataFrame:
+def network_training_curve(
+    spark: SparkSession, data_dir: str, passes: int = PASSES, settings: Changes = None
+) -> DataFrame:
     """The training loss and accuracy of the basic and the detailed network in every pass."""
 
     def curve(variant: Variant) -> DataFrame:
-        network, _ = fit_network(spark, data_dir, variant, passes)
+        network, _ = fit_network(spark, data_dir, variant, passes, settings)
         return network.curve(spark, passes).select(F.lit(variant.name).alias("variant"), "*")
 
     return stack(_for_both_variants(spark, curve))
 
 
 def network_pass_sweep(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budgets: Sequence[int] = BUDGETS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budgets: Sequence[int] = BUDGETS,
+    settings: Changes = None,
 ) -> DataFrame:
     """Whether a larger budget of passes helps either network; the curves are stored under ``pass_sweep``.
 
-    A run is repeatable, so the shorter runs are the beginning of the longest and one run serves all.
+    Training is repeatable, so the shorter runs are the beginning of the longest and one run serves all.
+    Budgets beyond convergence give equal rows; a ``patience`` as large as the budget uses it up regardless.
     """
     folder = f"{output_folder(spark, output_dir)}/pass_sweep"
 
-    def sweep(variant: Variant) -> DataFrame:
-        network, rows = fit_network(spark, data_dir, variant, passes=0)
-        curves, budgets_of = [], {}
+    def scores_per_budget(variant: Variant) -> DataFrame:
+        network, rows = fit_network(spark, data_dir, variant, passes=0, settings=settings)
+        curves, budgets_of = [], defaultdict(list)
         for budget in sorted(budgets):
             network = network.train(rows.where(is_train()), LABEL, "game_id", budget)
             curves.append(network.curve(spark).withColumn("passes", F.lit(budget)))
-            budgets_of.setdefault(network, []).append(budget)
+            budgets_of[network].append(budget)
         store(stack(curves), folder, variant.name)
-        scored = stack(
-            model.score(rows).withColumn("passes", F.explode(F.lit(shared))) for model, shared in budgets_of.items()
-        )
-        return scored.selectExpr(f"'{variant.name}' AS variant", "passes", "split", f"{LABEL} AS actual", "probability")
+        scored = [model.score(rows).withColumn("passes", F.explode(F.lit(its))) for model, its in budgets_of.items()]
+        return stack(scored).withColumns({"variant": F.lit(variant.name), "actual": F.col(LABEL)})
 
-    metrics = evaluation.error_metrics(stack(_for_both_variants(spark, sweep)), ["variant", "passes", "split"])
-    by_split = metrics.groupBy("variant", "passes").pivot("split", [TRAIN, TEST])
+    scored = stack(_for_both_variants(spark, scores_per_budget))
     return (
-        by_split.agg(*[F.max(name).alias(name) for name in ("cases", "log_loss", "accuracy", "mse")])
+        evaluation.error_metrics(scored, ["variant", "passes", "split"])
+        .groupBy("variant", "passes")
+        .pivot("split", [TRAIN, TEST])
+        .agg(*[F.max(name).alias(name) for name in ("cases", "log_loss", "accuracy", "mse")])
         .dropna()
         .selectExpr(
             "variant",
@@ -170,7 +203,7 @@ def network_resume_training(
     stopped.save(spark, path)
 
     restored = Network.load(spark, path)
-    # Convergence is judged afresh, on passes made since the restore.
+    # Only passes made since the restore can show convergence.
     trial = min(restored.passes + restored.settings.patience, passes)
     final = restored.train(train, LABEL, "game_id", trial, stop_when_converged=False)
     final = final.train(train, LABEL, "game_id", passes)

@@ -1,4 +1,4 @@
-"""Jobs that judge outside forecasters by their picks."""
+"""Jobs that rate outside forecasters by their picks."""
 
 from __future__ import annotations
 

@@ -20,7 +20,8 @@ def _lines(kinds: str, fields: str = _PLAIN_FIELDS) -> str:
             SELECT *, {fields} AS fields
             FROM (
                 SELECT file_id, unnest(lines) AS text, generate_subscripts(lines, 1)::INT AS line_no
-                FROM (SELECT file_id, regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+                FROM (SELECT file_id,
+                             regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
                       FROM delivered_files WHERE kind IN ({kinds}))
             )
         )

@@ -9,9 +9,9 @@ from seedline.operators import names, quality, reconcile
 from seedline.operators.matchups import attach_to_sides
 from seedline.operators.profiles import profile_columns
 from seedline.operators.seasons import season_records
-from seedline.session import cached, output_folder
+from seedline.session import output_folder
 from seedline.sources.schemas import GAME_COLUMNS
-from seedline.sources.store import store, store_all
+from seedline.sources.store import store
 from seedline.sources.tables import load_table, load_tables
 
 PROFILED_TABLES = ("teams", "tourney_seedings", "regular_games", "regular_box_scores", "tourney_games", "game_history")
@@ -24,9 +24,10 @@ def profile_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_regular_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List each fault of the regular-season rows, and store ``clean_games`` apart from ``rejected_games``."""
-    with cached(quality.check_games(*load_tables(spark, data_dir, "regular_games", "teams"))) as checked:
-        tables = dict(zip(("clean_games", "rejected_games"), quality.separate_games(checked), strict=True))
-        rejected = store_all(spark, output_folder(spark, output_dir), tables)["rejected_games"]
+    folder = output_folder(spark, output_dir)
+    games, teams = load_tables(spark, data_dir, "regular_games", "teams")
+    rejected = store(quality.faulty_games(games, teams), folder, "rejected_games")
+    store(quality.clean_games(games, rejected), folder, "clean_games")
     return rejected.select(*GAME_COLUMNS, F.explode("reasons").alias("reason"), "copies")
 
 

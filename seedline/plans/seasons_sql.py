@@ -61,10 +61,10 @@ STRENGTH_OF_SCHEDULE = f"""
     SELECT * FROM first_order JOIN second_order USING (season, team_id)
 """
 
+_SOUND_GAMES = "(FROM regular_games WHERE w_team_id <> l_team_id AND w_score > l_score AND l_score >= 0)"
+
 OPPONENT_ADJUSTED_RATINGS = f"""
-    WITH RECURSIVE sides AS MATERIALIZED (
-        {sides_of("(FROM regular_games WHERE w_team_id <> l_team_id AND w_score > l_score AND l_score >= 0)", ["score"])}
-    ),
+    WITH RECURSIVE sides AS MATERIALIZED ({sides_of(_SOUND_GAMES, ["score"])}),
     ratings AS (
         SELECT 0 AS step, season, team_id, count(*) AS games, avg(score::BIGINT - opponent_score) AS mean_margin,
                100::DOUBLE AS rating

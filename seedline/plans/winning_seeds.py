@@ -6,10 +6,10 @@ same 70/30 split by a hash of the game's id.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.seeds import SEEDS
@@ -21,14 +21,19 @@ from seedline.operators.joins import stack
 from seedline.operators.ranking import with_place_among_few
 from seedline.operators.splits import hash_fold, hash_split, is_train
 from seedline.plans.history import history_features
-from seedline.session import in_parallel, output_folder
+from seedline.session import in_parallel, output_folder, scratch_table
 from seedline.sources.store import store, store_all
 from seedline.sources.tables import small_table
 
 CLASS = "winning_seed"
 
-BAYES_FEATURES = ("high_seed", "low_seed", "favorite", "underdog", "round", "region")
-FEATURE_SETS = {"seeds": BAYES_FEATURES[:2], "teams": BAYES_FEATURES[:4], "all": BAYES_FEATURES}
+# Team names come first: theirs are the only lookups that may need a shuffle, and rows widen with each lookup.
+FEATURE_SETS = {
+    "seeds": ("high_seed", "low_seed"),
+    "teams": ("favorite", "underdog", "high_seed", "low_seed"),
+    "all": ("favorite", "underdog", "high_seed", "low_seed", "round", "region"),
+}
+BAYES_FEATURES = FEATURE_SETS["all"]
 FOREST_FEATURES = ("high_seed", "low_seed", "round", "region")
 
 
@@ -36,15 +41,14 @@ def _games(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_bracket_seeds(history_features(spark, data_dir))
 
 
-def train_and_test(games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the split that all winning-seed models share."""
-    rows = hash_split(games, "history_id")
+def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the test games, cut down to what the models use."""
+    rows = hash_split(_games(spark, data_dir).select("history_id", CLASS, *BAYES_FEATURES), "history_id")
     return rows.where(is_train()), rows.where(~is_train())
 
 
-def _bayes_picks(train: DataFrame, rows: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
-    features = max(feature_sets.values(), key=len)
-    return NaiveBayes(count_values(train, CLASS, features), CLASS, SEEDS).predict(rows, feature_sets)
+def _fit_bayes(train: DataFrame, features: Sequence[str] = BAYES_FEATURES) -> NaiveBayes:
+    return NaiveBayes(count_values(train, CLASS, features), CLASS, SEEDS)
 
 
 def _by_feature_set(picks: DataFrame, *keep: str) -> DataFrame:
@@ -55,7 +59,7 @@ def _by_feature_set(picks: DataFrame, *keep: str) -> DataFrame:
 
 def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-feature naive Bayes model as a table of class priors and conditional shares."""
-    train, _ = train_and_test(_games(spark, data_dir))
+    train, _ = _holdout(spark, data_dir)
     return with_probabilities(count_values(train, CLASS, BAYES_FEATURES), CLASS)
 
 
@@ -66,18 +70,20 @@ def naive_bayes_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-feature model's pick for each held-out game, with its posterior probability."""
-    picks = _bayes_picks(*train_and_test(_games(spark, data_dir)), {"pick": BAYES_FEATURES})
+    train, test = _holdout(spark, data_dir)
+    picks = _fit_bayes(train).predict(test, {"pick": BAYES_FEATURES})
     return picks.selectExpr("history_id", CLASS, "pick.predicted AS predicted_seed", "pick.posterior")
 
 
 def naive_bayes_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy with the seeds alone, with team names too, and with round and region as well."""
-    train, test = train_and_test(_games(spark, data_dir))
-    scored = _by_feature_set(_bayes_picks(train, test, FEATURE_SETS), "high_seed", "low_seed")
+    train, test = _holdout(spark, data_dir)
+    model = _fit_bayes(train)
+    scored = _by_feature_set(model.predict(test, FEATURE_SETS), "high_seed", "low_seed")
     impossible = F.expr("count_if(predicted NOT IN (high_seed, low_seed)) AS impossible")
     report = evaluation.accuracy(scored, ["feature_set"], impossible).select(
         "feature_set",
-        F.lit(train.count()).cast("bigint").alias("train_rows"),
+        model.train_rows.scalar().alias("train_rows"),
         F.col("cases").alias("test_rows"),
         "correct",
         "impossible",
@@ -88,7 +94,8 @@ def naive_bayes_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out games by actual and predicted winning seed: a full 16 by 16 table per naive Bayes model."""
-    scored = _by_feature_set(_bayes_picks(*train_and_test(_games(spark, data_dir)), FEATURE_SETS))
+    train, test = _holdout(spark, data_dir)
+    scored = _by_feature_set(_fit_bayes(train).predict(test, FEATURE_SETS))
     grid = small_table(spark, product(FEATURE_SETS, SEEDS, SEEDS), "feature_set string, actual int, predicted int")
     cells = stack([scored.withColumn("played", F.lit(True)), grid]).groupBy(*grid.columns)
     return cells.agg(F.count("played").alias("games"))
@@ -99,7 +106,7 @@ def naive_bayes_pairing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     games, seeds = _games(spark, data_dir), list(FEATURE_SETS["seeds"])
     grid = small_table(spark, combinations_with_replacement(SEEDS, 2), "high_seed int, low_seed int")
     pairings = stack([games.select(*seeds, CLASS), grid]).groupBy(*seeds).agg(F.count(CLASS).alias("games"))
-    return _bayes_picks(games, pairings, {"pick": seeds}).selectExpr(
+    return _fit_bayes(games, seeds).predict(pairings, {"pick": seeds}).selectExpr(
         *pairings.columns,
         "pick.predicted AS predicted_seed",
         "element_at(pick.posteriors, high_seed) AS high_posterior",
@@ -111,32 +118,23 @@ def naive_bayes_cross_validation(spark: SparkSession, data_dir: str, folds: int
     """The accuracy of each naive Bayes model in each fold, when trained on the other folds."""
     games = _games(spark, data_dir).withColumn("fold", hash_fold("history_id", folds))
     models = NaiveBayes(count_values(games, CLASS, BAYES_FEATURES, ["fold"]), CLASS, SEEDS, "fold")
-    tallies = evaluation.accuracy(_by_feature_set(models.predict(games, FEATURE_SETS), "fold"), ["feature_set", "fold"])
-    return tallies.selectExpr(
-        "feature_set",
-        "fold",
-        "sum(cases) OVER (PARTITION BY feature_set) - cases AS train_rows",
-        "cases AS test_rows",
-        "correct",
-        "accuracy",
-    )
+    scored = _by_feature_set(models.predict(games, FEATURE_SETS), "fold")
+    tallies = evaluation.accuracy(scored, ["feature_set", "fold"]).join(models.train_rows, "fold")
+    return tallies.selectExpr("feature_set", "fold", "train_rows", "cases AS test_rows", "correct", "accuracy")
 
 
 def naive_bayes_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-feature model's accuracy in each year when it knows only the years before."""
     games = _games(spark, data_dir).dropna(subset="year")
-    counts = count_values(games, CLASS, BAYES_FEATURES, ["year"])
-    picks = NaiveBayes(counts, CLASS, SEEDS, "year", EARLIER_PARTS).predict(games, {"pick": BAYES_FEATURES})
-    scored = picks.withColumns({"actual": F.col(CLASS), "predicted": F.col("pick.predicted")})
+    models = NaiveBayes(count_values(games, CLASS, BAYES_FEATURES, ["year"]), CLASS, SEEDS, "year", EARLIER_PARTS)
+    scored = models.predict(games, {"pick": BAYES_FEATURES}).selectExpr("*", f"{CLASS} AS actual", "pick.predicted")
     favorite_accuracy = F.expr("avg(int(winning_seed <= losing_seed)) AS favorite_accuracy")
-    before = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    trained_on = games.groupBy("year").count().select("year", F.sum("count").over(before).alias("train_rows"))
     tallies = evaluation.accuracy(scored, ["year"], favorite_accuracy).withColumnRenamed("cases", "test_rows")
-    return trained_on.join(tallies, "year")
+    return models.train_rows.join(tallies, "year")
 
 
 def _fit_forest(spark: SparkSession, data_dir: str, trees: int) -> tuple[Forest, DataFrame]:
-    train, test = train_and_test(_games(spark, data_dir))
+    train, test = _holdout(spark, data_dir)
     return Forest.fit(train, CLASS, FOREST_FEATURES, trees), test
 
 
@@ -177,14 +175,18 @@ def forest_permutation_importance(spark: SparkSession, data_dir: str, trees: int
     return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
 
 
-def _all_picks(spark: SparkSession, data_dir: str, trees: int) -> tuple[DataFrame, Forest]:
-    """The four models' picks for each held-out game, and the forest among them."""
-    train, test = train_and_test(_games(spark, data_dir))
-    bayes, forest = in_parallel(
-        spark, lambda: _bayes_picks(train, test, FEATURE_SETS), lambda: Forest.fit(train, CLASS, FOREST_FEATURES, trees)
+def _all_picks(spark: SparkSession, data_dir: str, trees: int) -> tuple[DataFrame, Forest, DataFrame]:
+    """The four models' picks for each held-out game, the forest among them, and those games."""
+    train, held_out = _holdout(spark, data_dir)
+    bayes, forest, test = in_parallel(
+        spark,
+        lambda: _fit_bayes(train),
+        lambda: Forest.fit(train, CLASS, FOREST_FEATURES, trees),
+        lambda: scratch_table(held_out),
     )
-    bayes_columns = [F.col(name).predicted.alias(f"bayes_{name}") for name in FEATURE_SETS]
-    return forest.predict(bayes).select("history_id", CLASS, *bayes_columns, F.col("predicted").alias("forest")), forest
+    bayes_picks = [f"`{name}`.predicted AS bayes_{name}" for name in FEATURE_SETS]
+    picks = bayes.predict(forest.predict(test), FEATURE_SETS)
+    return picks.selectExpr("history_id", CLASS, *bayes_picks, "predicted AS forest"), forest, test
 
 
 def _by_model(picks: DataFrame) -> DataFrame:
@@ -197,7 +199,7 @@ def _ranking(picks: DataFrame) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """The three naive Bayes models and the forest placed by held-out accuracy, with kappa."""
-    picks, _ = _all_picks(spark, data_dir, trees)
+    picks, _, _ = _all_picks(spark, data_dir, trees)
     return _ranking(picks)
 
 
@@ -210,7 +212,7 @@ def predict_winning_seed(
     and the forest's error estimate and feature importances.
     """
     folder = f"{output_folder(spark, output_dir)}/winning_seed"
-    picks, forest = _all_picks(spark, data_dir, trees)
+    picks, forest, test = _all_picks(spark, data_dir, trees)
 
     def report_on_models() -> DataFrame:
         stored = store(picks, folder, "predictions")
@@ -225,7 +227,6 @@ def predict_winning_seed(
         return stored
 
     def report_on_forest() -> None:
-        _, test = train_and_test(_games(spark, data_dir))
         reports = {
             "forest_errors": _error_report(forest),
             "forest_impurity_importance": forest.impurity_importance(),

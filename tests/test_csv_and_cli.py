@@ -26,8 +26,8 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_declared_columns_are_found_by_header(spark, tmp_path):
     (tmp_path / "box.csv").write_text("\ufeffWOR,Note,Season,LFGM3,WTO\r\n11,x,2003,NA,\r\n")
-    box_scores = read_csv(spark, str(tmp_path), SCHEMAS["regular_box_scores"])
-    assert {name: value for name, value in box_scores.first().asDict().items() if value} == {"season": 2003, "w_oreb": 11}
+    box_score = read_csv(spark, str(tmp_path), SCHEMAS["regular_box_scores"]).first().asDict()
+    assert {name: value for name, value in box_score.items() if value} == {"season": 2003, "w_oreb": 11}
 
 
 def test_a_number_that_does_not_fit_fails_the_read(spark, tmp_path):

@@ -13,7 +13,7 @@ from seedline.plans.matchups_sql import (
 )
 from seedline.plans.seasons_sql import TEAM_OUTCOME_SPLITS
 from seedline.plans.shared_sql import TEAM_SEEDS
-from tests.helpers import mean_log_loss, roc_area, runs, write_tables
+from tests.helpers import mean_log_loss, roc_area, runs, tuples, write_tables
 
 WHOLE_JOBS = {
     "predict_favorite_basic": (BASIC_MATCHUPS, 2010),
@@ -124,7 +124,8 @@ def test_restoring_loses_nothing(spark, outcome):
 
 @runs("compare_basic_and_detailed", "usual")
 def test_models_are_compared_on_the_same_games(outcome):
-    shared = outcome.sql(f"FROM ({BASIC_MATCHUPS}) SEMI JOIN ({DETAILED_MATCHUPS}) USING (game_id) WHERE season >= 2015")
+    shared = outcome.sql(f"FROM ({BASIC_MATCHUPS}) SEMI JOIN ({DETAILED_MATCHUPS}) USING (game_id)")
+    shared = shared.query("season >= 2015")
     report = outcome.frame.set_index("model")
     assert set(zip(report.games, report.favorite_wins)) == {(len(shared), shared.high_seed_won.sum())}
     assert (report.correct["always_favorite"], report.roc_area["always_favorite"]) == (shared.high_seed_won.sum(), 0.5)
@@ -155,7 +156,7 @@ def test_a_single_training_label_gives_no_baseline_but_still_a_pick(spark, tmp_p
         tourney_seedings=[game | {"team_id": team, "seed_code": f"W0{team}"} for game in games for team in (1, 2)],
     )
     assert logistic_baseline(spark, data_dir).isEmpty()
-    assert [(row.game_id, row.predicted_team_id) for row in predict_winning_team(spark, data_dir).collect()] == [(2010, 1)]
+    assert tuples(predict_winning_team(spark, data_dir).select("game_id", "predicted_team_id")) == [(2010, 1)]
 
 
 @runs("predict_winning_team", "usual")

@@ -9,7 +9,15 @@ from seedline.plans.matchups import load_entrants
 from seedline.sources.tables import load_table
 from tests.helpers import assert_same_rows, frame, runs, tuples
 
-RESULTS = [(1, 80, 2, 70), (1, 90, 3, 60), (2, 75, 3, 65), (3, 71, 2, 68), (2, 60, 4, 50), (5, 66, 4, 55), (3, 64, 5, 62)]
+RESULTS = [
+    (1, 80, 2, 70),
+    (1, 90, 3, 60),
+    (2, 75, 3, 65),
+    (3, 71, 2, 68),
+    (2, 60, 4, 50),
+    (5, 66, 4, 55),
+    (3, 64, 5, 62),
+]
 CODES = {1: "W01", 2: "W08", 3: "X08", 4: "W16a", 5: "W10", 6: "Y11"}
 BRACKET = {1: (1, 4), 2: (2, 5), 3: (5, 3), 4: (3, 2), 5: (2, 1), 6: (6, 2)}
 

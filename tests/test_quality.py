@@ -3,9 +3,12 @@
 import pytest
 
 from seedline.operators.names import resolve_names
+from seedline.plans.ingestion_sql import INFER_FILE_SCHEMAS, INGEST_RESULT_FILES
 from seedline.plans.seasons_sql import TEAM_OUTCOME_SPLITS
 from seedline.plans.shared_sql import GAME_SIDES, SEEDED_GAMES, date_of
-from tests.helpers import frame, runs, tuples
+from seedline.sources import deliveries
+from seedline.sources.tables import load_table
+from tests.helpers import assert_same_rows, frame, run_sql, runs, tuples
 
 
 @runs("validate_regular_games", "awkward")
@@ -23,6 +26,14 @@ def test_rejected_lines_keep_their_text_and_reason(spark, outcome):
     assert sorted(outcome.stored(spark, "loaded_seedings").seed) == [1, 16]
 
 
+def test_files_large_enough_to_be_spread_out_are_read_alike(spark, data_dirs):
+    files = load_table(spark, data_dirs["awkward"], "delivered_files")
+    lines = deliveries.read_lines(files, deliveries.RESULTS, large_file_bytes=100).drop("text")
+    assert_same_rows(lines, run_sql(INGEST_RESULT_FILES, data_dirs["awkward"]))
+    columns = deliveries.infer_schemas(files.where("kind IN ('results', 'seedings')"), large_file_bytes=100)
+    assert_same_rows(columns, run_sql(INFER_FILE_SCHEMAS, data_dirs["awkward"]))
+
+
 @runs("approx_season_cardinalities", "usual", "awkward", "empty")
 def test_cardinalities_are_within_five_percent(outcome):
     sides = outcome.sql(f"FROM ({GAME_SIDES}) WHERE team_id <> opponent_id")
@@ -53,8 +64,9 @@ def test_names_are_resolved_by_spelling_then_by_season_and_seed(spark):
         ("Willow", 2001, 1): (None, "unknown", None, 0),
         ("", 2001, 1): (None, "unknown", None, 0),
     }
+    games = [{"winner": name, "date_text": f"3/9/{year}", "winning_seed": seed} for name, year, seed in expected]
     resolved = resolve_names(
-        frame(spark, "game_history", [{"winner": n, "date_text": f"3/9/{y}", "winning_seed": s} for n, y, s in expected]),
+        frame(spark, "game_history", games),
         frame(spark, "teams", [{"team_id": team, "team_name": name} for team, name in names.items()]),
         frame(spark, "tourney_seedings", [{"team_id": t, "season": y, "seed_code": code} for t, y, code in seeds]),
     )

@@ -49,7 +49,8 @@ def test_running_totals_carry_across_ranges(strained):
 
 
 def test_places_are_shared_by_ties_across_ranges(strained):
-    found = with_place(strained.range(300).selectExpr("id", "if(id % 3 = 0, 40, id % 90) AS score"), ["score"]).collect()
+    rows = strained.range(300).selectExpr("id", "if(id % 3 = 0, 40, id % 90) AS score")
+    found = with_place(rows, ["score"]).collect()
     assert [row.place for row in found] == [1 + sum(other.score > row.score for other in found) for row in found]
 
 
