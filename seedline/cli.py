@@ -14,7 +14,7 @@ from seedline.catalog import JOBS
 from seedline.session import build_session
 from seedline.sources.csv_files import import_table, write_csv
 from seedline.sources.schemas import SCHEMAS
-from seedline.sources.store import store
+from seedline.sources.store import StoredTable
 from seedline.streaming.runner import Pace
 
 
@@ -44,7 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name and describe the jobs")
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--output", help="folder for the job's tables and, under results/JOB, its result")
+    run.add_argument("--output", help="folder for the tables that the job stores")
+    run.add_argument("--save", help="stored table to replace with the result")
     run.add_argument("--csv", help="new folder in which to write the result as CSV")
     run.add_argument("--set", help="an option of the job, such as passes=64", **assignments)
     run.add_argument("--every", help="keep a streaming job running, with this pause, such as '1 minute'")
@@ -60,7 +61,7 @@ def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
     options = {name: _json_or_text(value) for name, value in arguments.set}
     if arguments.every:
         options["pace"] = Pace(interval=arguments.every)
-    if "output_dir" in accepted:
+    if arguments.output:
         options["output_dir"] = arguments.output
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{arguments.job} has no option {', '.join(unknown)}")
@@ -84,9 +85,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         import_table(_session(arguments), arguments.path, arguments.data, arguments.table)
     else:
         options = _job_options(parser, arguments)
-        result = JOBS[arguments.job](_session(arguments), arguments.data, **options)
-        if arguments.output:
-            result = store(result, f"{arguments.output}/results", arguments.job)
+        spark = _session(arguments)
+        result = JOBS[arguments.job](spark, arguments.data, **options)
+        if arguments.save:
+            result = StoredTable(spark, arguments.save).replace(result).read()
         if arguments.csv:
             write_csv(result, arguments.csv)
         result.show(arguments.show, truncate=40)

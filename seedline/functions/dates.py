@@ -20,6 +20,13 @@ def parse_date(text: str) -> Column:
     return F.when(F.col(text).rlike(MONTH_DAY_YEAR), iso_text.try_cast("date"))
 
 
+def likely_year(text: str) -> Column:
+    """The year of a date in any form, even an impossible one. Two digits stand for 1950 to 2049."""
+    full = F.regexp_substr(text, F.lit("(?<![0-9])[0-9]{4}(?![0-9])")).cast("int")
+    short = F.regexp_substr(text, F.lit(r"(?<=/)[0-9]{2}\z")).cast("int")
+    return F.coalesce(full, 1950 + F.pmod(short - 50, F.lit(100)))
+
+
 def is_season_day(day_num: str) -> Column:
     """Whether a day number falls within a year of the season's day zero."""
     return F.col(day_num).between(0, LAST_SEASON_DAY)

@@ -24,9 +24,9 @@ class Settings(NamedTuple):
     batch_size: int = 128
     learning_rate: float = 0.003
     rate_decay: float = 0.1
-    weight_penalty: float = 0.003
+    weight_penalty: float = 0.008
     tolerance: float = 0.002
-    patience: int = 8
+    patience: int = 10
     seed: int = 0
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seedline.functions.dates import parse_date
+from seedline.functions.dates import likely_year
 from seedline.functions.text import folded_name
 from seedline.operators.history import SEED_PAIR
 from seedline.operators.joins import lookup
@@ -25,7 +25,7 @@ EVIDENCE = ("seed", "season", "name")
 
 def _season() -> Column:
     """Tournaments are played in the calendar year that names their season."""
-    return F.year(parse_date("date_text")).cast("bigint")
+    return likely_year("date_text").cast("bigint")
 
 
 def _clues() -> Column:

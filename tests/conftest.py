@@ -5,6 +5,7 @@ import pytest
 from seedline.session import shared_folder
 from tests.awkward_tables import awkward_tables
 from tests.helpers import run_job, shared_data, start_test_session, write_tables
+from tests.planted_tables import planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +17,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Realistic tables that the models can learn from, tables of awkward rows, and empty tables."""
+    """Realistic tables, tables of awkward rows, those with a learnable league added, and empty tables."""
     return {
         "usual": shared_data("sf0.01"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "planted": write_tables(tmp_path_factory.mktemp("planted"), **planted_tables()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }
 

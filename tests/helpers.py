@@ -133,7 +133,7 @@ class Outcome(NamedTuple):
 
 
 def runs(jobs: str | Iterable[str], *tables: str) -> pytest.MarkDecorator:
-    """Give a test the ``outcome`` of each job on each set of tables: 'usual', 'awkward' or 'empty'."""
+    """Give a test the ``outcome`` of each job on each named set of tables of ``data_dirs``."""
     cases = list(product([jobs] if isinstance(jobs, str) else jobs, tables))
     return pytest.mark.parametrize("outcome", cases, indirect=True, ids="-".join)
 

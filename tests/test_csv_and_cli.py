@@ -46,8 +46,9 @@ def test_a_history_file_is_imported_and_reported_on(spark, tmp_path, capsys):
     history, data_dir, output_dir = tmp_path / "history.csv", str(tmp_path / "in"), str(tmp_path / "out")
     history.write_text("Date,Round,Winning Seed,Losing Seed\n3/14/1985,Play-In,12,5\n3/14/1985,Play-In,5,12\n")
     main(["import-csv", "game_history", str(history), "--data", data_dir])
-    main(["run", "seed_frequency_by_round", "--data", data_dir, "--output", output_dir, "--set", 'rounds=["Play-In"]'])
-    result = StoredTable(spark, f"{output_dir}/results/seed_frequency_by_round").read()
+    folders = ["--data", data_dir, "--output", output_dir, "--save", f"{output_dir}/report"]
+    main(["run", "seed_frequency_by_round", *folders, "--set", 'rounds=["Play-In"]'])
+    result = StoredTable(spark, f"{output_dir}/report").read()
     assert tuples(result) == [("Play-In", 1, 5, 1, 1), ("Play-In", 1, 12, 1, 1)]
     assert load_table(spark, data_dir, "game_history").select("history_id").dropna().distinct().count() == 2
     assert "Play-In" in capsys.readouterr().out

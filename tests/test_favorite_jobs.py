@@ -53,14 +53,14 @@ def test_nothing_to_train_on_gives_no_rows(outcome):
     assert outcome.rows.num_rows == 0
 
 
-@runs(WHOLE_JOBS, "usual")
+@runs(WHOLE_JOBS, "usual", "planted")
 def test_network_beats_the_base_rate_and_orders_held_out_games(outcome):
     train, test = (outcome.frame.query(f"split == '{split}'") for split in ("train", "test"))
     assert mean_log_loss(train.high_seed_won, train.probability) < constant_loss(train.high_seed_won) - 0.03
     assert roc_area(test.high_seed_won, test.probability) > 0.66
 
 
-@runs(WHOLE_JOBS, "usual", "awkward")
+@runs(WHOLE_JOBS, "usual", "planted")
 def test_every_matchup_is_scored_and_the_reports_add_up(spark, outcome):
     statement, cutoff = WHOLE_JOBS[outcome.job]
     scored, columns = outcome.frame, ("game_id", "season", "high_seed_won")
@@ -79,19 +79,19 @@ def test_every_matchup_is_scored_and_the_reports_add_up(spark, outcome):
     assert 1 < len(outcome.stored(spark, f"{folder}/training_curve")) <= 256
 
 
-@runs("train_basic_network", "usual")
+@runs("train_basic_network", "usual", "planted")
 def test_training_alone_stores_the_model(spark, outcome):
     assert list(outcome.stored(spark, "favorite_basic/model").passes) == [outcome.frame.pass_no.max()]
 
 
-@runs(["score_held_out_games", "stream_favorite_predictions"], "usual")
+@runs(["score_held_out_games", "stream_favorite_predictions"], "usual", "planted")
 def test_the_stored_network_scores_the_held_out_games(outcome):
     columns = [name for name in outcome.frame if name not in ("probability", "prediction")]
     assert rows_of(outcome.frame, *columns) == rows_of(outcome.sql(BASIC_MATCHUPS).query("season >= 2010"), *columns)
     assert roc_area(outcome.frame.high_seed_won, outcome.frame.probability) > 0.66
 
 
-@runs("network_training_curve", "usual")
+@runs("network_training_curve", "usual", "planted")
 def test_curves_cover_every_pass_and_fall(outcome):
     assert set(outcome.frame.variant) == {"basic", "detailed"}
     for variant, curve in outcome.frame.sort_values("pass_no").groupby("variant"):
@@ -101,7 +101,7 @@ def test_curves_cover_every_pass_and_fall(outcome):
         assert curve.loss.iloc[-1] < min(curve.loss.iloc[0], constant_loss(labels))
 
 
-@runs("network_pass_sweep", "usual")
+@runs("network_pass_sweep", "usual", "planted")
 def test_a_larger_budget_never_fits_much_worse(spark, outcome):
     assert set(outcome.frame.variant) == {"basic", "detailed"}
     for variant, sweep in outcome.frame.sort_values("passes").groupby("variant"):
@@ -113,7 +113,7 @@ def test_a_larger_budget_never_fits_much_worse(spark, outcome):
         assert set(curves.passes) == {128, 256, 512} and (curves.pass_no <= curves.passes).all()
 
 
-@runs("network_resume_training", "usual")
+@runs("network_resume_training", "usual", "planted")
 def test_restoring_loses_nothing(spark, outcome):
     assert (outcome.frame.stopped_probability == outcome.frame.restored_probability).all()
     train = outcome.frame.query("split == 'train'")
@@ -122,7 +122,7 @@ def test_restoring_loses_nothing(spark, outcome):
     assert 128 < outcome.stored(spark, "resumed_network").passes[0] <= 256
 
 
-@runs("compare_basic_and_detailed", "usual")
+@runs("compare_basic_and_detailed", "usual", "planted")
 def test_models_are_compared_on_the_same_games(outcome):
     shared = outcome.sql(f"FROM ({BASIC_MATCHUPS}) SEMI JOIN ({DETAILED_MATCHUPS}) USING (game_id)")
     shared = shared.query("season >= 2015")
@@ -159,7 +159,7 @@ def test_a_single_training_label_gives_no_baseline_but_still_a_pick(spark, tmp_p
     assert tuples(predict_winning_team(spark, data_dir).select("game_id", "predicted_team_id")) == [(2010, 1)]
 
 
-@runs("predict_winning_team", "usual")
+@runs("predict_winning_team", "usual", "planted")
 def test_winning_team_picks_beat_the_base_rate(outcome):
     picks, matchups = outcome.frame, outcome.sql(OUTCOME_BLIND_MATCHUPS)
     assert sorted(picks.game_id) == sorted(matchups.query("season >= 2010").game_id)
@@ -171,7 +171,7 @@ def test_winning_team_picks_beat_the_base_rate(outcome):
     assert mean_log_loss(high_won, chance) < mean_log_loss(high_won, base_rate)
 
 
-@runs("score_all_pairings", "usual", "awkward")
+@runs("score_all_pairings", "usual", "planted")
 def test_every_possible_pairing_is_scored(outcome):
     expected = outcome.sql(f"""
         WITH field AS (
@@ -185,7 +185,7 @@ def test_every_possible_pairing_is_scored(outcome):
     assert outcome.frame.probability.between(0, 1).all()
 
 
-@runs("score_all_pairings", "usual")
+@runs("score_all_pairings", "usual", "planted")
 def test_pairing_chances_order_the_games_that_were_played(outcome):
     played = outcome.sql(OUTCOME_BLIND_MATCHUPS).merge(outcome.frame, on=["season", "high_team_id", "low_team_id"])
     assert roc_area(played.high_seed_won, played.probability) > 0.66

@@ -97,13 +97,13 @@ def test_every_held_out_game_gets_a_trained_class(outcome):
     assert outcome.frame.support.between(0, 1, inclusive="right").all()
 
 
-@runs("forest_predict", "usual")
+@runs("forest_predict", "usual", "planted")
 def test_held_out_accuracy_is_near_that_of_backing_the_favorite(outcome):
     games = outcome.frame
     assert (games.predicted_seed == games.winning_seed).mean() > (games.high_seed == games.winning_seed).mean() - 0.07
 
 
-@runs("forest_error_estimate", "usual")
+@runs("forest_error_estimate", "usual", "planted")
 def test_out_of_bag_error_is_near_the_rate_of_underdog_wins(outcome):
     train, report = outcome.sql(TRAINING_GAMES), outcome.frame.set_index("winning_seed")
     assert report.games.to_dict() == {0: len(train), **train.winning_seed.value_counts()}
@@ -111,7 +111,7 @@ def test_out_of_bag_error_is_near_the_rate_of_underdog_wins(outcome):
     assert -0.03 < report.error_rate[0] - (train.winning_seed > train.losing_seed).mean() < 0.07
 
 
-@runs("forest_impurity_importance", "usual")
+@runs("forest_impurity_importance", "usual", "planted")
 def test_the_seeds_remove_most_impurity(outcome):
     report = outcome.frame.set_index("feature")
     assert report.importance.sum() == pytest.approx(1)
@@ -120,7 +120,7 @@ def test_the_seeds_remove_most_impurity(outcome):
     assert set(report.train_rows) == {len(outcome.sql(TRAINING_GAMES))}
 
 
-@runs("forest_permutation_importance", "usual")
+@runs("forest_permutation_importance", "usual", "planted")
 def test_shuffling_the_high_seed_costs_most(outcome):
     report = outcome.frame.set_index("feature")
     assert report.place["high_seed"] == 1 and report.importance["high_seed"] > 0.2
@@ -128,7 +128,7 @@ def test_shuffling_the_high_seed_costs_most(outcome):
     assert set(report.test_rows) == {len(outcome.sql(TEST_GAMES))}
 
 
-@runs("forest_split_counts", "usual")
+@runs("forest_split_counts", "usual", "planted")
 def test_the_forest_has_a_thousand_trees(outcome):
     assert outcome.frame.root_splits.sum() == 1000
 
@@ -143,7 +143,7 @@ def test_without_splits_no_feature_matters(outcome):
     assert [row[1:] for row in tuples(outcome.rows)] == [(0, 0.0, 1)] * 4
 
 
-@runs("compare_models", "usual")
+@runs("compare_models", "usual", "planted")
 def test_models_are_placed_by_accuracy(outcome):
     report, bayes = outcome.frame.set_index("model"), outcome.sql(NAIVE_BAYES_FEATURE_SETS)
     assert report.correct.drop("forest").to_dict() == dict(zip("bayes_" + bayes.feature_set, bayes.correct))

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from seedline.functions.dates import parse_date
+from seedline.functions.dates import likely_year, parse_date
 from seedline.functions.distributions import binomial_tail, chi_square_tail, clopper_pearson
 from seedline.functions.rates import log_loss, threshold_prediction
 from seedline.functions.seeds import is_upset, is_well_formed, seed_index, seed_number
@@ -45,6 +45,11 @@ def test_dates_must_be_real_and_written_month_day_year(spark):
     assert evaluate(spark, parse_date("x"), "x string", cases) == cases
 
 
+def test_a_year_can_be_salvaged_from_other_forms(spark):
+    cases = {"2/30/1985": 1985, "2009-03-07": 2009, "3/7/86": 1986, "03/05/09": 2009, "unknown": None, "12345": None}
+    assert evaluate(spark, likely_year("x"), "x string", cases) == cases
+
+
 def test_integers_are_read_strictly(spark):
     cases = {"-7": -7, "007": 7, "2147483647": 2**31 - 1} | dict.fromkeys(["2147483648", "+7", " 7", "7\n", "7.0", "-"])
     assert evaluate(spark, strict_integer("x", "int"), "x string", cases) == cases

@@ -56,6 +56,7 @@ def test_names_are_resolved_by_spelling_then_by_season_and_seed(spark):
         (" RI\u0301O CLARO\u00a0", 2001, 3): (1, "normalized", "name", 1),
         ("Rio Calro", 2001, 3): (1, "misspelled", "name", 1),
         ("Oak", 2001, 1): (2, "exact", "seed", 1),
+        ("Oak", 2001, 9): (3, "exact", "seed", 1),
         ("Oak", 2002, 7): (3, "exact", "season", 1),
         ("Oak", 2001, None): (None, "ambiguous", "season", 2),
         ("Male", 2001, 4): (5, "misspelled", "seed", 1),
@@ -79,6 +80,12 @@ def test_every_use_of_a_name_is_accounted_for(outcome):
     assert outcome.frame.mentions.sum() == outcome.sql("SELECT count(winner) + count(loser) n FROM game_history").n[0]
 
 
+@runs("history_with_season_records", "planted")
+def test_every_retyped_name_of_the_planted_league_leads_back_to_its_team(outcome):
+    truth = outcome.sql("SELECT game_id AS history_id, w_team_id, l_team_id FROM tourney_games WHERE game_id > 1000")
+    assert len(outcome.frame.merge(truth)) == len(truth)
+
+
 @runs("history_with_season_records", "usual")
 def test_resolved_ids_agree_with_games_matched_without_names(outcome):
     truth = outcome.sql(f"""
