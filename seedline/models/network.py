@@ -8,9 +8,10 @@ perceptron is not used because it has neither ReLU nor dropout, and reports no a
 from __future__ import annotations
 
 import json
+import logging
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -34,6 +35,8 @@ from seedline.sources.tables import small_table
 cloudpickle.register_pickle_by_value(layers)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+logger = logging.getLogger(__name__)
+
 PASSES = 256
 
 # The rows a task learns from between two averagings. Many more would let the tasks drift apart, so a
@@ -122,11 +125,13 @@ class Network:
         key: str,
         passes: int = PASSES,
         stop_when_converged: bool = True,
+        after_pass: Callable[[Network], object] | None = None,
         shard_rows: int = SHARD_ROWS,
     ) -> Network:
         """Train on the rows it was started with until it has had ``passes`` passes in all.
 
         Rows are placed by a hash of ``key``, so their order and partitioning do not matter.
+        ``after_pass`` is shown the network after every pass, for example to save it.
         """
         rows, spark = self.scaling.rows, train.sparkSession
 
@@ -144,10 +149,13 @@ class Network:
         network = self
         with _cached_waves(examples, rows, shards, shard_rows) as waves:
             while not finished(network):
-                network = network._after_pass(waves, shards)
+                network = network._one_pass(waves, shards)
+                logger.info("Pass %d: loss %.4f, accuracy %.4f", network.passes, *network.history[-1])
+                if after_pass:
+                    after_pass(network)
         return network
 
-    def _after_pass(self, waves: Sequence[RDD], shards: int) -> Network:
+    def _one_pass(self, waves: Sequence[RDD], shards: int) -> Network:
         state, steps, tallies = self.state, self.steps, np.zeros(3)
         rate = self.settings.learning_rate / (1 + self.settings.rate_decay * self.passes)
         # No task adds up more than about 64 results.

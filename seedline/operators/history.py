@@ -22,6 +22,7 @@ ROUNDS = (
     "National Semifinals",
     "National Championship",
 )
+PLAY_IN_ROUND = "Play-In"
 
 # Legend labels of the two bars drawn for each seed.
 FREQUENCY_LABELS = {"wins": "# of wins", "losses": "# of losses"}

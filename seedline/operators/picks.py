@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedline.functions.dates import parse_date
 from seedline.functions.seeds import is_bracket_seed
 from seedline.operators.evaluation import accuracy
 from seedline.operators.history import with_bracket_seeds
@@ -47,6 +48,21 @@ def final_picks(picks: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(latest, results, ["history_id"], "inner")
 
 
+def timing_audit(picks: DataFrame, history: DataFrame) -> DataFrame:
+    """The accuracy of each forecaster's seed picks by when they were sent: before, on or after game day."""
+    results = history.where(is_bracket_seed("winning_seed")).select(
+        "history_id", F.col("winning_seed").alias("actual"), parse_date("date_text").alias("game_date")
+    )
+    scored = lookup(picks.where(is_bracket_seed("picked_seed")), results, ["history_id"], "inner").selectExpr(
+        *FORECASTER,
+        "actual",
+        "picked_seed AS predicted",
+        """CASE sign(datediff(date(submitted_at), game_date))
+           WHEN -1 THEN 'before' WHEN 0 THEN 'game_day' WHEN 1 THEN 'after' ELSE 'unknown' END AS timing""",
+    )
+    return accuracy(scored, [*FORECASTER, "timing"]).withColumnRenamed("cases", "picks")
+
+
 def leaderboard(final: DataFrame) -> DataFrame:
     """Forecasters placed by accuracy, then by games, beside what backing the favorite would have scored."""
     scores = accuracy(final, FORECASTER, F.avg("favorite_won").alias("favorite_accuracy"))

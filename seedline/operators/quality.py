@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seedline.functions.dates import parse_date
+from seedline.functions.seeds import SEEDS
 from seedline.functions.text import names_that_apply
+from seedline.operators.history import PLAY_IN_ROUND, ROUNDS
 from seedline.operators.joins import lookup, stack
 from seedline.sources.schemas import BOX_COUNTS, GAME_COLUMNS
 
@@ -22,6 +25,17 @@ GAME_FAULTS = {
     REPEATED: "copies > 1",
 }
 
+# What can be wrong with a row of the history.
+HISTORY_FAULTS = {
+    "unreadable_date": "game_date IS NULL",
+    "other_round": f"round IS NULL OR round NOT IN {(*ROUNDS, PLAY_IN_ROUND)}",
+    "missing_seed": "winning_seed IS NULL OR losing_seed IS NULL",
+    "impossible_seed": f"winning_seed NOT IN {SEEDS} OR losing_seed NOT IN {SEEDS}",
+    "missing_name": "winner IS NULL OR loser IS NULL",
+    "winner_not_ahead": "winning_score <= losing_score",
+    REPEATED: "history_id > first_id",
+}
+
 BOX_VALUES = ("score", *BOX_COUNTS)
 _ALL_VALUES = ["{" + name + "}" for name in BOX_VALUES]
 
@@ -57,6 +71,15 @@ def clean_games(games: DataFrame, faulty: DataFrame) -> DataFrame:
     return sound.drop("whole_row").union(faulty.where("rejected_copies < copies").select(*GAME_COLUMNS))
 
 
+def faulty_history(history: DataFrame) -> DataFrame:
+    """The history rows with a fault, with their ``reasons``. Of equal rows, all but the first count as repeated."""
+    rows = history.withColumn("content", F.struct(*history.drop("history_id").columns))
+    repeats = rows.groupBy("content").agg(F.expr("if(count(*) > 1, min(history_id), NULL) AS first_id"))
+    checked = lookup(rows, repeats.dropna(), ["content"]).withColumn("game_date", parse_date("date_text"))
+    faulty = checked.where(" OR ".join(HISTORY_FAULTS.values()))
+    return faulty.select(*history.columns, names_that_apply(HISTORY_FAULTS).alias("reasons"))
+
+
 def _box_faults(prefix: str) -> dict[str, str]:
     columns = {name: prefix + name for name in BOX_VALUES}
     return {fault: condition.format(**columns) for fault, condition in BOX_FAULTS.items()}

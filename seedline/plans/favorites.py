@@ -25,6 +25,7 @@ from seedline.sources.store import StoredTable, store, store_all
 from seedline.sources.tables import load_table
 
 BUDGETS = (128, 256, 512)
+SHORT_BUDGETS = (1, 4, 16)
 
 # Changes to the network's default ``Settings``, such as {"hidden": [32, 16]}.
 Changes = Mapping[str, object] | None
@@ -147,6 +148,21 @@ def network_training_curve(
     return stack(_for_both_variants(spark, curve))
 
 
+def held_out_curve(
+    spark: SparkSession, data_dir: str, passes: int = PASSES, every: int = 4, settings: Changes = None
+) -> DataFrame:
+    """Training and test loss of the leak-free network every few passes; a widening gap is overfitting."""
+    untrained, rows = fit_network(spark, data_dir, OUTCOME_BLIND, passes=0, settings=settings)
+    stages: list[Network] = []
+    final = untrained.train(rows.where(is_train()), LABEL, "game_id", passes, after_pass=stages.append)
+    chances = [
+        F.struct(F.lit(network.passes).alias("pass_no"), network.probability().alias("probability"))
+        for network in [*stages[:-1:every], final]
+    ]
+    scored = rows.select("split", F.col(LABEL).alias("actual"), F.inline(F.array(*chances))).where("pass_no > 0")
+    return evaluation.error_metrics(scored, ["pass_no", "split"]).select("pass_no", "split", "log_loss", "accuracy")
+
+
 def network_pass_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -192,6 +208,11 @@ def network_pass_sweep(
     )
 
 
+def short_pass_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How few passes will do: both networks after 1, 4 and 16, for tables on which a pass is costly."""
+    return network_pass_sweep(spark, data_dir, output_dir, SHORT_BUDGETS)
+
+
 def network_resume_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 128, passes: int = PASSES
 ) -> DataFrame:

@@ -69,6 +69,11 @@ def forecaster_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.leaderboard(picks.final_picks(*_inputs(spark, data_dir)))
 
 
+def late_pick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether forecasters do better with picks sent after the game, which the leaderboard counts as well."""
+    return picks.timing_audit(*_inputs(spark, data_dir))
+
+
 def paired_forecaster_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """For forecasters who picked the same games, whether one did significantly better on them."""
     return picks.paired_comparison(picks.final_picks(*_inputs(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The forecaster jobs, restated in DuckDB SQL."""
 
-from seedline.plans.shared_sql import BOTH_SEEDS_IN_BRACKET, count_where
+from seedline.plans.shared_sql import BOTH_SEEDS_IN_BRACKET, count_where, date_of
 
 PROBABILITY_PICKS = """
     SELECT pick_id, forecaster_id, favorite_prob AS probability, (favorite_prob > 0.5)::INT AS predicted,
@@ -10,7 +10,7 @@ PROBABILITY_PICKS = """
 """
 
 SEED_PICKS = """
-    SELECT forecaster_id, winning_seed AS actual, picked_seed AS predicted
+    SELECT forecaster_id, winning_seed AS actual, picked_seed AS predicted, submitted_at, date_text
     FROM game_picks JOIN game_history USING (history_id)
     WHERE winning_seed BETWEEN 1 AND 16 AND picked_seed BETWEEN 1 AND 16
 """
@@ -97,6 +97,14 @@ FORECASTER_LEADERBOARD = f"""
     FROM ({_FINAL_PICKS}) GROUP BY 1
 """
 
+LATE_PICK_AUDIT = f"""
+    SELECT forecaster_id,
+           CASE WHEN submitted_at < played THEN 'before' WHEN submitted_at < played + 1 THEN 'game_day'
+                WHEN submitted_at >= played + 1 THEN 'after' ELSE 'unknown' END AS timing,
+           count(*) AS picks, {count_where("actual = predicted")} AS correct, {_ACCURACY}
+    FROM (SELECT *, {date_of("date_text")} AS played FROM ({SEED_PICKS})) GROUP BY 1, 2
+"""
+
 PAIRED_FORECASTER_TEST = f"""
     WITH picks AS ({_FINAL_PICKS})
     SELECT a.forecaster_id AS forecaster_a, b.forecaster_id AS forecaster_b,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seedline.operators import history
 from seedline.operators.encoding import encode_history
+from seedline.operators.matchups import Ties
 from seedline.operators.splits import distinct_holdout, exact_split, hash_split
 from seedline.session import output_folder
 from seedline.sources.store import store
@@ -16,9 +17,9 @@ from seedline.sources.tables import load_table
 HISTORY_TABLE = "history_features"
 
 
-def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_features(spark: SparkSession, data_dir: str, ties: Ties = "winner") -> DataFrame:
     """Every game of the history dated, ordered by seed and flagged as an upset or not, without its scores."""
-    return history.history_features(load_table(spark, data_dir, "game_history"))
+    return history.history_features(load_table(spark, data_dir, "game_history"), ties)
 
 
 def store_history_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

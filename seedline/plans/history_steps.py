@@ -73,8 +73,7 @@ def seed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favorites_and_underdogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's favorite and underdog, with equal seeds ordered by name rather than by result."""
-    features = history.history_features(load_table(spark, data_dir, "game_history"), ties="team")
-    return features.select("history_id", "favorite", "underdog")
+    return history_features(spark, data_dir, ties="team").select("history_id", "favorite", "underdog")
 
 
 def upset_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,10 @@ def corrected_games(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/corrected_games", GAME_KEY)
 
 
+def _ledger(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/deciding_corrections", GAME_KEY)
+
+
 def merge_corrections(corrections: DataFrame, folder: str) -> None:
     """Merge one batch of corrections into the stored games, writing only the games that it names.
 
@@ -88,8 +92,7 @@ def merge_corrections(corrections: DataFrame, folder: str) -> None:
     arriving in a later batch cannot undo it.
     """
     spark = corrections.sparkSession
-    ledger = StoredTable(spark, f"{folder}/deciding_corrections", GAME_KEY)
-    rivals = usable_corrections(corrections)
+    ledger, rivals = _ledger(spark, folder), usable_corrections(corrections)
     if ledger.exists():
         rivals = rivals.unionByName(ledger.read_matching(rivals, GAME_KEY))
     deciding = materialize(deciding_corrections(rivals).drop("versions"))
@@ -100,15 +103,16 @@ def merge_corrections(corrections: DataFrame, folder: str) -> None:
 def merge_game_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the corrections feed to the stored ``corrected_games`` and return the whole table.
 
-    The games are copied in again only if the game log has changed. Corrections that name no game are
-    stored as ``rejected_corrections``.
+    The games are copied in again only if the game log has changed, and then with the corrections of
+    earlier runs already applied. Corrections that name no game are stored as ``rejected_corrections``.
     """
     folder = output_folder(spark, output_dir)
     games, corrections = load_tables(spark, data_dir, "regular_games", "game_corrections")
-    table = corrected_games(spark, folder)
+    table, ledger = corrected_games(spark, folder), _ledger(spark, folder)
+    known = apply_corrections(games, ledger.read()) if ledger.exists() else uncorrected(games)
     in_parallel(
         spark,
-        lambda: table.replace(uncorrected(games), input_fingerprint(spark, data_dir, ["regular_games"])),
+        lambda: table.replace(known, input_fingerprint(spark, data_dir, ["regular_games"])),
         lambda: store(unusable_corrections(corrections), folder, "rejected_corrections"),
     )
     merge_corrections(corrections, folder)

@@ -38,6 +38,12 @@ def validate_box_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     return quality.box_fault_report(box_scores, faulty)
 
 
+def validate_game_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fault of each history row: why the seed reports and models would skip it or count it twice."""
+    faulty = quality.faulty_history(load_table(spark, data_dir, "game_history"))
+    return faulty.select("history_id", F.explode("reasons").alias("reason"))
+
+
 def reconcile_compact_and_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular-season games that the plain results and the box scores do not report alike."""
     return reconcile.compare_game_logs(*load_tables(spark, data_dir, "regular_games", "regular_box_scores"))

@@ -1,6 +1,6 @@
 """The profiling, validation and reconciliation jobs, restated in DuckDB SQL."""
 
-from seedline.plans.shared_sql import count_where, date_of
+from seedline.plans.shared_sql import BOTH_SEEDS_IN_BRACKET, IN_SIX_ROUNDS, count_where, date_of
 from seedline.sources.schemas import BOX_COUNTS, SCHEMAS, TEXT
 
 PROFILE_INPUT_TABLES = " UNION ALL ".join(
@@ -34,6 +34,23 @@ VALIDATE_REGULAR_GAMES = (
     )
 )
 
+_HISTORY_FAULTS = {
+    "unreadable_date": f"({date_of('date_text')}) IS NULL",
+    "other_round": f"({IN_SIX_ROUNDS} OR round = 'Play-In') IS NOT TRUE",
+    "missing_seed": "list_count([winning_seed, losing_seed]) < 2",
+    "impossible_seed": f"NOT ({BOTH_SEEDS_IN_BRACKET})",
+    "missing_name": "winner || loser IS NULL",
+    "winner_not_ahead": "winning_score <= losing_score",
+    "repeated": f"""history_id NOT IN (
+        SELECT min(history_id) FROM game_history GROUP BY {", ".join(SCHEMAS["game_history"].names[1:])}
+    )""",
+}
+
+VALIDATE_GAME_HISTORY = " UNION ALL ".join(
+    f"SELECT history_id, '{reason}' AS reason FROM game_history WHERE {fault}"
+    for reason, fault in _HISTORY_FAULTS.items()
+)
+
 _BOX_VALUES = ["score", *BOX_COUNTS]
 
 _BOX_SIDES = " UNION ALL ".join(

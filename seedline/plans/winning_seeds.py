@@ -18,6 +18,7 @@ from seedline.models.naive_bayes import EARLIER_PARTS, NaiveBayes, count_values,
 from seedline.operators import evaluation
 from seedline.operators.history import with_bracket_seeds
 from seedline.operators.joins import stack
+from seedline.operators.matchups import Ties
 from seedline.operators.ranking import with_place_among_few
 from seedline.operators.splits import hash_fold, hash_split, is_train
 from seedline.plans.history import history_features
@@ -37,13 +38,14 @@ BAYES_FEATURES = FEATURE_SETS["all"]
 FOREST_FEATURES = ("high_seed", "low_seed", "round", "region")
 
 
-def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_bracket_seeds(history_features(spark, data_dir))
+def _games(spark: SparkSession, data_dir: str, ties: Ties = "winner") -> DataFrame:
+    return with_bracket_seeds(history_features(spark, data_dir, ties))
 
 
-def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _holdout(spark: SparkSession, data_dir: str, ties: Ties = "winner") -> tuple[DataFrame, DataFrame]:
     """The training and the test games, cut down to what the models use."""
-    rows = hash_split(_games(spark, data_dir).select("history_id", CLASS, *BAYES_FEATURES), "history_id")
+    games = _games(spark, data_dir, ties).select("history_id", CLASS, "is_upset", *BAYES_FEATURES)
+    rows = hash_split(games, "history_id")
     return rows.where(is_train()), rows.where(~is_train())
 
 
@@ -75,9 +77,9 @@ def naive_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.selectExpr("history_id", CLASS, "pick.predicted AS predicted_seed", "pick.posterior")
 
 
-def naive_bayes_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def naive_bayes_feature_sets(spark: SparkSession, data_dir: str, ties: Ties = "winner") -> DataFrame:
     """Held-out accuracy with the seeds alone, with team names too, and with round and region as well."""
-    train, test = _holdout(spark, data_dir)
+    train, test = _holdout(spark, data_dir, ties)
     model = _fit_bayes(train)
     scored = _by_feature_set(model.predict(test, FEATURE_SETS), "high_seed", "low_seed")
     impossible = F.expr("count_if(predicted NOT IN (high_seed, low_seed)) AS impossible")
@@ -92,6 +94,11 @@ def naive_bayes_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_place_among_few(report, "correct")
 
 
+def outcome_blind_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three feature sets compared when equal seeds are ordered by name rather than by result."""
+    return naive_bayes_feature_sets(spark, data_dir, ties="team")
+
+
 def seed_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out games by actual and predicted winning seed: a full 16 by 16 table per naive Bayes model."""
     train, test = _holdout(spark, data_dir)
@@ -133,9 +140,9 @@ def naive_bayes_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.train_rows.join(tallies, "year")
 
 
-def _fit_forest(spark: SparkSession, data_dir: str, trees: int) -> tuple[Forest, DataFrame]:
+def _fit_forest(spark: SparkSession, data_dir: str, trees: int, label: str = CLASS) -> tuple[Forest, DataFrame]:
     train, test = _holdout(spark, data_dir)
-    return Forest.fit(train, CLASS, FOREST_FEATURES, trees), test
+    return Forest.fit(train, label, FOREST_FEATURES, trees), test
 
 
 def _error_report(forest: Forest) -> DataFrame:
@@ -175,6 +182,18 @@ def forest_permutation_importance(spark: SparkSession, data_dir: str, trees: int
     return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
 
 
+def upset_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Which features tell upsets from other games, by the Gini impurity that they remove in a forest."""
+    forest, _ = _fit_forest(spark, data_dir, trees, "is_upset")
+    return with_place_among_few(forest.impurity_importance(), "importance")
+
+
+def upset_permutation_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+    """Which features a forest needs to call upsets in held-out games, by shuffling each of them."""
+    forest, test = _fit_forest(spark, data_dir, trees, "is_upset")
+    return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
+
+
 def _all_picks(spark: SparkSession, data_dir: str, trees: int) -> tuple[DataFrame, Forest, DataFrame]:
     """The four models' picks for each held-out game, the forest among them, and those games."""
     train, held_out = _holdout(spark, data_dir)

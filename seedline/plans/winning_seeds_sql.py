@@ -1,6 +1,7 @@
 """The naive Bayes jobs, restated in DuckDB SQL."""
 
 from seedline.plans.history_sql import HISTORY_FEATURES
+from seedline.plans.history_steps_sql import FAVORITES_AND_UNDERDOGS
 from seedline.plans.shared_sql import BOTH_SEEDS_IN_BRACKET, TRAINS, count_where
 
 _FEATURES = ["high_seed", "low_seed", "favorite", "underdog", "round", "region"]
@@ -70,29 +71,38 @@ def _scored(train: str, test: str) -> str:
     """
 
 
-_HOLDOUT = _scored(
-    f"SELECT 0 AS part, * FROM ({_GAMES}) WHERE {TRAINS}", f"SELECT 0 AS part, * FROM ({_GAMES}) WHERE NOT {TRAINS}"
-)
+def _holdout(games: str) -> str:
+    rows = f"SELECT 0 AS part, * FROM ({games})"
+    return _scored(f"{rows} WHERE {TRAINS}", f"{rows} WHERE NOT {TRAINS}")
+
+
+def _feature_sets(games: str) -> str:
+    return f"""
+        {_holdout(games)}
+        SELECT feature_set, train_rows, count(*) AS test_rows, {_CORRECT} AS correct,
+               {count_where("predicted <> winning_seed AND predicted <> losing_seed")} AS impossible,
+               correct / test_rows AS accuracy, rank() OVER (ORDER BY correct DESC)::INT AS place
+        FROM picks GROUP BY 1, 2
+    """
+
 
 NAIVE_BAYES_MODEL = _model(f"{_GAMES} AND {TRAINS}")
 
 NAIVE_BAYES_FINAL_MODEL = _model(_GAMES)
 
 NAIVE_BAYES_PREDICT = f"""
-    {_HOLDOUT}
+    {_holdout(_GAMES)}
     SELECT history_id, winning_seed, predicted AS predicted_seed, posterior FROM picks WHERE feature_set = 'all'
 """
 
-NAIVE_BAYES_FEATURE_SETS = f"""
-    {_HOLDOUT}
-    SELECT feature_set, train_rows, count(*) AS test_rows, {_CORRECT} AS correct,
-           {count_where("predicted <> winning_seed AND predicted <> losing_seed")} AS impossible,
-           correct / test_rows AS accuracy, rank() OVER (ORDER BY correct DESC)::INT AS place
-    FROM picks GROUP BY 1, 2
-"""
+NAIVE_BAYES_FEATURE_SETS = _feature_sets(_GAMES)
+
+OUTCOME_BLIND_FEATURE_SETS = _feature_sets(
+    f"FROM (SELECT * EXCLUDE (favorite, underdog) FROM ({_GAMES})) JOIN ({FAVORITES_AND_UNDERDOGS}) USING (history_id)"
+)
 
 SEED_CONFUSION_MATRIX = f"""
-    {_HOLDOUT}
+    {_holdout(_GAMES)}
     SELECT grid.*, count(history_id) AS games
     FROM (SELECT unnest(['seeds', 'teams', 'all']) AS feature_set, a.seed AS actual, b.seed AS predicted
           FROM {_ALL_SEEDS} a, {_ALL_SEEDS} b) grid

@@ -11,6 +11,7 @@ from seedline.operators.matchups import LABEL, build_matchups
 from seedline.plans.favorites import stored_network
 from seedline.plans.matchups import BASIC, load_entrants
 from seedline.session import in_parallel, scratch_table
+from seedline.sources.tables import load_table
 from seedline.streaming.runner import Pace, StreamJob
 
 
@@ -28,8 +29,12 @@ def stream_favorite_predictions(
     )
     sides = [side + name for name in ("team_id", "seed", "win_pct") for side in ("high_", "low_")]
 
-    def score(games: DataFrame, tag: str) -> None:
+    def score(games: DataFrame) -> DataFrame:
         scored = network.score(build_matchups(games, teams)).select("game_id", *sides, LABEL, "probability")
-        predictions.append(scored.withColumn("prediction", threshold_prediction("probability")), tag)
+        return scored.withColumn("prediction", threshold_prediction("probability"))
 
-    return job.run(job.follow("tourney_games").where(held_out), score, predictions)
+    if not network.passes:
+        # Without a trained network the result is empty, and the stream is left unread for a later run.
+        return score(load_table(spark, data_dir, "tourney_games"))
+    games = job.follow("tourney_games").where(held_out)
+    return job.run(games, lambda batch, tag: predictions.append(score(batch), tag), predictions)

@@ -25,6 +25,7 @@ OTHER_JOBS = (
     "train_basic_network",
     "score_held_out_games",
     "network_training_curve",
+    "held_out_curve",
     "network_pass_sweep",
     "network_resume_training",
     "compare_basic_and_detailed",
@@ -113,6 +114,21 @@ def test_a_larger_budget_never_fits_much_worse(spark, outcome):
         assert set(curves.passes) == {128, 256, 512} and (curves.pass_no <= curves.passes).all()
 
 
+@runs("held_out_curve", "planted")
+def test_held_out_loss_falls_along_with_training_loss(outcome):
+    losses = outcome.frame.pivot(index="pass_no", columns="split", values="log_loss")
+    assert list(losses.index[:3]) == [1, 5, 9]
+    assert (losses.iloc[-1] < losses.iloc[0]).all()
+    held_out = outcome.sql(OUTCOME_BLIND_MATCHUPS).query("season >= 2010")
+    assert losses.test.iloc[-1] < constant_loss(held_out.high_seed_won)
+
+
+@runs("short_pass_sweep", "planted")
+def test_the_first_passes_each_improve_the_fit(outcome):
+    losses = outcome.frame.pivot(index="passes", columns="variant", values="train_loss")
+    assert losses.shape == (3, 2) and (losses.diff().dropna() < 0).all(axis=None)
+
+
 @runs("network_resume_training", "usual", "planted")
 def test_restoring_loses_nothing(spark, outcome):
     assert (outcome.frame.stopped_probability == outcome.frame.restored_probability).all()

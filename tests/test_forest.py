@@ -128,6 +128,18 @@ def test_shuffling_the_high_seed_costs_most(outcome):
     assert set(report.test_rows) == {len(outcome.sql(TEST_GAMES))}
 
 
+@runs("upset_impurity_importance", "planted")
+def test_upsets_are_told_by_the_seeds_and_not_by_round_or_region(outcome):
+    assert outcome.frame.set_index("feature").importance[["high_seed", "low_seed"]].sum() > 0.75
+
+
+@runs("upset_permutation_importance", "planted")
+def test_calling_upsets_does_about_as_well_as_never_calling_one(outcome):
+    test, report = outcome.sql(TEST_GAMES), outcome.frame.set_index("feature")
+    assert (report.accuracy > (test.winning_seed - test.losing_seed < 3).mean() - 0.03).all()
+    assert (report.importance[["round", "region"]].abs() < 0.03).all()
+
+
 @runs("forest_split_counts", "usual", "planted")
 def test_the_forest_has_a_thousand_trees(outcome):
     assert outcome.frame.root_splits.sum() == 1000

@@ -8,6 +8,7 @@ from seedline.plans import maintenance, maintenance_sql
 from seedline.sources.schemas import GAME_COLUMNS
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import MissingInputError, load_tables
+from tests.awkward_tables import awkward_tables
 from tests.helpers import assert_same_rows, run_job, run_sql, runs, statement_for, stopped_before_writing, write_tables
 
 
@@ -66,3 +67,12 @@ def test_running_again_changes_nothing(spark, outcome):
 def test_corrections_that_name_no_game_are_set_aside(spark, outcome):
     unusable = outcome.sql("FROM game_corrections WHERE day_num IS NULL OR w_team_id IS NULL OR l_team_id IS NULL")
     assert sorted(outcome.stored(spark, "rejected_corrections").correction_id) == sorted(unusable.correction_id) != []
+
+
+def test_a_changed_game_log_is_copied_in_without_losing_earlier_corrections(spark, tmp_path):
+    tables = awkward_tables()
+    first_half = tables | {"regular_games": tables["regular_games"][::2]}
+    maintenance.merge_game_corrections(spark, write_tables(tmp_path / "before", **first_half), tmp_path / "out")
+    emptied_feed = write_tables(tmp_path / "after", regular_games=tables["regular_games"])
+    expected = run_sql(maintenance_sql.MERGE_GAME_CORRECTIONS, write_tables(tmp_path / "all", **tables))
+    assert_same_rows(maintenance.merge_game_corrections(spark, emptied_feed, tmp_path / "out"), expected)
