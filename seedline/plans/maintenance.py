@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,18 +57,20 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str, output_dir: str |
     run = f"after-{summary.version()}-{input_fingerprint(spark, data_dir, REBUILD_INPUTS)}"
     tables = {job: StoredTable(spark, f"{folder}/{name}") for job, name in DERIVED_TABLES.items()}
     games, box_scores, tourney_games, seedings, history = load_tables(spark, data_dir, *REBUILD_INPUTS)
+    features = history_features(history)
 
-    def chain(job: str, rows: DataFrame, next_job: str, derive: Callable[[DataFrame], DataFrame]) -> Callable:
-        return lambda: tables[next_job].replace(derive(tables[job].replace(rows, run).read()), run)
+    def build(job: str, rows: DataFrame) -> DataFrame:
+        return tables[job].replace(rows, run).read()
 
     def matchups(stats: DataFrame) -> DataFrame:
         return build_matchups(tourney_games, entrants(seedings, stats))
 
+    # Three independent pairs; the outer table of each is built from the inner one as stored.
     in_parallel(
         spark,
-        chain("season_records", season_records(games), "basic_matchups", matchups),
-        chain("season_box_stats", season_box_stats(box_scores), "detailed_matchups", matchups),
-        chain("store_history_table", history_features(history), "seed_frequency_by_round", seed_frequencies),
+        lambda: build("basic_matchups", matchups(build("season_records", season_records(games)))),
+        lambda: build("detailed_matchups", matchups(build("season_box_stats", season_box_stats(box_scores)))),
+        lambda: build("seed_frequency_by_round", seed_frequencies(build("store_history_table", features))),
     )
     shapes = table_shapes({job: table.read() for job, table in tables.items()})
     return summary.replace(shapes.withColumnRenamed("table_name", "job")).read()
@@ -135,6 +135,8 @@ def refresh_season_records(spark: SparkSession, data_dir: str, output_dir: str |
         spark, store_uncorrected, lambda: scratch_table(deciding_corrections(usable_corrections(corrections)))
     )
     touched = touched_teams(deciding)
-    recomputed = season_records(apply_corrections(games, deciding), only=touched)
+    # Naming the seasons lets the scan skip the others, which are most of the log for a recent feed.
+    seasons = [row.season for row in deciding.select("season").distinct().collect()]
+    recomputed = season_records(apply_corrections(games.where(F.col("season").isin(seasons)), deciding), only=touched)
     changes = touched.join(recomputed, list(TEAM_SEASON), "left")
     return table.upsert(changes.withColumns({"touched": F.lit(True), DELETED: F.col("wins").isNull()})).read()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seedline.operators.joins import lookup, stack
+from seedline.operators.joins import lookup
 from seedline.session import in_parallel
 from seedline.sources.tables import escape_glob
 
@@ -80,7 +80,9 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts.")
-        self._write(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), "upsert", tag)
+        changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        # The key is kept in the schema, so that readers need not know it.
+        self._write(changes.withMetadata(DELETED, {"key": self.key}), "upsert", tag)
         if len(self._current()) > self.upserts_per_snapshot:
             self._write_folder(self.read(), "snapshot", self._current()[-1].tag)
         return self
@@ -94,13 +96,12 @@ class StoredTable:
         plain = [write for write in current if write.kind != "upsert"]
         if not upserts:
             return self._scan(plain)
-        if not self.key:
-            raise ValueError(f"{self.path} holds upserts and cannot be read without its key.")
-        changes = self._latest_changes(upserts)
+        key = self._scan(upserts[-1:]).schema[DELETED].metadata["key"]
+        changes = self._latest_changes(upserts, key)
         changed = changes.where(~F.col(DELETED)).drop(DELETED)
         if not plain:
             return changed
-        return lookup(self._scan(plain), changes.select(*self.key), self.key, "left_anti").unionByName(changed)
+        return lookup(self._scan(plain), changes.select(*key), key, "left_anti").unionByName(changed)
 
     def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with ``rows``. For a small batch, the table is scanned but not shuffled."""
@@ -112,14 +113,14 @@ class StoredTable:
         attempts = self._writes(finished_only=False)
         return [write.path for write in attempts if write.number < version and write not in current]
 
-    def _latest_changes(self, upserts: Sequence[_Write]) -> DataFrame:
+    def _latest_changes(self, upserts: Sequence[_Write], key: Sequence[str]) -> DataFrame:
+        changes = self._scan(upserts)
         if len(upserts) == 1:
-            return self._scan(upserts)
-        versions = stack(
-            self._scan([write]).select(*self.key, F.struct("*").alias("_row"), F.lit(write.number).alias("_write"))
-            for write in upserts
-        )
-        return versions.groupBy(*self.key).agg(F.max_by("_row", "_write").alias("_row")).select("_row.*")
+            return changes
+        write_number = F.regexp_extract("_metadata.file_path", r"/(\d+)-upsert[^/]*/[^/]*$", 1).cast("int")
+        values = F.struct(*[name for name in changes.columns if name not in key])
+        latest = changes.groupBy(*key).agg(F.max_by(values, write_number).alias("_values"))
+        return latest.select(*key, "_values.*").select(*changes.columns)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         known = self._schemas.get(writes[-1].path)

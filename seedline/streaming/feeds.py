@@ -10,55 +10,70 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import total_if
 from seedline.functions.seeds import is_bracket_seed
 from seedline.operators.corrections import GAME_KEY, deciding_corrections, unusable_corrections, usable_corrections
 from seedline.operators.joins import lookup, stack
+from seedline.operators.picks import FORECASTER
 from seedline.session import cached, in_parallel, materialize
 from seedline.sources import deliveries
 from seedline.sources.store import StoredTable
 from seedline.streaming.runner import Pace, StreamJob
 
 
+# Two deliveries are the same file if these are equal.
+_SAME_FILE = ("file_name", "digest")
+_LINE_STATUSES = (deliveries.OK, deliveries.BAD_SHAPE, deliveries.BAD_NUMBER)
+_FILE_COUNTS = ("deliveries", *(f"{status}_lines" for status in _LINE_STATUSES))
+
+_PICK = ("history_id", "forecaster_id", "picked_seed")
+
+
 def _with_stored(rows: DataFrame, table: StoredTable, on: Sequence[str]) -> DataFrame:
     """``rows`` together with the stored rows that share a key with them."""
     return stack([rows, table.read_matching(rows, on)]) if table.exists() else rows
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
+def _distinct_files(files: DataFrame) -> DataFrame:
+    """Each different file with its smallest id and its number of deliveries; contents are not shuffled."""
+    copies = files.withColumn("digest", F.coalesce(F.sha2("content", 256), F.lit(""))).groupBy(*_SAME_FILE)
+    return copies.agg(F.min("file_id").alias("file_id"), F.count("*").alias("deliveries"))
+
+
+def _line_counts(lines: DataFrame) -> DataFrame:
+    counts = [F.expr(f"count_if(status = '{status}') AS {status}_lines") for status in _LINE_STATUSES]
+    return lines.groupBy("file_id").agg(*counts)
+
+
 def stream_result_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load each delivered results file once, however often it is resent, and keep a log of the files.
-
-    Two deliveries are the same file if their name and content are equal.
-    """
+    """Load each delivered results file once, however often it is resent, and keep a log of the files."""
     job = StreamJob(spark, data_dir, output_dir, "live_result_files", pace)
-    identity = ["file_name", "digest"]
-    loaded, rejected, log = job.table("loaded"), job.table("rejected"), job.table("log", identity)
-    line_counts = {f"{status}_lines": status for status in (deliveries.OK, deliveries.BAD_SHAPE, deliveries.BAD_NUMBER)}
+    loaded, rejected, log = job.table("loaded"), job.table("rejected"), job.table("log", _SAME_FILE)
 
     def load(files: DataFrame, tag: str) -> None:
         if log.has(tag):
             return
-        copies = files.withColumn("digest", F.coalesce(F.sha2("content", 256), F.lit(""))).groupBy(*identity)
-        arrived = materialize(copies.agg(F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")))
-        new = lookup(arrived, log.read().select(*identity), identity, "left_anti") if log.exists() else arrived
+        new = arrived = materialize(_distinct_files(files))
+        if log.exists():
+            new = lookup(arrived, log.read_matching(arrived, _SAME_FILE), _SAME_FILE, "left_anti")
         first_copies = lookup(files, new.select("file_id"), ["file_id"], "left_semi")
         with cached(deliveries.read_lines(first_copies, deliveries.RESULTS)) as lines:
             good, bad = deliveries.separate_lines(lines)
             in_parallel(spark, lambda: loaded.append(good, tag), lambda: rejected.append(bad, tag))
-            counted = lines.groupBy("file_id").agg(
-                *[F.count_if(F.col("status") == status).alias(name) for name, status in line_counts.items()]
-            )
-            entries = _with_stored(lookup(arrived, counted, ["file_id"]).fillna(0), log, identity)
-            sums = [F.sum(name).alias(name) for name in ("deliveries", *line_counts)]
-            log.upsert(entries.groupBy(*identity).agg(F.min("file_id").alias("file_id"), *sums), tag)
+            entries = _with_stored(lookup(arrived, _line_counts(lines), ["file_id"]), log, _SAME_FILE)
+            log.upsert(entries.groupBy(*_SAME_FILE).agg(F.min("file_id").alias("file_id"), *_sums(*_FILE_COUNTS)), tag)
 
     results = job.follow("delivered_files").where(F.col("kind") == deliveries.RESULTS.kind)
-    return job.run(results, load, log).select("file_id", "file_name", "deliveries", *line_counts)
+    return job.run(results, load, log).select("file_id", "file_name", *_FILE_COUNTS)
 
 
 def stream_game_corrections(
@@ -84,35 +99,42 @@ def stream_game_corrections(
     return games.select(*GAME_KEY, "versions", "correction_id", "voided", "w_team_id", "w_score", "l_score")
 
 
+def _score_changes(matched: DataFrame) -> DataFrame:
+    """How a batch moves each score: new picks open, and those with a ``winning_seed`` settle."""
+    played, is_new = F.col("winning_seed").isNotNull(), F.col("is_new")
+    return (
+        matched.where(played | is_new)
+        .groupBy(*FORECASTER)
+        .agg(
+            total_if(played, "picks").alias("settled"),
+            (total_if(is_new, "picks") - total_if(played, "picks")).alias("unsettled"),
+            total_if(F.col("picked_seed") == F.col("winning_seed"), "picks").alias("correct"),
+        )
+    )
+
+
 def stream_pick_accuracy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each forecaster's running score; a pick waits, for as long as it takes, until its game arrives."""
     job = StreamJob(spark, data_dir, output_dir, "live_pick_accuracy", pace)
-    results, scores, waiting = job.table("results"), job.table("scores", ["forecaster_id"]), job.table("waiting")
-    pick = ["history_id", "forecaster_id", "picked_seed"]
+    results, scores, waiting = job.table("results"), job.table("scores", FORECASTER), job.table("waiting")
 
     def settle(events: DataFrame, tag: str) -> None:
         if waiting.has(tag):
             return
         results.append(events.dropna(subset="winning_seed").select("history_id", "winning_seed"), tag)
-        arrived = events.dropna(subset="picked_seed").groupBy(*pick).agg(F.count("*").alias("picks"))
+        arrived = events.dropna(subset="picked_seed").groupBy(*_PICK).agg(F.count("*").alias("picks"))
         open_picks = materialize(arrived).withColumn("is_new", F.lit(True))
         if waiting.exists():
             open_picks = stack([open_picks, waiting.read()])
         matched = materialize(lookup(open_picks, results.read_matching(open_picks, ["history_id"]), ["history_id"]))
-        played = F.col("winning_seed").isNotNull()
-        changes = matched.where(played | F.col("is_new")).groupBy("forecaster_id")
-        changes = changes.agg(
-            total_if(played, "picks").alias("settled"),
-            (total_if(F.col("is_new"), "picks") - total_if(played, "picks")).alias("unsettled"),
-            total_if(F.col("picked_seed") == F.col("winning_seed"), "picks").alias("correct"),
-        )
-        totals = _with_stored(changes, scores, ["forecaster_id"]).groupBy("forecaster_id")
-        totals = totals.agg(*[F.sum(name).alias(name) for name in ("settled", "unsettled", "correct")])
+
+        totals = _with_stored(_score_changes(matched), scores, FORECASTER).groupBy(*FORECASTER)
+        totals = totals.agg(*_sums("settled", "unsettled", "correct"))
         scores.upsert(totals.withColumn("accuracy", F.try_divide("correct", "settled")), tag)
-        waiting.replace(matched.where(~played).select(*pick, "picks").dropna(subset="history_id"), tag)
+        waiting.replace(matched.where("winning_seed IS NULL AND history_id IS NOT NULL").select(*_PICK, "picks"), tag)
 
-    picks = job.follow("game_picks").where(is_bracket_seed("picked_seed")).select(*pick)
+    picks = job.follow("game_picks").where(is_bracket_seed("picked_seed")).select(*_PICK)
     games = job.follow("game_history").where(is_bracket_seed("winning_seed")).select("history_id", "winning_seed")
     return job.run(stack([picks, games]), settle, scores)

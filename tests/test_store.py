@@ -54,7 +54,7 @@ def test_upserts_update_insert_and_delete(spark, rows, tmp_path, upserts_per_sna
     table.replace(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")))
     table.upsert(rows((1, "old"), (4, "new")))
     table.upsert(rows((1, "newer"), (2, None)).selectExpr("*", f"id = 2 AS {DELETED}"), "last")
-    assert tuples(table.read()) == [(1, "newer"), (3, "c"), (4, "new"), (None, "d")]
+    assert tuples(StoredTable(spark, tmp_path).read()) == [(1, "newer"), (3, "c"), (4, "new"), (None, "d")]
     assert table.has("last")
     assert len(table.superseded()) == (3 if upserts_per_snapshot == 2 else 0)
 
