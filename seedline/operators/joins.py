@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from seedline.functions.text import quoted
 from seedline.session import materialize, task_count
 
+# ``exclude`` looks for hot keys in this share of the rows, and broadcasts at most this many of them.
+_HOT_KEY_SAMPLE = 0.01
+_MOST_HOT_KEYS = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -27,8 +31,8 @@ def lookup(
     Spark broadcasts the table if it finds it small, and otherwise splits the hot partitions of
     ``rows``. It declines to split, though, when the join shares its partitioning with an aggregate
     before or after it, which is the usual case here: games are joined to totals grouped by the very
-    same key. Joining on a hash of the key as well gives the join a shuffle of its own, so hot keys
-    can always be split, and gives its sort a selective first column.
+    same key. Joining on a hash of the key as well gives the join a shuffle of its own, which Spark
+    is free to split, and gives its sort a selective first column.
     """
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     _require_same_types(rows, table, keys)
@@ -47,6 +51,24 @@ def _require_same_types(rows: DataFrame, table: DataFrame, keys: Mapping[str, st
             raise TypeError(f"Cannot look up {own} ({own_types[own]}) in {other} ({other_types[other]}).")
 
 
+def exclude(rows: DataFrame, listed: DataFrame, on: Sequence[str], hot_rows: int = 50_000) -> DataFrame:
+    """The ``rows``, read from storage, whose key is not among the distinct keys of ``listed``.
+
+    Exact copies of a row compress too well for Spark to notice that they are hot. So keys with more
+    than about ``hot_rows`` rows are found in a sample and settled by broadcast, without shuffling
+    their rows. The sample only chooses a row's route; the result is exact either way.
+    """
+    counts = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
+    heaviest = counts.where(F.col("_rows") > hot_rows * _HOT_KEY_SAMPLE).orderBy(F.desc("_rows"))
+    hot_keys = [key for (key,) in heaviest.limit(_MOST_HOT_KEYS).select(F.xxhash64(*on)).collect()]
+    listed = listed.select(*on)
+    if not hot_keys:
+        return lookup(rows, listed, on, "left_anti")
+    is_hot = F.xxhash64(*on).isin(hot_keys)
+    hot = lookup(rows.where(is_hot), F.broadcast(listed.where(is_hot)), on, "left_anti")
+    return lookup(rows.where(~is_hot), listed, on, "left_anti").union(hot)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

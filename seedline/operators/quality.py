@@ -9,7 +9,7 @@ from seedline.functions.dates import parse_date
 from seedline.functions.seeds import SEEDS
 from seedline.functions.text import names_that_apply
 from seedline.operators.history import PLAY_IN_ROUND, ROUNDS
-from seedline.operators.joins import lookup, stack
+from seedline.operators.joins import exclude, lookup, stack
 from seedline.sources.schemas import BOX_COUNTS, GAME_COLUMNS
 
 REPEATED = "repeated"
@@ -67,7 +67,7 @@ def faulty_games(games: DataFrame, teams: DataFrame) -> DataFrame:
 def clean_games(games: DataFrame, faulty: DataFrame) -> DataFrame:
     """The games that remain once the rejected copies of the ``faulty`` rows are taken out."""
     whole_row = F.struct(*GAME_COLUMNS).alias("whole_row")
-    sound = lookup(games.select(*GAME_COLUMNS, whole_row), faulty.select(whole_row), ["whole_row"], "left_anti")
+    sound = exclude(games.select(*GAME_COLUMNS, whole_row), faulty.select(whole_row), ["whole_row"])
     return sound.drop("whole_row").union(faulty.where("rejected_copies < copies").select(*GAME_COLUMNS))
 
 

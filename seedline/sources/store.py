@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seedline.operators.joins import lookup
+from seedline.operators.joins import exclude, lookup
 from seedline.session import in_parallel
 from seedline.sources.tables import escape_glob
 
@@ -101,7 +101,7 @@ class StoredTable:
         changed = changes.where(~F.col(DELETED)).drop(DELETED)
         if not plain:
             return changed
-        return lookup(self._scan(plain), changes.select(*key), key, "left_anti").unionByName(changed)
+        return exclude(self._scan(plain), changes, key).unionByName(changed)
 
     def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with ``rows``. For a small batch, the table is scanned but not shuffled."""

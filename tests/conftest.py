@@ -34,7 +34,7 @@ def job_runs(request, spark, data_dirs, tmp_path_factory):
     """
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     wanted = dict.fromkeys(params["outcome"] for params in selected if "outcome" in params)
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {
         (job, tables): pool.submit(run_job, spark, job, data_dirs[tables], tmp_path_factory.mktemp(job))
         for job, tables in wanted

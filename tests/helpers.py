@@ -38,7 +38,7 @@ def start_test_session() -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
-    spark = build_session("local[4]", settings)
+    spark = build_session("local[8]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

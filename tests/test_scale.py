@@ -1,6 +1,7 @@
 """What keeps the jobs fit for a cluster: single scans, split hot keys and bounded groups."""
 
 import re
+from collections import Counter
 from itertools import accumulate, combinations
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.catalog import JOBS
-from seedline.operators.joins import lookup, pair_up
+from seedline.operators.joins import exclude, lookup, pair_up
 from seedline.operators.ranking import running_totals, with_place
 from seedline.session import shared_folder
 from tests.helpers import final_plan, tuples
@@ -35,6 +36,14 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(strained):
     assert dict(counts.collect())[-1] == 30_000
 
 
+def test_hot_copies_are_kept_or_excluded_without_being_shuffled(strained):
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN -2 WHEN 2 THEN NULL ELSE id END AS game"
+    rows, listed = strained.range(40_000).selectExpr(key), strained.range(-1, 400).toDF("game")
+    kept = exclude(rows, listed, ["game"], hot_rows=2000)
+    assert "BroadcastHashJoin" in final_plan(kept)
+    assert Counter(row.game for row in kept.collect()) == {-2: 10_000, None: 10_000} | Counter(range(403, 40_000, 4))
+
+
 def test_lookup_refuses_keys_of_different_widths(spark):
     with pytest.raises(TypeError, match="bigint"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), ["id"])
