@@ -69,13 +69,16 @@ def _text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
 
 
 def map_texts(
-    rows: DataFrame, kernel: Callable[[pa.StringArray], Sequence[pa.Array]], added: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    kernel: Callable[[pa.StringArray], Sequence[pa.Array]],
+    added: str | StructType,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Replace the column ``text`` by the columns ``added``, which ``kernel`` computes chunk by chunk.
 
     The kernel sees null as the empty text. Results leave the task as they are made, so they may be large.
     """
-    carried, added_fields = rows.drop("text").schema, StructType.fromDDL(added)
+    carried, added_fields = rows.drop("text").schema, StructType.fromDDL(added) if isinstance(added, str) else added
     names = carried.names + added_fields.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

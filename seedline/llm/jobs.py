@@ -7,15 +7,35 @@ digests, so that runs can be compared without keeping their output.
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from seedline.llm import bpe, decontamination, exact_dedup, near_dedup
-from seedline.llm.corpus import read_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seedline.llm import (
+    bpe,
+    chat_template,
+    decontamination,
+    exact_dedup,
+    language_id,
+    licenses,
+    near_dedup,
+    pseudonyms,
+    reply_trees,
+    secret_scan,
+    toxicity,
+)
+from seedline.llm.corpus import is_held_out, read_table
+
+logger = logging.getLogger(__name__)
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The session setting that holds the key of the pseudonyms. Spark hides settings with 'secret' in their name.
+PSEUDONYM_KEY_SETTING = "spark.seedline.pseudonyms.secret"
+TRIAL_KEY = "public key for trial runs"
+
 
 def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The multilingual vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
@@ -25,6 +45,18 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(folder, VOCABULARY_FILE))
 
 
+def audit_formatting(conversations: DataFrame) -> DataFrame:
+    """Format linear conversations as reply trees of one branch each, and report what the output reads back as."""
+    formatted = reply_trees.format_reply_trees(reply_trees.as_threads(conversations))
+    return chat_template.audit(formatted, F.col("tree_id").alias("conv_id"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the chat template, with the spans that the loss is taken over."""
+    threads = reply_trees.as_threads(read_table(spark, data_dir, "conversations"))
+    return reply_trees.format_reply_trees(threads).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents")).drop("row_key")
@@ -48,6 +80,59 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, data_dir, "documents")).drop("row_key")
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal values replaced, under the key that the session holds."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("%s is not set, so anyone can undo these pseudonyms.", PSEUDONYM_KEY_SETTING)
+    return pseudonyms.pseudonymize(read_table(spark, data_dir, "documents"), key)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, where it does, and the strictest of their terms."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(size(findings)) AS n_findings",
+        "array_join(licenses, ',') AS licenses",
+        "terms",
+        "to_json(findings) AS findings",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that never saw the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    predictions = language_id.identify_languages(docs, language_id.fit_language_model(docs.where(~is_held_out())))
+    return predictions.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _listed(findings: Column) -> Column:
+    spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    return F.array_join(spans, ",")
+
+
+def _having(field: str, *values: str) -> Column:
+    return F.filter("findings", lambda found: found[field].isin(*values))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document, taking a document for a repository and its source for the owner.
+
+    ``spans`` lists every match of the three base patterns, and the further candidates that are judged live.
+    """
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"), "doc_id", "source")
+    base = [detector.kind for detector in secret_scan.BASE_DETECTORS]
+    reported = F.filter("findings", lambda found: found["kind"].isin(base) | (found["verdict"] == secret_scan.LIVE))
+    return scanned.select(
+        "doc_id",
+        *[F.size(_having("kind", kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+        F.sha2(_listed(_having("kind", *base)), 256).alias("base_sha256"),
+        _listed(reported).alias("spans"),
+        _listed(_having("verdict", secret_scan.LIVE)).alias("live_spans"),
+        _listed(_having("verdict", secret_scan.COPIED)).alias("copied_spans"),
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
     docs = read_table(spark, data_dir, "documents")
@@ -57,3 +142,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw neither the texts nor the labels of the held-out quarter."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs.where(~is_held_out()), labels))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
