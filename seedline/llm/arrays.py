@@ -95,4 +95,4 @@ def text_function(kernel: Callable[[pa.StringArray], pa.Array], returns: str) ->
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(chunk) for _, chunk in _text_chunks(texts)])
 
-    return F.arrow_udf(apply, returns, F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(apply, returns)

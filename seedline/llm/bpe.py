@@ -83,4 +83,9 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     A null or empty list gives no bytes; a list with a null or unknown id gives null.
     """
-    return F.arrow_udf(lambda lists: vocabulary.decode_chunk(lists), "binary", F.ArrowUDFType.SCALAR)(ids)
+
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return vocabulary.decode_chunk(lists)
+
+    return decoded(ids)

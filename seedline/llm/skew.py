@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seedline.operators.joins import lookup
 from seedline.session import scratch_table
+from seedline.sources.tables import small_table
 
 # A table of keys is broadcast up to this many rows, which take some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -32,8 +33,11 @@ def attach_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: s
     group are salted by their column ``spread_by``, and each salt gets its own copy of the group's row.
     """
     groups, key = scratch_table(groups), F.xxhash64(*on).alias("_group")
-    large = groups.where(F.col(size) > SLICE_ROWS).groupBy(key).agg(F.ceil(F.max(size) / SLICE_ROWS).alias("_salts"))
-    large = F.broadcast(large.orderBy(F.desc("_salts"), "_group").limit(SLICED_GROUPS))
+    largest = groups.where(F.col(size) > SLICE_ROWS).select(key, F.ceil(F.col(size) / SLICE_ROWS).alias("_salts"))
+    salts_of = dict(largest.orderBy(F.desc("_salts")).limit(SLICED_GROUPS).collect())
+    if not salts_of:
+        return lookup(rows, groups, on, "inner")
+    large = F.broadcast(small_table(rows.sparkSession, salts_of.items(), "_group bigint, _salts bigint"))
     rows, groups = (side.select("*", key).join(large, "_group", "left") for side in (rows, groups))
     salts = F.coalesce("_salts", F.lit(1))
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_group", "_salts")
