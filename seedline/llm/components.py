@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.operators.joins import lookup
 from seedline.session import scratch_table
 
+# A task contracts the edges of this many Arrow batches at a time, by default a million edges.
+_BATCHES_AT_ONCE = 100
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges that a task happens to hold by stars that connect the same nodes."""
+    for group in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.Table.from_batches(group)
+        nodes, ends = np.unique(np.stack([column.to_numpy() for column in edges.columns]), return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        hanging = root != np.arange(len(nodes))
+        yield pa.record_batch([nodes[hanging], nodes[root[hanging]]], ["node", "root"])
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
@@ -31,15 +53,15 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected ``links`` between the nodes ``a`` and ``b``, the smallest node of each component.
+    """For undirected ``links`` between the 64-bit nodes ``a`` and ``b``, the smallest node of each component.
 
     Returns ``node`` and ``root`` for every linked node but the roots. No step adds edges or gathers a
     node's neighbors, the number of rounds grows with the logarithm of a component's size, and each
     round is stored, so that a lost executor costs one round at most.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    edges = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        edges = scratch_table(edges.distinct())
+        edges = scratch_table(edges.distinct().mapInArrow(_contract, "node bigint, root bigint"))
         if _are_stars(edges):
             return edges
         edges = _large_star(_small_star(edges))

@@ -47,12 +47,6 @@ class ShingleSets(NamedTuple):
         counts = np.bincount((keys >> _SHINGLE_BITS).view(np.int64), minlength=len(texts))
         return cls(counts, keys & ((1 << _SHINGLE_BITS) - 1), 1 + np.log(occurrences))
 
-    @classmethod
-    def of_lists(cls, shingles: pa.ListArray, weights: pa.ListArray) -> ShingleSets:
-        """The sets that ``to_lists`` wrote."""
-        counts = shingles.value_lengths().to_numpy()
-        return cls(counts, shingles.flatten().to_numpy().view(np.uint64), weights.flatten().to_numpy())
-
     def to_lists(self) -> list[pa.ListArray]:
         """The shingles and the weights, as one list per text."""
         return [as_lists(offsets_of(self.counts), values) for values in (self.shingles.view(np.int64), self.weights)]
@@ -65,14 +59,6 @@ class ShingleSets(NamedTuple):
         """The weight of each text."""
         return np.bincount(self.owners(), self.weights, len(self.counts)).astype(float)
 
-    def similarities(self, other: ShingleSets) -> np.ndarray:
-        """The exact weighted Jaccard similarity of each non-empty set to the one at its place in ``other``."""
-        keys = [(sets.owners().view(np.uint64) << _SHINGLE_BITS) | sets.shingles for sets in (self, other)]
-        common, mine, theirs = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-        least = np.minimum(self.weights[mine], other.weights[theirs])
-        overlap = np.bincount((common >> _SHINGLE_BITS).view(np.int64), least, len(self.counts))
-        return overlap / (self.totals() + other.totals() - overlap)
-
 
 def signatures(sets: ShingleSets, coordinates: int, seed: int = 0) -> np.ndarray:
     """Per set and coordinate, the time of the earliest dart, which identifies it."""

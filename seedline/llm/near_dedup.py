@@ -3,142 +3,76 @@
 Distinct texts that agree in a band share a bucket. Two of them are linked if their exact similarity
 reaches the threshold, and a class is a connected component of the links.
 
-A bucket is never expanded into its pairs. In each round a few pivots are compared with the members
-that are not yet in their class, and then leave the bucket; it closes once a single class remains. A
-bucket of near copies thus costs about one comparison per member. Texts that met only through shared
-boilerplate are sent away by a bound on their possible overlap. No bucket is capped: the rounds go on,
-with ever more pivots, until no link within a bucket could still join two classes.
+Buckets are neither expanded into pairs nor capped. A task takes one tile, which is a small bucket or a
+random slice of a large one, and returns one link per text at most. The bands slice a large group of near
+copies in different ways, which ties its slices into one class. What is then left outside the main class
+of a sliced bucket either has too much of its own to be anyone's near copy, or meets every slice in a
+second pass. So no link within a bucket that would join two classes is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedline.llm.arrays import chunks, map_texts
+from seedline.llm.arrays import map_texts
 from seedline.llm.components import connected_components
 from seedline.llm.corpus import apply_verdicts, keyed_texts, numbered_table
-from seedline.llm.dart_minhash import ShingleSets, band_keys
+from seedline.llm.similarity import Similarity
 from seedline.llm.skew import attach_groups, broadcast_if_small
 from seedline.operators.joins import lookup
 from seedline.session import scratch_table
-from seedline.sources.tables import small_table
-
-# Each round draws this many times the pivots of the one before.
-PIVOT_GROWTH = 16
-
-# Keeps rounding in sums of weights from losing a similarity that equals the threshold.
-_TOLERANCE = 1e-9
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near copy, and the signature that finds it.
-
-    Similarity is the Jaccard index of the shingles, each weighing 1 + ln(its occurrences); for texts that
-    repeat no shingle it is the plain Jaccard index. A pair of similarity s shares no bucket with probability
-    (1 - s^rows_per_band)^bands: by default 6e-5 at 0.8 and 3e-11 at 0.9.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    rows_per_band: int = 6
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows_per_band) < 1:
-            raise ValueError("The threshold must be in (0, 1], and shingles and bands must not be empty.")
-
-    def reachable(self, overlap: Column, both_totals: Column) -> Column:
-        """Whether two sets of this joint weight can be near copies if they share ``overlap`` at most."""
-        return overlap >= both_totals * (self.threshold / (1 + self.threshold) - _TOLERANCE)
-
-
-def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def buckets(chunk: pa.StringArray) -> list[pa.Array]:
-        sets = ShingleSets.of_texts(chunk, similarity.shingle_words)
-        return [band_keys(sets, similarity.bands, similarity.rows_per_band, similarity.seed)]
-
-    return map_texts(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), buckets, "buckets array<bigint>")
-
 
-def _shingle_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles``, ``weights`` and ``total`` weight of each wanted node, from the row that stands for it."""
+# A slice holds about this many texts, of which a long one counts once per ``_BYTES_PER_TEXT``.
+SLICE_TEXTS = 256
+_BYTES_PER_TEXT = 8192
 
-    def describe(chunk: pa.StringArray) -> list[pa.Array]:
-        sets = ShingleSets.of_texts(chunk, similarity.shingle_words)
-        return [*sets.to_lists(), pa.array(sets.totals())]
-
-    rows = lookup(texts, broadcast_if_small(scratch_table(wanted.select("row_key", "node"))), ["row_key"], "inner")
-    once = rows.select("node", "text").dropDuplicates(["node"])
-    return scratch_table(map_texts(once, describe, "shingles array<bigint>, weights array<double>, total double"))
 
-
-def _mixed_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still link two classes, with their bucket's ``size`` and most typical member."""
-    buckets = members.groupBy("bucket").agg(
-        F.expr("count(*) AS size"),
-        F.expr("min(label) != max(label) AS mixed"),
-        F.expr("min(total) AS lightest"),
-        F.expr("max(shared) AS most_shared"),
-        F.expr("min(struct(-shared / total AS rarity, node, label)) AS anchor"),
-    )
-    return attach_groups(members, buckets.where("mixed"), ["bucket"], "size", "node").where(
-        similarity.reachable(F.least("shared", "most_shared"), F.col("total") + F.col("lightest"))
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """One ``node`` per distinct text, with a row that has it, its buckets, its copies and the best of those."""
+    return rows.groupBy("digest").agg(
+        F.expr("min(row_id) AS node"),
+        F.expr("min(row_key) AS row_key"),
+        F.expr("first(load) AS load"),
+        F.expr("first(buckets) AS buckets"),
+        F.expr("count(*) AS copies"),
+        F.expr("max(struct(doc_id, digest, row_id)) AS best"),
     )
 
 
-def _with_pivots(members: DataFrame, quota: int, similarity: Similarity) -> DataFrame:
-    """Mark as ``pivot`` each open bucket's most typical member, and up to about ``quota`` of other classes."""
-    drawn = F.pmod(F.xxhash64("node", F.lit(quota)), F.col("size")) < quota
-    pivot = (F.col("node") == F.col("anchor.node")) | (drawn & (F.col("label") != F.col("anchor.label")))
-    return scratch_table(_mixed_buckets(members, similarity).select(*members.columns, pivot.alias("pivot")))
-
-
-def _with_shared_weight(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lower ``shared`` to the weight of the shingles that another open member has, which bounds any overlap."""
-    members = scratch_table(_mixed_buckets(members, similarity).select(*members.columns))
-    own_sets = lookup(sets, broadcast_if_small(members.select("node").distinct()), ["node"], "left_semi")
-    uses = own_sets.select("node", F.inline(F.arrays_zip("shingles", "weights"))).groupBy("shingles")
-    uses = uses.agg(F.expr("count(*) AS users"), F.expr("min(node) AS node"), F.expr("min(weights) AS weight"))
-    private = uses.where("users = 1").groupBy("node").agg(F.sum("weight").alias("private"))
-    weighed = lookup(members, private, ["node"]).withColumn("shared", F.expr("total - coalesce(private, 0)"))
-    hopeful = similarity.reachable(F.col("shared"), F.col("total") + F.col("shared"))
-    return scratch_table(weighed.where(hopeful).drop("private"))
+def _bucket_members(nodes: DataFrame, slice_texts: int) -> DataFrame:
+    """The nodes of each bucket that has several, with the number of its ``slices`` and the ``slice`` of each."""
+    members = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(
+        F.expr("count(*) AS size"), F.expr(f"least(ceil(sum(load) / {slice_texts}), count(*) div 2) AS slices")
+    )
+    crowded = attach_groups(members, sizes.where("size > 1"), ["bucket"], "size", "node")
+    return scratch_table(crowded.withColumn("slice", F.expr("pmod(xxhash64(node, bucket), slices)")).drop("size"))
 
 
-def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of a pivot and a member of another class in its bucket, as nodes and their labels."""
-    pairs = lookup(members, members.where("pivot"), ["bucket"], "inner", "pivot_")
-    hopeful = similarity.reachable(F.least("shared", "pivot_shared"), F.col("total") + F.col("pivot_total"))
-    ends = "sort_array(array(struct(node, label), struct(pivot_node AS node, pivot_label AS label))) AS ends"
-    ordered = pairs.where(hopeful & (F.col("label") != F.col("pivot_label"))).selectExpr(ends)
-    return ordered.selectExpr(
-        "ends[0].node AS a_node", "ends[1].node AS b_node", "ends[0].label AS a", "ends[1].label AS b"
-    ).distinct()
+def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` among the members."""
+    wanted = lookup(nodes.select("row_key", "node"), members.select("node").distinct(), ["node"], "left_semi")
+    found = lookup(texts, broadcast_if_small(scratch_table(wanted)), ["row_key"], "inner")
+    return scratch_table(found.select("node", "text").dropDuplicates(["node"]))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The labels ``a`` and ``b`` of the pairs whose exact similarity reaches the threshold."""
+def _merges(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the texts of each ``tile``, and return the ``root`` label of every label that joins another."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(sum(batch[f"{side}_shingles"].value_lengths().to_numpy() for side in "ab")):
-                part = batch[rows]
-                a, b = (ShingleSets.of_lists(part[f"{side}_shingles"], part[f"{side}_weights"]) for side in "ab")
-                yield part.select(["a", "b"]).filter(a.similarities(b) >= similarity.threshold - _TOLERANCE)
+    def link(tile: pa.Table) -> pa.Table:
+        labels = tile["label"].to_numpy()
+        leaders = labels[similarity.classes(tile["text"].cast(pa.string()).combine_chunks())]
+        a, b = np.unique(np.stack([labels, leaders])[:, labels != leaders], axis=1)
+        return pa.table({"a": a, "b": b})
 
-    pairs = scratch_table(pairs)
-    paired_nodes = pairs.selectExpr("explode(array(a_node, b_node)) AS node").distinct()
-    sets = lookup(sets.drop("total"), broadcast_if_small(paired_nodes), ["node"], "left_semi")
-    for side in "ab":
-        pairs = lookup(pairs, sets, {f"{side}_node": "node"}, "inner", f"{side}_")
-    return pairs.mapInArrow(verify, "a bigint, b bigint")
+    # Near copies meet in many bands, so equal tiles are worked once.
+    tiles = seats.groupBy("tile").agg(F.expr("sort_array(collect_set(struct(node, label))) AS seats"))
+    tiles = tiles.where("size(seats) > 1").select("seats").distinct()
+    seated = lookup(tiles.selectExpr("xxhash64(seats) AS tile", "inline(seats)"), candidates, ["node"], "inner")
+    return connected_components(seated.groupBy("tile").applyInArrow(link, "a bigint, b bigint"))
 
 
 def _follow(rows: DataFrame, merges: DataFrame) -> DataFrame:
@@ -146,27 +80,62 @@ def _follow(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return lookup(rows, merges, {"label": "node"}).withColumn("label", F.coalesce("root", "label")).drop("root")
 
 
-def _merge_classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``root`` of its class for each ``node`` that is not one itself."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = scratch_table(attach_groups(members, crowded, ["bucket"], "size", "node").drop("size"))
-    sets = _shingle_sets(texts, lookup(nodes, members.select("node").distinct(), ["node"], "left_semi"), similarity)
-    members = lookup(members, sets.selectExpr("node", "node AS label", "total", "total AS shared"), ["node"], "inner")
+def _undecided(members: DataFrame, slice_texts: int) -> DataFrame:
+    """The members of buckets with several classes, with the ``main`` class and the ``blocks`` that the others fill."""
+    classes = members.groupBy("bucket", "label").agg(F.expr("count(*) AS size"), F.expr("sum(load) AS load"))
+    buckets = classes.groupBy("bucket").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("max_by(label, struct(load, label)) AS main"),
+        F.expr(f"ceil((sum(load) - max(load)) / {slice_texts}) AS blocks"),
+    )
+    return scratch_table(attach_groups(members, buckets.where("blocks > 0"), ["bucket"], "size", "node"))
+
 
-    roots, quota = small_table(nodes.sparkSession, [], "node bigint, root bigint"), 0
-    while not (members := _with_pivots(members, quota, similarity)).isEmpty():
-        merges = connected_components(_links(_pivot_pairs(members, similarity), sets, similarity))
-        roots = _follow(roots.toDF("node", "label"), merges).toDF("node", "root").union(merges)
-        members = _follow(members.where("NOT pivot").drop("pivot"), merges)
-        if quota == 0:
-            members = _with_shared_weight(members, sets, similarity)
-        quota = max(quota, 1) * PIVOT_GROWTH
-    return roots
+def _loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have too many shingles of their own to be near copies of any other member."""
+    texts = lookup(candidates, members.select("node").distinct(), ["node"], "left_semi")
+
+    def weigh(chunk: pa.StringArray) -> list[pa.Array]:
+        sets = similarity.shingles(chunk)
+        return [*sets.to_lists(), pa.array(sets.totals())]
+
+    sets = map_texts(texts, weigh, "shingle array<bigint>, weight array<double>, total double")
+    uses = sets.select("node", "total", F.inline(F.arrays_zip("shingle", "weight"))).groupBy("shingle")
+    uses = uses.agg(F.count("*").alias("users"), *[F.min(name).alias(name) for name in ("node", "total", "weight")])
+    weighed = uses.where("users = 1").groupBy("node", "total").agg(F.expr("total - sum(weight) AS shared"))
+    alone = ~similarity.reached(F.col("shared"), F.col("total") + F.col("shared"))
+    return scratch_table(weighed.where(alone).select("node"))
+
+
+def _second_seats(sliced: DataFrame, candidates: DataFrame, similarity: Similarity, slice_texts: int) -> DataFrame | None:
+    """Tiles in which each block of a bucket's outsiders meets each of its slices; None if there are no outsiders."""
+    if sliced.isEmpty() or (members := _undecided(sliced, slice_texts)).isEmpty():
+        return None
+    hopeful = lookup(members.select(*sliced.columns), _loners(members, candidates, similarity), ["node"], "left_anti")
+    if (members := _undecided(hopeful, slice_texts)).isEmpty():
+        return None
+    hosts = members.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    guests = members.where("label != main").withColumn("block", F.expr("pmod(xxhash64(bucket, node), blocks)"))
+    seats = hosts.unionByName(guests.withColumn("slice", F.expr("explode(sequence(0, slices - 1))")))
+    return seats.selectExpr("struct(bucket, slice, block) AS tile", "node", "label")
+
+
+def _labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, slice_texts: int) -> DataFrame:
+    """The nodes with the ``label`` of their class."""
+    members = _bucket_members(nodes, slice_texts).withColumn("label", F.col("node"))
+    candidates = _texts_of(members, nodes, texts)
+    merges = _merges(members.withColumn("tile", F.struct("bucket", "slice")), candidates, similarity)
+    labelled = _follow(nodes.withColumn("label", F.col("node")), merges)
+    seats = _second_seats(_follow(members.where("slices > 1"), merges), candidates, similarity, slice_texts)
+    return labelled if seats is None else _follow(labelled, _merges(seats, candidates, similarity))
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: Similarity = Similarity()
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: Similarity = Similarity(),
+    slice_texts: int = SLICE_TEXTS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``class_id``, ``class_size``, ``kept`` and ``row_key``.
 
@@ -174,18 +143,20 @@ def near_duplicates(
     id counts as the smallest. Whole texts are compared, whatever their length, ignoring case and
     punctuation. A text of fewer words than a shingle matches only the same words, and a text without
     words only its exact copies, null being the empty text. A repeated row counts in ``class_size`` each
-    time and is kept once at most. No rows give no rows; other columns are ignored.
+    time and is kept once at most. No rows give no rows; other columns are ignored. ``slice_texts`` sets
+    the size of a tile and has no effect on the result.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    rows = numbered_table(_sign(texts, similarity))
-    copies = rows.groupBy("digest").agg(F.min("row_id"), F.min("row_key"), F.first("buckets"), F.count("*"))
-    nodes = scratch_table(copies.toDF("digest", "node", "row_key", "buckets", "copies"))
-    labels = _follow(nodes.selectExpr("digest", "node AS label", "copies"), _merge_classes(nodes, texts, similarity))
-    rows = scratch_table(attach_groups(rows.drop("buckets"), labels, ["digest"], "copies", "row_id"))
-    classes = rows.groupBy("label").agg(
-        F.expr("max(struct(doc_id, digest, row_id)) AS keeper"), F.expr("count(*) AS class_size")
+    described = texts.selectExpr(
+        "*", "unhex(sha2(text, 256)) AS digest", f"int(ceil(octet_length(text) / {_BYTES_PER_TEXT})) AS load"
+    )
+    rows = numbered_table(map_texts(described, lambda chunk: [similarity.buckets(chunk)], "buckets array<bigint>"))
+    nodes = _labels(scratch_table(_distinct_texts(rows)), texts, similarity, slice_texts)
+    classes = nodes.groupBy("label").agg(
+        F.expr("max(best) AS keeper"), F.expr("sum(copies) AS class_size"), F.expr("count(*) AS texts")
     )
-    return attach_groups(rows, classes, ["label"], "class_size", "row_id").selectExpr(
+    by_text = attach_groups(nodes.select("digest", "copies", "label"), classes, ["label"], "texts", "digest")
+    return attach_groups(rows, by_text, ["digest"], "copies", "row_id").selectExpr(
         "doc_id", "keeper.doc_id AS class_id", "class_size", "row_id = keeper.row_id AS kept", "row_key"
     )
 
