@@ -21,10 +21,12 @@ WITH docs AS MATERIALIZED (
 ), item_windows AS (
     SELECT item, width, unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM items WHERE width > 0
+), doc_words AS (
+    SELECT doc, start, [{", ".join(f"lead(word, {step}) OVER onward" for step in range(10))}] AS next_ten
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs)
+    WINDOW onward AS (PARTITION BY doc ORDER BY start)
 ), doc_windows AS (
-    SELECT doc, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM docs, (SELECT DISTINCT width FROM item_windows)
+    SELECT doc, start, next_ten[1 : width] AS passage FROM doc_words, (SELECT DISTINCT width FROM item_windows)
 ), hit_words AS (
     SELECT doc, item, unnest(range(start, start + width)) AS word FROM doc_windows JOIN item_windows USING (passage)
 ), hits AS (
