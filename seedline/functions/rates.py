@@ -15,11 +15,13 @@ def win_share(wins: str = "wins", losses: str = "losses") -> Column:
 
 
 def blended_mean(wins: str, mean_in_wins: str, losses: str, mean_in_losses: str) -> Column:
-    """Per-game mean from the means in wins and in losses; null if either is.
+    """Per-game mean from the means in wins and in losses.
 
-    Unlike a plain mean, it weighs each outcome by all its games, also those whose value is missing.
+    Unlike a plain mean, it weighs each outcome by all its games, also those whose value is missing. An
+    outcome without games adds nothing; one that has games but no mean makes the result null.
     """
-    return F.expr(f"try_divide({wins} * {mean_in_wins} + {losses} * {mean_in_losses}, double({wins}) + {losses})")
+    total = f"if({wins} = 0, 0, {wins} * {mean_in_wins}) + if({losses} = 0, 0, {losses} * {mean_in_losses})"
+    return F.expr(f"try_divide({total}, double({wins}) + {losses})")
 
 
 def margin(score: str, other_score: str) -> Column:

@@ -30,7 +30,9 @@ WIN_PERCENTAGES = f"SELECT season, team_id, win_pct FROM ({TEAM_OUTCOME_SPLITS})
 MEAN_SCORE_BY_OUTCOME = f"SELECT season, team_id, points_in_wins, points_in_losses FROM ({TEAM_OUTCOME_SPLITS})"
 
 BLENDED_AND_PLAIN_SCORING = f"""
-    SELECT season, team_id, win_pct * points_in_wins + (1 - win_pct) * points_in_losses AS blended_points, mean_points
+    SELECT season, team_id,
+           CASE WHEN losses = 0 THEN points_in_wins WHEN wins = 0 THEN points_in_losses
+                ELSE win_pct * points_in_wins + (1 - win_pct) * points_in_losses END AS blended_points, mean_points
     FROM ({TEAM_OUTCOME_SPLITS})
 """
 

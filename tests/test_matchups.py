@@ -5,9 +5,10 @@ import pytest
 from seedline.operators.history import history_features, seed_frequencies
 from seedline.operators.matchups import build_matchups, entrants, explain_dropouts, feature_columns
 from seedline.operators.seasons import season_records
+from seedline.plans.matchup_steps import blended_and_plain_scoring
 from seedline.plans.matchups import load_entrants
 from seedline.sources.tables import load_table
-from tests.helpers import assert_same_rows, frame, runs, tuples
+from tests.helpers import assert_same_rows, frame, runs, tuples, write_tables
 
 RESULTS = [
     (1, 80, 2, 70),
@@ -110,3 +111,16 @@ def test_stored_sets_keep_the_features_apart_from_the_label(spark, outcome):
         stored = outcome.stored(spark, f"{summary.variant}_{summary.split}")
         assert list(stored) == ["game_id", "features", "high_seed_won"]
         assert (len(stored), len(stored.features[0])) == (summary.row_count, summary.feature_count)
+
+
+def test_blended_points_need_scores_only_for_outcomes_that_have_games(spark, regular_games, tmp_path):
+    unscored = [{"season": 2000, "w_team_id": won, "w_score": 70, "l_team_id": 15 - won} for won in (7, 8)]
+    data_dir = write_tables(tmp_path, regular_games=regular_games.toArrow().to_pylist() + unscored)
+    blends = dict(tuples(blended_and_plain_scoring(spark, data_dir).select("team_id", "blended_points")))
+    assert blends == {1: 85.0, 2: 68.25, 3: 65.0, 4: 52.5, 5: 64.0, 7: None, 8: None}
+
+
+@runs("overall_seed_records", "usual")
+def test_overall_seed_records_come_best_seed_first(outcome):
+    seeds = outcome.rows["seed"].to_pylist()
+    assert len(seeds) >= 16 and seeds == sorted(seeds)
