@@ -26,7 +26,8 @@ logger = logging.getLogger(__name__)
 # Rows of an upsert with this column set remove their key instead of giving it new values.
 DELETED = "_deleted"
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|upsert)(?:-([\w-]+))?")
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|upsert)(?:-([\w.-]+))?")
+_TAG = re.compile(r"[\w-]+")
 
 
 class _Write(NamedTuple):
@@ -35,6 +36,11 @@ class _Write(NamedTuple):
     tag: str | None
     path: str
 
+    @property
+    def tags(self) -> list[str]:
+        """A folded snapshot has two: that of the contents it started from, and that of its last upsert."""
+        return (self.tag or "").split(".")
+
 
 class StoredTable:
     """A table in the folder ``path``; ``key`` names the columns that upserts match on.
@@ -57,7 +63,7 @@ class StoredTable:
 
     def has(self, tag: str) -> bool:
         """Whether a finished write with this tag is part of the current contents."""
-        return any(write.tag == tag for write in self._current())
+        return any(tag in write.tags for write in self._current())
 
     def version(self) -> int:
         """The number of the last finished write; 0 before the first."""
@@ -83,8 +89,8 @@ class StoredTable:
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         # The key is kept in the schema, so that readers need not know it.
         self._write(changes.withMetadata(DELETED, {"key": self.key}), "upsert", tag)
-        if len(self._current()) > self.upserts_per_snapshot:
-            self._write_folder(self.read(), "snapshot", self._current()[-1].tag)
+        if len(current := self._current()) > self.upserts_per_snapshot:
+            self._write_folder(self.read(), "snapshot", f"{current[0].tags[0]}.{current[-1].tags[-1]}".rstrip("."))
         return self
 
     def read(self) -> DataFrame:
@@ -128,16 +134,15 @@ class StoredTable:
         return reader.parquet(*[escape_glob(write.path) for write in writes])
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> StoredTable:
+        if tag is not None and not _TAG.fullmatch(tag):
+            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
         if tag is None or not self.has(tag):
             self._write_folder(rows, kind, tag)
         return self
 
     def _write_folder(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         number = 1 + max((write.number for write in self._writes(finished_only=False)), default=0)
-        name = f"{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
-        path = f"{self.path}/{name}"
+        path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schemas = {path: rows.schema}
         logger.info("Stored %s", path)

@@ -51,11 +51,11 @@ def test_a_tagged_write_happens_once(spark, rows, tmp_path):
 @pytest.mark.parametrize("upserts_per_snapshot", [32, 2])
 def test_upserts_update_insert_and_delete(spark, rows, tmp_path, upserts_per_snapshot):
     table = StoredTable(spark, tmp_path, ["id"], upserts_per_snapshot)
-    table.replace(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")))
+    table.replace(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")), "source")
     table.upsert(rows((1, "old"), (4, "new")))
     table.upsert(rows((1, "newer"), (2, None)).selectExpr("*", f"id = 2 AS {DELETED}"), "last")
     assert tuples(StoredTable(spark, tmp_path).read()) == [(1, "newer"), (3, "c"), (4, "new"), (None, "d")]
-    assert table.has("last")
+    assert table.has("source") and table.has("last")
     assert len(table.superseded()) == (3 if upserts_per_snapshot == 2 else 0)
 
 
