@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import blended_mean, win_share
-from seedline.operators.joins import lookup
 
 TEAM_SEASON = ("season", "team_id")
 
@@ -80,13 +79,17 @@ def _season_means(sides: DataFrame, stats: Mapping[str, str], require_both: bool
     return means.where("wins > 0 AND losses > 0").select(*counts, *blends).toDF(*counts, *stats)
 
 
-def season_records(games: DataFrame, require_both: bool = True, only: DataFrame | None = None) -> DataFrame:
-    """Wins, losses, win share and points per game of each team-season, or of those listed in ``only``.
+def season_records(games: DataFrame, require_both: bool = True) -> DataFrame:
+    """Wins, losses, win share and points per game of each team-season.
 
     With ``require_both``, points per game blend the means in wins and in losses, so a team needs one
     of each. Without it, undefeated and winless teams stay and points per game are a plain mean.
     """
-    sides = team_games(games) if only is None else lookup(team_games(games), only, TEAM_SEASON, "left_semi")
+    return records_of_sides(team_games(games), require_both)
+
+
+def records_of_sides(sides: DataFrame, require_both: bool = True) -> DataFrame:
+    """``season_records`` from ``team_games``, which the caller may have narrowed to some teams."""
     records = _season_means(sides, {"ppg": "score"}, require_both)
     return records.select(*TEAM_SEASON, "wins", "losses", win_share().alias("win_pct"), "ppg")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seedline.operators.corrections import (
     GAME_KEY,
     apply_corrections,
+    corrected_records,
     deciding_corrections,
     touched_teams,
     uncorrected,
@@ -15,6 +16,7 @@ from seedline.operators.corrections import (
     usable_corrections,
 )
 from seedline.operators.history import history_features, seed_frequencies
+from seedline.operators.joins import lookup
 from seedline.operators.matchups import build_matchups, entrants
 from seedline.operators.profiles import table_shapes
 from seedline.operators.seasons import BOX_FEATURES, TEAM_SEASON, season_box_stats, season_records
@@ -22,7 +24,7 @@ from seedline.plans.history import HISTORY_TABLE
 from seedline.session import in_parallel, materialize, output_folder, scratch_table
 from seedline.sources.schemas import GAME_COLUMNS
 from seedline.sources.store import DELETED, StoredTable, store
-from seedline.sources.tables import input_fingerprint, load_tables, require_columns
+from seedline.sources.tables import input_fingerprint, load_table, load_tables, require_columns
 
 _RESULT_COLUMNS = ("season", "w_team_id", "w_score", "l_team_id", "l_score")
 
@@ -120,23 +122,23 @@ def merge_game_corrections(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_season_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored ``corrected_records`` for the team-seasons that corrections touch, and return them.
+    """Merge the corrections feed, then update the stored ``corrected_records`` to match, and return them.
 
-    All records are computed only when the game log is new or has changed.
+    Only team-seasons with a deciding correction that the records do not yet reflect are recomputed,
+    whichever job merged it. All records are computed only when the game log is new or has changed.
     """
-    games, corrections = load_tables(spark, data_dir, "regular_games", "game_corrections")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/corrected_records", TEAM_SEASON)
-
-    def store_uncorrected() -> None:
-        records = season_records(games).withColumn("touched", F.lit(False))
-        table.replace(records, input_fingerprint(spark, data_dir, ["regular_games"]))
-
-    _, deciding = in_parallel(
-        spark, store_uncorrected, lambda: scratch_table(deciding_corrections(usable_corrections(corrections)))
-    )
-    touched = touched_teams(deciding)
-    # Naming the seasons lets the scan skip the others, which are most of the log for a recent feed.
-    seasons = [row.season for row in deciding.select("season").distinct().collect()]
-    recomputed = season_records(apply_corrections(games.where(F.col("season").isin(seasons)), deciding), only=touched)
-    changes = touched.join(recomputed, list(TEAM_SEASON), "left")
-    return table.upsert(changes.withColumns({"touched": F.lit(True), DELETED: F.col("wins").isNull()})).read()
+    folder, games = output_folder(spark, output_dir), load_table(spark, data_dir, "regular_games")
+    records = StoredTable(spark, f"{folder}/corrected_records", TEAM_SEASON)
+    reflected = StoredTable(spark, f"{folder}/reflected_corrections", GAME_KEY)
+    version, log_tag = [*GAME_KEY, "correction_id"], input_fingerprint(spark, data_dir, ["regular_games"])
+    merge_game_corrections(spark, data_dir, folder)
+    deciding = _ledger(spark, folder).read()
+    reflected.replace(deciding.select(*version).limit(0), log_tag)
+    records.replace(season_records(games).withColumn("touched", F.lit(False)), log_tag)
+
+    pending = scratch_table(lookup(deciding.select(*version), reflected.read(), version, "left_anti"))
+    touched = touched_teams(pending)
+    changes = touched.join(corrected_records(games, deciding, touched), list(TEAM_SEASON), "left")
+    records.upsert(changes.withColumns({"touched": F.lit(True), DELETED: F.col("wins").isNull()}))
+    reflected.upsert(pending)
+    return records.read()

@@ -4,12 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from seedline.operators.corrections import uncorrected
+from seedline.operators.seasons import season_records
 from seedline.plans import maintenance, maintenance_sql
 from seedline.sources.schemas import GAME_COLUMNS
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import MissingInputError, load_tables
 from tests.awkward_tables import awkward_tables
-from tests.helpers import assert_same_rows, run_job, run_sql, runs, statement_for, stopped_before_writing, write_tables
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    run_job,
+    run_sql,
+    runs,
+    statement_for,
+    stopped_before_writing,
+    write_tables,
+)
 
 
 @runs("rebuild_derived_tables", "awkward")
@@ -76,3 +86,16 @@ def test_a_changed_game_log_is_copied_in_without_losing_earlier_corrections(spar
     emptied_feed = write_tables(tmp_path / "after", regular_games=tables["regular_games"])
     expected = run_sql(maintenance_sql.MERGE_GAME_CORRECTIONS, write_tables(tmp_path / "all", **tables))
     assert_same_rows(maintenance.merge_game_corrections(spark, emptied_feed, tmp_path / "out"), expected)
+
+
+def test_records_stay_in_step_with_the_games_over_separate_feeds(spark, data_dirs, tmp_path):
+    tables = awkward_tables()
+    jobs = maintenance.refresh_season_records, maintenance.merge_game_corrections, maintenance.refresh_season_records
+    data_dir = write_tables(tmp_path / "in", **tables)
+    for part, job in enumerate(jobs):
+        feed = arrow_table("game_corrections", tables["game_corrections"][part::3])
+        pq.write_table(feed, f"{data_dir}/game_corrections.parquet")
+        records = job(spark, data_dir, tmp_path / "out")
+    assert_same_rows(records, run_sql(maintenance_sql.REFRESH_SEASON_RECORDS, data_dirs["awkward"]))
+    stored_games = maintenance.corrected_games(spark, tmp_path / "out").read()
+    assert_same_rows(records.drop("touched"), season_records(stored_games))
