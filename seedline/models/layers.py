@@ -1,98 +1,46 @@
-"""What one task of network training does: mini-batch Adam on dense ReLU layers with a sigmoid output."""
+"""The output and the gradient of dense ReLU layers with a sigmoid at the end, for one block of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 
-# Adam's usual decay rates for its two moments, and the guard on its divisor.
-_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 
-
-class Settings(NamedTuple):
-    """The shape of a network, how it learns and when it has converged.
-
-    After ``n`` passes the step size is ``learning_rate / (1 + rate_decay * n)``. Training has converged
-    once ``patience`` passes in a row fail to bring the loss ``tolerance`` below its earlier best.
-    """
-
-    hidden: Sequence[int] = (256, 128, 64, 32, 16)
-    dropout: float = 0.1
-    batch_size: int = 128
-    learning_rate: float = 0.003
-    rate_decay: float = 0.1
-    weight_penalty: float = 0.008
-    tolerance: float = 0.002
-    patience: int = 10
-    seed: int = 0
-
-
-def initial_state(inputs: int, settings: Settings) -> np.ndarray:
-    """Three rows over all parameters: random He-scaled weights, and Adam's two moments at zero."""
-    random = np.random.default_rng(settings.seed)
-    size = sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise([inputs, *settings.hidden, 1]))
-    state = np.zeros((3, size), np.float32)
-    for weights, _ in unpack(state[0], inputs, settings):
-        weights[:] = random.normal(0, (2 / len(weights)) ** 0.5, weights.shape)
-    return state
-
-
-def unpack(parameters: np.ndarray, inputs: int, settings: Settings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's weights and biases, as views into one flat vector."""
+def unpack(parameters: np.ndarray, widths: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each layer's weights and biases, as views into one flat vector. ``widths`` runs from input to output."""
     layers, start = [], 0
-    for fan_in, fan_out in pairwise([inputs, *settings.hidden, 1]):
+    for fan_in, fan_out in pairwise(widths):
         block = parameters[start : start + (fan_in + 1) * fan_out].reshape(fan_in + 1, fan_out)
         layers.append((block[:-1], block[-1]))
         start += block.size
     return layers
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
+def random_parameters(widths: Sequence[int], seed: int) -> np.ndarray:
+    """He-scaled weights and biases of zero."""
+    random = np.random.default_rng(seed)
+    parameters = np.zeros(sum((fan_in + 1) * fan_out for fan_in, fan_out in pairwise(widths)), np.float32)
+    for weights, _ in unpack(parameters, widths):
+        weights[:] = random.normal(0, (2 / len(weights)) ** 0.5, weights.shape)
+    return parameters
 
 
-def probabilities(parameters: np.ndarray, x: np.ndarray, settings: Settings) -> np.ndarray:
-    """The chance of label 1 for each row of ``x``."""
-    *hidden, (weights, bias) = unpack(parameters, x.shape[1], settings)
+def forward(parameters: np.ndarray, widths: Sequence[int], x: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The input of each layer, and the chance of label 1 for each row of ``x``."""
+    *hidden, (weights, bias) = unpack(parameters, widths)
+    signals = [x]
     for hidden_weights, hidden_bias in hidden:
-        x = np.maximum(x @ hidden_weights + hidden_bias, 0)
-    return _sigmoid(x @ weights + bias)[:, 0]
-
-
-def descend(
-    state: np.ndarray,
-    x: np.ndarray,
-    y: np.ndarray,
-    settings: Settings,
-    rate: float,
-    steps_done: int,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """Update ``state`` in place from each row once, and return what was predicted for it on the way."""
-    parameters, first_moment, second_moment = state
-    gradient, predicted, keep = np.zeros_like(parameters), np.empty(len(y)), np.float32(1 - settings.dropout)
-    layers, slopes = unpack(parameters, x.shape[1], settings), unpack(gradient, x.shape[1], settings)
-    batches = np.array_split(random.permutation(len(y)), -(-len(y) // settings.batch_size))
-    for step, batch in enumerate(batches, steps_done + 1):
-        signals = [x[batch]]
-        for weights, bias in layers[:-1]:
-            kept = random.random((len(batch), len(bias)), np.float32) < keep
-            signals.append(np.maximum(signals[-1] @ weights + bias, 0) * (kept / keep))
-        output = _sigmoid(signals[-1] @ layers[-1][0] + layers[-1][1])
-        predicted[batch] = output[:, 0]
-
-        error = (output - y[batch, None]) / len(batch)
-        for depth in reversed(range(len(layers))):
-            weights, (weight_slope, bias_slope) = layers[depth][0], slopes[depth]
-            weight_slope[:] = signals[depth].T @ error + settings.weight_penalty * weights
-            bias_slope[:] = error.sum(axis=0)
-            error = (error @ weights.T) * ((signals[depth] > 0) / keep)
-
-        first_moment += (1 - _BETA_1) * (gradient - first_moment)
-        second_moment += (1 - _BETA_2) * (gradient * gradient - second_moment)
-        step_size = rate * (1 - _BETA_2**step) ** 0.5 / (1 - _BETA_1**step)
-        parameters -= step_size * first_moment / (np.sqrt(second_moment) + _EPSILON)
-    return predicted
+        signals.append(np.maximum(signals[-1] @ hidden_weights + hidden_bias, 0))
+    return signals, 0.5 + 0.5 * np.tanh(0.5 * (signals[-1] @ weights + bias)[:, 0])
+
+
+def gradient(parameters: np.ndarray, widths: Sequence[int], signals: list[np.ndarray], error: np.ndarray) -> np.ndarray:
+    """The slope of the summed cross-entropy, from a ``forward`` pass and each row's chance less its label."""
+    slope, error = np.empty_like(parameters), error[:, None]
+    layers = zip(unpack(parameters, widths), unpack(slope, widths), signals, strict=True)
+    for (weights, _), (weight_slope, bias_slope), signal in reversed(list(layers)):
+        weight_slope[:], bias_slope[:] = signal.T @ error, error.sum(axis=0)
+        error = (error @ weights.T) * (signal > 0)
+    return slope

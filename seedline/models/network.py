@@ -1,8 +1,9 @@
-"""A feed-forward network for a 0/1 label, trained in parallel by model averaging.
+"""A feed-forward network for a 0/1 label, trained by synchronous gradient steps.
 
-Spark deals the training rows into cached shards. Every task improves the current weights on its own
-shard, and the results are averaged into the next weights, so only weights ever travel. MLlib's
-perceptron is not used because it has neither ReLU nor dropout, and reports no accuracy per pass.
+Tasks compute the gradient of cached blocks of rows, Spark sums them, and one shared update follows.
+Blocks and batches are fixed by a hash of each row's key and the sums are exact, so the result is the same
+to the last bit on any cluster. MLlib's perceptron is not used because it reports no accuracy per pass,
+cannot be told to use an exact number of passes, and loses its solver's state when it is stored.
 """
 
 from __future__ import annotations
@@ -11,23 +12,23 @@ import json
 import logging
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import PROBABILITY_CLIP
 from seedline.models import layers
-from seedline.models.layers import Settings
 from seedline.operators.features import Scaling
-from seedline.session import scratch_table, task_count
+from seedline.session import task_count
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import small_table
 
@@ -39,61 +40,76 @@ logger = logging.getLogger(__name__)
 
 PASSES = 256
 
-# The rows a task learns from between two averagings. Many more would let the tasks drift apart, so a
-# pass over a large table is made of several waves of shards.
-SHARD_ROWS = 32_768
+# The activations of about this many rows stay in the processor's cache.
+_BLOCK_ROWS = 512
 
-# Rows are scored in slices that keep the activations in the processor's cache.
-_SCORING_ROWS = 512
+# A task is not worth starting for fewer blocks than this.
+_BLOCKS_PER_TASK = 8
 
+# Sums travel as whole multiples of this unit, which add up alike in any order.
+_UNIT = 2.0**-20
 
-def _to_matrix(rows: Iterable[Row]) -> Iterator[np.ndarray]:
-    matrix = np.array([row.values for row in rows], np.float32)
-    if len(matrix):
-        yield matrix
+# Adam's usual decay rates for its two moments, and the guard on its divisor.
+_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 
 
-def _learn_shard(
-    start: np.ndarray, settings: Settings, rate: float, steps: int, shard: int, matrices: Iterable[np.ndarray]
-) -> Iterator[np.ndarray]:
-    """A shard's row count, loss, right answers and row-weighted new state, as one vector to be summed."""
-    for matrix in matrices:
-        state, x, y = start.copy(), matrix[:, :-1], matrix[:, -1]
-        random = np.random.default_rng([settings.seed, steps, shard])
-        predicted = layers.descend(state, x, y, settings, rate, steps, random)
-        loss = -np.log(np.where(y == 1, predicted, 1 - predicted).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
-        right = np.count_nonzero((predicted > 0.5) == y)
-        yield np.concatenate([[len(y), loss.sum(), right], state.ravel().astype(np.float64) * len(y)])
+class Settings(NamedTuple):
+    """The shape of a network and how it learns.
+
+    A pass takes one step for each of its ``batches``, which pays on tables so large that a pass takes
+    much longer than starting a job. After ``n`` passes a step is ``learning_rate / (1 + rate_decay * n)``.
+    """
+
+    hidden: Sequence[int] = (256, 128, 64, 32, 16)
+    batches: int = 1
+    learning_rate: float = 0.002
+    rate_decay: float = 0.02
+    weight_penalty: float = 0.02
+    seed: int = 0
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    matrix = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float32)
+    return pa.table({"block": rows["block"][:1], "matrix": [matrix[np.lexsort(matrix.T)].tobytes()]})
+
+
+def _add_block(parameters: np.ndarray, widths: Sequence[int], sums: np.ndarray | int, block: bytes) -> np.ndarray:
+    """Add a block's row count, loss, right answers and gradient to ``sums``."""
+    matrix = np.frombuffer(block, np.float32).reshape(-1, widths[0] + 1)
+    (signals, chance), label = layers.forward(parameters, widths, matrix[:, :-1]), matrix[:, -1]
+    loss = -np.log(np.where(label == 1, chance, 1 - chance).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
+    tallies = [len(label), loss.sum(), np.count_nonzero((chance > 0.5) == label)]
+    slope = layers.gradient(parameters, widths, signals, chance - label)
+    return sums + np.rint(np.concatenate([tallies, slope]) / _UNIT).astype(np.int64)
 
 
 @contextmanager
-def _cached_waves(examples: DataFrame, rows: int, shards: int, shard_rows: int) -> Iterator[list[RDD]]:
-    """The examples as waves of ``shards`` matrices each, placed and ordered by their ``draw`` alone."""
-    wave_count = math.ceil(rows / (shards * shard_rows))
-    placed = examples.withColumn("wave", F.pmod(F.xxhash64("draw"), F.lit(wave_count)))
-    if wave_count > 1:
-        placed = scratch_table(placed.hint("rebalance", "wave"), ["wave"])
-    waves = [
-        placed.where(F.col("wave") == wave)
-        .repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
-        .sortWithinPartitions("draw", "values")
-        .select("values")
-        .rdd.mapPartitions(_to_matrix)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-        for wave in range(wave_count)
-    ]
+def _cached_batches(examples: DataFrame, rows: int, batches: int) -> Iterator[list[RDD]]:
+    """Each batch as cached matrices. An RDD starts a job far sooner than a query does, and each step is a job."""
+    blocks = math.ceil(rows / batches / _BLOCK_ROWS)
+    tasks = min(task_count(examples.sparkSession), math.ceil(blocks / _BLOCKS_PER_TASK))
+    placed = examples.select(F.pmod("draw", F.lit(blocks * batches)).alias("block"), "values")
+    spread = placed.repartitionById(tasks, F.expr(f"int(block div {batches} % {tasks})"))
+    packed = spread.groupBy("block").applyInArrow(_pack, "block bigint, matrix binary").rdd
+
+    def one_batch(number: int) -> RDD:
+        own = packed.filter(lambda row: row.block % batches == number)
+        return own.map(lambda row: row.matrix).persist(StorageLevel.MEMORY_AND_DISK)
+
+    cached = [one_batch(number) for number in range(batches)]
     try:
-        yield waves
+        yield cached
     finally:
-        for wave in waves:
-            wave.unpersist()
+        for batch in cached:
+            batch.unpersist()
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
     """All that is needed to score with a network or to train it further.
 
-    ``history`` holds the training loss and accuracy measured during each pass so far.
+    ``state`` has three rows: the parameters and Adam's two moments. ``history`` holds the training loss
+    and accuracy measured during each pass so far.
     """
 
     scaling: Scaling
@@ -105,7 +121,8 @@ class Network:
     @classmethod
     def start(cls, train: DataFrame, features: Sequence[str], settings: Settings = Settings()) -> Network:
         """An untrained network whose inputs are scaled by the rows of ``train``."""
-        return cls(Scaling.fit(train, features), settings, layers.initial_state(len(features), settings))
+        parameters = layers.random_parameters([len(features), *settings.hidden, 1], settings.seed)
+        return cls(Scaling.fit(train, features), settings, np.stack([parameters, *[np.zeros_like(parameters)] * 2]))
 
     @property
     def passes(self) -> int:
@@ -113,10 +130,9 @@ class Network:
         return len(self.history)
 
     @property
-    def converged(self) -> bool:
-        """Whether the training loss has stopped falling."""
-        losses, patience = [loss for loss, _ in self.history], self.settings.patience
-        return len(losses) > patience and min(losses[-patience:]) > min(losses[:-patience]) - self.settings.tolerance
+    def widths(self) -> list[int]:
+        """The width of each layer, from input to output."""
+        return [len(self.scaling.features), *self.settings.hidden, 1]
 
     def train(
         self,
@@ -124,61 +140,61 @@ class Network:
         label: str,
         key: str,
         passes: int = PASSES,
-        stop_when_converged: bool = True,
         after_pass: Callable[[Network], object] | None = None,
-        shard_rows: int = SHARD_ROWS,
     ) -> Network:
-        """Train on the rows it was started with until it has had ``passes`` passes in all.
+        """Train on the rows it was started with until it has had exactly ``passes`` passes over all of them.
 
-        Rows are placed by a hash of ``key``, so their order and partitioning do not matter.
         ``after_pass`` is shown the network after every pass, for example to save it.
         """
-        rows, spark = self.scaling.rows, train.sparkSession
-
-        def finished(network: Network) -> bool:
-            return not rows or network.passes >= passes or (stop_when_converged and network.converged)
-
-        if finished(self):
+        if not self.scaling.rows or self.passes >= passes:
             return self
-        slots = max(spark.sparkContext.defaultParallelism, min(task_count(spark), rows // shard_rows))
-        shards = min(slots, math.ceil(rows / (4 * self.settings.batch_size)))
         examples = train.select(
             F.xxhash64(key, F.lit(self.settings.seed)).alias("draw"),
             F.array_append(self.scaling.inputs(), F.col(label).cast("double")).alias("values"),
         )
         network = self
-        with _cached_waves(examples, rows, shards, shard_rows) as waves:
-            while not finished(network):
-                network = network._one_pass(waves, shards)
+        with _cached_batches(examples, self.scaling.rows, self.settings.batches) as batches:
+            while network.passes < passes:
+                network = network._one_pass(batches)
                 logger.info("Pass %d: loss %.4f, accuracy %.4f", network.passes, *network.history[-1])
                 if after_pass:
                     after_pass(network)
         return network
 
-    def _one_pass(self, waves: Sequence[RDD], shards: int) -> Network:
-        state, steps, tallies = self.state, self.steps, np.zeros(3)
-        rate = self.settings.learning_rate / (1 + self.settings.rate_decay * self.passes)
-        # No task adds up more than about 64 results.
-        depth = max(math.ceil(math.log(shards, 64)), 1)
-        for wave in waves:
-            learned = wave.mapPartitionsWithIndex(partial(_learn_shard, state, self.settings, rate, steps))
-            sums = learned.treeAggregate(0.0, add, add, depth)
+    def _one_pass(self, batches: Sequence[RDD]) -> Network:
+        network, tallies = self, np.zeros(3)
+        for batch in batches:
+            # No task adds up more than about 64 results.
+            depth = max(math.ceil(math.log(batch.getNumPartitions(), 64)), 1)
+            sums = batch.treeAggregate(0, partial(_add_block, network.state[0], self.widths), add, depth) * _UNIT
             if np.ndim(sums):
-                state = (sums[3:] / sums[0]).astype(np.float32).reshape(state.shape)
-                steps += math.ceil(sums[0] / shards / self.settings.batch_size)
-                tallies += sums[:3]
+                network, tallies = network._step(sums[3:] / sums[0]), tallies + sums[:3]
         rows, loss, right = tallies.tolist()
-        return replace(self, state=state, steps=steps, history=(*self.history, (loss / rows, right / rows)))
+        return replace(network, history=(*self.history, (loss / rows, right / rows)))
+
+    def _step(self, slope: np.ndarray) -> Network:
+        """One Adam update from the mean gradient of a batch; the penalty spares the biases."""
+        (parameters, first, second), steps, settings = self.state, self.steps + 1, self.settings
+        penalty = settings.weight_penalty * parameters
+        for _, bias in layers.unpack(penalty, self.widths):
+            bias[:] = 0
+        first = first + (1 - _BETA_1) * (slope + penalty - first)
+        second = second + (1 - _BETA_2) * ((slope + penalty) ** 2 - second)
+        rate = settings.learning_rate / (1 + settings.rate_decay * self.passes)
+        move = rate * first / (1 - _BETA_1**steps) / (np.sqrt(second / (1 - _BETA_2**steps)) + _EPSILON)
+        # The penalty drives idle weights towards subnormal numbers, which processors multiply very slowly.
+        moved = np.rint((parameters - move) / _UNIT) * _UNIT
+        return replace(self, state=np.array([moved, first, second], np.float32), steps=steps)
 
     def probability(self) -> Column:
         """The chance of label 1, for any DataFrame or stream that has the feature columns."""
-        parameters, settings, width = self.state[0], self.settings, len(self.scaling.features)
+        parameters, widths = self.state[0], self.widths
 
         @F.arrow_udf("double")
         def chance(inputs: pa.Array) -> pa.Array:
-            x, exact = inputs.flatten().to_numpy().reshape(-1, width), parameters.astype(np.float64)
-            slices = np.array_split(x, len(x) // _SCORING_ROWS + 1)
-            return pa.array(np.concatenate([layers.probabilities(exact, part, settings) for part in slices]))
+            x, exact = inputs.flatten().to_numpy().reshape(-1, widths[0]), parameters.astype(np.float64)
+            blocks = np.array_split(x, len(x) // _BLOCK_ROWS + 1)
+            return pa.array(np.concatenate([layers.forward(exact, widths, block)[1] for block in blocks]))
 
         return chance(self.scaling.inputs())
 
@@ -186,10 +202,9 @@ class Network:
         """Add the chance of label 1; a network that never trained gives no rows."""
         return rows.where(F.lit(self.passes > 0)).withColumn(column, self.probability())
 
-    def curve(self, spark: SparkSession, passes: int | None = None) -> DataFrame:
-        """Training loss and accuracy per pass. Passes beyond convergence repeat the last values."""
-        length = (passes or self.passes) if self.history else 0
-        points = [(n, self.scaling.rows, *self.history[min(n, self.passes) - 1]) for n in range(1, length + 1)]
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """Training loss and accuracy per pass."""
+        points = [(number, self.scaling.rows, *point) for number, point in enumerate(self.history, 1)]
         return small_table(spark, points, "pass_no int, train_rows bigint, loss double, accuracy double")
 
     def save(self, spark: SparkSession, path: str) -> None:

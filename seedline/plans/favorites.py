@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import threshold_prediction
-from seedline.models.layers import Settings
 from seedline.models.logistic import Logistic
-from seedline.models.network import PASSES, Network
+from seedline.models.network import PASSES, Network, Settings
 from seedline.operators import evaluation
 from seedline.operators.joins import stack
 from seedline.operators.matchups import LABEL, feature_columns, possible_matchups
@@ -123,7 +121,7 @@ def predict_favorite_outcome_blind(
 def train_basic_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES, settings: Changes = None
 ) -> DataFrame:
-    """Train the basic network, store it as ``favorite_basic/model`` and return the passes that it took."""
+    """Train the basic network, store it as ``favorite_basic/model`` and return its loss and accuracy per pass."""
     network, _ = fit_network(spark, data_dir, BASIC, passes, settings)
     network.save(spark, f"{output_folder(spark, output_dir)}/favorite_basic/model")
     return network.curve(spark)
@@ -143,7 +141,7 @@ def network_training_curve(
 
     def curve(variant: Variant) -> DataFrame:
         network, _ = fit_network(spark, data_dir, variant, passes, settings)
-        return network.curve(spark, passes).select(F.lit(variant.name).alias("variant"), "*")
+        return network.curve(spark).select(F.lit(variant.name).alias("variant"), "*")
 
     return stack(_for_both_variants(spark, curve))
 
@@ -173,19 +171,17 @@ def network_pass_sweep(
     """Whether a larger budget of passes helps either network; the curves are stored under ``pass_sweep``.
 
     Training is repeatable, so the shorter runs are the beginning of the longest and one run serves all.
-    Budgets beyond convergence give equal rows; a ``patience`` as large as the budget uses it up regardless.
     """
     folder = f"{output_folder(spark, output_dir)}/pass_sweep"
 
     def scores_per_budget(variant: Variant) -> DataFrame:
         network, rows = fit_network(spark, data_dir, variant, passes=0, settings=settings)
-        curves, budgets_of = [], defaultdict(list)
+        curves, scored = [], []
         for budget in sorted(budgets):
             network = network.train(rows.where(is_train()), LABEL, "game_id", budget)
             curves.append(network.curve(spark).withColumn("passes", F.lit(budget)))
-            budgets_of[network].append(budget)
+            scored.append(network.score(rows).withColumn("passes", F.lit(budget)))
         store(stack(curves), folder, variant.name)
-        scored = [model.score(rows).withColumn("passes", F.explode(F.lit(its))) for model, its in budgets_of.items()]
         return stack(scored).withColumns({"variant": F.lit(variant.name), "actual": F.col(LABEL)})
 
     scored = stack(_for_both_variants(spark, scores_per_budget))
@@ -220,14 +216,11 @@ def network_resume_training(
     path = f"{output_folder(spark, output_dir)}/resumed_network"
     untrained, rows = fit_network(spark, data_dir, BASIC, passes=0)
     train = rows.where(is_train())
-    stopped = untrained.train(train, LABEL, "game_id", stop_after, stop_when_converged=False)
+    stopped = untrained.train(train, LABEL, "game_id", stop_after)
     stopped.save(spark, path)
 
     restored = Network.load(spark, path)
-    # Only passes made since the restore can show convergence.
-    trial = min(restored.passes + restored.settings.patience, passes)
-    final = restored.train(train, LABEL, "game_id", trial, stop_when_converged=False)
-    final = final.train(train, LABEL, "game_id", passes)
+    final = restored.train(train, LABEL, "game_id", passes)
     final.save(spark, path)
 
     stages = {"stopped_probability": stopped, "restored_probability": restored, "final_probability": final}

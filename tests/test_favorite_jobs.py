@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from seedline.plans.favorites import logistic_baseline, predict_winning_team
+from seedline.plans.favorites import fit_network, logistic_baseline, predict_winning_team
+from seedline.plans.matchups import BASIC
 from seedline.plans.matchups_sql import (
     BASIC_FEATURES,
     BASIC_MATCHUPS,
@@ -14,6 +15,7 @@ from seedline.plans.matchups_sql import (
 from seedline.plans.seasons_sql import TEAM_OUTCOME_SPLITS
 from seedline.plans.shared_sql import TEAM_SEEDS
 from tests.helpers import mean_log_loss, roc_area, runs, tuples, write_tables
+from tests.planted_tables import planted_tables
 
 WHOLE_JOBS = {
     "predict_favorite_basic": (BASIC_MATCHUPS, 2010),
@@ -77,7 +79,19 @@ def test_every_matchup_is_scored_and_the_reports_add_up(spark, outcome):
         right = rows.prediction == rows.high_seed_won
         assert metrics.accuracy[split] == pytest.approx(right.mean()) == 1 - metrics.mse[split]
         assert confusion.query("split == @split and actual == predicted").cases.sum() == right.sum()
-    assert 1 < len(outcome.stored(spark, f"{folder}/training_curve")) <= 256
+    assert len(outcome.stored(spark, f"{folder}/training_curve")) == 256
+
+
+def test_held_out_seasons_do_not_affect_a_network_that_also_reads_identifiers(spark, data_dirs, tmp_path):
+    tables = planted_tables()
+    for name in ("tourney_games", "regular_games"):
+        tables[name] = [game for n, game in enumerate(tables[name]) if game["season"] < 2010 or n % 2]
+    (full, rows), (halved, fewer_rows) = (
+        fit_network(spark, data_dir, BASIC, passes=8, with_identifiers=True)
+        for data_dir in (data_dirs["planted"], write_tables(tmp_path, **tables))
+    )
+    assert fewer_rows.count() < rows.count() and np.array_equal(full.state, halved.state)
+    assert full.widths[0] == 14 and full.history[-1][0] < full.history[0][0]
 
 
 @runs("train_basic_network", "usual", "planted")
@@ -99,11 +113,12 @@ def test_curves_cover_every_pass_and_fall(outcome):
         labels = training_labels(outcome, variant)
         assert list(curve.pass_no) == list(range(1, 257))
         assert set(curve.train_rows) == {len(labels)}
+        assert curve.loss.nunique() > 250
         assert curve.loss.iloc[-1] < min(curve.loss.iloc[0], constant_loss(labels))
 
 
 @runs("network_pass_sweep", "usual", "planted")
-def test_a_larger_budget_never_fits_much_worse(spark, outcome):
+def test_each_budget_is_used_in_full_and_a_larger_one_never_fits_much_worse(spark, outcome):
     assert set(outcome.frame.variant) == {"basic", "detailed"}
     for variant, sweep in outcome.frame.sort_values("passes").groupby("variant"):
         assert list(sweep.passes) == [128, 256, 512]
@@ -111,7 +126,8 @@ def test_a_larger_budget_never_fits_much_worse(spark, outcome):
         assert sweep.train_loss.iloc[-1] <= sweep.train_loss.iloc[0] + 0.05
         assert list(sweep.test_mse) == pytest.approx(list(1 - sweep.test_accuracy))
         curves = outcome.stored(spark, f"pass_sweep/{variant}")
-        assert set(curves.passes) == {128, 256, 512} and (curves.pass_no <= curves.passes).all()
+        assert curves.passes.value_counts().to_dict() == {128: 128, 256: 256, 512: 512}
+        assert sweep.train_loss.nunique() == 3
 
 
 @runs("held_out_curve", "planted")

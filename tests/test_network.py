@@ -7,13 +7,13 @@ from seedline.models import layers
 from seedline.models.network import Network, Settings
 from seedline.sources.tables import small_table
 
-SMALL = Settings(hidden=(16, 8), batch_size=8, learning_rate=0.01, weight_penalty=0.0)
+SMALL = Settings(hidden=(16, 8), learning_rate=0.05, weight_penalty=0.0)
 
 
 @pytest.fixture(scope="module")
 def exclusive_or(spark):
     """Points whose label no straight line can tell, with one badly scaled and one empty feature."""
-    points = np.random.default_rng(0).uniform(-1, 1, (1200, 2))
+    points = np.random.default_rng(0).uniform(-1, 1, (9000, 2))
     rows = [(n, 1000 * a + 5000, b, None, int(a * b > 0)) for n, (a, b) in enumerate(points)]
     return small_table(spark, rows, "id bigint, a double, b double, c double, label int")
 
@@ -23,29 +23,38 @@ def start(rows):
 
 
 def test_gradient_matches_finite_differences():
-    settings = SMALL._replace(dropout=0.0, batch_size=20)
-    random = np.random.default_rng(0)
+    random, widths = np.random.default_rng(0), [3, 16, 8, 1]
     x, y = random.normal(size=(20, 3)), random.integers(0, 2, 20).astype(float)
-    state = layers.initial_state(3, settings).astype(np.float64)
+    parameters = layers.random_parameters(widths, 0).astype(np.float64)
 
-    def loss(parameters):
-        chance = layers.probabilities(parameters, x, settings)
-        return -np.log(np.where(y == 1, chance, 1 - chance)).mean()
+    def loss(moved):
+        _, chance = layers.forward(moved, widths, x)
+        return -np.log(np.where(y == 1, chance, 1 - chance)).sum()
 
-    numeric = [(loss(state[0] + step) - loss(state[0] - step)) / 2e-6 for step in 1e-6 * np.eye(state.shape[1])]
-    layers.descend(state, x, y, settings, 0.0, 0, random)
-    # After one step, Adam's first moment is a tenth of the gradient.
-    assert 10 * state[1] == pytest.approx(numeric, abs=1e-7)
+    numeric = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(len(parameters))]
+    signals, chance = layers.forward(parameters, widths, x)
+    assert layers.gradient(parameters, widths, signals, chance - y) == pytest.approx(numeric, abs=1e-7)
 
 
-@pytest.mark.parametrize("shard_rows", [10_000, 100], ids=["one wave", "several waves"])
-def test_learns_exclusive_or(exclusive_or, shard_rows):
-    network = start(exclusive_or).train(exclusive_or, "label", "id", passes=6, shard_rows=shard_rows)
+@pytest.mark.parametrize(("batches", "passes"), [(1, 30), (3, 10)])
+def test_learns_exclusive_or(exclusive_or, batches, passes):
+    untrained = Network.start(exclusive_or, ["a", "b", "c"], SMALL._replace(batches=batches))
+    network = untrained.train(exclusive_or, "label", "id", passes)
     scored = network.score(exclusive_or).toPandas()
-    assert ((scored.probability > 0.5) == scored.label).mean() > 0.93
+    assert network.steps == 30 and ((scored.probability > 0.5) == scored.label).mean() > 0.93
     assert network.history[-1][0] < network.history[0][0] / 2
 
 
+def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch):
+    def train_on(tasks):
+        monkeypatch.setattr("seedline.models.network.task_count", lambda _: tasks)
+        return start(exclusive_or).train(exclusive_or, "label", "id", passes=4)
+
+    alone, spread = train_on(1), train_on(32)
+    assert (alone.steps, alone.history) == (spread.steps, spread.history)
+    assert np.array_equal(alone.state, spread.state)
+
+
 def test_resuming_from_storage_equals_an_unbroken_run_on_any_layout(spark, exclusive_or, tmp_path):
     unbroken = start(exclusive_or).train(exclusive_or, "label", "id", passes=3)
     shuffled = exclusive_or.repartition(7)
@@ -55,9 +64,6 @@ def test_resuming_from_storage_equals_an_unbroken_run_on_any_layout(spark, exclu
     assert np.array_equal(resumed.state, unbroken.state)
 
 
-def test_training_stops_once_the_loss_no_longer_falls(spark, exclusive_or):
-    stuck = Network.start(exclusive_or, ["c"], SMALL._replace(patience=2)).train(exclusive_or, "label", "id")
-    assert stuck.converged and stuck.passes < 10
-    curve = stuck.curve(spark, 20).toPandas()
-    assert list(curve.pass_no) == list(range(1, 21))
-    assert set(curve.loss[stuck.passes - 1 :]) == {stuck.history[-1][0]}
+def test_the_whole_budget_is_used_even_when_there_is_nothing_to_learn(spark, exclusive_or):
+    stuck = Network.start(exclusive_or, ["c"], SMALL).train(exclusive_or, "label", "id", passes=20)
+    assert stuck.steps == 20 and list(stuck.curve(spark).toPandas().pass_no) == list(range(1, 21))
