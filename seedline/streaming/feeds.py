@@ -1,79 +1,82 @@
 """Feeds whose rows may be resent, or may have to wait for one another, without any time limit.
 
-What has been seen is remembered in stored tables rather than in Spark's state store. A batch can
-then be summed before it is matched, which keeps a much-resent file or a much-picked game from
-landing on one task. Every write carries the batch's tag and the table that the others are derived
-from is written last, so a repeated batch completes what the first attempt began.
+What has been seen is kept by key in Spark's state store, so a micro-batch costs what its own rows cost
+and reads no stored table. There is no watermark: no row is ever too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seedline.functions.rates import total_if
 from seedline.functions.seeds import is_bracket_seed
 from seedline.operators.corrections import GAME_KEY, deciding_corrections, unusable_corrections, usable_corrections
 from seedline.operators.joins import lookup, stack
 from seedline.operators.picks import FORECASTER
-from seedline.session import cached, in_parallel, materialize
+from seedline.session import cached, in_parallel, scratch_table
 from seedline.sources import deliveries
-from seedline.sources.store import StoredTable
 from seedline.streaming.runner import Pace, StreamJob
 
-
-# Two deliveries are the same file if these are equal.
-_SAME_FILE = ("file_name", "digest")
 _LINE_STATUSES = (deliveries.OK, deliveries.BAD_SHAPE, deliveries.BAD_NUMBER)
-_FILE_COUNTS = ("deliveries", *(f"{status}_lines" for status in _LINE_STATUSES))
-
-_PICK = ("history_id", "forecaster_id", "picked_seed")
-
-
-def _with_stored(rows: DataFrame, table: StoredTable, on: Sequence[str]) -> DataFrame:
-    """``rows`` together with the stored rows that share a key with them."""
-    return stack([rows, table.read_matching(rows, on)]) if table.exists() else rows
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+def _first_arrivals(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row for each ``key`` that the stream has not shown before.
 
+    Copies are thinned out where they are read, so a much-resent row does not flood the task that keeps its key.
+    """
 
-def _distinct_files(files: DataFrame) -> DataFrame:
-    """Each different file with its smallest id and its number of deliveries; contents are not shuffled."""
-    copies = files.withColumn("digest", F.coalesce(F.sha2("content", 256), F.lit(""))).groupBy(*_SAME_FILE)
-    return copies.agg(F.min("file_id").alias("file_id"), F.count("*").alias("deliveries"))
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("place", pa.array(range(batch.num_rows)))
+            yield batch.take(places.group_by(key).aggregate([("place", "min")])["place_min"].combine_chunks())
 
-
-def _line_counts(lines: DataFrame) -> DataFrame:
-    counts = [F.expr(f"count_if(status = '{status}') AS {status}_lines") for status in _LINE_STATUSES]
-    return lines.groupBy("file_id").agg(*counts)
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(key)
 
 
 def stream_result_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load each delivered results file once, however often it is resent, and keep a log of the files."""
+    """Load each delivered results file once, however often it is resent, and keep a log of the files.
+
+    The stored tables join on ``file_key``, a digest of name and content that no resend changes.
+    """
     job = StreamJob(spark, data_dir, output_dir, "live_result_files", pace)
-    loaded, rejected, log = job.table("loaded"), job.table("rejected"), job.table("log", _SAME_FILE)
-
-    def load(files: DataFrame, tag: str) -> None:
-        if log.has(tag):
-            return
-        new = arrived = materialize(_distinct_files(files))
-        if log.exists():
-            new = lookup(arrived, log.read_matching(arrived, _SAME_FILE), _SAME_FILE, "left_anti")
-        first_copies = lookup(files, new.select("file_id"), ["file_id"], "left_semi")
-        with cached(deliveries.read_lines(first_copies, deliveries.RESULTS)) as lines:
+    loaded, rejected, line_counts = map(job.table, ("loaded", "rejected", "line_counts"))
+    log = job.table("log", ["file_key"])
+    counts = {f"{status}_lines": F.count_if(F.col("status") == status) for status in _LINE_STATUSES}
+
+    files = job.follow("delivered_files").where(F.col("kind") == deliveries.RESULTS.kind)
+    files = files.selectExpr("*", "sha2(concat_ws(':', sha2(file_name, 256), sha2(content, 256)), 256) AS file_key")
+    first_copies = _first_arrivals(files.select("file_key", "file_id", "kind", "content"), ["file_key"])
+    entries = files.groupBy("file_key", "file_name").agg(
+        F.min("file_id").alias("file_id"), F.count("*").alias("deliveries")
+    )
+
+    def load(batch: DataFrame, tag: str) -> None:
+        events = scratch_table(batch)
+        new_files = events.where("deliveries IS NULL")
+
+        def keyed(rows: DataFrame) -> DataFrame:
+            return lookup(rows, new_files.select("file_id", "file_key"), ["file_id"]).drop("file_id")
+
+        with cached(deliveries.read_lines(new_files, deliveries.RESULTS)) as lines:
             good, bad = deliveries.separate_lines(lines)
-            in_parallel(spark, lambda: loaded.append(good, tag), lambda: rejected.append(bad, tag))
-            entries = _with_stored(lookup(arrived, _line_counts(lines), ["file_id"]), log, _SAME_FILE)
-            log.upsert(entries.groupBy(*_SAME_FILE).agg(F.min("file_id").alias("file_id"), *_sums(*_FILE_COUNTS)), tag)
+            counted = lines.groupBy("file_id").agg(*[count.alias(name) for name, count in counts.items()])
+            in_parallel(
+                spark,
+                lambda: loaded.append(keyed(good), tag),
+                lambda: rejected.append(keyed(bad), tag),
+                lambda: line_counts.append(keyed(counted), tag),
+            )
+        log.upsert(events.dropna(subset="deliveries").select(*entries.columns), tag)
 
-    results = job.follow("delivered_files").where(F.col("kind") == deliveries.RESULTS.kind)
-    return job.run(results, load, log).select("file_id", "file_name", *_FILE_COUNTS)
+    logged = job.run(stack([first_copies, entries]), load, log, "update")
+    with_lines = lookup(logged, line_counts.read(), ["file_key"]).fillna(0, list(counts))
+    return with_lines.select("file_id", "file_name", "deliveries", *counts)
 
 
 def stream_game_corrections(
@@ -81,60 +84,38 @@ def stream_game_corrections(
 ) -> DataFrame:
     """Keep the latest version of every corrected game, whatever order its corrections arrive in."""
     job = StreamJob(spark, data_dir, output_dir, "live_game_corrections", pace)
-    current, rejected, received = job.table("games", GAME_KEY), job.table("rejected"), job.table("received")
-
-    def apply(corrections: DataFrame, tag: str) -> None:
-        if received.has(tag):
-            return
-        arrived = materialize(usable_corrections(corrections).distinct())
-        versions = _with_stored(arrived, received, GAME_KEY).distinct()
-        in_parallel(
-            spark,
-            lambda: current.upsert(deciding_corrections(versions), tag),
-            lambda: rejected.append(unusable_corrections(corrections), tag),
-        )
-        received.append(arrived, tag)
-
-    games = job.run(job.follow("game_corrections"), apply, current)
-    return games.select(*GAME_KEY, "versions", "correction_id", "voided", "w_team_id", "w_score", "l_score")
+    current, rejected, corrections = job.table("games", GAME_KEY), job.table("rejected"), job.follow("game_corrections")
+    deciding = deciding_corrections(_first_arrivals(usable_corrections(corrections), [*GAME_KEY, "correction_id"]))
+    unusable = unusable_corrections(corrections)
 
+    def apply(batch: DataFrame, tag: str) -> None:
+        events = scratch_table(batch)
+        rejected.append(events.dropna(subset="reason").select(*unusable.columns), tag)
+        current.upsert(events.dropna(subset="versions").select(*deciding.columns), tag)
 
-def _score_changes(matched: DataFrame) -> DataFrame:
-    """How a batch moves each score: new picks open, and those with a ``winning_seed`` settle."""
-    played, is_new = F.col("winning_seed").isNotNull(), F.col("is_new")
-    return (
-        matched.where(played | is_new)
-        .groupBy(*FORECASTER)
-        .agg(
-            total_if(played, "picks").alias("settled"),
-            (total_if(is_new, "picks") - total_if(played, "picks")).alias("unsettled"),
-            total_if(F.col("picked_seed") == F.col("winning_seed"), "picks").alias("correct"),
-        )
-    )
+    games = job.run(stack([deciding, unusable]), apply, current, "update")
+    return games.select(*GAME_KEY, "versions", "correction_id", "voided", "w_team_id", "w_score", "l_score")
 
 
 def stream_pick_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), salts: int = 8
 ) -> DataFrame:
-    """Keep each forecaster's running score; a pick waits, for as long as it takes, until its game arrives."""
+    """Keep each forecaster's running score; a pick waits, for as long as it takes, until its game arrives.
+
+    The picks of one game wait under ``salts`` different keys, a number that must stay the same across restarts.
+    """
     job = StreamJob(spark, data_dir, output_dir, "live_pick_accuracy", pace)
-    results, scores, waiting = job.table("results"), job.table("scores", FORECASTER), job.table("waiting")
-
-    def settle(events: DataFrame, tag: str) -> None:
-        if waiting.has(tag):
-            return
-        results.append(events.dropna(subset="winning_seed").select("history_id", "winning_seed"), tag)
-        arrived = events.dropna(subset="picked_seed").groupBy(*_PICK).agg(F.count("*").alias("picks"))
-        open_picks = materialize(arrived).withColumn("is_new", F.lit(True))
-        if waiting.exists():
-            open_picks = stack([open_picks, waiting.read()])
-        matched = materialize(lookup(open_picks, results.read_matching(open_picks, ["history_id"]), ["history_id"]))
-
-        totals = _with_stored(_score_changes(matched), scores, FORECASTER).groupBy(*FORECASTER)
-        totals = totals.agg(*_sums("settled", "unsettled", "correct"))
-        scores.upsert(totals.withColumn("accuracy", F.try_divide("correct", "settled")), tag)
-        waiting.replace(matched.where("winning_seed IS NULL AND history_id IS NOT NULL").select(*_PICK, "picks"), tag)
-
-    picks = job.follow("game_picks").where(is_bracket_seed("picked_seed")).select(*_PICK)
-    games = job.follow("game_history").where(is_bracket_seed("winning_seed")).select("history_id", "winning_seed")
-    return job.run(stack([picks, games]), settle, scores)
+    picks = job.follow("game_picks").where(is_bracket_seed("picked_seed"))
+    picks = picks.selectExpr("history_id", *FORECASTER, "picked_seed", f"int(pmod(xxhash64(pick_id), {salts})) AS salt")
+    games = job.follow("game_history").where(is_bracket_seed("winning_seed"))
+    games = games.selectExpr("history_id", "winning_seed", f"explode(sequence(0, {salts - 1})) AS salt")
+
+    # A pick is one event when it is made, with a null ``hit``, and another when it is settled.
+    settled = picks.join(games, ["history_id", "salt"]).selectExpr(*FORECASTER, "picked_seed = winning_seed AS hit")
+    events = job.relay(stack([settled, picks.select(*FORECASTER)]), "events")
+    scores = events.groupBy(*FORECASTER).agg(
+        F.expr("count(hit) AS settled"),
+        F.expr("count_if(hit IS NULL) - count(hit) AS unsettled"),
+        F.expr("count_if(hit) AS correct"),
+    )
+    return job.keep_current(scores.withColumn("accuracy", F.try_divide("correct", "settled")), "scores", FORECASTER)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seedline.session import output_folder
 from seedline.sources.store import StoredTable
@@ -25,6 +26,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str, pace: Pace):
         self.spark, self.data_dir, self.pace = spark, data_dir, pace
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
+        self._queries: list[StreamingQuery] = []
 
     def follow(self, name: str) -> DataFrame:
         """An input table as a stream."""
@@ -34,6 +36,14 @@ class StreamJob:
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", key)
 
+    def relay(self, stream: DataFrame, name: str) -> DataFrame:
+        """Pass a stream through files, exactly once, so that its rows can be aggregated after a join of streams."""
+        path = f"{self.folder}/{name}"
+        query = self._start(stream.writeStream.format("parquet").option("path", path), f"{name}_progress")
+        if not self.pace.interval:
+            query.awaitTermination()
+        return self.spark.readStream.schema(stream.schema).parquet(path)
+
     def run(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], object], result: StoredTable, mode: str = "append"
     ) -> DataFrame:
@@ -41,18 +51,15 @@ class StreamJob:
 
         A batch that was cut short comes again with the same rows and tag.
         """
-        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        query = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: handle(rows, f"batch-{number}"))
         try:
-            query.awaitTermination()
+            self._start(writer, "progress")
+            # Waiting on each query in turn raises the error of whichever fails.
+            while not all([query.awaitTermination(1) for query in self._queries]):
+                continue
         finally:
-            query.stop()
+            for query in self._queries:
+                query.stop()
         if not result.exists():
             handle(self.spark.createDataFrame([], stream.schema), "nothing-yet")
         return result.read()
@@ -64,3 +71,9 @@ class StreamJob:
         """
         table = self.table(name, key)
         return self.run(aggregate, lambda changed, _: table.upsert(changed), table, "update")
+
+    def _start(self, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
+        query = writer.option("checkpointLocation", f"{self.folder}/{progress}").trigger(**trigger).start()
+        self._queries.append(query)
+        return query

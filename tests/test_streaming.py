@@ -1,5 +1,7 @@
 """Streaming jobs end with the same tables however their rows are batched and wherever they are stopped."""
 
+from unittest.mock import patch
+
 import pytest
 
 from seedline.catalog import JOBS
@@ -23,13 +25,21 @@ STREAMS = {
     "stream_seed_frequencies": (["game_history"], "live_seed_frequencies/frequencies"),
     "stream_weekly_scoring": (["regular_games"], "live_weekly_scoring/weeks"),
     "stream_naive_bayes_model": (["game_history"], "live_naive_bayes/counts"),
-    "stream_game_corrections": (["game_corrections"], "live_game_corrections/received"),
-    "stream_pick_accuracy": (["game_picks", "game_history"], "live_pick_accuracy/waiting"),
+    "stream_game_corrections": (["game_corrections"], "live_game_corrections/games"),
+    "stream_pick_accuracy": (["game_picks", "game_history"], "live_pick_accuracy/scores"),
 }
 
+UNUSABLE_CORRECTIONS = """
+    SELECT *, 'names_no_game' AS reason FROM game_corrections
+    WHERE day_num IS NULL OR w_team_id IS NULL OR l_team_id IS NULL
+"""
+
 
 def run_in_three_deliveries(run, folder, followed, last_table):
-    """Deliver a third of the rows and run; deliver the rest, stop in the middle of a batch, and run again."""
+    """Deliver a third of the rows and run; deliver the rest, stop in the middle of a batch, and run again.
+
+    A batch must get as far as its last write without reading anything that earlier batches stored.
+    """
     data_dir, output_dir = folder / "in", folder / "out"
     for name, rows in TABLES.items():
         deliver(data_dir, name, rows[2::3] if name in followed else rows)
@@ -37,8 +47,11 @@ def run_in_three_deliveries(run, folder, followed, last_table):
     for name in followed:
         deliver(data_dir, name, TABLES[name][1::3])
         deliver(data_dir, name, TABLES[name][0::3])
-    with stopped_before_writing(output_dir / last_table):
+    watched = patch.object(StoredTable, "read", autospec=True, side_effect=StoredTable.read)
+    with watched as read, stopped_before_writing(output_dir / last_table):
         run(data_dir, output_dir, FILE_BY_FILE)
+    own_reads = [call.args[0].path for call in read.call_args_list if call.args[0].path.startswith(str(output_dir))]
+    assert all(path.endswith("/model") for path in own_reads)
     return run(data_dir, output_dir, FILE_BY_FILE)
 
 
@@ -46,21 +59,26 @@ def run_in_three_deliveries(run, folder, followed, last_table):
 def test_batches_and_restarts_do_not_change_the_result(spark, tmp_path, job):
     result = run_in_three_deliveries(lambda *arguments: JOBS[job](spark, *arguments), tmp_path, *STREAMS[job])
     assert_same_rows(result, run_sql(statement_for(job), tmp_path / "in"))
+    if job == "stream_game_corrections":
+        unusable = run_sql(UNUSABLE_CORRECTIONS, tmp_path / "in")
+        assert unusable.num_rows
+        assert_same_rows(StoredTable(spark, tmp_path / "out/live_game_corrections/rejected").read(), unusable)
 
 
-def test_each_result_file_is_loaded_once(spark, tmp_path):
+def test_each_result_file_is_loaded_once_and_its_lines_join_to_the_log(spark, tmp_path):
     def run(*arguments):
         return JOBS["stream_result_files"](spark, *arguments)
 
     log = run_in_three_deliveries(run, tmp_path, ["delivered_files"], "live_result_files/log")
     assert_same_rows(log, run_sql(STREAM_RESULT_FILES, tmp_path / "in"))
     lines = f"FROM ({INGEST_RESULT_FILES}) SEMI JOIN ({STREAM_RESULT_FILES}) USING (file_id)"
+    files = StoredTable(spark, tmp_path / "out/live_result_files/log").read()
     for name, statement in {
-        "loaded": f"SELECT * EXCLUDE (file_id, status) {lines} WHERE status = 'ok'",
-        "rejected": f"SELECT line_no, status AS reason {lines} WHERE status <> 'ok'",
+        "loaded": f"SELECT * EXCLUDE (status) {lines} WHERE status = 'ok'",
+        "rejected": f"SELECT file_id, line_no, status AS reason {lines} WHERE status <> 'ok'",
     }.items():
         expected = run_sql(statement, tmp_path / "in")
-        stored = StoredTable(spark, tmp_path / "out/live_result_files" / name).read()
+        stored = StoredTable(spark, tmp_path / "out/live_result_files" / name).read().join(files, "file_key", "left")
         assert_same_rows(stored.select(*expected.column_names), expected)
 
 
