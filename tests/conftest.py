@@ -15,15 +15,19 @@ def spark():
     return session
 
 
+class _DataDirs(dict):
+    def __missing__(self, name):
+        return shared_data({"usual": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Realistic tables, tables of awkward rows, those with a learnable league added, and empty tables."""
-    return {
-        "usual": shared_data("sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "planted": write_tables(tmp_path_factory.mktemp("planted"), **planted_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return _DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        planted=write_tables(tmp_path_factory.mktemp("planted"), **planted_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")
@@ -34,11 +38,12 @@ def job_runs(request, spark, data_dirs, tmp_path_factory):
     """
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     wanted = dict.fromkeys(params["outcome"] for params in selected if "outcome" in params)
+
+    def run(job, tables, output_dir):
+        return run_job(spark, job, data_dirs[tables], output_dir)
+
     pool = ThreadPoolExecutor(max_workers=8)
-    yield {
-        (job, tables): pool.submit(run_job, spark, job, data_dirs[tables], tmp_path_factory.mktemp(job))
-        for job, tables in wanted
-    }
+    yield {(job, tables): pool.submit(run, job, tables, tmp_path_factory.mktemp(job)) for job, tables in wanted}
     pool.shutdown(cancel_futures=True)
 
 

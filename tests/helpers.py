@@ -44,7 +44,9 @@ def start_test_session() -> SparkSession:
 
 
 def shared_data(scale: str) -> str:
-    """The folder of the shared test tables at one scale."""
+    """The folder of the shared test tables at one scale; only the tests that ask for it need it to be set up."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise LookupError(f"Set TEST_DATA_DIR to the folder that holds {scale}.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,5 +1,7 @@
 """What the loading and checking jobs store, and the jobs whose results are estimates."""
 
+from collections import Counter
+
 import pytest
 
 from seedline.operators.names import resolve_names
@@ -7,6 +9,8 @@ from seedline.plans.ingestion_sql import INFER_FILE_SCHEMAS, INGEST_RESULT_FILES
 from seedline.plans.seasons_sql import TEAM_OUTCOME_SPLITS
 from seedline.plans.shared_sql import GAME_SIDES, SEEDED_GAMES, date_of
 from seedline.sources import deliveries
+from seedline.sources.schemas import BOX_COUNTS
+from seedline.sources.store import StoredTable
 from seedline.sources.tables import load_table
 from tests.helpers import assert_same_rows, frame, run_sql, runs, tuples
 
@@ -101,3 +105,25 @@ def test_resolved_ids_agree_with_games_matched_without_names(outcome):
     assert ((games.w_team_id == games.w_true) & (games.l_team_id == games.l_true)).mean() > 0.99
     winners = games.merge(outcome.sql(TEAM_OUTCOME_SPLITS).rename(columns={"team_id": "w_team_id"}))
     assert (winners.w_wins == winners.wins).all()
+
+
+def box_faults(game, side):
+    known = {name: game[f"{side}_{name}"] for name in ("score", *BOX_COUNTS) if game[f"{side}_{name}"] is not None}
+    parts_of = [("fgm", "fga"), ("fgm3", "fga3"), ("ftm", "fta"), ("fgm3", "fgm"), ("fga3", "fga")]
+    points = {"fgm": 2, "fgm3": 1, "ftm": 1, "score": -1}
+    faults = {
+        "incomplete": len(known) <= len(BOX_COUNTS),
+        "negative": any(value < 0 for value in known.values()),
+        "impossible_shooting": any(known[a] > known[b] for a, b in parts_of if a in known and b in known),
+        "points_mismatch": set(points) <= set(known) and sum(known[name] * worth for name, worth in points.items()),
+    }
+    return [fault for fault, found in faults.items() if found]
+
+
+@runs("validate_box_scores", "usual", "awkward")
+def test_exactly_the_faulty_box_scores_are_set_aside_with_their_faults(spark, outcome):
+    games = run_sql("FROM regular_box_scores", outcome.data_dir).to_pylist()
+    judged = [game | {f"{side}_faults": box_faults(game, side) for side in "wl"} for game in games]
+    expected = Counter(str(game) for game in judged if game["w_faults"] or game["l_faults"])
+    stored = StoredTable(spark, outcome.output_dir / "rejected_box_scores").read().toArrow().to_pylist()
+    assert expected and Counter(map(str, stored)) == expected
