@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from seedline.plans import (
     matchups,
     quality,
     seasons,
+    seed_forecasts,
     tournaments,
     winning_seeds,
 )
@@ -33,6 +35,7 @@ JOB_MODULES = (
     matchups,
     favorites,
     winning_seeds,
+    seed_forecasts,
     forecasters,
     aggregates,
     feeds,
@@ -49,9 +52,14 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that these modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +32,7 @@ def _json_or_text(value: str) -> object:
         return value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder of the input tables")
@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
     run = commands.add_parser("run", parents=[common], help="run a job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--output", help="folder for the tables that the job stores")
     run.add_argument("--save", help="stored table to replace with the result")
     run.add_argument("--csv", help="new folder in which to write the result as CSV")
@@ -56,8 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict[str, object]:
-    accepted = list(inspect.signature(JOBS[arguments.job]).parameters)[2:]
+def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace, job: Callable) -> dict[str, object]:
+    accepted = list(inspect.signature(job).parameters)[2:]
     options = {name: _json_or_text(value) for name, value in arguments.set}
     if arguments.every:
         options["pace"] = Pace(interval=arguments.every)
@@ -72,21 +72,21 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, dict(arguments.conf))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Carry out one command."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("seedline").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
     elif arguments.command == "import-csv":
         import_table(_session(arguments), arguments.path, arguments.data, arguments.table)
     else:
-        options = _job_options(parser, arguments)
+        options = _job_options(parser, arguments, jobs[arguments.job])
         spark = _session(arguments)
-        result = JOBS[arguments.job](spark, arguments.data, **options)
+        result = jobs[arguments.job](spark, arguments.data, **options)
         if arguments.save:
             result = StoredTable(spark, arguments.save).replace(result).read()
         if arguments.csv:

@@ -1,140 +1,71 @@
-"""A random forest for categorical features and an integer label.
-
-Trees over categories see their rows only through counts, so Spark first reduces the training rows to
-cells: one count per combination of features and class. That aggregation is all that grows with the
-number of games. The counts are cut into bags, the unit that trees resample, and shuffled to groves:
-tasks that each grow a few full trees. The forest remains a table of groves and votes are summed by
-Spark. MLlib's forest is not used because it revisits every row for every tree and level, and because
-it reveals neither votes nor out-of-bag rows.
+"""MLlib's random forest for categorical features and an integer label.
+
+Every tree resamples all training rows, and Spark sums the statistics of each split over all tasks, so
+the method is the same at any size. This module adds what MLlib leaves to its user: null and unseen
+categories, results that do not depend on partitioning, an error estimate and permutation importance.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Mapping, Sequence
+import re
+import uuid
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seedline.functions.rates import total_if
-from seedline.models import trees as tree_math
-from seedline.operators.joins import lookup
-from seedline.session import materialize, scratch_table, task_count
+from seedline.operators.joins import lookup, stack
+from seedline.session import in_parallel, materialize, scratch_table
+from seedline.sources.store import StoredTable
 from seedline.sources.tables import small_table
 
-# Tasks receive this code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(tree_math)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TREES = 1000
 
-# Equal rows are cut into this many bags per grove. Up to here a bag is one row, as in a plain bootstrap.
-BAGS_PER_CELL = 32
-
-# The trees are spread over at least this many groves.
-GROVES = 32
-
-# Trees times bags (or times cases to classify) that one task takes on.
-TASK_CAPACITY = 2_000_000
-
-_VOTES = "case_id bigint, label bigint, votes bigint"
-_GROVE = (
-    "grove int, roots int, categories array<bigint>, classes array<bigint>, gains array<double>, "
-    "feature array<bigint>, majority array<bigint>, branches array<bigint>, children array<bigint>, "
-    "case_id array<bigint>, label array<bigint>, votes array<bigint>"
-)
-
-
-def _categories(features: Sequence[str]) -> Column:
-    """The features as 64-bit hashes, null being a category of its own; no vocabulary has to be gathered."""
-    return F.array(*[F.xxhash64(F.col(name).cast("string"), F.col(name).isNull()) for name in features])
-
-
-def _grow_grove(bags: pd.DataFrame, grove: int, roots: int, seed: int) -> pd.DataFrame:
-    """One row with ``roots`` trees, their Gini gains, and their votes on the bags that they left out."""
-    bags = bags.sort_values(["cell", "case_id"])
-    random = np.random.default_rng([seed, grove])
-    _, starts, cell = np.unique(bags["cell"], return_index=True, return_inverse=True)
-    categories, codes = np.unique(np.stack(bags["categories"].iloc[starts]), return_inverse=True)
-    classes, labels = np.unique(bags["actual"].iloc[starts], return_inverse=True)
-
-    draws = random.multinomial(len(bags), np.full(len(bags), 1 / len(bags)), roots)
-    weights = np.add.reduceat(draws * bags["rows"].to_numpy(), starts, axis=1)
-    trees, gains = tree_math.grow(codes, labels, weights, len(categories) + 1, random)
-    picks = tree_math.classify(trees, roots, codes, len(categories) + 1)
-    bag, label, votes = tree_math.count_votes(picks[:, cell], draws == 0)
-    out_of_bag = (bags["case_id"].to_numpy()[bag], classes[label], votes)
-    return pd.DataFrame([(grove, roots, categories, classes, gains, *trees, *out_of_bag)])
-
-
-def _ask_grove(groves: pd.DataFrame, cases: pd.DataFrame) -> pd.DataFrame:
-    """One grove's votes on a batch of cases."""
-    if groves.empty or cases.empty:
-        return pd.DataFrame()
-    grove = groves.iloc[0]
-    hashes, known = np.stack(cases["categories"]), grove["categories"]
-    codes = np.where(np.isin(hashes, known), np.searchsorted(known, hashes), len(known))
-    trees = tree_math.Trees(*grove[list(tree_math.Trees._fields)])
-    picks = tree_math.classify(trees, int(grove["roots"]), codes, len(known) + 1)
-    case, label, votes = tree_math.count_votes(picks, np.ones_like(picks))
-    case_ids = cases["case_id"].to_numpy()
-    return pd.DataFrame({"case_id": case_ids[case], "label": grove["classes"][label], "votes": votes})
-
-
-def _elect(votes: DataFrame) -> DataFrame:
-    """Per case, the class with the most votes (the smallest on ties) and its share of them."""
-    totals = votes.groupBy("case_id", "label").agg(F.sum("votes").alias("votes"))
-    return totals.groupBy("case_id").agg(
-        F.min_by("label", F.struct(-F.col("votes"), "label")).alias("predicted"),
-        (F.max("votes") / F.sum("votes")).alias("support"),
-    )
+# MLlib's time and the model's size about double with each level.
+DEPTH = 5
 
+FOLDS = 3
 
-def _shard_count(cell_sizes: Mapping[int, int], trees: int, capacity: int) -> int:
-    """Into how many parts the training rows must be dealt for a grove's part to fit its task.
+# MLlib caches a resampling count per row and tree: about 1 GB for this many rows and 1,000 trees.
+_MOST_ROWS_PER_TASK = 250_000
 
-    One part, the usual answer, lets every tree resample all rows. With more, each row still trains
-    the trees of exactly one part.
-    """
-    for shards in [*(2**power for power in range(trees.bit_length())), trees]:
-        bags = sum(min(size, BAGS_PER_CELL * shards) * cells for size, cells in cell_sizes.items())
-        if bags / shards * math.ceil(trees / max(GROVES, shards)) <= capacity:
-            return shards
-    raise ValueError(f"The features have too many combinations for {trees} trees; raise trees or capacity.")
-
-
-def _cut_into_bags(cells: DataFrame, shards: int) -> DataFrame:
-    """Each cell's games as bags of nearly equal ``rows``, dealt to the shards in turn."""
-    return (
-        cells.selectExpr("*", "xxhash64(categories, actual) AS cell", f"least(games, {BAGS_PER_CELL * shards}) AS bags")
-        .selectExpr("*", "explode(sequence(0, bags - 1)) AS bag")
-        .selectExpr(
-            "cell",
-            "categories",
-            "actual",
-            "xxhash64(cell, bag) AS case_id",
-            "games div bags + int(bag < games % bags) AS rows",
-            f"int((pmod(cell, {shards}) + bag) % {shards}) AS shard",
-        )
+
+def _categories(features: Sequence[str]) -> dict[str, Column]:
+    """Each feature as exact text, with null as a category of its own."""
+    texts = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null")) for name in features]
+    return {f"category_{number}": text for number, text in enumerate(texts)}
+
+
+def _pipeline(examples: DataFrame, categories: list[str], trees: int, depth: int, seed: int) -> PipelineModel:
+    indexes = [f"{name}_index" for name in categories]
+    levels = StringIndexer(inputCols=categories, outputCols=indexes, stringOrderType="alphabetAsc").fit(examples)
+    bins = max(2, *map(len, levels.labelsArray))
+    forest = RandomForestClassifier(
+        numTrees=trees, maxDepth=depth, maxBins=bins, featureSubsetStrategy="sqrt", seed=seed
     )
+    model = Pipeline(stages=[levels, VectorAssembler(inputCols=indexes, outputCol="features"), forest]).fit(examples)
+    # Unseen values get their level only now, as MLlib refuses to train on more levels than rows.
+    levels.setHandleInvalid("keep")
+    return model
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest: its ``groves`` of trees and the ``bags`` of training rows that they resampled."""
+    """A forest with the category levels and ``classes`` that it learned; no ``model`` if it had no rows."""
 
     features: Sequence[str]
     label: str
+    classes: Sequence[int]
     train_rows: int
-    groves: DataFrame
-    bags: DataFrame
-    grove_count: int
-    cases_per_task: int
+    model: PipelineModel | None
 
     @classmethod
     def fit(
@@ -142,81 +73,74 @@ class Forest:
         train: DataFrame,
         label: str,
         features: Sequence[str],
+        key: str,
         trees: int = TREES,
+        depth: int = DEPTH,
         seed: int = 0,
-        capacity: int = TASK_CAPACITY,
     ) -> Forest:
-        """Grow ``trees`` full trees. The result depends on the rows and ``seed``, not on their layout."""
-        cells = materialize(
-            train.dropna(subset=label)
-            .groupBy(_categories(features).alias("categories"), F.col(label).alias("actual"))
-            .agg(F.expr("count(*) AS games"))
-        )
-        # Sizes beyond the most bags that a cell can get count as one, which bounds this histogram.
-        by_size = cells.groupBy(F.least("games", F.lit(BAGS_PER_CELL * trees)))
-        sizes = by_size.agg(F.count("*"), F.sum("games")).collect()
-        shards = _shard_count({size: count for size, count, _ in sizes}, trees, capacity)
-        grove_count, bags = min(max(GROVES, shards), trees), _cut_into_bags(cells, shards)
-
-        def grow(own_bags: pd.DataFrame) -> pd.DataFrame:
-            grove = int(own_bags["grove"].iloc[0])
-            return _grow_grove(own_bags, grove, len(range(grove, trees, grove_count)), seed)
-
-        groves = (
-            bags.selectExpr("*", f"explode(sequence(shard, {grove_count - 1}, {shards})) AS grove")
-            .repartitionById(min(grove_count, task_count(train.sparkSession)), "grove")
-            .groupBy("grove")
-            .applyInPandas(grow, _GROVE)
-        )
-        train_rows, cases_per_task = sum(games for *_, games in sizes), max(capacity * grove_count // trees, 1)
-        return cls(features, label, train_rows, materialize(groves), bags, grove_count, cases_per_task)
+        """Grow ``trees`` trees of at most ``depth`` levels on all rows that have a label.
+
+        Rows are placed and ordered by their ``key``, so the forest depends on them and on ``seed``, but
+        not on their layout or on the cluster.
+        """
+        categories = _categories(features)
+        rows = materialize(train.dropna(subset=label).withColumns(categories).select(key, label, *categories))
+        sizes = dict(rows.groupBy(label).count().collect())
+        classes, train_rows = sorted(sizes), sum(sizes.values())
+        if not train_rows:
+            return cls(features, label, [], 0, None)
+
+        # Each task sends statistics for every node, so small tables get few tasks.
+        tasks = math.ceil(max(math.sqrt(train_rows) / 60, train_rows / _MOST_ROWS_PER_TASK))
+        class_count = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+        class_index = (F.array_position(F.lit(classes), F.col(label)) - 1.0).alias("label", metadata=class_count)
+        placed = rows.repartition(tasks, key).sortWithinPartitions(*rows.columns).select(class_index, *categories)
+        return cls(features, label, classes, train_rows, _pipeline(placed, list(categories), trees, depth, seed))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the forest stored at ``path``. The earlier one stays readable until this one is complete."""
+        folder = self.model and f"model-{uuid.uuid4().hex}"
+        if self.model:
+            self.model.save(f"{path}/{folder}")
+        row = (list(self.features), self.label, list(self.classes), self.train_rows, folder)
+        schema = "features array<string>, label string, classes array<int>, train_rows bigint, folder string"
+        StoredTable(spark, path).replace(small_table(spark, [row], schema))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Forest:
+        """The forest last saved at ``path``."""
+        *description, folder = StoredTable(spark, path).read().first()
+        return cls(*description, folder and PipelineModel.load(f"{path}/{folder}"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` class and the ``support`` for it; an untrained forest gives no rows.
+        """Add the ``predicted`` class, the smallest on ties, and its ``support``; an untrained forest gives no rows.
 
-        The trees are asked once per distinct combination of features, and the answers joined back.
+        Support is the class's mean share in the leaves that the row reaches. The trees are asked once per
+        distinct combination of features, and the answers joined back.
         """
-        keyed = rows.where(F.lit(self.train_rows > 0)).withColumn("categories", _categories(self.features))
-        keyed = keyed.withColumn("case_id", F.xxhash64("categories"))
-        answers = _elect(self._votes(materialize(keyed.select("case_id", "categories").distinct())))
-        predicted = F.col("predicted").cast(self.bags.schema["actual"].dataType)
-        return lookup(keyed, scratch_table(answers), ["case_id"]).select(*rows.columns, predicted, "support")
-
-    def _votes(self, cases: DataFrame) -> DataFrame:
-        """Every grove's votes on the cases. A task puts one batch of cases to one grove."""
-        batches = max(math.ceil(cases.count() / self.cases_per_task), 1)
-        tasks = self.grove_count * batches
-        groves = self.groves.drop("case_id", "label", "votes").selectExpr(
-            "*", f"explode(sequence(grove, {tasks - 1}, {self.grove_count})) AS task"
+        if not self.model:
+            return rows.limit(0).selectExpr("*", "int(NULL) AS predicted", "double(NULL) AS support")
+        categories = _categories(self.features)
+        cases = rows.withColumns(categories)
+        answers = self.model.transform(cases.select(*categories).distinct()).select(
+            *categories,
+            F.lit(list(self.classes))[F.col("prediction").cast("int")].alias("predicted"),
+            F.array_max(vector_to_array(F.col("probability"))).alias("support"),
         )
-        first_task = f"int(pmod(case_id, {batches})) * {self.grove_count}"
-        cases = cases.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {self.grove_count - 1})) AS task")
-        partitions = min(tasks, task_count(cases.sparkSession))
-        groves, cases = (side.repartitionById(partitions, "task").groupBy("task") for side in (groves, cases))
-        return groves.cogroup(cases).applyInPandas(_ask_grove, _VOTES)
-
-    def out_of_bag_errors(self) -> DataFrame:
-        """Per class, the training ``games`` and the ``errors`` on them of the trees that left them out."""
-        votes = self.groves.select(F.inline(F.arrays_zip("case_id", "label", "votes")))
-        wrong = ~F.col("predicted").eqNullSafe(F.col("actual"))
-        by_class = self.bags.join(_elect(votes), "case_id", "left").groupBy(F.col("actual").alias(self.label))
-        return by_class.agg(F.sum("rows").alias("games"), total_if(wrong, "rows").alias("errors"))
-
-    def split_counts(self) -> DataFrame:
+        return lookup(cases, scratch_table(answers), list(categories)).drop(*categories)
+
+    def split_counts(self, spark: SparkSession) -> DataFrame:
         """Per feature in use, the number of nodes that split on it and how many of those are roots."""
-        splitting = F.expr("array_distinct(transform(branches, branch -> branch div (size(categories) + 1)))")
-        nodes = self.groves.withColumn("node", F.explode(splitting))
-        return nodes.groupBy(F.lit(list(self.features))[F.col("feature")[F.col("node")]].alias("feature")).agg(
-            F.count("*").alias("splits"), F.count_if(F.col("node") < F.col("roots")).alias("root_splits")
-        )
+        outline = self.model.stages[-1].toDebugString if self.model else ""
+        splits, roots = (Counter(re.findall(rf"{before}If \(feature (\d+) ", outline)) for before in ("", r"\):\s+"))
+        rows = [(self.features[int(number)], count, roots[number]) for number, count in splits.items()]
+        return small_table(spark, rows, "feature string, splits bigint, root_splits bigint")
 
-    def impurity_importance(self) -> DataFrame:
-        """Each feature's share of the fall in Gini impurity over all splits; 0 if no tree has any."""
-        per_grove = self.groves.select("gains").collect()
-        gains = [math.fsum(grove.gains[index] for grove in per_grove) for index in range(len(self.features))]
-        total = sum(gains) or 1.0
-        rows = [(name, self.train_rows, gain / total) for name, gain in zip(self.features, gains, strict=True)]
-        return small_table(self.groves.sparkSession, rows, "feature string, train_rows bigint, importance double")
+    def impurity_importance(self, spark: SparkSession) -> DataFrame:
+        """Each feature's share of the fall in Gini impurity, averaged over the trees; 0 if no tree splits."""
+        shares = self.model.stages[-1].featureImportances.toArray() if self.model else [0.0] * len(self.features)
+        rows = [(name, self.train_rows, max(share, 0.0)) for name, share in zip(self.features, shares, strict=True)]
+        return small_table(spark, rows, "feature string, train_rows bigint, importance double")
 
     def permutation_importance(self, test: DataFrame, key: str, seed: int = 0, circle_size: int = 1000) -> DataFrame:
         """Per feature, the accuracy on ``test`` before and after its values are shuffled among the rows.
@@ -252,3 +176,29 @@ class Forest:
             .withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
             .dropna(subset="feature")
         )
+
+
+def out_of_fold_errors(
+    train: DataFrame,
+    label: str,
+    features: Sequence[str],
+    key: str,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    folds: int = FOLDS,
+) -> DataFrame:
+    """Per class, the training ``games`` and the ``errors`` on them of a whole forest grown on the other folds.
+
+    Every row is predicted exactly once. Only if all rows fall into one fold do they count as errors unasked.
+    """
+    fold_of_row = F.pmod(F.xxhash64(F.lit("fold"), key), F.lit(folds)).alias("fold")
+    rows = materialize(train.dropna(subset=label).select(key, label, *features, fold_of_row))
+
+    def predict_fold(fold: int) -> DataFrame:
+        own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
+        forest = Forest.fit(others, label, features, key, trees, depth)
+        return forest.predict(own) if forest.model else own.withColumn("predicted", F.lit(None))
+
+    picks = stack(in_parallel(train.sparkSession, *[partial(predict_fold, fold) for fold in range(folds)]))
+    wrong = ~F.col("predicted").eqNullSafe(F.col(label))
+    return picks.groupBy(label).agg(F.count("*").alias("games"), F.count_if(wrong).alias("errors"))

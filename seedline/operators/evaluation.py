@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seedline.functions.distributions import binomial_tail, chi_square_tail, clopper_pearson
 from seedline.functions.rates import log_loss, threshold_prediction, total_if
-from seedline.operators.ranking import running_totals
+from seedline.operators.ranking import running_totals, with_place_among_few
 
 # Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-12
@@ -105,6 +105,16 @@ def agreement_stats(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def by_model(picks: DataFrame, actual: str, models: Sequence[str]) -> DataFrame:
+    """From one column of picks per model to one row per case and ``model``."""
+    return picks.select(F.col(actual).alias("actual"), *models).unpivot("actual", None, "model", "predicted")
+
+
+def ranking(scored: DataFrame) -> DataFrame:
+    """The ``agreement_stats`` of each of a few models, placed by their right picks."""
+    return with_place_among_few(agreement_stats(scored, ["model"]), "correct")
+
+
 def accuracy_significance(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """An exact 95% interval for accuracy, and two tests.
 

@@ -29,6 +29,9 @@ FREQUENCY_LABELS = {"wins": "# of wins", "losses": "# of losses"}
 
 SEED_PAIR = ("winning_seed", "losing_seed")
 
+# Two rows of history features describe the same game if these are equal.
+GAME_CONTENT = ("game_date", "round", "region", "winning_seed", "winner", "losing_seed", "loser")
+
 
 def history_features(history: DataFrame, ties: Ties = "winner", min_gap: int = UPSET_GAP) -> DataFrame:
     """Date each game, order its teams by seed and flag upsets; scores and overtime are dropped.

@@ -68,8 +68,8 @@ def history_exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_holdout_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out games, each once, except those that also train under another id."""
-    content = ["game_date", "round", "region", "winning_seed", "winner", "losing_seed", "loser"]
-    return distinct_holdout(hash_split(history_features(spark, data_dir), "history_id"), "history_id", content)
+    rows = hash_split(history_features(spark, data_dir), "history_id")
+    return distinct_holdout(rows, "history_id", history.GAME_CONTENT)
 
 
 def encode_history_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.seeds import SEEDS
-from seedline.models.forest import TREES, Forest
+from seedline.models.forest import DEPTH, FOLDS, TREES, Forest, out_of_fold_errors
 from seedline.models.naive_bayes import EARLIER_PARTS, NaiveBayes, count_values, with_probabilities
+from seedline.models.seed_models import BAYES_FEATURES, CLASS, FEATURE_SETS, FOREST_FEATURES, MODELS, SeedModels
 from seedline.operators import evaluation
 from seedline.operators.history import with_bracket_seeds
 from seedline.operators.joins import stack
@@ -26,17 +27,6 @@ from seedline.session import in_parallel, output_folder, scratch_table
 from seedline.sources.store import store, store_all
 from seedline.sources.tables import small_table
 
-CLASS = "winning_seed"
-
-# Team names come first: theirs are the only lookups that may need a shuffle, and rows widen with each lookup.
-FEATURE_SETS = {
-    "seeds": ("high_seed", "low_seed"),
-    "teams": ("favorite", "underdog", "high_seed", "low_seed"),
-    "all": ("favorite", "underdog", "high_seed", "low_seed", "round", "region"),
-}
-BAYES_FEATURES = FEATURE_SETS["all"]
-FOREST_FEATURES = ("high_seed", "low_seed", "round", "region")
-
 
 def _games(spark: SparkSession, data_dir: str, ties: Ties = "winner") -> DataFrame:
     return with_bracket_seeds(history_features(spark, data_dir, ties))
@@ -140,90 +130,80 @@ def naive_bayes_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.train_rows.join(tallies, "year")
 
 
-def _fit_forest(spark: SparkSession, data_dir: str, trees: int, label: str = CLASS) -> tuple[Forest, DataFrame]:
+def _fit_forest(
+    spark: SparkSession, data_dir: str, trees: int, depth: int, label: str = CLASS
+) -> tuple[Forest, DataFrame]:
     train, test = _holdout(spark, data_dir)
-    return Forest.fit(train, label, FOREST_FEATURES, trees), test
-
-
-def _error_report(forest: Forest) -> DataFrame:
-    with_total = forest.out_of_bag_errors().withColumn(CLASS, F.explode(F.array(CLASS, F.lit(0))))
-    totals = with_total.groupBy(CLASS).agg(F.sum("games").alias("games"), F.sum("errors").alias("errors"))
-    return totals.withColumn("error_rate", F.col("errors") / F.col("games"))
+    return Forest.fit(train, label, FOREST_FEATURES, "history_id", trees, depth), test
 
 
-def forest_predict(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
-    """The forest's pick for each held-out game, with the share of trees that voted for it."""
-    forest, test = _fit_forest(spark, data_dir, trees)
+def forest_predict(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
+    """The forest's pick for each held-out game, with the share of the trees' support that it has."""
+    forest, test = _fit_forest(spark, data_dir, trees, depth)
     picks = forest.predict(test).withColumnRenamed("predicted", "predicted_seed")
     return picks.select("history_id", "high_seed", "low_seed", CLASS, "predicted_seed", "support")
 
 
-def forest_split_counts(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def forest_split_counts(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
     """Train the forest and count how often each feature splits a node, and how often a root."""
-    forest, _ = _fit_forest(spark, data_dir, trees)
-    return forest.split_counts()
+    forest, _ = _fit_forest(spark, data_dir, trees, depth)
+    return forest.split_counts(spark)
 
 
-def forest_error_estimate(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
-    """The forest's out-of-bag error for each winning seed and, under seed 0, overall."""
-    forest, _ = _fit_forest(spark, data_dir, trees)
-    return _error_report(forest)
+def forest_error_estimate(
+    spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH, folds: int = FOLDS
+) -> DataFrame:
+    """The forest's out-of-fold error on the training games, for each winning seed and, under seed 0, overall."""
+    train, _ = _holdout(spark, data_dir)
+    by_seed = out_of_fold_errors(train, CLASS, FOREST_FEATURES, "history_id", trees, depth, folds)
+    with_total = by_seed.withColumn(CLASS, F.explode(F.array(CLASS, F.lit(0))))
+    totals = with_total.groupBy(CLASS).agg(F.sum("games").alias("games"), F.sum("errors").alias("errors"))
+    return totals.withColumn("error_rate", F.col("errors") / F.col("games"))
 
 
-def forest_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def forest_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
     """The forest's features placed by their share of the fall in Gini impurity."""
-    forest, _ = _fit_forest(spark, data_dir, trees)
-    return with_place_among_few(forest.impurity_importance(), "importance")
+    forest, _ = _fit_forest(spark, data_dir, trees, depth)
+    return with_place_among_few(forest.impurity_importance(spark), "importance")
 
 
-def forest_permutation_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def forest_permutation_importance(
+    spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH
+) -> DataFrame:
     """The forest's features placed by the held-out accuracy that shuffling each of them costs."""
-    forest, test = _fit_forest(spark, data_dir, trees)
+    forest, test = _fit_forest(spark, data_dir, trees, depth)
     return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
 
 
-def upset_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def upset_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
     """Which features tell upsets from other games, by the Gini impurity that they remove in a forest."""
-    forest, _ = _fit_forest(spark, data_dir, trees, "is_upset")
-    return with_place_among_few(forest.impurity_importance(), "importance")
+    forest, _ = _fit_forest(spark, data_dir, trees, depth, "is_upset")
+    return with_place_among_few(forest.impurity_importance(spark), "importance")
 
 
-def upset_permutation_importance(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def upset_permutation_importance(
+    spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH
+) -> DataFrame:
     """Which features a forest needs to call upsets in held-out games, by shuffling each of them."""
-    forest, test = _fit_forest(spark, data_dir, trees, "is_upset")
+    forest, test = _fit_forest(spark, data_dir, trees, depth, "is_upset")
     return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
 
 
-def _all_picks(spark: SparkSession, data_dir: str, trees: int) -> tuple[DataFrame, Forest, DataFrame]:
-    """The four models' picks for each held-out game, the forest among them, and those games."""
-    train, held_out = _holdout(spark, data_dir)
-    bayes, forest, test = in_parallel(
-        spark,
-        lambda: _fit_bayes(train),
-        lambda: Forest.fit(train, CLASS, FOREST_FEATURES, trees),
-        lambda: scratch_table(held_out),
-    )
-    bayes_picks = [f"`{name}`.predicted AS bayes_{name}" for name in FEATURE_SETS]
-    picks = bayes.predict(forest.predict(test), FEATURE_SETS)
-    return picks.selectExpr("history_id", CLASS, *bayes_picks, "predicted AS forest"), forest, test
-
-
-def _by_model(picks: DataFrame) -> DataFrame:
-    return picks.drop("history_id").withColumnRenamed(CLASS, "actual").unpivot("actual", None, "model", "predicted")
-
-
-def _ranking(picks: DataFrame) -> DataFrame:
-    return with_place_among_few(evaluation.agreement_stats(_by_model(picks), ["model"]), "correct")
+def _fit_all(spark: SparkSession, data_dir: str, trees: int, depth: int) -> tuple[SeedModels, DataFrame]:
+    """The four models and the held-out games. The history is read and split once for all of them."""
+    games = _games(spark, data_dir).select("history_id", CLASS, *BAYES_FEATURES)
+    rows = scratch_table(hash_split(games, "history_id"))
+    return SeedModels.fit(rows.where(is_train()), trees, depth), rows.where(~is_train())
 
 
-def compare_models(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
     """The three naive Bayes models and the forest placed by held-out accuracy, with kappa."""
-    picks, _, _ = _all_picks(spark, data_dir, trees)
-    return _ranking(picks)
+    models, test = _fit_all(spark, data_dir, trees, depth)
+    return evaluation.ranking(evaluation.by_model(models.predict(test), CLASS, MODELS))
 
 
 def predict_winning_seed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: int = DEPTH
 ) -> DataFrame:
     """Train three naive Bayes models and the forest on one split, and return their held-out picks.
 
@@ -231,13 +211,17 @@ def predict_winning_seed(
     and the forest's error estimate and feature importances.
     """
     folder = f"{output_folder(spark, output_dir)}/winning_seed"
-    picks, forest, test = _all_picks(spark, data_dir, trees)
+    (models, test), _ = in_parallel(
+        spark,
+        lambda: _fit_all(spark, data_dir, trees, depth),
+        lambda: store(forest_error_estimate(spark, data_dir, trees, depth), folder, "forest_errors"),
+    )
 
     def report_on_models() -> DataFrame:
-        stored = store(picks, folder, "predictions")
-        scored = _by_model(stored)
+        stored = store(models.predict(test).select("history_id", CLASS, *MODELS), folder, "predictions")
+        scored = evaluation.by_model(stored, CLASS, MODELS)
         reports = {
-            "ranking": _ranking(stored),
+            "ranking": evaluation.ranking(scored),
             "confusion": evaluation.confusion_matrix(scored, SEEDS, ["model"]),
             "significance": evaluation.accuracy_significance(scored, ["model"]),
             "per_class": evaluation.per_class_stats(scored, SEEDS, ["model"]),
@@ -247,9 +231,8 @@ def predict_winning_seed(
 
     def report_on_forest() -> None:
         reports = {
-            "forest_errors": _error_report(forest),
-            "forest_impurity_importance": forest.impurity_importance(),
-            "forest_permutation_importance": forest.permutation_importance(test, "history_id"),
+            "forest_impurity_importance": models.forest.impurity_importance(spark),
+            "forest_permutation_importance": models.forest.permutation_importance(test, "history_id"),
         }
         store_all(spark, folder, reports)
 

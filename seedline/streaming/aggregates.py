@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from seedline.functions.dates import is_season_day, parse_date
 from seedline.models.naive_bayes import count_values, with_probabilities
+from seedline.models.seed_models import BAYES_FEATURES, CLASS
 from seedline.operators.history import history_features, in_rounds, seed_results, with_bracket_seeds
 from seedline.operators.seasons import TEAM_SEASON, standings
-from seedline.plans.winning_seeds import BAYES_FEATURES, CLASS
 from seedline.sources.tables import load_table
 from seedline.streaming.runner import Pace, StreamJob
 

@@ -1,12 +1,9 @@
 """The random forest, on made-up categories and on the history."""
 
-from itertools import combinations
-
 import numpy as np
 import pytest
 
-from seedline.models import trees
-from seedline.models.forest import Forest
+from seedline.models.forest import Forest, out_of_fold_errors
 from seedline.plans.shared_sql import BOTH_SEEDS_IN_BRACKET, TRAINS
 from seedline.plans.winning_seeds_sql import NAIVE_BAYES_FEATURE_SETS, NAIVE_BAYES_PREDICT
 from seedline.sources.tables import small_table
@@ -26,68 +23,50 @@ def planted(spark):
     return small_table(spark, rows, SCHEMA)
 
 
-def test_a_two_class_root_takes_the_best_of_all_subsets():
-    random = np.random.default_rng(3)
-    codes, labels = random.integers(0, 7, (200, 1)), random.integers(0, 2, 200)
-
-    def impurity(left):
-        sides = [labels[np.isin(codes[:, 0], left) == inside] for inside in (True, False)]
-        return sum(2 * side.sum() * (1 - side.mean()) for side in sides)
-
-    tree, _ = trees.grow(codes, labels, np.ones((1, 200)), 7, random)
-    chosen = tree.branches[tree.children == 1]
-    best = min(impurity(left) for size in range(1, 7) for left in combinations(range(7), size))
-    assert impurity(chosen) == pytest.approx(best)
-
-
-def test_full_trees_on_one_feature_give_each_category_its_weighted_majority():
-    random = np.random.default_rng(4)
-    codes, labels, weights = random.integers(0, 9, (300, 1)), random.integers(0, 4, 300), 1 + random.random((5, 300))
-    grown, gains = trees.grow(codes, labels, weights, 10, random)
-    counts = np.zeros((5, 9, 4))
-    np.add.at(counts, (np.arange(5)[:, None], codes[:, 0], labels), weights)
-    picks = trees.classify(grown, 5, np.arange(10)[:, None], 10)
-    assert np.array_equal(picks[:, :9], counts.argmax(axis=2))
-    # The tenth category never trained, so it stops at the root.
-    assert np.array_equal(picks[:, 9], counts.sum(axis=1).argmax(axis=1))
-    purities = [((table**2).sum(axis=-1) / table.sum(axis=-1)).sum() for table in (counts, counts.sum(axis=1))]
-    assert gains == pytest.approx([purities[0] - purities[1]])
-
-
-@pytest.mark.parametrize("capacity", [100_000, 300], ids=["all rows in every grove", "rows dealt among groves"])
-def test_a_planted_signal_is_learned_and_ranked_first(planted, capacity):
-    forest = Forest.fit(planted, "label", ["signal"], trees=64, capacity=capacity // 2)
+def test_a_planted_signal_is_learned_and_ranked_first(spark, planted):
+    forest = Forest.fit(planted, "label", FEATURES, "id", trees=64)
     assert forest.predict(planted).where("predicted = label").count() == 4000
-    assert tuples(forest.out_of_bag_errors().drop("errors")) == [(3, 1000), (5, 1000), (7, 2000)]
-
-    forest = Forest.fit(planted, "label", FEATURES, trees=64, capacity=capacity)
-    assert dict(tuples(forest.impurity_importance().drop("train_rows")))["signal"] > 0.8
+    assert dict(tuples(forest.impurity_importance(spark).drop("train_rows")))["signal"] > 0.8
     shuffled = dict(tuples(forest.permutation_importance(planted, "id").select("feature", "importance")))
     assert shuffled["signal"] > 0.3 and abs(shuffled["noise"]) < 0.05
 
 
-def test_trees_that_left_a_row_out_cannot_have_memorized_it(spark):
-    labels = np.random.default_rng(5).integers(0, 4, 400)
+def test_forests_that_left_a_row_out_cannot_have_memorized_it(spark):
+    labels = np.random.default_rng(5).integers(0, 2, 400)
     rows = small_table(spark, [(n, str(n), 0, int(label)) for n, label in enumerate(labels)], SCHEMA)
-    forest = Forest.fit(rows, "label", ["signal"], trees=200)
+    forest = Forest.fit(rows, "label", ["signal"], "id", trees=200)
     assert forest.predict(rows).where("predicted = label").count() == 400
-    assert forest.out_of_bag_errors().toPandas().errors.sum() > 260
+    assert out_of_fold_errors(rows, "label", ["signal"], "id", trees=20).toPandas().errors.sum() > 160
+
+
+def test_every_row_of_many_combinations_is_predicted_once_and_about_as_well_as_possible(spark):
+    random = np.random.default_rng(6)
+    signals, noise = random.integers(0, 4, 12_000), random.integers(0, 2500, 12_000)
+    surprises = random.random(12_000) < 0.25
+    assert len(set(zip(signals, noise, strict=True))) > 5000
+    labels = np.where(surprises, 16 - signals, 1 + signals)
+    rows = small_table(spark, zip(range(12_000), map(str, signals), noise, labels, strict=True), SCHEMA)
+    rows = rows.selectExpr("*", "noise % 50 AS round", "noise div 50 AS region")
+    report = out_of_fold_errors(rows, "label", ["signal", "round", "region"], "id", trees=30).toPandas()
+    assert dict(zip(report.label, report.games)) == dict(zip(*np.unique(labels, return_counts=True)))
+    assert report.errors.sum() / 12_000 == pytest.approx(surprises.mean(), abs=0.02)
 
 
-def test_the_forest_ignores_row_layout_and_answers_unseen_values(spark, planted):
+def test_the_forest_ignores_row_layout_survives_storage_and_answers_unseen_values(spark, planted, tmp_path):
     strangers = small_table(spark, [(0, "new", None, 0), (1, None, 99, 0), (2, "a", 1, 0)], SCHEMA)
-    first, second = (
-        tuples(Forest.fit(rows, "label", FEATURES, trees=40).predict(strangers))
-        for rows in (planted, planted.repartition(7))
-    )
+    Forest.fit(planted.repartition(7), "label", FEATURES, "id", trees=40).save(spark, tmp_path)
+    forests = Forest.fit(planted, "label", FEATURES, "id", trees=40), Forest.load(spark, tmp_path)
+    first, second = (tuples(forest.predict(strangers)) for forest in forests)
     assert first == second and len(first) == 3
     assert all(predicted in (3, 5, 7) and 0 < support <= 1 for *_, predicted, support in first)
 
 
 def test_a_single_training_row_decides_everything(spark, planted):
-    forest = Forest.fit(small_table(spark, [(0, "a", 0, 9)], SCHEMA), "label", FEATURES, trees=3)
+    only = small_table(spark, [(0, "a", 0, 9)], SCHEMA)
+    forest = Forest.fit(only, "label", FEATURES, "id", trees=10)
     assert tuples(forest.predict(planted).select("predicted", "support").distinct()) == [(9, 1.0)]
-    assert tuples(forest.impurity_importance()) == [("noise", 1, 0.0), ("signal", 1, 0.0)]
+    assert tuples(forest.impurity_importance(spark)) == [("noise", 1, 0.0), ("signal", 1, 0.0)]
+    assert tuples(out_of_fold_errors(only, "label", FEATURES, "id", trees=10)) == [(9, 1, 1)]
 
 
 @runs("forest_predict", "usual", "awkward", "empty")
@@ -104,7 +83,7 @@ def test_held_out_accuracy_is_near_that_of_backing_the_favorite(outcome):
 
 
 @runs("forest_error_estimate", "usual", "planted")
-def test_out_of_bag_error_is_near_the_rate_of_underdog_wins(outcome):
+def test_out_of_fold_error_is_near_the_rate_of_underdog_wins(outcome):
     train, report = outcome.sql(TRAINING_GAMES), outcome.frame.set_index("winning_seed")
     assert report.games.to_dict() == {0: len(train), **train.winning_seed.value_counts()}
     assert report.errors[0] == report.errors.drop(0).sum()
