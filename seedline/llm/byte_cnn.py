@@ -96,7 +96,8 @@ def gradient(weights: Weights, windows: np.ndarray, labels: np.ndarray) -> Weigh
     cells = (seen[..., None] * depth + np.arange(depth)).ravel()
     embedding = np.bincount(cells, (pooled_error[..., None] * weights.filters.T).ravel(), weights.embedding.size)
     filters = np.einsum("wfp,wf->pf", patches[best, rows], pooled_error)
-    return Weights(embedding.reshape(-1, depth), filters, pooled_error.sum(axis=0), features.T @ error, error.sum(axis=0))
+    head = features.T @ error
+    return Weights(embedding.reshape(-1, depth), filters, pooled_error.sum(axis=0), head, error.sum(axis=0))
 
 
 def train(windows: np.ndarray, labels: np.ndarray, classes: int, shape: Shape) -> Weights:
@@ -119,7 +120,8 @@ def train(windows: np.ndarray, labels: np.ndarray, classes: int, shape: Shape) -
         lengths = np.where(shortened, 4 + random.exponential(shape.window / 5, shape.batch), shape.window_bytes)
         inputs = np.where(np.arange(shape.window_bytes) < lengths[:, None], windows[batch], PADDING)
         rate, memory = shape.learning_rate * (1 - step / shape.steps), min(step / (step + 1), 0.99)
-        for part, mean_square, slope in zip(weights, mean_squares, gradient(weights, inputs, labels[batch]), strict=True):
+        slopes = gradient(weights, inputs, labels[batch])
+        for part, mean_square, slope in zip(weights, mean_squares, slopes, strict=True):
             mean_square += (1 - memory) * (slope**2 - mean_square)
             part -= rate * slope / (np.sqrt(mean_square) + 1e-7)
         weights.filters[~in_use] = 0

@@ -77,7 +77,12 @@ purpose, commercial or non-commercial, and by any means."""
 _SINGLE_LICENSES = {
     "MIT": ("permissive", MIT, "MIT License"),
     "ISC": ("permissive", ISC, "ISC License"),
-    "BSD-2-Clause": ("permissive", f"{BSD_CONDITIONS} {BSD_DISCLAIMER}", "BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-2-Clause": (
+        "permissive",
+        f"{BSD_CONDITIONS} {BSD_DISCLAIMER}",
+        "BSD 2-Clause License",
+        "2-Clause BSD License",
+    ),
     "BSD-3-Clause": (
         "permissive",
         f"{BSD_CONDITIONS} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}",

@@ -107,7 +107,9 @@ def _loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -
     return scratch_table(weighed.where(alone).select("node"))
 
 
-def _second_seats(sliced: DataFrame, candidates: DataFrame, similarity: Similarity, slice_texts: int) -> DataFrame | None:
+def _second_seats(
+    sliced: DataFrame, candidates: DataFrame, similarity: Similarity, slice_texts: int
+) -> DataFrame | None:
     """Tiles in which each block of a bucket's outsiders meets each of its slices; None if there are no outsiders."""
     if sliced.isEmpty() or (members := _undecided(sliced, slice_texts)).isEmpty():
         return None

@@ -74,7 +74,7 @@ class Card(Format):
     @staticmethod
     def _check_digit(body: Column) -> Column:
         doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        terms = F.transform(F.reverse(body), lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit))
+        terms = F.transform(F.reverse(body), lambda digit, at: F.when(at % 2 == 0, doubled[digit]).otherwise(digit))
         return F.pmod(F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: total - term), 10)
 
     def valid(self, value: Column) -> Column:

@@ -127,7 +127,8 @@ class _TokenChain:
         overtaking = (np.minimum(left_rank, right_rank) < rank).nonzero()[0]
         if len(overtaking):
             done = overtaking[0] + 1
-            start, end, left, left_rank, right_rank = (part[:done] for part in (start, end, left, left_rank, right_rank))
+            start, end, right_rank = start[:done], end[:done], right_rank[:done]
+            left, left_rank = left[:done], left_rank[:done]
             postponed = waiting[waiting >= end[-1]]
             queue.push(np.full(len(postponed), rank), postponed)
 

@@ -60,7 +60,8 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
 
 def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches_per_tree: int) -> DataFrame:
-    leaves = lookup(nodes.select("tree_id", "message_id", "node"), nodes.select("up").distinct(), {"node": "up"}, "anti")
+    answered = nodes.select("up").distinct()
+    leaves = lookup(nodes.select("tree_id", "message_id", "node"), answered, {"node": "up"}, "left_anti")
     branches = lookup(leaves, rooted, ["node"], "inner").selectExpr(
         "tree_id", "message_id AS leaf_id", "try_divide(total, scored) AS score", "node", "depth - 1 AS turn"
     )

@@ -194,6 +194,8 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score under ``threshold``, with all their columns."""
     return docs.where(_score(model, text_col) < threshold)

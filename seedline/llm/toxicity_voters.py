@@ -21,7 +21,7 @@ SEED_LEXICONS = {
 LEXICONS = (*SEED_LEXICONS, "learned_words", "learned_stems")
 
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are)? (?:such |just )?(?:an? |so )?(?:idiot|moron|loser|fool|stupid|waste of)",
+    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |just )?(?:an? |so )?(?:idiot|moron|loser|fool|stupid|waste of)",
     "threat": r"(?i)\bi(?:'ll| will|'m going to) (?:kill|hurt|destroy|beat) you|\bkill yourself|\bhope you die",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|screw you|nobody (?:likes|wants) you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",

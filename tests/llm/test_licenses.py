@@ -43,7 +43,7 @@ def test_changes_of_wording_are_reported(scan):
 
 
 def test_talk_about_licenses_is_no_license(scan):
-    assert scan("A driver's license from MIT is no software warranty; all seats are reserved. cc by Friday") == []
+    assert scan("A fishing license from MIT is no software warranty; all seats are reserved. cc by Friday") == []
 
 
 def test_a_long_run_of_notices_loses_none(scan):
@@ -73,4 +73,5 @@ def test_job_finds_the_notices_of_the_shared_documents(spark):
     for row in rows:
         text = texts[row.doc_id]
         assert row.licenses == ",".join(name for name, phrase in phrases.items() if phrase in text)
-        assert all(text[found["start"] : found["end"]] == phrases[found["license"]] for found in json.loads(row.findings))
+        for found in json.loads(row.findings):
+            assert text[found["start"] : found["end"]] == phrases[found["license"]]

@@ -11,7 +11,7 @@ from seedline.llm import jobs
 from seedline.llm.feistel import permute
 from seedline.llm.pseudonyms import pseudonymize
 from seedline.sources.tables import small_table
-from tests.helpers import final_plan, shared_data, tuples
+from tests.helpers import final_plan, shared_data
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, shared_table
 
 VALID = {

@@ -45,7 +45,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, tmp_path):
         pa.table({"doc_id": range(len(texts)), "text": texts, "source": ["one"] * len(texts)}),
         tmp_path / "documents.parquet",
     )
-    for text, (_, *counts, digest, spans, _, _) in zip(texts, tuples(jobs.secret_findings(spark, tmp_path)), strict=True):
+    found = tuples(jobs.secret_findings(spark, tmp_path))
+    for text, (_, *counts, digest, spans, _, _) in zip(texts, found, strict=True):
         expected = base_spans(text)
         listed = [":".join(map(str, span)) for span in expected]
         assert counts == [sum(span[0] == kind for span in expected) for kind in ("assign", "access", "hex")]

@@ -33,7 +33,7 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
 def test_each_voter_answers_to_its_own_signs():
     expected = {
         "Thank you kindly": {"courtesy"},
-        "You're such a moron": {"insults", "personal_attack", "dense_abuse"},
+        "You're such a moron": {"insults", "name_calling", "dense_abuse"},
         f"{prose(1, 900)} vile crap": {"contempt", "profanity", "repeated_abuse"},
         "I'll destroy you. Get lost, f**k. GET OUT NOW!!": {"threat", "dismissal", "masked_profanity", "shouting"},
         "scumble foolproof": set(),
