@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seedline.cli import main
 from seedline.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
 from seedline.llm.corpus import read_table
 from seedline.llm.jobs import default_vocabulary
@@ -55,3 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run})
