@@ -50,6 +50,9 @@ _MOST_OCCURRENCES = 3
 _COUNTING_CHUNK_BYTES = 2 << 20
 _CLASSIFIER_ITERATIONS = 40
 
+# The penalty on the classifier's squared weights, against the summed loss of all texts.
+_RIDGE = 0.2
+
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
@@ -91,10 +94,10 @@ def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
 
     share = F.least(F.col("toxic") / F.col("seen"), F.lit(1 - 1e-9))
     evidence = F.col("seen") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
-    # About one unrelated term reaches this much evidence by chance.
+    # About one unrelated term reaches this much evidence by chance. Half of it earns a hearing by the classifier.
     by_chance = math.log(term_count)
-    listed = (share >= LEXICON_PRECISION) & (F.col("toxic_texts") >= 3)
-    telling = counts.where((share > usual) & (F.col("toxic_texts") >= 2) & (evidence >= by_chance))
+    listed = (share >= LEXICON_PRECISION) & (evidence >= by_chance)
+    telling = counts.where((share > usual) & (F.col("toxic_texts") >= 2) & (evidence >= by_chance / 2))
     chosen = telling.orderBy(evidence.desc(), "term").limit(vocabulary_terms).select("term", listed.alias("listed"))
     chosen = chosen.toArrow()
     return Panel(chosen["term"].to_numpy(), chosen["term"].filter(chosen["listed"]).to_numpy())
@@ -161,7 +164,11 @@ def fit_toxicity_model(
     soft = ballots.join(F.broadcast(posteriors), "pattern").selectExpr("features", "coalesce(label, posterior) AS p")
     examples = soft.selectExpr("features", "stack(2, 1D, p, 0D, 1 - p) AS (label, weight)").where("weight > 0")
     classifier = LogisticRegression(
-        weightCol="weight", regParam=1 / rows, standardization=False, maxIter=_CLASSIFIER_ITERATIONS, family="binomial"
+        family="binomial",
+        weightCol="weight",
+        regParam=_RIDGE / rows,
+        standardization=False,
+        maxIter=_CLASSIFIER_ITERATIONS,
     ).fit(examples)
     return ToxicityModel(panel, label_model, classifier.coefficients.toArray(), classifier.intercept)
 

@@ -50,7 +50,7 @@ def test_index_keeps_its_digests_through_growth_storage_and_deletion(spark, tmp_
     def between(start, end):
         return spark.range(start, end, numPartitions=2).toDF("digest")
 
-    first = DigestIndex.empty(spark, digests_per_shard=20).insert(between(0, 100))
+    first = DigestIndex.empty(spark, digests_per_shard=5).insert(between(0, 100))
     first.save(tmp_path)
     grown = DigestIndex.load(spark, tmp_path).insert(between(90, 500))
     assert grown.shard_count > first.shard_count

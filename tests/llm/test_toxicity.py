@@ -73,7 +73,7 @@ def test_job_finds_held_out_toxic_documents_without_their_labels(spark, tmp_path
     labelled = scores.merge(shared_table("labels").to_pandas(), on="doc_id")
     held_out = labelled[labelled.held_out]
     assert scores.score.between(0, 1).all() and (scores.predicted == (scores.score >= 0.3)).all()
-    assert roc_area(held_out.toxic, held_out.score) > 0.85 and (held_out.toxic == held_out.predicted).mean() > 0.93
+    assert roc_area(held_out.toxic, held_out.score) > 0.97 and (held_out.toxic == held_out.predicted).mean() > 0.95
 
     flipped = labelled.assign(toxic=labelled.toxic ^ labelled.held_out.astype(int))
     pq.write_table(pa.table(flipped[["doc_id", "toxic"]]), tmp_path / "labels.parquet")
