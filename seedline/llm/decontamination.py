@@ -55,8 +55,10 @@ def _describe(words: Words, picks: Sequence[tuple[int, np.ndarray, np.ndarray]],
     chosen, hashes = (np.concatenate([pick[part] for pick in picks]) for part in (1, 2))
     order = np.argsort(chosen, kind="stable")
     widths, chosen, hashes = widths[order], chosen[order], hashes[order]
-    steps = np.arange(gram - window, window)
-    outside = (steps < -words.position[chosen, None]) | (steps >= words.remaining[chosen, None])
+    # The context holds the words of its own text that a window around the gram can reach.
+    before = np.minimum(words.position[chosen], np.maximum(widths - gram, 0))
+    steps, onward = np.arange(gram - window, window), np.minimum(words.remaining[chosen], widths)
+    outside = (steps < -before[:, None]) | (steps >= onward[:, None])
     around = words.spell((chosen[:, None] + steps).ravel(), outside.ravel())
     contexts = as_lists(np.arange(len(chosen) + 1) * len(steps), around)
     prints = pa.StructArray.from_arrays(

@@ -19,6 +19,7 @@ from seedline.functions.text import quoted
 from seedline.llm.arrays import map_texts
 from seedline.llm.byte_cnn import Shape, Weights, cut_windows, probabilities, train
 from seedline.llm.corpus import plain_texts, whole_text
+from seedline.llm.skew import broadcast_if_small
 from seedline.operators.joins import lookup
 from seedline.session import scratch_table
 
@@ -59,7 +60,7 @@ def _sample(labelled: DataFrame, shape: Shape, sample_windows: int) -> pa.Table:
     sizes = scratch_table(labelled.groupBy("lang").agg(F.count("*").alias("texts")))
     texts_per_language = max(sample_windows // WINDOWS_PER_TEXT // max(sizes.count(), 1), 1)
     drawn = F.pmod(F.xxhash64("text", F.lit(shape.seed)), F.col("texts")) < texts_per_language
-    chosen = lookup(labelled, sizes, ["lang"], "inner").where(drawn & F.col("text").rlike(_LETTER))
+    chosen = lookup(labelled, broadcast_if_small(sizes), ["lang"], "inner").where(drawn & F.col("text").rlike(_LETTER))
     step = f"greatest({shape.window}, int(ceil(length(bytes) / {WINDOWS_PER_TEXT})))"
     windows = (
         chosen.selectExpr("lang", "binary(text) AS bytes")

@@ -63,9 +63,11 @@ def _merges(seats: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     """Compare the texts of each ``tile``, and return the ``root`` label of every label that joins another."""
 
     def link(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        leaders = labels[similarity.classes(tile["text"].cast(pa.string()).combine_chunks())]
-        a, b = np.unique(np.stack([labels, leaders])[:, labels != leaders], axis=1)
+        labels, classes = tile["label"].to_numpy(), similarity.classes(tile["text"].cast(pa.string()).combine_chunks())
+        # Links lead to the smallest label of a class, so a task that is run again emits the very same ones.
+        smallest = labels.copy()
+        np.minimum.at(smallest, classes, labels)
+        a, b = np.unique(np.stack([labels, smallest[classes]])[:, labels != smallest[classes]], axis=1)
         return pa.table({"a": a, "b": b})
 
     # Near copies meet in many bands, so equal tiles are worked once.

@@ -50,7 +50,7 @@ class Similarity:
         return overlap >= both_totals * (self.threshold / (1 + self.threshold) - _TOLERANCE)
 
     def classes(self, texts: pa.StringArray) -> np.ndarray:
-        """A label for each of a few texts with words, equal where a chain of exact similarities connects them.
+        """For each of a few texts with words, the place of one that stands for all that are chained to it.
 
         The most typical texts go first. Each is compared only with those of other classes that the weight
         which they share with anyone does not rule out, so near copies cost one comparison each.

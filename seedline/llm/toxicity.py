@@ -103,7 +103,7 @@ def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
     return Panel(chosen["term"].to_numpy(), chosen["term"].filter(chosen["listed"]).to_numpy())
 
 
-def _collect_votes(texts: DataFrame, panel: Panel) -> DataFrame:
+def _vote(texts: DataFrame, panel: Panel) -> DataFrame:
     """Per text, its votes as the bits of ``pattern``, and its sparse ``features``."""
 
     def vote(chunk: pa.StringArray) -> list[pa.Array]:
@@ -118,7 +118,7 @@ def _collect_votes(texts: DataFrame, panel: Panel) -> DataFrame:
         pattern = reading.votes @ (1 << np.arange(len(VOTERS)))
         return [pa.array(pattern), pa.StructArray.from_arrays(sparse_vector.values(), list(sparse_vector))]
 
-    return scratch_table(map_texts(texts, vote, StructType().add("pattern", "long").add("features", VectorUDT())))
+    return map_texts(texts, vote, StructType().add("pattern", "long").add("features", VectorUDT()))
 
 
 def _fit_label_model(ballots: DataFrame) -> tuple[LabelModel, DataFrame]:
@@ -145,17 +145,15 @@ def fit_toxicity_model(
     Null labels and labels of other ids are ignored, and an id with several gets their mean. Copies of a
     text count once towards the lexicons. Without any documents, the model scores every text 0.
     """
-    texts = plain_texts(docs, id_col, text_col)
-    if labels is None:
-        texts = texts.withColumn("label", F.lit(None).cast("double"))
-    else:
+    texts = plain_texts(docs, id_col, text_col).selectExpr("string(doc_id) AS id", "text")
+    known = small_table(docs.sparkSession, [], "id string, label double")
+    if labels is not None:
         label = F.avg((F.col(quoted(label_col)).cast("double") > 0).cast("int")).alias("label")
-        known = scratch_table(labels.groupBy(F.col(quoted(id_col)).cast("string").alias("id")).agg(label))
-        texts = lookup(texts.withColumn("id", F.col("doc_id").cast("string")), broadcast_if_small(known), ["id"])
-    texts = texts.select("text", "label")
+        known = labels.groupBy(F.col(quoted(id_col)).cast("string").alias("id")).agg(label)
+        known = broadcast_if_small(scratch_table(known.dropna()))
 
-    panel = _learn_panel(texts.dropna(subset="label"), vocabulary_terms)
-    ballots = _collect_votes(texts, panel)
+    panel = _learn_panel(lookup(texts, known, ["id"], "inner"), vocabulary_terms)
+    ballots = scratch_table(lookup(_vote(texts, panel), known, ["id"]).drop("id"))
     label_model, posteriors = _fit_label_model(ballots)
     if not (rows := ballots.count()):
         return ToxicityModel(panel, label_model, np.zeros(panel.feature_count), -math.inf)

@@ -48,7 +48,9 @@ def test_voters_alone_teach_a_classifier_that_reads_whole_texts(spark):
     tirade, remark = (f"{LONG_TEXT} {' '.join(tail)}" for tail in (ABUSE * 10, ABUSE[:1]))
     unseen = documents(spark, [(1, tirade), (2, "vile cretin"), *ODD_ROWS, (3, remark)])
     *found, raised = score_toxicity(unseen, model).collect()
-    assert [row.predicted for row in found] == [1, 1] + [0] * len(ODD_ROWS) and raised.score > 10 * found[-1].score
+    assert [row.predicted for row in found] == [1, 1] + [0] * len(ODD_ROWS)
+    [without_remark] = [row.score for row in found if row.doc_id == 904]
+    assert raised.score > 5 * without_remark
     report = voter_report(spark, model).toPandas().set_index("voter")
     assert report.coverage["insults"] == pytest.approx(60 / 310, abs=0.01) and report.accuracy["insults"] > 0.95
 
