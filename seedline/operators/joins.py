@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.text import quoted
 from seedline.session import materialize, task_count
 
-# ``exclude`` looks for hot keys in this share of the rows, and broadcasts at most this many of them.
+# A key is hot from about this many rows on. It is looked for in this share of the rows, among this many at most.
+HOT_ROWS = 50_000
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 1000
 
@@ -51,17 +52,39 @@ def _require_same_types(rows: DataFrame, table: DataFrame, keys: Mapping[str, st
             raise TypeError(f"Cannot look up {own} ({own_types[own]}) in {other} ({other_types[other]}).")
 
 
-def exclude(rows: DataFrame, listed: DataFrame, on: Sequence[str], hot_rows: int = 50_000) -> DataFrame:
+class HotKeys:
+    """The hashes of the keys that hold more than about ``hot_rows`` of some rows read from storage.
+
+    Spark judges skew by compressed bytes, and the rows of a hot key can compress too well to be noticed.
+    So they are found in a sample. The sample only chooses a row's route; results are exact either way.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], hot_rows: int | None = None):
+        counts = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
+        heaviest = counts.where(F.col("_rows") > (hot_rows or HOT_ROWS) * _HOT_KEY_SAMPLE).orderBy(F.desc("_rows"))
+        self.hashes = [key for (key,) in heaviest.limit(_MOST_HOT_KEYS).select(F.xxhash64(*on)).collect()]
+
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, on: Mapping[str, str], how: str = "left", prefix: str = ""
+    ) -> DataFrame:
+        """``lookup`` with the hot keys, null among them, salted: their rows stay as spread out as they were."""
+        if not self.hashes:
+            return lookup(rows, table, on, how, prefix)
+
+        def salts(keys: Iterable[str]) -> Column:
+            return F.when(F.xxhash64(*keys).isin(self.hashes), task_count(rows.sparkSession)).otherwise(1)
+
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts(on))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(on.values()) - 1)))
+        return lookup(salted, copied, {**on, "_salt": "_salt"}, how, prefix).drop("_salt")
+
+
+def exclude(rows: DataFrame, listed: DataFrame, on: Sequence[str], hot_rows: int | None = None) -> DataFrame:
     """The ``rows``, read from storage, whose key is not among the distinct keys of ``listed``.
 
-    Exact copies of a row compress too well for Spark to notice that they are hot. So keys with more
-    than about ``hot_rows`` rows are found in a sample and settled by broadcast, without shuffling
-    their rows. The sample only chooses a row's route; the result is exact either way.
+    ``HotKeys`` are settled by broadcast, without shuffling their rows.
     """
-    counts = rows.select(*on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*on).agg(F.count("*").alias("_rows"))
-    heaviest = counts.where(F.col("_rows") > hot_rows * _HOT_KEY_SAMPLE).orderBy(F.desc("_rows"))
-    hot_keys = [key for (key,) in heaviest.limit(_MOST_HOT_KEYS).select(F.xxhash64(*on)).collect()]
-    listed = listed.select(*on)
+    hot_keys, listed = HotKeys(rows, on, hot_rows).hashes, listed.select(*on)
     if not hot_keys:
         return lookup(rows, listed, on, "left_anti")
     is_hot = F.xxhash64(*on).isin(hot_keys)

@@ -9,7 +9,7 @@ from seedline.functions.dates import parse_date
 from seedline.functions.seeds import SEEDS
 from seedline.functions.text import names_that_apply
 from seedline.operators.history import PLAY_IN_ROUND, ROUNDS
-from seedline.operators.joins import exclude, lookup, stack
+from seedline.operators.joins import HotKeys, exclude, lookup, stack
 from seedline.sources.schemas import BOX_COUNTS, GAME_COLUMNS
 
 REPEATED = "repeated"
@@ -55,8 +55,9 @@ def faulty_games(games: DataFrame, teams: DataFrame) -> DataFrame:
     """
     distinct = games.groupBy(*GAME_COLUMNS).agg(F.count("*").alias("copies"))
     listed = teams.select("team_id", F.lit(True).alias("listed"))
+    hot = HotKeys(games.selectExpr("explode(array(w_team_id, l_team_id)) AS team_id"), ["team_id"])
     for side in ("w_", "l_"):
-        distinct = lookup(distinct, listed, {f"{side}team_id": "team_id"}, prefix=side)
+        distinct = hot.lookup(distinct, listed, {f"{side}team_id": "team_id"}, prefix=side)
     return (
         distinct.where(" OR ".join(GAME_FAULTS.values()))
         .select(*GAME_COLUMNS, names_that_apply(GAME_FAULTS).alias("reasons"), "copies")

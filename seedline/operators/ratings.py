@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from seedline.functions.dates import is_season_day
 from seedline.functions.rates import margin
-from seedline.operators.joins import lookup, stack
-from seedline.operators.matchups import attach_to_sides
+from seedline.operators.joins import HotKeys, stack
 from seedline.operators.seasons import TEAM_SEASON, between_two_teams, team_games
 from seedline.session import scratch_table
 from seedline.sources.tables import small_table
@@ -29,9 +28,10 @@ _HASHED_TEAMS = 2_000_000
 def strength_of_schedule(games: DataFrame) -> DataFrame:
     """Each team's win share, that of its opponents in their other games, and that of theirs."""
     sides = team_games(between_two_teams(games))
+    hot = HotKeys(sides, TEAM_SEASON)
     tallies = [F.count("*").alias("games"), F.count_if("won").alias("wins")]
     meetings = sides.groupBy(*TEAM_SEASON, "opponent_id").agg(*tallies)
-    faced = lookup(meetings, sides.groupBy(*TEAM_SEASON).agg(*tallies), _ON_OPPONENT, prefix="their_")
+    faced = hot.lookup(meetings, sides.groupBy(*TEAM_SEASON).agg(*tallies), _ON_OPPONENT, prefix="their_")
     share_elsewhere = F.expr("try_divide(their_wins - (games - wins), their_games - games)")
     counted_games = F.when(share_elsewhere.isNotNull(), F.col("games"))
     first_order = scratch_table(
@@ -42,7 +42,7 @@ def strength_of_schedule(games: DataFrame) -> DataFrame:
         )
     )
     second_order = (
-        lookup(sides, first_order.select(*TEAM_SEASON, "opponent_win_pct"), _ON_OPPONENT)
+        hot.lookup(sides, first_order.select(*TEAM_SEASON, "opponent_win_pct"), _ON_OPPONENT)
         .groupBy(*TEAM_SEASON)
         .agg(F.avg("opponent_win_pct").alias("second_order_win_pct"))
     )
@@ -78,11 +78,13 @@ def adjusted_ratings(games: DataFrame, steps: int = 20, start: float = 100.0) ->
     ratings = schedule.withColumn("rating", F.lit(float(start))).groupBy(*TEAM_SEASON).agg(*updates)
     partitions = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strategy = "shuffle_hash" if schedule.where("games = 0").count() <= partitions * _HASHED_TEAMS else "merge"
+    hot = HotKeys(schedule, list(_ON_OPPONENT))
     for done in range(1, steps):
         latest = ratings.select(*TEAM_SEASON, "rating")
         if done % _STEPS_PER_QUERY == 0:
             latest = scratch_table(latest)
-        ratings = lookup(schedule, latest.hint(strategy), _ON_OPPONENT, "inner").groupBy(*TEAM_SEASON).agg(*updates)
+        faced = hot.lookup(schedule, latest.hint(strategy), _ON_OPPONENT, "inner")
+        ratings = faced.groupBy(*TEAM_SEASON).agg(*updates)
     return ratings
 
 
@@ -92,9 +94,9 @@ def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0,
     All seasons advance together. Games are first laid out by week, so each step reads only its own.
     """
     dated = between_two_teams(games).where(is_season_day("day_num"))
-    by_week = scratch_table(
-        dated.select("season", "w_team_id", "l_team_id", F.expr("day_num div 7").alias("week")), ["week"]
-    )
+    by_week = dated.selectExpr("season", "w_team_id", "l_team_id", "day_num div 7 AS week")
+    by_week = scratch_table(by_week.hint("rebalance", "week"), ["week"])
+    hot = HotKeys(team_games(by_week, stats=()), TEAM_SEASON)
     weeks = sorted(row.week for row in by_week.select("week").distinct().collect())
 
     w_rating, l_rating = (F.coalesce(name, F.lit(start)) for name in ("w_rating", "l_rating"))
@@ -109,7 +111,9 @@ def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0,
     schema = "season bigint, team_id bigint, games bigint, weeks bigint, rating double"
     ratings = small_table(games.sparkSession, [], schema)
     for week in weeks:
-        rated = attach_to_sides(by_week.where(F.col("week") == week), ratings.select(*TEAM_SEASON, "rating"), "left")
+        rated, latest = by_week.where(F.col("week") == week), ratings.select(*TEAM_SEASON, "rating")
+        for side in ("w_", "l_"):
+            rated = hot.lookup(rated, latest, {"season": "season", f"{side}team_id": "team_id"}, prefix=side)
         results = team_games(rated, stats=()).select(*TEAM_SEASON, surprise)
         ratings = scratch_table(stack([ratings, results]).groupBy(*TEAM_SEASON).agg(*updates))
     return ratings

@@ -36,7 +36,9 @@ def stream_weekly_scoring(
     """Keep games, home and away wins, overtimes and total points per calendar week up to date."""
     job = StreamJob(spark, data_dir, output_dir, "live_weekly_scoring", pace)
     first_days = load_table(spark, data_dir, "seasons").select("season", parse_date("day_zero").alias("day_zero"))
-    games = job.follow("regular_games").where(is_season_day("day_num")).join(first_days.dropna(), "season")
+    # There is one season per calendar year, however many games are played.
+    first_days = F.broadcast(first_days.dropna())
+    games = job.follow("regular_games").where(is_season_day("day_num")).join(first_days, "season")
     weeks = games.groupBy(F.trunc(F.date_add("day_zero", "day_num"), "week").alias("week_start")).agg(
         F.count("*").alias("games"),
         F.count_if(F.col("w_loc") == "H").alias("home_wins"),

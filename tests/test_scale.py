@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from seedline.catalog import JOBS
-from seedline.operators.joins import exclude, lookup, pair_up
+from seedline.operators.joins import HotKeys, exclude, lookup, pair_up
 from seedline.operators.ranking import running_totals, with_place
 from seedline.session import shared_folder
-from tests.helpers import final_plan, tuples
+from tests.helpers import assert_same_rows, final_plan, run_sql, statement_for, tuples
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,21 @@ def test_hot_copies_are_kept_or_excluded_without_being_shuffled(strained):
     assert Counter(row.game for row in kept.collect()) == {-2: 10_000, None: 10_000} | Counter(range(403, 40_000, 4))
 
 
+def test_hot_and_null_keys_that_compress_well_are_spread_over_many_tasks(strained):
+    rows = strained.range(0, 48_000, 1, 12).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS team")
+    table = strained.range(-1, 400).selectExpr("id", "true AS listed")
+    joined = HotKeys(rows, ["team"], hot_rows=2000).lookup(rows, table, {"team": "id"})
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("listed")).collect()
+    _, sizes, listed = zip(*per_task, strict=True)
+    assert (sum(sizes), sum(listed)) == (48_000, 16_133) and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("job", ["strength_of_schedule", "weekly_elo_ratings", "validate_regular_games"])
+def test_salting_hot_teams_changes_no_result(spark, data_dirs, monkeypatch, job):
+    monkeypatch.setattr("seedline.operators.joins.HOT_ROWS", 1)
+    assert_same_rows(JOBS[job](spark, data_dirs["planted"]), run_sql(statement_for(job), data_dirs["planted"]))
+
+
 def test_lookup_refuses_keys_of_different_widths(spark):
     with pytest.raises(TypeError, match="bigint"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id)"), ["id"])
