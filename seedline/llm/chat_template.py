@@ -7,16 +7,26 @@ so control strings cannot occur there and the change can be undone.
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, groupby
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
+# A longer conversation continues in further rows, so that no task has to hold it whole.
+TURNS_PER_PART = 1000
+
+_AUDIT = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+
 
 def _escape(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(?=\\*\|)", r"<\\")
@@ -32,14 +42,15 @@ def _header(role: Column) -> Column:
     return F.concat(F.lit(TURN_START), _escape(one_line), F.lit("\n"))
 
 
-def format_conversations(turns: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per ``key``, with the ``formatted`` conversation and its ``loss_spans``.
+def format_conversations(turns: DataFrame, key: Sequence[str], turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Per ``key``, the ``formatted`` conversation and its ``loss_spans``, in one ``part`` unless it is very long.
 
-    ``turns`` has the key, a ``turn`` that is unique within it, ``role`` and ``text``; a null role or text
-    is empty. The spans hold the code points, end excluded, of each assistant text, empty ones included.
-    A conversation becomes one value, so it must fit in a task like any single document.
+    ``turns`` has the key, a ``turn`` that counts from 0 within it, ``role`` and ``text``; a null role or
+    text is empty. The parts, numbered from 0, make the whole text when joined. The spans hold the code
+    points within their part, end excluded, of each assistant text, empty ones included.
     """
-    pieces = turns.select(
+    key = [*key, "part"]
+    pieces = turns.withColumn("part", F.expr(f"turn div {turns_per_part}")).select(
         *key,
         "turn",
         (F.col("role") == TRAINED_ROLE).alias("trained"),
@@ -68,14 +79,35 @@ def read_back(formatted: Column | str = "formatted", loss_spans: Column | str =
     return F.udf(_read_back, returns, useArrow=True)(formatted, loss_spans)
 
 
-def audit(conversations: DataFrame, *keep: Column | str) -> DataFrame:
-    """Sizes and SHA-256 digests of what formatted conversations read back as, to hold against their source."""
-    transcript = r"concat_ws('', transform(read.turns, turn -> concat(turn.role, '\n', turn.text, '\n')))"
-    return conversations.withColumn("read", read_back()).select(
-        *keep,
-        F.expr("bigint(size(read.turns)) AS n_turns"),
-        F.expr(f"sha2({transcript}, 256) AS turns_sha256"),
-        F.expr("bigint(length(read.loss_text)) AS loss_chars"),
-        F.expr("sha2(read.loss_text, 256) AS loss_sha256"),
-        F.expr("bigint(length(formatted)) AS formatted_chars"),
-    )
+def _tally(parts: Iterable[dict]) -> tuple:
+    transcript, trained = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns, loss_text = _read_back(part["formatted"], part["loss_spans"])
+        transcript.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        trained.update(loss_text.encode())
+        n_turns += len(turns)
+        loss_chars += len(loss_text)
+        formatted_chars += len(part["formatted"])
+    return n_turns, transcript.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+
+
+def audit(conversations: DataFrame, key: Sequence[str], in_parts: Column) -> DataFrame:
+    """Per ``key``, sizes and SHA-256 digests of what its conversation reads back as, to hold against the source.
+
+    A digest must see its text in order, so the conversations that are ``in_parts`` are each streamed
+    through one task, a part at a time. The others are read where they are.
+    """
+    schema = StructType(conversations.select(*key).schema.fields + StructType.fromDDL(_AUDIT).fields)
+    report_type = pa.struct(to_arrow_schema(schema))
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        rows = ((*own, *_tally(group)) for own, group in groupby(parts, lambda part: [part[name] for name in key]))
+        for some in batched(rows, 1000):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, report_type))
+
+    columns = [*key, "formatted", "loss_spans"]
+    gathered = conversations.where(in_parts).repartition(*key).sortWithinPartitions(*key, "part")
+    whole = conversations.where(~in_parts).select(*columns).mapInArrow(report, schema)
+    return whole.union(gathered.select(*columns).mapInArrow(report, schema))

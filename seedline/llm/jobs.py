@@ -45,16 +45,16 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(folder, VOCABULARY_FILE))
 
 
-def audit_formatting(conversations: DataFrame) -> DataFrame:
+def audit_formatting(conversations: DataFrame, turns_per_part: int = chat_template.TURNS_PER_PART) -> DataFrame:
     """Format linear conversations as reply trees of one branch each, and report what the output reads back as."""
-    formatted = reply_trees.format_reply_trees(reply_trees.as_threads(conversations))
-    return chat_template.audit(formatted, F.col("tree_id").alias("conv_id"))
+    formatted = reply_trees.format_threads(conversations, turns_per_part).withColumnRenamed("tree_id", "conv_id")
+    return chat_template.audit(formatted, ["conv_id"], F.col("n_turns") > turns_per_part)
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation in the chat template, with the spans that the loss is taken over."""
-    threads = reply_trees.as_threads(read_table(spark, data_dir, "conversations"))
-    return reply_trees.format_reply_trees(threads).selectExpr("tree_id AS conv_id", "formatted", "loss_spans")
+    formatted = reply_trees.format_threads(read_table(spark, data_dir, "conversations"))
+    return formatted.selectExpr("tree_id AS conv_id", "part", "formatted", "loss_spans")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,42 +2,39 @@
 
 Paths are found by pointer doubling. Each self-join takes every message twice as far towards its root
 and adds up the scores on the way, so a thread of depth d takes log d rounds, over ids and scores only.
-Texts are joined in at the end, and only for the paths that were chosen. No step groups a whole tree.
+Texts are joined in at the end. No step groups a whole tree or a whole thread.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seedline.llm.chat_template import format_conversations
+from seedline.llm.chat_template import TURNS_PER_PART, format_conversations
 from seedline.llm.corpus import numbered_table
 from seedline.operators.joins import lookup, stack
+from seedline.operators.ranking import running_totals
 from seedline.session import scratch_table
 
-BRANCH = ["tree_id", "leaf_id", "rank", "score"]
+BRANCH = ["tree_id", "leaf_id", "rank", "score", "n_turns"]
 
 
-def as_threads(conversations: DataFrame) -> DataFrame:
-    """Linear conversations (conv_id, turn, role, text) as trees in which each row replies to the one before.
-
-    Every row is a message, repeated ones too. Null turns come last, and equal turns are ordered by role and text.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return conversations.select("conv_id", "role", "text", F.row_number().over(in_order).alias("place")).selectExpr(
-        "conv_id AS tree_id", "place AS message_id", "nullif(place - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
+def _text_key(tree_col: str) -> Column:
+    """What stands in for a message's role and text while the paths are worked out."""
+    role, text = (F.sha2(F.coalesce(F.col(name).cast("string"), F.lit("")), 256) for name in ("role", "text"))
+    return F.unhex(F.sha2(F.concat_ws(":", role, text, F.col(tree_col).cast("string")), 256)).alias("text_key")
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
+def _nodes(links: DataFrame) -> DataFrame:
     """One ``node`` per message id, with the node that is one step ``up``, or null at a root."""
-    best = F.expr("max(struct(score, content_hash, parent_id, row_id AS node)) AS best")
-    nodes = messages.groupBy("tree_id", "message_id").agg(best).select("tree_id", "message_id", "best.*")
+    best = F.expr("max(struct(score, text_key, parent_id)) AS best")
+    nodes = numbered_table(links.groupBy("tree_id", "message_id").agg(best).select("tree_id", "message_id", "best.*"))
     # Structs are equal where their fields are both null, so a tree without an id holds together.
     parents = nodes.where("message_id IS NOT NULL").selectExpr(
-        "struct(tree_id, message_id AS parent_id) AS parent", "node AS up"
+        "struct(tree_id, message_id AS parent_id) AS parent", "row_id AS up"
     )
-    return scratch_table(lookup(nodes.withColumn("parent", F.struct("tree_id", "parent_id")), parents, ["parent"]))
+    replies = nodes.selectExpr("*", "row_id AS node", "struct(tree_id, parent_id) AS parent")
+    return scratch_table(lookup(replies, parents, ["parent"]).drop("row_id", "parent", "parent_id"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -63,14 +60,32 @@ def _best_leaves(nodes: DataFrame, rooted: DataFrame, branches_per_tree: int) ->
     answered = nodes.select("up").distinct()
     leaves = lookup(nodes.select("tree_id", "message_id", "node"), answered, {"node": "up"}, "left_anti")
     branches = lookup(leaves, rooted, ["node"], "inner").selectExpr(
-        "tree_id", "message_id AS leaf_id", "try_divide(total, scored) AS score", "node", "depth - 1 AS turn"
+        "tree_id", "message_id AS leaf_id", "try_divide(total, scored) AS score", "node", "depth AS n_turns"
     )
-    best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("turn"), "leaf_id")
+    best_first = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
     return branches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= branches_per_tree)
 
 
-def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
-    """The turns of the best root-to-leaf paths of each tree: the ``BRANCH`` columns, ``turn``, ``role`` and ``text``.
+def _best_paths(links: DataFrame, branches_per_tree: int) -> DataFrame:
+    """The ``BRANCH`` columns, ``turn`` and ``text_key`` of each step of the chosen paths."""
+    nodes = _nodes(links)
+    rooted, jumps = _climb(nodes)
+    paths = _best_leaves(nodes, rooted, branches_per_tree).withColumn("turn", F.col("n_turns") - 1)
+    for level, jump in reversed(list(enumerate(jumps))):
+        here_and_above = f"inline(array(struct(node, turn), struct(up AS node, turn - {2**level} AS turn)))"
+        paths = lookup(paths, jump, ["node"]).selectExpr(*BRANCH, here_and_above).where("node IS NOT NULL")
+    return scratch_table(lookup(paths, nodes.select("node", "text_key"), ["node"], "inner").drop("node"))
+
+
+def _format(paths: DataFrame, texts: DataFrame, turns_per_part: int) -> DataFrame:
+    turns = paths.join(texts.dropDuplicates(["text_key"]), "text_key")
+    return format_conversations(turns, BRANCH, turns_per_part)
+
+
+def format_reply_trees(
+    messages: DataFrame, branches_per_tree: int = 1, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The best root-to-leaf paths of each tree, as ``format_conversations`` gives them under the ``BRANCH`` columns.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``; other
     columns are ignored. A branch scores the mean of its messages' scores, skipping null and NaN. Ties go
@@ -78,28 +93,29 @@ def best_branches(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
 
     A message whose parent is null or absent is a root. Messages on or below a cycle have no root and
     are left out. Of rows that share a tree and message id, the best-scored stands for them all. A null
-    tree id names a tree like any other, and a message with a null id has no replies. No rows give no rows.
+    tree id names a tree like any other, and a message with a null id has no replies. Texts of any length
+    are kept whole, and a null role or text is empty. No rows give no rows.
     """
-    messages = numbered_table(
-        messages.select(
-            "tree_id",
-            "message_id",
-            F.col("parent_id").cast(messages.schema["message_id"].dataType),
-            F.expr("nanvl(double(score), NULL) AS score"),
-            "role",
-            "text",
-            F.xxhash64("role", "text").alias("content_hash"),
-        )
+    links = messages.select(
+        "tree_id",
+        "message_id",
+        F.col("parent_id").cast(messages.schema["message_id"].dataType),
+        F.expr("nanvl(double(score), NULL) AS score"),
+        _text_key("tree_id"),
     )
-    nodes = _nodes(messages)
-    rooted, jumps = _climb(nodes)
-    paths = _best_leaves(nodes, rooted, branches_per_tree)
-    for level, jump in reversed(list(enumerate(jumps))):
-        here_and_above = f"inline(array(struct(node, turn), struct(up AS node, turn - {2**level} AS turn)))"
-        paths = lookup(paths, jump, ["node"]).selectExpr(*BRANCH, here_and_above).where("node IS NOT NULL")
-    return lookup(paths, messages.select("row_id", "role", "text"), {"node": "row_id"}, "inner").drop("node")
+    texts = messages.select(_text_key("tree_id"), "role", "text")
+    return _format(_best_paths(links, branches_per_tree), texts, turns_per_part)
+
 
+def format_threads(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """``format_reply_trees`` for rows of (conv_id, turn, role, text), each of which replies to the one before.
 
-def format_reply_trees(messages: DataFrame, branches_per_tree: int = 1) -> DataFrame:
-    """Each of the ``best_branches`` as one conversation, in the form of ``format_conversations``."""
-    return format_conversations(best_branches(messages, branches_per_tree), BRANCH)
+    Every row is a message, repeated ones too. Null turns come last, and equal turns are ordered by role
+    and then by the digest of their text.
+    """
+    steps = conversations.select("conv_id", "turn", "role", F.sha2("text", 256).alias("digest"), _text_key("conv_id"))
+    placed = running_totals(steps, ["conv_id"], [F.asc_nulls_last("turn"), "role", "digest"], {"place": F.lit(1)})
+    links = placed.selectExpr(
+        "conv_id AS tree_id", "place AS message_id", "nullif(place - 1, 0) AS parent_id", "0D AS score", "text_key"
+    )
+    return _format(_best_paths(links, 1), conversations.select(_text_key("conv_id"), "role", "text"), turns_per_part)

@@ -78,11 +78,12 @@ def test_template_and_mask_of_one_conversation(spark):
     [[(None, 0, "user", None), *[(None, 7, "assistant", "twice")] * 2, (None, 7, "user", LONG_TEXT), (None,) * 4], []],
     ids=["odd", "none"],
 )
-def test_audit_reports_every_row_of_a_conversation_in_order(spark, rows):
+@pytest.mark.parametrize("turns_per_part", [1000, 2], ids=["whole", "in parts"])
+def test_audit_reports_every_row_of_a_conversation_in_order(spark, rows, turns_per_part):
     transcript = "".join(f"{role or ''}\n{text or ''}\n" for *_, role, text in rows)
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, "twicetwice")]
     expected = [(None, 5, digests[0], 10, digests[1], len(transcript) + 5 * 22)] if rows else []
-    assert tuples(jobs.audit_formatting(small_table(spark, rows[::-1], CONVERSATIONS))) == expected
+    assert tuples(jobs.audit_formatting(small_table(spark, rows[::-1], CONVERSATIONS), turns_per_part)) == expected
 
 
 def test_job_reads_back_as_the_shared_conversations(spark):
