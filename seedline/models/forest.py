@@ -8,9 +8,7 @@ categories, results that do not depend on partitioning, an error estimate and pe
 from __future__ import annotations
 
 import math
-import re
 import uuid
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seedline.operators.joins import lookup, stack
-from seedline.session import in_parallel, materialize, scratch_table
+from seedline.session import in_parallel, materialize, output_folder, scratch_table
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import small_table
 
@@ -129,17 +127,30 @@ class Forest:
         )
         return lookup(cases, scratch_table(answers), list(categories)).drop(*categories)
 
+    def _splits(self, spark: SparkSession) -> DataFrame:
+        """Per feature in use, its ``splits``, its ``root_splits`` and the ``gain`` in purity, weighted by rows."""
+        if not self.model:
+            return small_table(spark, [], "feature string, splits bigint, root_splits bigint, gain double")
+        # MLlib shows the nodes only in its stored form, which is a table of them.
+        self.model.stages[-1].save(path := output_folder(spark))
+        nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+        return nodes.groupBy(F.lit(list(self.features))[F.col("split.featureIndex")].alias("feature")).agg(
+            F.expr("count(*) AS splits"),
+            F.expr("count_if(id = 0) AS root_splits"),
+            F.expr("sum(gain * aggregate(impurityStats, 0D, (total, games) -> total + games)) AS gain"),
+        )
+
     def split_counts(self, spark: SparkSession) -> DataFrame:
         """Per feature in use, the number of nodes that split on it and how many of those are roots."""
-        outline = self.model.stages[-1].toDebugString if self.model else ""
-        splits, roots = (Counter(re.findall(rf"{before}If \(feature (\d+) ", outline)) for before in ("", r"\):\s+"))
-        rows = [(self.features[int(number)], count, roots[number]) for number, count in splits.items()]
-        return small_table(spark, rows, "feature string, splits bigint, root_splits bigint")
+        return self._splits(spark).drop("gain")
 
     def impurity_importance(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the fall in Gini impurity, averaged over the trees; 0 if no tree splits."""
-        shares = self.model.stages[-1].featureImportances.toArray() if self.model else [0.0] * len(self.features)
-        rows = [(name, self.train_rows, max(share, 0.0)) for name, share in zip(self.features, shares, strict=True)]
+        """Each feature's share of the fall in Gini impurity over all splits; 0 if no tree has any.
+
+        MLlib's own importances scale every tree to 1 first, which lets a tree of noise count like a good one.
+        """
+        gains = dict(self._splits(spark).select("feature", "gain").collect())
+        rows = [(name, self.train_rows, gains.get(name, 0) / (sum(gains.values()) or 1)) for name in self.features]
         return small_table(spark, rows, "feature string, train_rows bigint, importance double")
 
     def permutation_importance(self, test: DataFrame, key: str, seed: int = 0, circle_size: int = 1000) -> DataFrame:

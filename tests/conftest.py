@@ -1,7 +1,10 @@
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
+from seedline.plans import favorites, winning_seeds
 from seedline.session import shared_folder
 from tests.awkward_tables import awkward_tables
 from tests.helpers import run_job, shared_data, start_test_session, write_tables
@@ -30,8 +33,31 @@ def data_dirs(tmp_path_factory):
     )
 
 
+def _once_per_call(function):
+    locks, results = {}, {}
+
+    def shared(*arguments, **options):
+        call = inspect.signature(function).bind(*arguments, **options)
+        call.apply_defaults()
+        with locks.setdefault(key := repr(call), Lock()):
+            if key not in results:
+                results[key] = function(*arguments, **options)
+            return results[key]
+
+    return shared
+
+
+@pytest.fixture(scope="session")
+def shared_fits():
+    """Training is repeatable, so jobs that ask for the same model on the same tables share one fit."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(favorites, "fit_network", _once_per_call(favorites.fit_network))
+        patch.setattr(winning_seeds, "_fit_forest", _once_per_call(winning_seeds._fit_forest))
+        yield
+
+
 @pytest.fixture(scope="session")
-def job_runs(request, spark, data_dirs, tmp_path_factory):
+def job_runs(request, spark, data_dirs, shared_fits, tmp_path_factory):
     """The job runs that the selected tests ask for, each made once.
 
     Small jobs spend most of their time being planned on one thread, so a few run side by side.
