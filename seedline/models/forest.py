@@ -34,6 +34,7 @@ FOLDS = 3
 
 # MLlib caches a resampling count per row and tree: about 1 GB for this many rows and 1,000 trees.
 _MOST_ROWS_PER_TASK = 250_000
+_FEWEST_ROWS_PER_TASK = 3600
 
 
 def _categories(features: Sequence[str]) -> dict[str, Column]:
@@ -88,8 +89,9 @@ class Forest:
         if not train_rows:
             return cls(features, label, [], 0, None)
 
-        # Each task sends statistics for every node, so small tables get few tasks.
-        tasks = math.ceil(max(math.sqrt(train_rows) / 60, train_rows / _MOST_ROWS_PER_TASK))
+        # Each task sends statistics for every node, so tasks grow in size as well as in number.
+        rows_per_task = min(max(20 * math.sqrt(train_rows), _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
+        tasks = math.ceil(train_rows / rows_per_task)
         class_count = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         class_index = (F.array_position(F.lit(classes), F.col(label)) - 1.0).alias("label", metadata=class_count)
         placed = rows.repartition(tasks, key).sortWithinPartitions(*rows.columns).select(class_index, *categories)

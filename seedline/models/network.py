@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from seedline.functions.rates import PROBABILITY_CLIP
 from seedline.models import layers
 from seedline.operators.features import Scaling
-from seedline.session import task_count
+from seedline.session import shared_folder, task_count
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import small_table
 
@@ -89,13 +89,16 @@ def _cached_batches(examples: DataFrame, rows: int, batches: int) -> Iterator[li
     blocks = math.ceil(rows / batches / _BLOCK_ROWS)
     tasks = min(task_count(examples.sparkSession), math.ceil(blocks / _BLOCKS_PER_TASK))
     placed = examples.select(F.pmod("draw", F.lit(blocks * batches)).alias("block"), "values")
-    spread = placed.repartitionById(tasks, F.expr(f"int(block div {batches} % {tasks})"))
-    packed = spread.groupBy("block").applyInArrow(_pack, "block bigint, matrix binary").rdd
+    spread = placed.selectExpr("*", f"int(block div {batches} % {tasks}) AS task").repartitionById(tasks, "task")
+    packed = spread.groupBy("task", "block").applyInArrow(_pack, "block bigint, matrix binary").rdd
 
     def one_batch(number: int) -> RDD:
-        own = packed.filter(lambda row: row.block % batches == number)
-        return own.map(lambda row: row.matrix).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = packed.filter(lambda row: row.block % batches == number).map(lambda row: row.matrix)
+        # Without a checkpoint, every step would send the whole query plan to its tasks.
+        batch.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        return batch
 
+    shared_folder(examples.sparkSession)
     cached = [one_batch(number) for number in range(batches)]
     try:
         yield cached

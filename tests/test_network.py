@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from seedline.models import layers
-from seedline.models.network import Network, Settings
+from seedline.models.network import Network, Settings, _cached_batches
 from seedline.sources.tables import small_table
 
 SMALL = Settings(hidden=(16, 8), learning_rate=0.05, weight_penalty=0.0)
@@ -55,6 +55,13 @@ def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch):
     assert np.array_equal(alone.state, spread.state)
 
 
+def test_all_rows_are_spread_over_several_tasks(exclusive_or):
+    examples = exclusive_or.selectExpr("xxhash64(id) AS draw", "array(b) AS values")
+    with _cached_batches(examples, 9000, 1) as [batch]:
+        sizes = [len(b"".join(blocks)) // 4 for blocks in batch.glom().collect()]
+    assert sum(sizes) == 9000 and len(sizes) == 3 and min(sizes) > 2500
+
+
 def test_resuming_from_storage_equals_an_unbroken_run_on_any_layout(spark, exclusive_or, tmp_path):
     unbroken = start(exclusive_or).train(exclusive_or, "label", "id", passes=3)
     shuffled = exclusive_or.repartition(7)
