@@ -34,8 +34,8 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, rows: np.ndarray, known: np.ndarray, leanings: np.ndarray) -> LabelModel:
         """Fit to patterns of ``votes``, each seen in so many ``rows`` with a ``known`` label or NaN."""
-        balance = votes @ (2 * leanings - 1)
-        chances = np.where(balance > 0, 1 - 0.5 ** np.maximum(balance, 1), 0.0)
+        # A lead of three votes starts out certain; any doubt would let the other label's tree adopt that pattern.
+        chances = np.clip(votes @ (2 * leanings - 1) / 3, 0, 1)
         for _ in range(ITERATIONS):
             model = cls._estimate(votes, rows, np.where(np.isnan(known), chances, known), leanings)
             chances = model.posterior(votes)
