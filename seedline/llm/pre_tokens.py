@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import sys
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from seedline.llm.arrays import flat_bytes, unroll
 
@@ -16,17 +16,20 @@ CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 SYMBOL, LETTER, NUMBER, BLANK = range(4)
 
-# The control characters that count as white space, besides Unicode's separators.
-_BLANK_CONTROLS = "\t\n\v\f\r\x85"
+# White space is Unicode's separators and these control characters.
+_BLANKS = r"[\p{Z}\t\n\v\f\r\x85]"
+
+_SURROGATES = slice(0xD800, 0xE000)
 
 
 def character_classes() -> np.ndarray:
-    """The class of every code point, by the Unicode version of the running Python."""
-    categories = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
-    major = np.frombuffer(categories[::2].encode(), "S1")
-    classes = np.select([major == b"L", major == b"N", major == b"Z"], [LETTER, NUMBER, BLANK], SYMBOL)
-    classes[list(map(ord, _BLANK_CONTROLS))] = BLANK
-    return classes.astype(np.uint8)
+    """The class of every code point, by Arrow's Unicode tables, which know newer scripts than Python's."""
+    code_points = np.delete(np.arange(sys.maxunicode + 1), _SURROGATES)
+    chars = pa.array(map(chr, code_points.tolist()), pa.string())
+    members = pc.utf8_is_alpha(chars), pc.utf8_is_numeric(chars), pc.match_substring_regex(chars, _BLANKS)
+    classes = np.full(sys.maxunicode + 1, SYMBOL, np.uint8)
+    classes[code_points] = np.select(list(map(np.asarray, members)), [LETTER, NUMBER, BLANK], SYMBOL)
+    return classes
 
 
 def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import sys
 from itertools import product
 from pathlib import Path
 
@@ -14,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from seedline.llm import bpe, jobs
-from seedline.llm.pre_tokens import SPLIT_PATTERN
+from seedline.llm.pre_tokens import BLANK, LETTER, NUMBER, SPLIT_PATTERN, character_classes
 from seedline.llm.rank_queue import RankQueue
 from seedline.sources.tables import small_table
 from tests.helpers import shared_data, tuples
@@ -53,6 +54,15 @@ def test_ids_match_the_library_on_tricky_and_very_long_pre_tokens(vocabulary, ex
     assert vocabulary.encode_chunk(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize(("kind", "pattern"), [(LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (BLANK, r"\s")])
+def test_every_character_is_of_the_class_that_the_library_gives_it(kind, pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    matched = bytes(matcher.encode_ordinary(everything)).decode()
+    assert set(np.flatnonzero(character_classes() == kind).tolist()) == set(map(ord, matched))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_ids_match_the_library_when_ranks_follow_no_training_order(seed):
     draw = random.Random(seed)
