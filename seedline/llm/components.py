@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedline.operators.joins import lookup
+from seedline.operators.joins import HotKeys
 from seedline.session import scratch_table
 
 # A task contracts the edges of this many Arrow batches at a time, by default a million edges.
@@ -35,15 +35,16 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hang each node and all its smaller neighbors on the smallest of them."""
-    joined = lookup(edges, _lowest(edges), ["node"], "inner")
+    joined = hubs.lookup(edges, _lowest(edges), {"node": "node"}, "inner")
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Hang the larger neighbors of each node on its smallest neighbor."""
-    return lookup(edges, _lowest(edges), {"root": "node"}).selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = hubs.lookup(edges, _lowest(edges), {"root": "node"})
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -64,4 +65,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = scratch_table(edges.distinct().mapInArrow(_contract, "node bigint, root bigint"))
         if _are_stars(edges):
             return edges
-        edges = _large_star(_small_star(edges))
+        hubs = HotKeys(edges.selectExpr("explode(array(node, root)) AS node"), ["node"])
+        edges = _large_star(_small_star(edges, hubs), hubs)

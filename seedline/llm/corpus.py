@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.text import quoted
-from seedline.llm.skew import broadcast_if_small
-from seedline.operators.joins import lookup
+from seedline.llm.skew import lookup_in_place
 from seedline.session import scratch_table
 from seedline.sources.tables import table_path
 
@@ -58,10 +57,10 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col:
     by_key = verdicts.groupBy("row_key").agg(F.bool_and("kept").alias("all_kept"), F.bool_or("kept").alias("one_kept"))
     losing = scratch_table(by_key.where(~F.col("all_kept")))
     rows = docs.select(F.struct("*").alias("row"), _row_key(id_col, text_col))
-    staying = lookup(rows, broadcast_if_small(losing.select("row_key")), ["row_key"], "left_anti")
+    staying = lookup_in_place(rows, losing.select("row_key"), "row_key", "left_anti")
     repeated = losing.where("one_kept").select("row_key")
     if not repeated.isEmpty():
-        repeats = lookup(rows, broadcast_if_small(repeated), ["row_key"], "left_semi")
+        repeats = lookup_in_place(rows, repeated, "row_key", "left_semi")
         first = F.min_by("row", F.col("row").cast("string")).alias("row")
         staying = staying.unionByName(repeats.groupBy("row_key").agg(first))
     return staying.select("row.*")

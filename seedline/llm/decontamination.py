@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from seedline.llm.arrays import as_lists, map_texts, offsets_of
 from seedline.llm.corpus import apply_verdicts, keyed_texts, plain_texts
+from seedline.llm.skew import salted_lookup
 from seedline.llm.words import Words
-from seedline.operators.joins import lookup
 from seedline.session import scratch_table
 
 WINDOW = 10
@@ -122,7 +122,8 @@ def _agreeing(places: range) -> Column:
 def _shared_runs(doc_prints: DataFrame, item_prints: DataFrame, window: int, gram: int) -> DataFrame:
     """The runs of words, from ``start`` to before ``end``, that fill a window of an item."""
     prints = doc_prints.select("row_key", F.inline("prints"))
-    hits = lookup(prints, item_prints.withColumnRenamed("context", "item_context"), ["fingerprint", "width"], "inner")
+    items = item_prints.withColumnRenamed("context", "item_context")
+    hits = salted_lookup(prints, items, ["fingerprint", "width"], "inner")
     anchor = window - gram
     before, after = _agreeing(range(anchor - 1, -1, -1)), _agreeing(range(anchor, anchor + window))
     runs = hits.withColumns({"start": F.col("position") - before, "end": F.col("position") + after})
@@ -170,7 +171,7 @@ def benchmark_overlap(
     item_prints = _item_prints(items, window, gram)
     doc_prints = _document_prints(keyed_texts(docs, id_col, text_col), item_prints, window, gram)
     overlaps = scratch_table(_overlaps(_shared_runs(doc_prints, item_prints, window, gram)))
-    return lookup(doc_prints.drop("prints"), overlaps, ["row_key"]).selectExpr(
+    return salted_lookup(doc_prints.drop("prints"), overlaps, ["row_key"]).selectExpr(
         "doc_id",
         "n_words",
         "coalesce(n_hit, 0) AS n_hit",

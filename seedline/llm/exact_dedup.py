@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from seedline.llm.corpus import apply_verdicts, keyed_texts, numbered_table, whole_text
 from seedline.llm.digest_index import DigestIndex
-from seedline.llm.skew import attach_groups, broadcast_if_small
-from seedline.operators.joins import lookup
+from seedline.llm.skew import attach_groups, lookup_in_place, salted_lookup
 from seedline.session import scratch_table
 
 Digest = Callable[[Column], Column]
@@ -38,7 +37,7 @@ def exact_duplicates(
     texts = keyed_texts(docs, id_col, text_col).withColumn("digest", digest(F.col("text")))
     hits = DigestIndex.empty(docs.sparkSession).insert(texts).hits()
     rows = numbered_table(
-        lookup(texts, broadcast_if_small(hits.withColumn("hit", F.lit(True))), ["digest"]).selectExpr(
+        lookup_in_place(texts, hits.withColumn("hit", F.lit(True)), "digest").selectExpr(
             "doc_id", "row_key", "digest", "sha2(text, 256) AS text_sha256", "if(hit, text, NULL) AS content"
         )
     )
@@ -71,7 +70,8 @@ def drop_known(
     Null is the empty text. Copies within ``docs`` are left for ``drop_exact_duplicates``.
     """
     arrivals = keyed_texts(docs, id_col, text_col).withColumn("digest", digest(F.col("text")))
-    hits = broadcast_if_small(scratch_table(index.probe(arrivals)))
-    buckets = lookup(digests(corpus, text_col, digest), hits, ["digest"], "left_semi").distinct()
-    known = lookup(lookup(arrivals, hits, ["digest"], "left_semi"), buckets, ["digest", "text"], "left_semi")
+    hits = scratch_table(index.probe(arrivals))
+    buckets = lookup_in_place(digests(corpus, text_col, digest), hits, "digest", "left_semi").distinct()
+    suspects = scratch_table(lookup_in_place(arrivals, hits, "digest", "left_semi"))
+    known = salted_lookup(suspects, buckets, ["digest", "text"], "left_semi")
     return apply_verdicts(docs, known.select("row_key", F.lit(False).alias("kept")), id_col, text_col)

@@ -21,7 +21,7 @@ from seedline.llm.arrays import map_texts
 from seedline.llm.components import connected_components
 from seedline.llm.corpus import apply_verdicts, keyed_texts, numbered_table
 from seedline.llm.similarity import Similarity
-from seedline.llm.skew import attach_groups, broadcast_if_small
+from seedline.llm.skew import attach_groups, lookup_in_place
 from seedline.operators.joins import lookup
 from seedline.session import scratch_table
 
@@ -55,7 +55,7 @@ def _bucket_members(nodes: DataFrame, slice_texts: int) -> DataFrame:
 def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``text`` of each ``node`` among the members."""
     wanted = lookup(nodes.select("row_key", "node"), members.select("node").distinct(), ["node"], "left_semi")
-    found = lookup(texts, broadcast_if_small(scratch_table(wanted)), ["row_key"], "inner")
+    found = lookup_in_place(texts, scratch_table(wanted), "row_key", "inner")
     return scratch_table(found.select("node", "text").dropDuplicates(["node"]))
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seedline.operators.joins import lookup
+from seedline.operators.joins import HotKeys, lookup, stack
 from seedline.session import scratch_table
 from seedline.sources.tables import small_table
 
 # A table of keys is broadcast up to this many rows, which take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
+# A longer table is stood in for by a Bloom filter of this many 64-bit words. Filled with five million keys,
+# it stops about 19 in 20 of the rows that have no match.
+SIEVE_WORDS = 500_000
+
 # A larger group is dealt out in slices of about this many rows.
 SLICE_ROWS = 2_000
 
@@ -22,10 +26,41 @@ SLICED_GROUPS = 10_000
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it proves small, so that texts are joined in place."""
+    """Mark a stored table of narrow rows for broadcast if it proves small."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left", prefix: str = ""
+) -> DataFrame:
+    """``lookup`` for ``rows`` that are read from storage, with the keys that prove hot among them salted."""
+    keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    return HotKeys(rows, list(keys)).lookup(rows, table, keys, how, prefix)
+
+
+def _sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``table``, and those whose key is certainly not."""
+    word = F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {shift} & 63))" for shift in (46, 52, 58)))
+    sieve = scratch_table(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*sieve.columns), probed.where(~passes).drop(*sieve.columns)
+
+
+def lookup_in_place(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``lookup`` of wide rows, such as texts, in a stored table of narrow ones, moving as few as it can.
+
+    A table that proves small is broadcast. Of a larger one only a Bloom filter of fixed size is, and just
+    the rows that pass it are shuffled, with their hot keys salted.
+    """
+    if table.count() <= BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(table), [key], how)
+    likely, unmatched = _sift(rows, table, key)
+    joined = salted_lookup(likely, table, [key], how)
+    return stack([joined, unmatched]) if how in ("left", "left_anti") else joined
+
+
 def attach_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str, spread_by: str) -> DataFrame:
     """Add to each row the columns of its group; rows whose group is not in ``groups`` are left out.
 

@@ -29,10 +29,9 @@ from seedline.functions.text import quoted
 from seedline.llm.arrays import as_lists, chunks, map_texts, offsets_of, text_function
 from seedline.llm.corpus import plain_texts, whole_text
 from seedline.llm.label_model import LabelModel
-from seedline.llm.skew import broadcast_if_small
+from seedline.llm.skew import lookup_in_place
 from seedline.llm.toxicity_voters import LEANINGS, TERM_BITS, VOTERS, Panel, terms
 from seedline.llm.words import Words
-from seedline.operators.joins import lookup
 from seedline.session import scratch_table
 from seedline.sources.tables import small_table
 
@@ -150,10 +149,10 @@ def fit_toxicity_model(
     if labels is not None:
         label = F.avg((F.col(quoted(label_col)).cast("double") > 0).cast("int")).alias("label")
         known = labels.groupBy(F.col(quoted(id_col)).cast("string").alias("id")).agg(label)
-        known = broadcast_if_small(scratch_table(known.dropna()))
+        known = scratch_table(known.dropna())
 
-    panel = _learn_panel(lookup(texts, known, ["id"], "inner"), vocabulary_terms)
-    ballots = scratch_table(lookup(_vote(texts, panel), known, ["id"]).drop("id"))
+    panel = _learn_panel(lookup_in_place(texts, known, "id", "inner"), vocabulary_terms)
+    ballots = scratch_table(lookup_in_place(scratch_table(_vote(texts, panel)), known, "id").drop("id"))
     label_model, posteriors = _fit_label_model(ballots)
     if not (rows := ballots.count()):
         return ToxicityModel(panel, label_model, np.zeros(panel.feature_count), -math.inf)
