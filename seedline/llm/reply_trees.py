@@ -2,7 +2,8 @@
 
 Paths are found by pointer doubling. Each self-join takes every message twice as far towards its root
 and adds up the scores on the way, so a thread of depth d takes log d rounds, over ids and scores only.
-Texts are joined in at the end. No step groups a whole tree or a whole thread.
+Texts join at the end and are shuffled once, by tree. Only those of a very large tree are shuffled twice,
+so that no task gets the whole of it.
 """
 
 from __future__ import annotations
@@ -11,18 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.llm.chat_template import TURNS_PER_PART, format_conversations
-from seedline.llm.corpus import numbered_table
-from seedline.operators.joins import lookup, stack
+from seedline.llm.corpus import numbered_table, whole_text
+from seedline.llm.skew import salted_lookup
+from seedline.operators.joins import HotKeys, lookup, stack
 from seedline.operators.ranking import running_totals
 from seedline.session import scratch_table
 
 BRANCH = ["tree_id", "leaf_id", "rank", "score", "n_turns"]
 
 
-def _text_key(tree_col: str) -> Column:
-    """What stands in for a message's role and text while the paths are worked out."""
-    role, text = (F.sha2(F.coalesce(F.col(name).cast("string"), F.lit("")), 256) for name in ("role", "text"))
-    return F.unhex(F.sha2(F.concat_ws(":", role, text, F.col(tree_col).cast("string")), 256)).alias("text_key")
+def _text_key() -> Column:
+    """A message's role and 128 bits of its text's digest, which stand in for it while the paths are worked out."""
+    digest = F.substring(F.unhex(F.sha2(whole_text("text"), 256)), 1, 16)
+    return F.struct(whole_text("role").alias("role"), digest.alias("digest")).alias("text_key")
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def _nodes(links: DataFrame) -> DataFrame:
         "struct(tree_id, message_id AS parent_id) AS parent", "row_id AS up"
     )
     replies = nodes.selectExpr("*", "row_id AS node", "struct(tree_id, parent_id) AS parent")
-    return scratch_table(lookup(replies, parents, ["parent"]).drop("row_id", "parent", "parent_id"))
+    return scratch_table(salted_lookup(replies, parents, ["parent"]).drop("row_id", "parent", "parent_id"))
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -51,7 +53,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             return stack(rooted), jumps
         on_the_way = state.where("up IS NOT NULL")
         jumps.append(on_the_way.select("node", "up"))
-        doubled = lookup(on_the_way, stack([*rooted, on_the_way]), {"up": "node"}, "inner", "upper_")
+        doubled = salted_lookup(on_the_way, stack([*rooted, on_the_way]), {"up": "node"}, "inner", "upper_")
         sums = [f"{name} + upper_{name} AS {name}" for name in ("depth", "total", "scored")]
         state = scratch_table(doubled.selectExpr("node", "upper_up AS up", *sums))
 
@@ -77,9 +79,27 @@ def _best_paths(links: DataFrame, branches_per_tree: int) -> DataFrame:
     return scratch_table(lookup(paths, nodes.select("node", "text_key"), ["node"], "inner").drop("node"))
 
 
-def _format(paths: DataFrame, texts: DataFrame, turns_per_part: int) -> DataFrame:
-    turns = paths.join(texts.dropDuplicates(["text_key"]), "text_key")
-    return format_conversations(turns, BRANCH, turns_per_part)
+def _texts_by_tree(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each step its text, leaving the rows partitioned by tree, as formatting can use them."""
+    text_first = Window.partitionBy("tree_id", "text_key").orderBy(F.asc_nulls_first("turn"))
+    text = F.first("text").over(text_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return stack([paths, texts]).repartition("tree_id").withColumn("text", text).where("turn IS NOT NULL")
+
+
+def _texts_by_digest(paths: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each step its text without bringing a tree together."""
+    return salted_lookup(paths, texts.drop("tree_id").dropDuplicates(["text_key"]), ["text_key"], "inner")
+
+
+def _format(paths: DataFrame, messages: DataFrame, turns_per_part: int) -> DataFrame:
+    texts = messages.select("tree_id", _text_key(), whole_text("text").alias("text"))
+    large_trees = HotKeys(messages, ["tree_id"]).hashes
+    is_large = F.xxhash64("tree_id").isin(large_trees)
+    routes = [_texts_by_tree(paths.where(~is_large), texts.where(~is_large))]
+    if large_trees:
+        routes.append(_texts_by_digest(paths.where(is_large), texts.where(is_large)))
+    role = F.col("text_key.role")
+    return stack(format_conversations(turns.withColumn("role", role), BRANCH, turns_per_part) for turns in routes)
 
 
 def format_reply_trees(
@@ -101,10 +121,9 @@ def format_reply_trees(
         "message_id",
         F.col("parent_id").cast(messages.schema["message_id"].dataType),
         F.expr("nanvl(double(score), NULL) AS score"),
-        _text_key("tree_id"),
+        _text_key(),
     )
-    texts = messages.select(_text_key("tree_id"), "role", "text")
-    return _format(_best_paths(links, branches_per_tree), texts, turns_per_part)
+    return _format(_best_paths(links, branches_per_tree), messages, turns_per_part)
 
 
 def format_threads(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -113,9 +132,11 @@ def format_threads(conversations: DataFrame, turns_per_part: int = TURNS_PER_PAR
     Every row is a message, repeated ones too. Null turns come last, and equal turns are ordered by role
     and then by the digest of their text.
     """
-    steps = conversations.select("conv_id", "turn", "role", F.sha2("text", 256).alias("digest"), _text_key("conv_id"))
-    placed = running_totals(steps, ["conv_id"], [F.asc_nulls_last("turn"), "role", "digest"], {"place": F.lit(1)})
+    messages = conversations.selectExpr("conv_id AS tree_id", "turn", "role", "text")
+    # Stored, so that choosing the bounds of the ranges does not hash every text a second time.
+    steps = scratch_table(messages.select("tree_id", "turn", _text_key()))
+    placed = running_totals(steps, ["tree_id"], [F.asc_nulls_last("turn"), "text_key"], {"place": F.lit(1)})
     links = placed.selectExpr(
-        "conv_id AS tree_id", "place AS message_id", "nullif(place - 1, 0) AS parent_id", "0D AS score", "text_key"
+        "tree_id", "place AS message_id", "nullif(place - 1, 0) AS parent_id", "0D AS score", "text_key"
     )
-    return _format(_best_paths(links, 1), conversations.select(_text_key("conv_id"), "role", "text"), turns_per_part)
+    return _format(_best_paths(links, 1), messages, turns_per_part)

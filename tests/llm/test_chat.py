@@ -51,6 +51,14 @@ def test_orphans_cycles_repeats_and_nulls(spark):
     assert branches(spark, messages, 5) == expected
 
 
+def test_a_very_large_tree_is_spread_out_and_formatted_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr("seedline.operators.joins.HOT_ROWS", 500)
+    crowded = [(None, 0, None, "user", "ask", 0.0), *[(None, n, 0, "assistant", str(n), n / 2) for n in range(1, 3000)]]
+    plain = [(1, 0, None, "user", "ask", 0.0), (1, 1, 0, "assistant", "2999", 0.0)]
+    expected = {(None, 1): ["ask", "2999"], (None, 2): ["ask", "2998"], (1, 1): ["ask", "2999"]}
+    assert branches(spark, crowded + plain, 2) == expected
+
+
 def test_no_text_or_role_breaks_out_of_the_template(spark):
     draw = random.Random(0)
     parts = ["<|im_start|>", "<|im_end|>", "<", "|", "\\", "\n", "%0A", "%", "assistant", "😀"]
