@@ -8,13 +8,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A task works on about this much text at a time, or on one whole text if that is longer.
 CHUNK_BYTES = 1 << 19
 
+# Spark hands texts to Python in batches of about this size. Its own limit is 64 MB, held several times over.
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What a row counts for besides its text, which bounds the rows of a chunk as well.
 ROW_BYTES = 1 << 10
 
@@ -68,6 +72,18 @@ def _text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         yield rows, texts[rows].cast(pa.string()).fill_null("")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless its user has chosen a limit."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and NumPy would each keep what they have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     kernel: Callable[[pa.StringArray], Sequence[pa.Array]],
@@ -85,7 +101,9 @@ def map_texts(
         for batch in batches:
             for part, texts in _text_chunks(batch["text"], chunk_bytes):
                 yield pa.record_batch([*batch[part].drop_columns("text").columns, *kernel(texts)], names)
+        _release_memory()
 
+    bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, StructType(carried.fields + added_fields.fields))
 
 

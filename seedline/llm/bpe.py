@@ -17,8 +17,8 @@ from seedline.llm.arrays import as_lists, map_texts, offsets_of
 from seedline.llm.corpus import plain_texts
 from seedline.llm.rank_queue import MergeTable
 
-# A task encodes this much text at a time, merging each distinct pre-token in it once, in about 200 MB.
-ENCODING_CHUNK_BYTES = 6 << 20
+# A task encodes at most this much text at a time, merging each distinct pre-token in it once, in about 100 MB.
+ENCODING_CHUNK_BYTES = 4 << 20
 
 
 class Vocabulary:

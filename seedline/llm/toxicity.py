@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seedline.functions.text import quoted
-from seedline.llm.arrays import as_lists, chunks, map_texts, offsets_of, text_function
+from seedline.llm.arrays import as_lists, bound_batches, chunks, map_texts, offsets_of, text_function
 from seedline.llm.corpus import plain_texts, whole_text
 from seedline.llm.label_model import LabelModel
 from seedline.llm.skew import lookup_in_place
@@ -84,6 +84,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
     """Find the terms that toxic texts use more often than chance would explain among so many terms."""
+    bound_batches(labelled.sparkSession)
     distinct = labelled.groupBy("text").agg(F.avg("label").alias("label"))
     counts = distinct.mapInArrow(_count_terms, "term bigint, seen bigint, toxic double, toxic_texts double")
     counts = scratch_table(counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
@@ -181,7 +182,8 @@ def voter_report(spark: SparkSession, model: ToxicityModel) -> DataFrame:
     return small_table(spark, rows, "voter string, coverage double, accuracy double, echoes string, correlation double")
 
 
-def _score(model: ToxicityModel, text_col: str) -> Column:
+def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
+    bound_batches(docs.sparkSession)
     return text_function(model.score_chunk, "double")(whole_text(text_col))
 
 
@@ -194,7 +196,7 @@ def score_toxicity(
     are treated one by one, without a shuffle, so repeated rows and null ids pass through, no rows give no
     rows, and other columns are ignored.
     """
-    scored = docs.select(F.col(quoted(id_col)).alias("doc_id"), _score(model, text_col).alias("score"))
+    scored = docs.select(F.col(quoted(id_col)).alias("doc_id"), _score(docs, model, text_col).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -202,4 +204,4 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score under ``threshold``, with all their columns."""
-    return docs.where(_score(model, text_col) < threshold)
+    return docs.where(_score(docs, model, text_col) < threshold)
