@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import os
 import shutil
 import tempfile
 import uuid
@@ -35,10 +36,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Local sockets spare each Python task the delays of TCP, which dominate the short jobs of iterative training.
+# Their paths may have only about 100 characters, which the working folders of a cluster often exceed.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("seedline").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = SINGLE_MACHINE_SETTINGS if (master or "").startswith("local") and os.name == "posix" else {}
+    builder = SparkSession.builder.appName("seedline").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
