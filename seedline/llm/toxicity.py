@@ -6,8 +6,8 @@
    voters are and how they depend on each other.
 4. Logistic regression learns that model's posterior labels from all training texts, and gives the scores.
 
-Nothing is sampled. The only results that are collected are a bounded vocabulary, the counts of the vote
-patterns, whose number the voters bound, and the classifier's weights.
+Nothing is sampled. The only results that are collected are the hashes of the learned terms, the counts of
+the vote patterns, whose number the voters bound, and the classifier's weights, whose number is bounded too.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from seedline.functions.text import quoted
 from seedline.llm.arrays import as_lists, bound_batches, chunks, map_texts, offsets_of, text_function
 from seedline.llm.corpus import plain_texts, whole_text
 from seedline.llm.label_model import LabelModel
+from seedline.llm.near_dedup import near_duplicates
 from seedline.llm.skew import lookup_in_place
 from seedline.llm.toxicity_voters import LEANINGS, TERM_BITS, VOTERS, Panel, terms
 from seedline.llm.words import Words
@@ -37,7 +38,7 @@ from seedline.sources.tables import small_table
 
 THRESHOLD = 0.3
 
-# The classifier weighs at most this many learned terms: those that labels tie most firmly to toxicity.
+# This many learned terms, those that labels tie most firmly to toxicity, have features of their own. The rest share.
 VOCABULARY_TERMS = 8192
 
 # A term joins a learned lexicon if at least this share of its occurrences is in toxic texts.
@@ -46,6 +47,7 @@ LEXICON_PRECISION = 0.9
 # One text vouches for a term this many times at most.
 _MOST_OCCURRENCES = 3
 
+_TALLIES = ("seen", "toxic", "toxic_texts")
 _COUNTING_CHUNK_BYTES = 2 << 20
 _CLASSIFIER_ITERATIONS = 40
 
@@ -77,17 +79,33 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses, occurrences = np.unique(uses, return_counts=True)
             term, text = np.divmod(uses, 1 << 63 - TERM_BITS)
             seen, label = np.minimum(occurrences, _MOST_OCCURRENCES), batch["label"][rows].to_numpy()[text]
-            firsts = np.flatnonzero(np.diff(term, prepend=-1))
-            sums = [np.add.reduceat(values, firsts) for values in (seen, seen * label, label)]
-            yield pa.record_batch([term[firsts], *sums], ["term", "seen", "toxic", "toxic_texts"])
+            group = batch["class_id"][rows].to_numpy()[text]
+            firsts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(group, prepend=0))
+            sums = [np.add.reduceat(values, firsts) for values in (np.ones_like(seen), seen, seen * label, label)]
+            yield pa.record_batch([group[firsts], term[firsts], *sums], ["class_id", "term", "texts", *_TALLIES])
+
+
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """The tallies of each ``term``. A class of near copies adds the mean of its distinct texts that use the term."""
+    bound_batches(labelled.sparkSession)
+    # Unrelated texts may share an id, so classes are named after digests.
+    texts = labelled.select(F.sha2("text", 256).alias("digest"), "text", "label")
+    classes = near_duplicates(texts, "digest").where("class_size > 1")
+    classes = scratch_table(classes.selectExpr("doc_id AS digest", "xxhash64(class_id) AS class_id").distinct())
+    singles = lookup_in_place(texts, classes, "digest", "left_anti").selectExpr("0L AS class_id", "text", "label")
+    copies = lookup_in_place(texts, classes, "digest", "inner")
+    copies = copies.groupBy("class_id", "text").agg(F.avg("label").alias("label"))
+
+    schema = "class_id bigint, term bigint, texts bigint, seen bigint, toxic double, toxic_texts double"
+    means = [(F.sum(name) / F.sum("texts")).alias(name) for name in _TALLIES]
+    counts = copies.mapInArrow(_count_terms, schema).groupBy("class_id", "term").agg(*means)
+    counts = counts.unionByName(singles.mapInArrow(_count_terms, schema).drop("texts"))
+    return scratch_table(counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _TALLIES]))
 
 
 def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
     """Find the terms that toxic texts use more often than chance would explain among so many terms."""
-    bound_batches(labelled.sparkSession)
-    distinct = labelled.groupBy("text").agg(F.avg("label").alias("label"))
-    counts = distinct.mapInArrow(_count_terms, "term bigint, seen bigint, toxic double, toxic_texts double")
-    counts = scratch_table(counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
+    counts = _term_counts(labelled)
     term_count, usual = counts.selectExpr("count_if(seen > 2)", "try_divide(sum(toxic), sum(seen))").first()
     if not term_count or not 0 < usual < 1:
         return Panel(np.empty(0, np.int64), np.empty(0, np.int64))
@@ -98,9 +116,9 @@ def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
     by_chance = math.log(term_count)
     listed = (share >= LEXICON_PRECISION) & (evidence >= by_chance)
     telling = counts.where((share > usual) & (F.col("toxic_texts") >= 2) & (evidence >= by_chance / 2))
-    chosen = telling.orderBy(evidence.desc(), "term").limit(vocabulary_terms).select("term", listed.alias("listed"))
-    chosen = chosen.toArrow()
-    return Panel(chosen["term"].to_numpy(), chosen["term"].filter(chosen["listed"]).to_numpy())
+    chosen = telling.select("term", listed.alias("listed"), evidence.alias("evidence")).toArrow()
+    chosen = chosen.sort_by([("evidence", "descending"), ("term", "ascending")])
+    return Panel(chosen["term"].to_numpy(), chosen["term"].filter(chosen["listed"]).to_numpy(), vocabulary_terms)
 
 
 def _vote(texts: DataFrame, panel: Panel) -> DataFrame:
@@ -142,8 +160,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from all ``docs``. ``labels`` may give some of their ids a 0 or 1, which is then their posterior too.
 
-    Null labels and labels of other ids are ignored, and an id with several gets their mean. Copies of a
-    text count once towards the lexicons. Without any documents, the model scores every text 0.
+    Null labels and labels of other ids are ignored, and an id with several gets their mean. A class of
+    exact or near copies vouches once for each term that any of them uses. Every term with enough evidence
+    is kept: the strongest ``vocabulary_terms`` have features of their own, and the others are hashed into
+    shared ones. Without any documents, the model scores every text 0.
     """
     texts = plain_texts(docs, id_col, text_col).selectExpr("string(doc_id) AS id", "text")
     known = small_table(docs.sparkSession, [], "id string, label double")

@@ -42,6 +42,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # A term is a hash of this many bits, whose lowest is set for a stem.
 TERM_BITS = 48
 
+# The terms without features of their own are hashed into this many slots.
+SHARED_SLOTS = 1 << 15
+
 # A term's density is its occurrences per this many words, in a text padded by as many.
 _DENSITY_WORDS = 100
 
@@ -68,18 +71,24 @@ class Reading(NamedTuple):
 class Panel:
     """All voters, with the terms that labels marked as ``telling`` and, among those, as ``listed`` for a lexicon.
 
-    The features are each vote, the hits of each lexicon, and the count and the density of each term.
+    The features are each vote, the hits of each lexicon, and the summed counts and densities of the terms in each
+    slot. The seed words and the first ``own_slots`` telling terms, by default all, have a slot each; the others
+    share ``SHARED_SLOTS``. Votes and hits go by the term itself, so sharing a slot does not affect them.
     """
 
-    def __init__(self, telling: np.ndarray, listed: np.ndarray):
+    def __init__(self, telling: np.ndarray, listed: np.ndarray, own_slots: int | None = None):
         lexicon_of_seed, seeds = next(terms(Words(pa.array(SEED_LEXICONS.values()))))
         self._terms = np.union1d(seeds, telling)
-        self._membership = np.zeros((len(self._terms), len(LEXICONS)))
+        self._membership = np.zeros((len(self._terms), len(LEXICONS)), np.int8)
         self._membership[self._terms.searchsorted(seeds), lexicon_of_seed] = 1
         self._membership[self._terms.searchsorted(listed), len(SEED_LEXICONS) + (listed & 1)] = 1
         self._sieve = np.zeros(_SIEVE_CELLS, bool)
         self._sieve[self._terms & (_SIEVE_CELLS - 1)] = True
-        self.feature_count = len(VOTERS) + len(LEXICONS) + 2 * len(self._terms)
+        alone = np.isin(self._terms, np.union1d(seeds, telling[:own_slots]))
+        slot_keys = np.where(alone, self._terms, -1 - self._terms % SHARED_SLOTS)
+        used_keys, self._slots = np.unique(slot_keys, return_inverse=True)
+        self._slot_count = len(used_keys)
+        self.feature_count = len(VOTERS) + len(LEXICONS) + 2 * self._slot_count
 
     def read(self, texts: pa.StringArray) -> Reading:
         """Let every voter read the whole of each text."""
@@ -96,9 +105,12 @@ class Panel:
         summary = np.hstack([votes, np.log1p(hits)])
         summary_text, summary_feature = summary.nonzero()
         density = occurrences * _DENSITY_WORDS / (words.counts[text] + _DENSITY_WORDS)
+        pairs, pair = np.unique(text * self._slot_count + self._slots[term], return_inverse=True)
+        sums = [np.bincount(pair, values) for values in (np.minimum(occurrences, 3) / 3, np.minimum(density, 3))]
+        text, slot = np.divmod(pairs, self._slot_count)
         text = np.concatenate([summary_text, text, text])
-        feature = np.concatenate([summary_feature, summary.shape[1] + 2 * term, summary.shape[1] + 2 * term + 1])
-        value = np.concatenate([summary[summary != 0], np.minimum(occurrences, 3) / 3, np.minimum(density, 3)])
+        feature = np.concatenate([summary_feature, summary.shape[1] + 2 * slot, summary.shape[1] + 2 * slot + 1])
+        value = np.concatenate([summary[summary != 0], *sums])
         order = np.lexsort((feature, text))
         return Reading(votes, text[order], feature[order], value[order])
 

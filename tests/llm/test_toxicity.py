@@ -1,5 +1,8 @@
 """The label model on simulated voters, and toxicity scores. The abusive texts are made up for the tests."""
 
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,14 +11,26 @@ import pytest
 from seedline.llm import jobs
 from seedline.llm.label_model import LabelModel
 from seedline.llm.toxicity import fit_toxicity_model, score_toxicity, voter_report
-from seedline.llm.toxicity_voters import VOTERS, Panel
+from seedline.llm.toxicity_voters import LEXICONS, VOTERS, Panel, terms
+from seedline.llm.words import Words
 from seedline.sources.tables import small_table
 from tests.helpers import roc_area, shared_data
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, shared_table
+from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, edited, prose, shared_table
 
 ABUSE = ["you are an idiot, a pathetic loser", "shut up, stupid moron", "worthless trash, I will hurt you, scum"]
 
 
+def rare_words(seed, count):
+    draw = random.Random(seed)
+    return ["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def fit_labelled(spark, toxic, clean):
+    rows = list(enumerate([*toxic, *clean]))
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n, _ in rows], "doc_id int, toxic int")
+    return fit_toxicity_model(documents(spark, rows), labels)
+
+
 def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
@@ -63,6 +78,43 @@ def test_labels_teach_stems_that_no_lexicon_lists(spark):
     assert [row.predicted for row in score_toxicity(documents(spark, unseen), model).collect()] == [1, 0, 0, 0]
 
 
+def test_every_telling_term_votes_and_is_weighed_however_many_there_are(spark):
+    # With their stems, these words are about 12,500 terms.
+    words = rare_words(0, 2500)
+    toxic = [" ".join(random.Random(n).sample(words, len(words))) for n in range(12)]
+    model = fit_labelled(spark, toxic, [prose(n, 600) for n in range(200)])
+    reading = model.panel.read(pa.array(words))
+    assert reading.votes[:, [VOTERS.index("learned_words"), VOTERS.index("learned_stems")]].all()
+    weighed = (reading.feature >= len(VOTERS) + len(LEXICONS)) & (model.coefficients[reading.feature] > 0)
+    assert len(set(reading.text[weighed])) == len(words)
+
+
+def test_shared_slots_bound_the_features_and_lose_no_vote_or_count():
+    words = rare_words(1, 60_000)
+    texts = pa.array([" ".join(words), "", f"idiot {words[-1]}", " ".join(rare_words(2, 1000))])
+    _, telling = next(terms(Words(pa.array(words))))
+    apart, sharing = Panel(telling, telling), Panel(telling, telling, 100)
+    assert sharing.feature_count < 66_000 < apart.feature_count
+    expected, found = apart.read(texts), sharing.read(texts)
+    assert np.array_equal(found.votes, expected.votes)
+    assert np.bincount(found.text, found.value) == pytest.approx(np.bincount(expected.text, expected.value))
+    assert (np.diff(found.feature[found.text == 0]) > 0).all() and found.feature.max() < sharing.feature_count
+
+
+def test_near_copies_vouch_once_for_each_term_that_any_of_them_uses(spark):
+    ordinary = rare_words(3, 300)
+    reposts = [edited(" ".join([*ordinary, "grzub"]), n) for n in range(40)]
+    # In each of these classes, one text alone has the abusive word.
+    defaced = [f"{prose(n, 200)} plonx" for n in range(12)]
+    intact = [edited(prose(n, 200), place) for n in range(12) for place in range(9)]
+    toxic = [*reposts, *defaced, *(f"{prose(n, 40)} grzub" for n in range(20, 40))]
+    model = fit_labelled(spark, toxic, [*intact, *(prose(n, 100) for n in range(100, 400))])
+    unseen = pa.array([" ".join(reversed(ordinary)), f"{prose(500, 40)} grzub", f"{prose(501, 200)} plonx"])
+    assert list(model.panel.read(unseen).votes[:, VOTERS.index("learned_words")]) == [0, 1, 1]
+    scores = score_toxicity(documents(spark, list(enumerate(unseen.to_pylist()))), model)
+    assert [row.predicted for row in scores.collect()] == [0, 1, 1]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["only clean", "none"])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
