@@ -204,6 +204,11 @@ def network_pass_sweep(
     )
 
 
+def full_pass_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether long training pays: both networks after 128, 256 and 512 passes."""
+    return network_pass_sweep(spark, data_dir, output_dir, BUDGETS)
+
+
 def short_pass_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How few passes will do: both networks after 1, 4 and 16, for tables on which a pass is costly."""
     return network_pass_sweep(spark, data_dir, output_dir, SHORT_BUDGETS)
