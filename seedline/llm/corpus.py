@@ -14,6 +14,9 @@ from seedline.llm.skew import lookup_in_place
 from seedline.session import scratch_table
 from seedline.sources.tables import table_path
 
+# Space, tab, line feed, vertical tab, form feed and carriage return.
+WHITESPACE = " \t\n\v\f\r"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table with all the columns that its files have."""
@@ -30,6 +33,11 @@ def whole_text(text_col: str) -> Column:
     return F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
 
 
+def spaced_words(text: Column | str) -> Column:
+    """The runs of characters other than ``WHITESPACE``."""
+    return F.regexp_extract_all(text, F.lit(f"[^{WHITESPACE}]+"), 0)
+
+
 def _row_key(id_col: str, text_col: str) -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(whole_text(text_col))), F.col(quoted(id_col))).alias("row_key")
 

@@ -1,8 +1,8 @@
 """Jobs that apply each corpus operator to a whole input table.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``labels``
-(doc_id, toxic) and ``conversations`` (conv_id, turn, role, text). Bulky results are reported as SHA-256
-digests, so that runs can be compared without keeping their output.
+(doc_id, quality, toxic) and ``conversations`` (conv_id, turn, role, text). Bulky results are reported as
+SHA-256 digests, so that runs can be compared without keeping their output.
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from seedline.llm import (
     bpe,
     chat_template,
+    conversation_repair,
     decontamination,
     exact_dedup,
+    filter_audit,
     language_id,
     licenses,
+    mixing,
     near_dedup,
     pseudonyms,
     reply_trees,
@@ -32,6 +35,9 @@ logger = logging.getLogger(__name__)
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The weights of a mix, dealt round and round to the sources in order of their names.
+MIX_WEIGHTS = (5, 2, 1)
+
 # The session setting that holds the key of the pseudonyms. Spark hides settings with 'secret' in their name.
 PSEUDONYM_KEY_SETTING = "spark.seedline.pseudonyms.secret"
 TRIAL_KEY = "public key for trial runs"
@@ -149,3 +155,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs.where(~is_held_out()), labels))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source in every order, and how many labelled documents go."""
+    return filter_audit.audit_filters(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's turns after the cheapest edits that make its roles alternate, with those edits."""
+    repairs = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+    return repairs.select("conv_id", "piece", "edits", "cost", "repaired")
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with the structure of each conversation, and what repairing it costs."""
+    repairs = conversation_repair.repair_conversations(read_table(spark, data_dir, "conversations"))
+    return conversation_repair.repair_report(repairs)
+
+
+def source_mix(
+    spark: SparkSession, data_dir: str, weights: mixing.Weights = MIX_WEIGHTS, volume: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """How many words of each document a mix of the sources takes, repeats counted, beside its source's target."""
+    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.Recipe(weights, volume, seed=seed))
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source")
+
+
+def mixed_documents(
+    spark: SparkSession, data_dir: str, weights: mixing.Weights = MIX_WEIGHTS, volume: float = 1.0, seed: int = 0
+) -> DataFrame:
+    """The documents of that mix, each as often as it is taken."""
+    return mixing.mix_documents(read_table(spark, data_dir, "documents"), mixing.Recipe(weights, volume, seed=seed))

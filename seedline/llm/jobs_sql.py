@@ -1,5 +1,6 @@
 """DuckDB statements that restate corpus jobs in the plainest way, for the tests to compare them with."""
 
+from itertools import permutations
 from string import ascii_lowercase, ascii_uppercase
 
 EXACT_DUPLICATES = """
@@ -36,3 +37,53 @@ SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, words_hit IS NOT NULL AS contaminated
 FROM docs LEFT JOIN hits USING (doc)
 """
+
+FORMATTING_AUDIT = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, sha256(text)) AS transcript,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, sha256(text)) AS loss_text
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(loss_text) AS loss_chars,
+       sha256(loss_text) AS loss_sha256,
+       length(transcript) + len(regexp_extract_all(transcript, '<\\*\|'))
+           + n_turns * length('<|im_start|><|im_end|>') AS formatted_chars
+FROM joined
+"""
+
+_SPACED_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
+FILTER_INTERACTIONS = f"""
+WITH docs AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body, {_SPACED_WORDS} AS words FROM documents
+), judged AS MATERIALIZED (
+    SELECT part,
+           list_filter([
+               if(len(words) < 50, 'A', NULL),
+               if(100 * list_unique(words) < 65 * len(words), 'B', NULL),
+               if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', NULL),
+               if(regexp_matches(body, '[#$%&*|]'), 'D', NULL),
+               if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', NULL)
+           ], lambda letter: letter IS NOT NULL) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM docs
+), fates AS (
+    SELECT *, filter_order[step] AS letter, list_contains(failed, letter) AS fails,
+           list_has_any(failed, string_split(filter_order, '')[1 : step - 1]) AS gone
+    FROM judged, unnest({["".join(order) for order in permutations("ABCDE")]}) orders(filter_order),
+         unnest([1, 2, 3, 4, 5]) steps(step)
+)
+SELECT part, filter_order, step,
+       count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed,
+       count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (failed = [letter]) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND good) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM fates GROUP BY part, filter_order, step, letter
+"""
