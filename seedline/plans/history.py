@@ -15,6 +15,7 @@ from seedline.sources.store import store
 from seedline.sources.tables import load_table
 
 HISTORY_TABLE = "history_features"
+BY_YEAR = ("year",)
 
 
 def history_features(spark: SparkSession, data_dir: str, ties: Ties = "winner") -> DataFrame:
@@ -23,8 +24,8 @@ def history_features(spark: SparkSession, data_dir: str, ties: Ties = "winner")
 
 
 def store_history_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored table of history features and return it as read back."""
-    return store(history_features(spark, data_dir), output_folder(spark, output_dir), HISTORY_TABLE)
+    """Replace the stored table of history features, which is laid out by year, and return it as read back."""
+    return store(history_features(spark, data_dir), output_folder(spark, output_dir), HISTORY_TABLE, BY_YEAR)
 
 
 def seed_frequency_by_round(

@@ -20,10 +20,10 @@ from seedline.operators.joins import lookup
 from seedline.operators.matchups import build_matchups, entrants
 from seedline.operators.profiles import table_shapes
 from seedline.operators.seasons import BOX_FEATURES, TEAM_SEASON, season_box_stats, season_records
-from seedline.plans.history import HISTORY_TABLE
+from seedline.plans.history import BY_YEAR, HISTORY_TABLE
 from seedline.session import in_parallel, materialize, output_folder, scratch_table
 from seedline.sources.schemas import GAME_COLUMNS
-from seedline.sources.store import DELETED, StoredTable, store
+from seedline.sources.store import BY_SEASON, DELETED, StoredTable, store
 from seedline.sources.tables import input_fingerprint, load_table, load_tables, require_columns
 
 _RESULT_COLUMNS = ("season", "w_team_id", "w_score", "l_team_id", "l_score")
@@ -57,7 +57,11 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, output_dir)
     summary = StoredTable(spark, f"{folder}/rebuild_summary")
     run = f"after-{summary.version()}-{input_fingerprint(spark, data_dir, REBUILD_INPUTS)}"
-    tables = {job: StoredTable(spark, f"{folder}/{name}") for job, name in DERIVED_TABLES.items()}
+    layouts = {HISTORY_TABLE: BY_YEAR, "seed_frequencies": ()}
+    tables = {
+        job: StoredTable(spark, f"{folder}/{name}", partition_by=layouts.get(name, BY_SEASON))
+        for job, name in DERIVED_TABLES.items()
+    }
     games, box_scores, tourney_games, seedings, history = load_tables(spark, data_dir, *REBUILD_INPUTS)
     features = history_features(history)
 
@@ -80,7 +84,7 @@ def rebuild_derived_tables(spark: SparkSession, data_dir: str, output_dir: str |
 
 def corrected_games(spark: SparkSession, folder: str) -> StoredTable:
     """The stored regular-season games that corrections are merged into."""
-    return StoredTable(spark, f"{folder}/corrected_games", GAME_KEY)
+    return StoredTable(spark, f"{folder}/corrected_games", GAME_KEY, partition_by=BY_SEASON)
 
 
 def _ledger(spark: SparkSession, folder: str) -> StoredTable:
@@ -128,7 +132,7 @@ def refresh_season_records(spark: SparkSession, data_dir: str, output_dir: str |
     whichever job merged it. All records are computed only when the game log is new or has changed.
     """
     folder, games = output_folder(spark, output_dir), load_table(spark, data_dir, "regular_games")
-    records = StoredTable(spark, f"{folder}/corrected_records", TEAM_SEASON)
+    records = StoredTable(spark, f"{folder}/corrected_records", TEAM_SEASON, partition_by=BY_SEASON)
     reflected = StoredTable(spark, f"{folder}/reflected_corrections", GAME_KEY)
     version, log_tag = [*GAME_KEY, "correction_id"], input_fingerprint(spark, data_dir, ["regular_games"])
     merge_game_corrections(spark, data_dir, folder)

@@ -26,7 +26,7 @@ from seedline.plans.seasons import season_box_stats, season_records, team_outcom
 from seedline.session import output_folder
 from seedline.sources.deliveries import RESULTS
 from seedline.sources.schemas import GAME_COLUMNS
-from seedline.sources.store import store
+from seedline.sources.store import BY_SEASON, store
 from seedline.sources.tables import load_table, load_tables
 
 
@@ -78,8 +78,8 @@ def records_by_both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_season_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored table ``season_records`` alone, and return it as read back."""
-    return store(season_records(spark, data_dir), output_folder(spark, output_dir), "season_records")
+    """Replace the stored table ``season_records``, which is laid out by season, and return it as read back."""
+    return store(season_records(spark, data_dir), output_folder(spark, output_dir), "season_records", BY_SEASON)
 
 
 def seeded_teams(spark: SparkSession, data_dir: str) -> DataFrame:

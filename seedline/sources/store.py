@@ -1,24 +1,29 @@
 """Parquet tables that readers see whole or not at all.
 
-Every write goes to a new numbered folder inside the table and counts only once Spark has marked it
-with ``_SUCCESS``. Nothing is changed in place or removed, so a stopped job leaves the earlier
-contents readable and a job may read the table that it is replacing. A table has one writer at a time.
+Every write goes to a new folder inside the table and counts only once a numbered manifest names it. A
+manifest describes one whole version, so opening a table reads one small file however long its past is.
+Nothing is changed in place or removed, so a stopped job leaves the earlier contents readable and a job may
+read the table that it is replacing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from seedline.operators.joins import exclude, lookup
+from seedline.functions.text import quoted
+from seedline.operators.joins import exclude, lookup, stack
 from seedline.session import in_parallel
+from seedline.sources.files import Folder
 from seedline.sources.tables import escape_glob
 
 logger = logging.getLogger(__name__)
@@ -26,58 +31,89 @@ logger = logging.getLogger(__name__)
 # Rows of an upsert with this column set remove their key instead of giving it new values.
 DELETED = "_deleted"
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|append|upsert)(?:-([\w.-]+))?")
+BY_SEASON = ("season",)
+
+_FOLDER_NAME = re.compile(r"(\d+)-(?:snapshot|append|upsert)(?:-\d+)?")
 _TAG = re.compile(r"[\w-]+")
 
 
 class _Write(NamedTuple):
-    number: int
+    """One folder of a version. An append's ``tier`` says how often its rows have been merged."""
+
+    folder: str
     kind: str
-    tag: str | None
-    path: str
+    tags: list[str]
+    tier: int
+    partition_by: list[str]
+    schema: dict
 
-    @property
-    def tags(self) -> list[str]:
-        """A folded snapshot has two: that of the contents it started from, and that of its last upsert."""
-        return (self.tag or "").split(".")
+
+def _manifest(version: int) -> str:
+    return f"_manifest-{version:08d}.json"
 
 
 class StoredTable:
     """A table in the folder ``path``; ``key`` names the columns that upserts match on.
 
+    Snapshots are laid out by the integer columns ``partition_by``, so that a filter on them opens only the
+    matching files. Readers need to know neither those nor the key.
+
     Each write takes an optional ``tag``. A write whose tag is already in the table is skipped, which
-    makes it safe to repeat a micro-batch or a step of a restarted job. Every so many upserts are folded
-    into a new snapshot, to keep reading cheap.
+    makes it safe to repeat a micro-batch or a step of a restarted job. To keep reading cheap, every
+    ``writes_per_fold`` upserts are folded into a new snapshot, and as many appends into a larger one.
+    A fold remembers the tags of its snapshot and of its last write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), upserts_per_snapshot: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        writes_per_fold: int = 32,
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.key = list(key)
-        self.upserts_per_snapshot = upserts_per_snapshot
-        self._schemas: dict[str, StructType] = {}
+        self.writes_per_fold = max(writes_per_fold, 2)
+        self.partition_by = list(partition_by)
+        self._files = Folder(spark, self.path)
+        self._known_version = 0
+        self._last_opened: tuple[int, list[_Write]] = (0, [])
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self.version() > 0
 
     def has(self, tag: str) -> bool:
         """Whether a finished write with this tag is part of the current contents."""
-        return any(tag in write.tags for write in self._current())
+        return any(tag in write.tags for write in self._writes(self.version()))
 
     def version(self) -> int:
-        """The number of the last finished write; 0 before the first."""
-        return max((write.number for write in self._writes()), default=0)
+        """The number of finished writes. Manifests are numbered without gaps, so a few probes find the last."""
+        version, step = self._known_version, 1
+        while self._files.has(_manifest(version + step)):
+            version, step = version + step, step * 2
+        while step := step // 2:
+            version += step * self._files.has(_manifest(version + step))
+        self._known_version = version
+        return version
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
         """Make ``rows`` the whole contents."""
-        return self._write(rows, "snapshot", tag)
+        self._write(rows, "snapshot", tag)
+        return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
         """Add ``rows`` to a table that has no key."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so rows must be upserted.")
-        return self._write(rows, "append", tag)
+        self._write(rows, "append", tag)
+        for tier in count():
+            peers = [write for write in self._writes(self.version()) if (write.kind, write.tier) == ("append", tier)]
+            if len(peers) < self.writes_per_fold:
+                return self
+            self._write_folder(self._scan(peers).hint("rebalance"), "append", peers[-1].tags, peers)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
         """Replace all stored rows of each key in ``rows``, which holds a key at most once.
@@ -87,37 +123,36 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts.")
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        # The key is kept in the schema, so that readers need not know it.
         self._write(changes.withMetadata(DELETED, {"key": self.key}), "upsert", tag)
-        if len(current := self._current()) > self.upserts_per_snapshot:
-            self._write_folder(self.read(), "snapshot", f"{current[0].tags[0]}.{current[-1].tags[-1]}".rstrip("."))
+        if len(current := self._writes(self.version())) > self.writes_per_fold:
+            self._write_folder(self.read(), "snapshot", current[0].tags[:1] + current[-1].tags)
         return self
 
-    def read(self) -> DataFrame:
-        """The current contents: the last snapshot with the later writes applied."""
-        current = self._current()
-        if not current:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current contents, or those of an earlier ``version`` whose folders are still there."""
+        writes = self._writes(self.version() if version is None else version)
+        if not writes:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        upserts = [write for write in current if write.kind == "upsert"]
-        plain = [write for write in current if write.kind != "upsert"]
+        snapshot, appends, upserts = (
+            [write for write in writes if write.kind == kind] for kind in ("snapshot", "append", "upsert")
+        )
+        plain = [self._scan(alike) for alike in (snapshot, appends) if alike]
         if not upserts:
-            return self._scan(plain)
-        key = self._scan(upserts[-1:]).schema[DELETED].metadata["key"]
+            return stack(plain)
+        key = StructType.fromJson(upserts[-1].schema)[DELETED].metadata["key"]
         changes = self._latest_changes(upserts, key)
-        changed = changes.where(~F.col(DELETED)).drop(DELETED)
-        if not plain:
-            return changed
-        return exclude(self._scan(plain), changes, key).unionByName(changed)
+        return stack([*(exclude(rows, changes, key) for rows in plain), changes.where(~F.col(DELETED)).drop(DELETED)])
 
     def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that share a key with ``rows``. For a small batch, the table is scanned but not shuffled."""
         return lookup(self.read(), rows.select(*on).distinct(), on, "left_semi")
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will open, for the owner's retention policy to clear."""
-        current, version = self._current(), self.version()
-        attempts = self._writes(finished_only=False)
-        return [write.path for write in attempts if write.number < version and write not in current]
+        """Folders that no new reader will open, for the owner's retention policy to clear. Manifests must stay."""
+        version = self.version()
+        in_use = {write.folder for write in self._writes(version)}
+        folders = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names() if version else []))
+        return [f"{self.path}/{name[0]}" for name in folders if int(name[1]) <= version and name[0] not in in_use]
 
     def _latest_changes(self, upserts: Sequence[_Write], key: Sequence[str]) -> DataFrame:
         changes = self._scan(upserts)
@@ -129,46 +164,46 @@ class StoredTable:
         return latest.select(*key, "_values.*").select(*changes.columns)
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        known = self._schemas.get(writes[-1].path)
-        reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(*[escape_glob(write.path) for write in writes])
+        schema = StructType.fromJson(writes[-1].schema)
+        rows = self.spark.read.schema(schema).parquet(*[escape_glob(f"{self.path}/{write.folder}") for write in writes])
+        return rows.selectExpr(*map(quoted, schema.names)) if writes[-1].partition_by else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> StoredTable:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
         if tag is not None and not _TAG.fullmatch(tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
         if tag is None or not self.has(tag):
-            self._write_folder(rows, kind, tag)
-        return self
-
-    def _write_folder(self, rows: DataFrame, kind: str, tag: str | None) -> None:
-        number = 1 + max((write.number for write in self._writes(finished_only=False)), default=0)
-        path = f"{self.path}/{number:08d}-{kind}" + (f"-{tag}" if tag else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        self._schemas = {path: rows.schema}
-        logger.info("Stored %s", path)
-
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
-        start = max((write.number for write in writes if write.kind == "snapshot"), default=0)
-        return [write for write in writes if write.number >= start]
-
-    def _writes(self, finished_only: bool = True) -> list[_Write]:
-        pattern = escape_glob(self.path) + ("/*/_SUCCESS" if finished_only else "/*")
-        names = [path.split("/")[-2 if finished_only else -1] for path in _glob(self.spark, pattern)]
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
-        return sorted(_Write(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches)
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Matching paths, on whichever file system the session is set up for."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
-
-
-def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
+            self._write_folder(rows, kind, [tag] if tag else [])
+
+    def _write_folder(self, rows: DataFrame, kind: str, tags: list[str], merged: Sequence[_Write] = ()) -> None:
+        """Write ``rows`` and publish the next version, in which they stand for the ``merged`` writes."""
+        version = self.version()
+        kept = [] if kind == "snapshot" else [write for write in self._writes(version) if write not in merged]
+        partition_by = self.partition_by if kind == "snapshot" else []
+        if not all(isinstance(rows.schema[name].dataType, IntegralType) for name in partition_by):
+            raise ValueError("Only integer columns can partition a table: folder names turn empty texts into nulls.")
+        # A stopped attempt at the same version may have left its folder behind.
+        name = f"{version + 1:08d}-{kind}"
+        folder = next(free for free in chain([name], (f"{name}-{n}" for n in count(2))) if not self._files.has(free))
+        laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
+        laid_out.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+
+        tier = merged[0].tier + 1 if merged else 0
+        writes = [*kept, _Write(folder, kind, tags, tier, partition_by, rows.schema.jsonValue())]
+        self._files.publish(_manifest(version + 1), json.dumps([write._asdict() for write in writes]))
+        self._known_version, self._last_opened = version + 1, (version + 1, writes)
+        logger.info("Stored %s/%s", self.path, folder)
+
+    def _writes(self, version: int) -> list[_Write]:
+        opened, writes = self._last_opened
+        if opened != version:
+            writes = [_Write(**entry) for entry in json.loads(self._files.read(_manifest(version)))] if version else []
+            self._last_opened = version, writes
+        return writes
+
+
+def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table ``name`` in ``folder`` with ``rows`` and return it as read back."""
-    return StoredTable(rows.sparkSession, f"{folder}/{name}").replace(rows).read()
+    return StoredTable(rows.sparkSession, f"{folder}/{name}", partition_by=partition_by).replace(rows).read()
 
 
 def store_all(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

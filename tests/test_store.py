@@ -1,13 +1,15 @@
 """Stored tables: whole or not at all."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
+from seedline.sources.files import Folder
 from seedline.sources.store import DELETED, StoredTable
 from seedline.sources.tables import small_table
-from tests.helpers import tuples
+from tests.helpers import final_plan, runs, tuples
 
 
 @pytest.fixture
@@ -31,10 +33,9 @@ def test_a_failed_write_leaves_the_old_contents_and_other_files_alone(spark, row
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_a_write_without_its_marker_does_not_count(spark, rows, tmp_path):
+def test_a_write_without_its_manifest_does_not_count(spark, rows, tmp_path):
     table = StoredTable(spark, tmp_path)
-    unmarked = rows((9, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "00000001-snapshot-run"))
+    rows((9, "half")).write.parquet(str(tmp_path / "00000001-snapshot"))
     assert not table.exists() and not table.has("run")
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -48,15 +49,15 @@ def test_a_tagged_write_happens_once(spark, rows, tmp_path):
     assert tuples(table.read()) == [(1, "first"), (1, "second")]
 
 
-@pytest.mark.parametrize("upserts_per_snapshot", [32, 2])
-def test_upserts_update_insert_and_delete(spark, rows, tmp_path, upserts_per_snapshot):
-    table = StoredTable(spark, tmp_path, ["id"], upserts_per_snapshot)
+@pytest.mark.parametrize("writes_per_fold", [32, 2])
+def test_upserts_update_insert_and_delete(spark, rows, tmp_path, writes_per_fold):
+    table = StoredTable(spark, tmp_path, ["id"], writes_per_fold)
     table.replace(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")), "source")
     table.upsert(rows((1, "old"), (4, "new")))
     table.upsert(rows((1, "newer"), (2, None)).selectExpr("*", f"id = 2 AS {DELETED}"), "last")
     assert tuples(StoredTable(spark, tmp_path).read()) == [(1, "newer"), (3, "c"), (4, "new"), (None, "d")]
     assert table.has("source") and table.has("last")
-    assert len(table.superseded()) == (3 if upserts_per_snapshot == 2 else 0)
+    assert len(table.superseded()) == (3 if writes_per_fold == 2 else 0)
 
 
 def test_misuse_is_refused(spark, rows, tmp_path):
@@ -66,3 +67,55 @@ def test_misuse_is_refused(spark, rows, tmp_path):
         StoredTable(spark, tmp_path, ["id"]).append(rows())
     with pytest.raises(ValueError, match="tag"):
         StoredTable(spark, tmp_path).replace(rows(), "../elsewhere")
+    with pytest.raises(ValueError, match="integer"):
+        StoredTable(spark, tmp_path, partition_by=["name"]).replace(rows())
+
+
+def test_a_second_writer_cannot_take_a_published_version(spark, tmp_path):
+    (folder := Folder(spark, str(tmp_path))).publish("note", "first")
+    with pytest.raises(FileExistsError):
+        folder.publish("note", "second")
+    assert folder.read("note") == "first"
+
+
+def test_opening_a_table_reads_one_manifest_and_lists_nothing(spark, rows, tmp_path):
+    StoredTable(spark, tmp_path).replace(rows((1, "a")))
+    for version in range(2, 700):
+        (tmp_path / f"_manifest-{version:08d}.json").write_text((tmp_path / "_manifest-00000001.json").read_text())
+    StoredTable(spark, tmp_path).replace(rows((2, "b")))
+
+    def watch(name):
+        return patch.object(Folder, name, autospec=True, side_effect=getattr(Folder, name))
+
+    with watch("has") as probes, watch("read") as reads, watch("names") as listings:
+        assert tuples((table := StoredTable(spark, tmp_path)).read()) == [(2, "b")]
+    assert probes.call_count <= 20 and (reads.call_count, listings.call_count) == (1, 0)
+    assert table.version() == 700 and tuples(table.read(version=699)) == [(1, "a")]
+
+
+def test_appends_are_merged_so_that_a_version_stays_short(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path, writes_per_fold=2).replace(rows((0, "base")), "base")
+    for number in range(1, 6):
+        table.append(rows((number, "more")), f"batch-{number}").append(rows((number, "again")), f"batch-{number}")
+    assert tuples(table.read()) == [(0, "base"), *[(number, "more") for number in range(1, 6)]]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3 and table.has("base")
+
+
+def test_a_filter_opens_only_its_own_partition_also_after_upserts(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path / "odd [name]", ["id"], partition_by=["id"])
+    assert table.replace(rows()).read().columns == ["id", "name"] and table.read().isEmpty()
+    table.replace(rows((1, "a"), (2, "b"), (3, "c"), (None, "d"))).upsert(rows((2, "new")))
+    stored = StoredTable(spark, table.path).read()
+    assert tuples(stored) == [(1, "a"), (2, "new"), (3, "c"), (None, "d")]
+    # The files of another partition are spoiled on purpose, so that opening one would fail.
+    [other] = (Path(table.path) / "00000002-snapshot/id=3").glob("*.parquet")
+    other.write_bytes(b"spoiled")
+    assert tuples(stored.where("id < 3")) == [(1, "a"), (2, "new")]
+
+
+@runs("store_season_records", "awkward")
+def test_the_stored_records_are_laid_out_by_season(spark, outcome):
+    season = int(outcome.frame.season.max())
+    one_season = StoredTable(spark, outcome.output_dir / "season_records").read().where(f"season = {season}")
+    assert "PartitionFilters: [isnotnull(season" in final_plan(one_season)
+    assert one_season.count() == (outcome.frame.season == season).sum() < outcome.rows.num_rows
