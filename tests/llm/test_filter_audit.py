@@ -10,7 +10,7 @@ from seedline.llm.filter_audit import audit_filters, filter_failures
 from seedline.llm.jobs_sql import FILTER_INTERACTIONS
 from seedline.sources.tables import small_table
 from tests.helpers import assert_same_rows, final_plan, shared_data, tuples
-from tests.llm.samples import ODD_ROWS, documents, prose, run_sql, shared_table
+from tests.llm.samples import ODD_ROWS, documents, run_sql, shared_table
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
