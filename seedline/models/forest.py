@@ -1,184 +1,188 @@
-"""MLlib's random forest for categorical features and an integer label.
+"""A random forest of fully grown trees, for categorical features and an integer label.
 
-Every tree resamples all training rows, and Spark sums the statistics of each split over all tasks, so
-the method is the same at any size. This module adds what MLlib leaves to its user: null and unseen
-categories, results that do not depend on partitioning, an error estimate and permutation importance.
+The forest is a stored table with one row per tree, and is grown, asked and inspected by Spark queries.
+MLlib's forest is not used because it stops at 30 levels, keeps every node on the driver and in every task,
+and cannot say which rows a tree left out.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seedline.operators.joins import lookup, stack
-from seedline.session import in_parallel, materialize, output_folder, scratch_table
+from seedline.models.cells import Cells, deal_to_trees, level, levels
+from seedline.models.model_store import ModelStore
+from seedline.models.tree_growth import NODE, grow_trees
+from seedline.operators.joins import lookup
+from seedline.session import materialize, scratch_table
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import small_table
 
 TREES = 1000
 
-# MLlib's time and the model's size about double with each level.
-DEPTH = 5
+# The most levels of splits that a tree may have; None lets it grow until no split helps.
+Depth = int | None
 
-FOLDS = 3
 
-# MLlib caches a resampling count per row and tree: about 1 GB for this many rows and 1,000 trees.
-_MOST_ROWS_PER_TASK = 250_000
-_FEWEST_ROWS_PER_TASK = 3600
+def _as_trees(nodes: DataFrame) -> DataFrame:
+    """Per ``tree``, its ``nodes`` level by level; each parent has the place of its left ``child``, before the right."""
+    nodes = nodes.withColumn("depth", F.length("path"))
+    so_far = Window.partitionBy("tree").orderBy("depth", "path").rowsBetween(Window.unboundedPreceding, 0)
+    child = F.when(F.isnotnull("feature"), 2 * F.count("feature").over(so_far) - 1)
+    nodes = nodes.withColumn("child", child.cast("int"))
+    node = F.struct("depth", "path", *nodes.drop("tree", "depth", "path").columns)
+    return nodes.groupBy("tree").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
 
-def _categories(features: Sequence[str]) -> dict[str, Column]:
-    """Each feature as exact text, with null as a category of its own."""
-    texts = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null")) for name in features]
-    return {f"category_{number}": text for number, text in enumerate(texts)}
+def at_leaves(field: str, data_type: str) -> Column:
+    """For each of a block of ``cells``, one ``field`` of the leaf among a tree's ``nodes`` that it reaches."""
 
+    def walk(child: pa.Array, feature: pa.Array, left_levels: pa.ListArray, cases: pa.ListArray) -> np.ndarray:
+        child, feature = child.fill_null(0).to_numpy(), feature.fill_null(0).to_numpy()
+        values, place = cases.flatten().to_numpy().reshape(len(cases), -1), np.zeros(len(cases), np.int64)
+        # Levels are hashes, so adding a node's place to them gives one key per node and level.
+        left = np.sort(left_levels.flatten().to_numpy() + pc.list_parent_indices(left_levels).to_numpy())
+        moving = np.arange(len(cases))
+        while len(moving := moving[child[place[moving]] > 0]):
+            here = place[moving]
+            keys = values[moving, feature[here]] + here
+            place[moving] = child[here] + (left.take(left.searchsorted(keys), mode="clip") != keys)
+        return place
 
-def _pipeline(examples: DataFrame, categories: list[str], trees: int, depth: int, seed: int) -> PipelineModel:
-    indexes = [f"{name}_index" for name in categories]
-    levels = StringIndexer(inputCols=categories, outputCols=indexes, stringOrderType="alphabetAsc").fit(examples)
-    bins = max(2, *map(len, levels.labelsArray))
-    forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=bins, featureSubsetStrategy="sqrt", seed=seed
+    @F.arrow_udf(f"array<{data_type}>")
+    def reach(fields: pa.Array, child: pa.Array, feature: pa.Array, left_levels: pa.Array, cases: pa.Array) -> pa.Array:
+        trees = zip(fields, child, feature, left_levels, cases, strict=True)
+        found = [own.values.take(walk(*(part.values for part in parts))) for own, *parts in trees]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
+
+    return reach(f"nodes.{field}", "nodes.child", "nodes.feature", "nodes.left_levels", "cells.levels").alias(field)
+
+
+def plurality(votes: str, classes: Sequence[int]) -> Column:
+    """The class with the most ``votes``, the smallest on ties; null if there are none."""
+    winner = F.lit(list(classes)).cast("array<int>")[F.array_position(votes, F.array_max(votes)) - 1]
+    return F.when(F.array_max(votes) > 0, winner)
+
+
+def with_each_shuffled(
+    rows: DataFrame, features: Sequence[str], key: str, seed: int = 0, circle_size: int = 1000
+) -> DataFrame:
+    """All rows once per ``feature``, with its values permuted among them, and once as they are, under null.
+
+    Rows are dealt at random into circles of about ``circle_size`` and take their neighbor's value, which
+    permutes the whole table without sorting it.
+    """
+    circles = max(math.ceil(rows.count() / circle_size), 1)
+    circle = Window.partitionBy(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(circles)))
+    circle = circle.orderBy(F.xxhash64(F.lit(seed), key), key)
+    values = F.struct(*features)
+    shuffled = {
+        name: F.when(F.col("feature") == name, F.col("_neighbor")[name]).otherwise(F.col(name)) for name in features
+    }
+    return (
+        rows.withColumn("_neighbor", F.coalesce(F.lead(values).over(circle), F.first(values).over(circle)))
+        .withColumn("feature", F.explode(F.lit([None, *features])))
+        .withColumns(shuffled)
+        .drop("_neighbor")
     )
-    model = Pipeline(stages=[levels, VectorAssembler(inputCols=indexes, outputCol="features"), forest]).fit(examples)
-    # Unseen values get their level only now, as MLlib refuses to train on more levels than rows.
-    levels.setHandleInvalid("keep")
-    return model
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest with the category levels and ``classes`` that it learned; no ``model`` if it had no rows."""
+    """A table of ``tree_count`` ``trees`` and what they learned from; there are none if it had no rows."""
 
     features: Sequence[str]
     label: str
     classes: Sequence[int]
     train_rows: int
-    model: PipelineModel | None
+    tree_count: int
+    seed: int | None
+    trees: DataFrame
 
     @classmethod
     def fit(
-        cls,
-        train: DataFrame,
-        label: str,
-        features: Sequence[str],
-        key: str,
-        trees: int = TREES,
-        depth: int = DEPTH,
-        seed: int = 0,
+        cls, cells: Cells, trees: int = TREES, depth: Depth = None, seed: int = 0, models: ModelStore | None = None
     ) -> Forest:
-        """Grow ``trees`` trees of at most ``depth`` levels on all rows that have a label.
+        """Grow ``trees`` trees, to full depth unless one is given, or take them from ``models`` if they are there.
 
-        Rows are placed and ordered by their ``key``, so the forest depends on them and on ``seed``, but
-        not on their layout or on the cluster.
+        The forest depends on the counted rows and on ``seed``, but not on their layout or on the cluster.
         """
-        categories = _categories(features)
-        rows = materialize(train.dropna(subset=label).withColumns(categories).select(key, label, *categories))
-        sizes = dict(rows.groupBy(label).count().collect())
-        classes, train_rows = sorted(sizes), sum(sizes.values())
-        if not train_rows:
-            return cls(features, label, [], 0, None)
-
-        # Each task sends statistics for every node, so tasks grow in size as well as in number.
-        rows_per_task = min(max(20 * math.sqrt(train_rows), _FEWEST_ROWS_PER_TASK), _MOST_ROWS_PER_TASK)
-        tasks = math.ceil(train_rows / rows_per_task)
-        class_count = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        class_index = (F.array_position(F.lit(classes), F.col(label)) - 1.0).alias("label", metadata=class_count)
-        placed = rows.repartition(tasks, key).sortWithinPartitions(*rows.columns).select(class_index, *categories)
-        return cls(features, label, classes, train_rows, _pipeline(placed, list(categories), trees, depth, seed))
-
-    def save(self, spark: SparkSession, path: str) -> None:
+        table = (models or ModelStore(cells.table.sparkSession)).fetch(
+            "forest",
+            lambda: _as_trees(grow_trees(cells, trees, depth, seed)),
+            rows=cells.fingerprint,
+            settings=[trees, depth, seed],
+        )
+        return cls(cells.features, cells.label, cells.classes, cells.rows, trees, seed, table)
+
+    def save(self, path: str) -> None:
         """Replace the forest stored at ``path``. The earlier one stays readable until this one is complete."""
-        folder = self.model and f"model-{uuid.uuid4().hex}"
-        if self.model:
-            self.model.save(f"{path}/{folder}")
-        row = (list(self.features), self.label, list(self.classes), self.train_rows, folder)
-        schema = "features array<string>, label string, classes array<int>, train_rows bigint, folder string"
-        StoredTable(spark, path).replace(small_table(spark, [row], schema))
+        description = {name: value for name, value in vars(self).items() if name != "trees"}
+        StoredTable(self.trees.sparkSession, path).replace(self.trees.withMetadata("tree", description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """The forest last saved at ``path``."""
-        *description, folder = StoredTable(spark, path).read().first()
-        return cls(*description, folder and PipelineModel.load(f"{path}/{folder}"))
+        trees = StoredTable(spark, path).read()
+        return cls(**trees.schema["tree"].metadata, trees=trees)
+
+    @property
+    def nodes(self) -> DataFrame:
+        """One row per node, as ``grow_trees`` describes it."""
+        return self.trees.select("tree", F.inline("nodes"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` class, the smallest on ties, and its ``support``; an untrained forest gives no rows.
+        """Add the class ``predicted`` by most trees, the smallest on ties, and their share as its ``support``.
 
-        Support is the class's mean share in the leaves that the row reaches. The trees are asked once per
-        distinct combination of features, and the answers joined back.
+        The trees are asked once per distinct combination of features, and the answers joined back. Null and
+        unseen values are answered too. A forest that had nothing to learn from gives no rows.
         """
-        if not self.model:
+        if not self.train_rows:
             return rows.limit(0).selectExpr("*", "int(NULL) AS predicted", "double(NULL) AS support")
-        categories = _categories(self.features)
-        cases = rows.withColumns(categories)
-        answers = self.model.transform(cases.select(*categories).distinct()).select(
-            *categories,
-            F.lit(list(self.classes))[F.col("prediction").cast("int")].alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("support"),
-        )
-        return lookup(cases, scratch_table(answers), list(categories)).drop(*categories)
-
-    def _splits(self, spark: SparkSession) -> DataFrame:
-        """Per feature in use, its ``splits``, its ``root_splits`` and the ``gain`` in purity, weighted by rows."""
-        if not self.model:
-            return small_table(spark, [], "feature string, splits bigint, root_splits bigint, gain double")
-        # MLlib shows the nodes only in its stored form, which is a table of them.
-        self.model.stages[-1].save(path := output_folder(spark))
-        nodes = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
-        return nodes.groupBy(F.lit(list(self.features))[F.col("split.featureIndex")].alias("feature")).agg(
-            F.expr("count(*) AS splits"),
-            F.expr("count_if(id = 0) AS root_splits"),
-            F.expr("sum(gain * aggregate(impurityStats, 0D, (total, games) -> total + games)) AS gain"),
+        cases = materialize(rows.select(levels(self.features).alias("levels")).distinct())
+        ballots = self._leaves(cases, cases.count(), "predicted", "int")
+        votes = F.expr(f"array({', '.join(f'count_if(predicted = {label})' for label in self.classes)}) AS votes")
+        answers = ballots.groupBy("levels").agg(votes)
+        answers = answers.select(
+            F.col("levels").alias("_levels"),
+            plurality("votes", self.classes).alias("predicted"),
+            (F.array_max("votes") / self.tree_count).alias("support"),
         )
+        asked = rows.withColumn("_levels", levels(self.features))
+        return lookup(asked, scratch_table(answers), ["_levels"]).drop("_levels")
 
-    def split_counts(self, spark: SparkSession) -> DataFrame:
-        """Per feature in use, the number of nodes that split on it and how many of those are roots."""
-        return self._splits(spark).drop("gain")
+    def _leaves(self, cases: DataFrame, size: int, field: str, data_type: str) -> DataFrame:
+        """Per ``tree`` and each of ``size`` cases: the case's columns and one field of the leaf that it reaches."""
+        dealt = deal_to_trees(cases, size, self.trees, self.tree_count)
+        reached = dealt.select("tree", "cells", at_leaves(field, data_type))
+        return reached.select("tree", F.inline(F.arrays_zip("cells", field))).select("tree", "cells.*", field)
 
-    def impurity_importance(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the fall in Gini impurity over all splits; 0 if no tree has any.
+    def _feature_name(self) -> Column:
+        return F.get(F.lit(list(self.features)), "feature").alias("feature")
 
-        MLlib's own importances scale every tree to 1 first, which lets a tree of noise count like a good one.
-        """
-        gains = dict(self._splits(spark).select("feature", "gain").collect())
-        rows = [(name, self.train_rows, gains.get(name, 0) / (sum(gains.values()) or 1)) for name in self.features]
-        return small_table(spark, rows, "feature string, train_rows bigint, importance double")
+    def split_counts(self) -> DataFrame:
+        """Per feature in use, the number of nodes that split on it and how many of those are roots."""
+        splits = self.nodes.dropna(subset="feature").groupBy(self._feature_name())
+        return splits.agg(F.expr("count(*) AS splits"), F.expr("count_if(depth = 0) AS root_splits"))
 
-    def permutation_importance(self, test: DataFrame, key: str, seed: int = 0, circle_size: int = 1000) -> DataFrame:
-        """Per feature, the accuracy on ``test`` before and after its values are shuffled among the rows.
+    def impurity_importance(self) -> DataFrame:
+        """Each feature's share of the fall in Gini impurity over all splits, weighted by draws; 0 without any."""
+        gains = dict(self.nodes.dropna(subset="feature").groupBy(self._feature_name()).sum("gain").collect())
+        rows = [(name, self.train_rows, gains.get(name, 0) / (sum(gains.values()) or 1)) for name in self.features]
+        return small_table(self.trees.sparkSession, rows, "feature string, train_rows bigint, importance double")
 
-        Rows are dealt at random into circles of about ``circle_size`` and take their neighbor's
-        value, which permutes the whole table without sorting it.
-        """
-        circles = max(math.ceil(test.count() / circle_size), 1)
-        circle = Window.partitionBy(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(circles)))
-        circle = circle.orderBy(F.xxhash64(F.lit(seed), key), key)
-        values = F.struct(*self.features)
-        neighbor = F.coalesce(F.lead(values).over(circle), F.first(values).over(circle))
-        shuffled = {
-            name: F.when(F.col("feature") == name, F.col("neighbor")[name]).otherwise(F.col(name))
-            for name in self.features
-        }
-        # Each row appears once per shuffled feature and once, under a null feature, as it is.
-        variants = materialize(
-            test.select(self.label, *self.features, neighbor.alias("neighbor"))
-            .withColumn("feature", F.explode(F.lit([None, *self.features])))
-            .withColumns(shuffled)
-            .groupBy("feature", F.col(self.label).alias("actual"), *self.features)
-            .agg(F.expr("count(*) AS games"))
-        )
-        scores = self.predict(variants).groupBy("feature")
+    def permutation_importance(self, test: DataFrame, key: str, seed: int = 0) -> DataFrame:
+        """Per feature, the accuracy on ``test`` before and after its values are shuffled among the rows."""
+        variants = with_each_shuffled(test.select(key, self.label, *self.features), self.features, key, seed)
+        variants = variants.groupBy("feature", F.col(self.label).alias("actual"), *self.features)
+        scores = self.predict(materialize(variants.agg(F.expr("count(*) AS games")))).groupBy("feature")
         scores = scores.agg(
             F.expr("sum(games) AS test_rows"),
             F.expr("sum(if(predicted = actual, games, 0)) / sum(games) AS shuffled_accuracy"),
@@ -190,28 +194,34 @@ class Forest:
             .dropna(subset="feature")
         )
 
+    def export(self, cells: Cells) -> DataFrame:
+        """The nodes in a form that needs nothing of this library, given the ``cells`` that the forest learned from.
 
-def out_of_fold_errors(
-    train: DataFrame,
-    label: str,
-    features: Sequence[str],
-    key: str,
-    trees: int = TREES,
-    depth: int = DEPTH,
-    folds: int = FOLDS,
-) -> DataFrame:
-    """Per class, the training ``games`` and the ``errors`` on them of a whole forest grown on the other folds.
-
-    Every row is predicted exactly once. Only if all rows fall into one fold do they count as errors unasked.
-    """
-    fold_of_row = F.pmod(F.xxhash64(F.lit("fold"), key), F.lit(folds)).alias("fold")
-    rows = materialize(train.dropna(subset=label).select(key, label, *features, fold_of_row))
-
-    def predict_fold(fold: int) -> DataFrame:
-        own, others = rows.where(F.col("fold") == fold), rows.where(F.col("fold") != fold)
-        forest = Forest.fit(others, label, features, key, trees, depth)
-        return forest.predict(own) if forest.model else own.withColumn("predicted", F.lit(None))
+        A parent names its ``feature`` and lists the ``left_values`` as a JSON array of texts and nulls; all
+        other values go right. ``train_rows`` counts the training rows that reach a node, drawn or not.
+        """
+        nodes, split = self.nodes, ["feature", "left_levels"]
+        texts = cells.table.select(F.posexplode("values").alias("feature", "value")).distinct()
+        members = nodes.select(*split).distinct().withColumn("level", F.explode("left_levels"))
+        lists = lookup(members, texts.withColumn("level", level(F.col("value"))), ["feature", "level"]).groupBy(*split)
+        lists = lists.agg(F.expr("to_json(sort_array(collect_list(struct(value))).value) AS left_values"))
+        parents = lookup(nodes.where("feature IS NOT NULL"), lists, split)
+        described = parents.unionByName(nodes.where("feature IS NULL"), allowMissingColumns=True)
+
+        ends = self._leaves(cells.table.select("levels", "rows"), cells.size, "path", "string")
+        ends = ends.groupBy(*NODE).agg(F.sum("rows").alias("rows"))
+        passing = ends.selectExpr("*", "explode(sequence(0, length(path))) AS depth")
+        passing = passing.groupBy("tree", F.expr("left(path, depth) AS path")).agg(F.sum("rows").alias("train_rows"))
+        return described.join(passing, NODE).select(
+            *NODE, self._feature_name(), "left_values", "draws", "gini", "predicted", "train_rows"
+        )
 
-    picks = stack(in_parallel(train.sparkSession, *[partial(predict_fold, fold) for fold in range(folds)]))
-    wrong = ~F.col("predicted").eqNullSafe(F.col(label))
-    return picks.groupBy(label).agg(F.count("*").alias("games"), F.count_if(wrong).alias("errors"))
+    @classmethod
+    def from_export(cls, exported: DataFrame, label: str, features: Sequence[str]) -> Forest:
+        """A forest that can ``predict``, from nothing but the table that ``export`` gave."""
+        number = F.nullif(F.array_position(F.lit(list(features)), F.col("feature")), F.lit(0)).cast("int") - 1
+        unknown = F.when(F.isnotnull("feature"), F.raise_error(F.concat(F.lit("Unknown feature "), "feature")))
+        left_levels = F.transform(F.from_json("left_values", "array<string>"), level).alias("left_levels")
+        nodes = exported.select(*NODE, F.coalesce(number, unknown).alias("feature"), left_levels, "predicted")
+        summary = ["sort_array(collect_set(predicted))", "coalesce(max(train_rows), 0)", "count_if(path = '')"]
+        return cls(features, label, *exported.selectExpr(*summary).first(), None, scratch_table(_as_trees(nodes)))

@@ -32,7 +32,9 @@ def forward(parameters: np.ndarray, widths: Sequence[int], x: np.ndarray) -> tup
     *hidden, (weights, bias) = unpack(parameters, widths)
     signals = [x]
     for hidden_weights, hidden_bias in hidden:
-        signals.append(np.maximum(signals[-1] @ hidden_weights + hidden_bias, 0))
+        signal = signals[-1] @ hidden_weights
+        signal += hidden_bias
+        signals.append(np.maximum(signal, 0, out=signal))
     return signals, 0.5 + 0.5 * np.tanh(0.5 * (signals[-1] @ weights + bias)[:, 0])
 
 
@@ -41,6 +43,9 @@ def gradient(parameters: np.ndarray, widths: Sequence[int], signals: list[np.nda
     slope, error = np.empty_like(parameters), error[:, None]
     layers = zip(unpack(parameters, widths), unpack(slope, widths), signals, strict=True)
     for (weights, _), (weight_slope, bias_slope), signal in reversed(list(layers)):
-        weight_slope[:], bias_slope[:] = signal.T @ error, error.sum(axis=0)
-        error = (error @ weights.T) * (signal > 0)
+        np.matmul(signal.T, error, out=weight_slope)
+        error.sum(axis=0, out=bias_slope)
+        if signal is not signals[0]:
+            error = error @ weights.T
+            error *= signal > 0
     return slope

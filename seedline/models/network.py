@@ -1,19 +1,20 @@
-"""A feed-forward network for a 0/1 label, trained by synchronous gradient steps.
+"""A feed-forward network for a 0/1 label, trained on blocks of rows whose results Spark sums.
 
-Tasks compute the gradient of cached blocks of rows, Spark sums them, and one shared update follows.
-Blocks and batches are fixed by a hash of each row's key and the sums are exact, so the result is the same
-to the last bit on any cluster. MLlib's perceptron is not used because it reports no accuracy per pass,
-cannot be told to use an exact number of passes, and loses its solver's state when it is stored.
+Tasks compute the gradient of cached blocks, Spark sums them, and one shared update follows. The sums are
+exact, so the result is the same to the last bit on any cluster. MLlib's perceptron is not used because it
+reports no accuracy per pass, cannot be told to use an exact number of passes, and loses its solver's state
+when it is stored.
 """
 
 from __future__ import annotations
 
+import gc
 import json
 import logging
 import math
 import sys
+import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from operator import add
@@ -21,14 +22,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark import RDD, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import PROBABILITY_CLIP
 from seedline.models import layers
+from seedline.models.batches import BLOCK_ROWS, cached_batches, lay_out
+from seedline.models.model_store import ModelStore, fingerprint
 from seedline.operators.features import Scaling
-from seedline.session import shared_folder, task_count
+from seedline.session import task_count
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import small_table
 
@@ -40,14 +43,15 @@ logger = logging.getLogger(__name__)
 
 PASSES = 256
 
-# The activations of about this many rows stay in the processor's cache.
-_BLOCK_ROWS = 512
+# Progress is stored after this many passes, or after the pass in which this many seconds have gone by unsaved.
+PASSES_PER_SAVE = 64
+SECONDS_PER_SAVE = 120
 
-# A task is not worth starting for fewer blocks than this.
-_BLOCKS_PER_TASK = 8
+# Small batches are learned one after another in lanes of about this many rows.
+LANE_ROWS = 1024
 
-# Sums travel as whole multiples of this unit, which add up alike in any order.
-_UNIT = 2.0**-20
+# Sums travel as whole multiples of a unit, which add up alike in any order. Means can afford a finer one.
+_UNIT, _FINE_UNIT = 2.0**-20, 2.0**-50
 
 # Adam's usual decay rates for its two moments, and the guard on its divisor.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
@@ -56,62 +60,86 @@ _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 class Settings(NamedTuple):
     """The shape of a network and how it learns.
 
-    A pass takes one step for each of its ``batches``, which pays on tables so large that a pass takes
-    much longer than starting a job. After ``n`` passes a step is ``learning_rate / (1 + rate_decay * n)``.
+    A pass runs one job for each of its ``batches``, which pays on tables so large that a pass takes much
+    longer than starting a job. Each job ends in one update. With ``batch_size``, there is instead an update
+    after every so many rows: lanes of such batches are learned side by side, and the job ends in their mean.
+    After ``n`` passes a step is ``learning_rate / (1 + rate_decay * n)``.
     """
 
     hidden: Sequence[int] = (256, 128, 64, 32, 16)
     batches: int = 1
+    batch_size: int | None = None
     learning_rate: float = 0.002
     rate_decay: float = 0.02
     weight_penalty: float = 0.02
     seed: int = 0
 
 
-def _pack(rows: pa.Table) -> pa.Table:
-    matrix = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float32)
-    return pa.table({"block": rows["block"][:1], "matrix": [matrix[np.lexsort(matrix.T)].tobytes()]})
+def _tallies(chance: np.ndarray, label: np.ndarray) -> list[float]:
+    """The number of rows, their summed loss and their right answers."""
+    loss = -np.log(np.where(label == 1, chance, 1 - chance).astype(float).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
+    return [len(label), loss.sum(), np.count_nonzero((chance > 0.5) == label)]
 
 
-def _add_block(parameters: np.ndarray, widths: Sequence[int], sums: np.ndarray | int, block: bytes) -> np.ndarray:
-    """Add a block's row count, loss, right answers and gradient to ``sums``."""
-    matrix = np.frombuffer(block, np.float32).reshape(-1, widths[0] + 1)
+def _slope(parameters: np.ndarray, widths: Sequence[int], matrix: np.ndarray) -> tuple[list[float], np.ndarray]:
     (signals, chance), label = layers.forward(parameters, widths, matrix[:, :-1]), matrix[:, -1]
-    loss = -np.log(np.where(label == 1, chance, 1 - chance).clip(PROBABILITY_CLIP, 1 - PROBABILITY_CLIP))
-    tallies = [len(label), loss.sum(), np.count_nonzero((chance > 0.5) == label)]
-    slope = layers.gradient(parameters, widths, signals, chance - label)
-    return sums + np.rint(np.concatenate([tallies, slope]) / _UNIT).astype(np.int64)
-
-
-@contextmanager
-def _cached_batches(examples: DataFrame, rows: int, batches: int) -> Iterator[list[RDD]]:
-    """Each batch as cached matrices. An RDD starts a job far sooner than a query does, and each step is a job."""
-    blocks = math.ceil(rows / batches / _BLOCK_ROWS)
-    tasks = min(task_count(examples.sparkSession), math.ceil(blocks / _BLOCKS_PER_TASK))
-    placed = examples.select(F.pmod("draw", F.lit(blocks * batches)).alias("block"), "values")
-    spread = placed.selectExpr("*", f"int(block div {batches} % {tasks}) AS task").repartitionById(tasks, "task")
-    packed = spread.groupBy("task", "block").applyInArrow(_pack, "block bigint, matrix binary").rdd
-
-    def one_batch(number: int) -> RDD:
-        batch = packed.filter(lambda row: row.block % batches == number).map(lambda row: row.matrix)
-        # Without a checkpoint, every step would send the whole query plan to its tasks.
-        batch.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        return batch
-
-    shared_folder(examples.sparkSession)
-    cached = [one_batch(number) for number in range(batches)]
-    try:
-        yield cached
-    finally:
-        for batch in cached:
-            batch.unpersist()
+    return _tallies(chance, label), layers.gradient(parameters, widths, signals, chance - label)
+
+
+def _in_units(tallies: Sequence[float], values: np.ndarray, unit: float) -> np.ndarray:
+    parts = [np.rint(np.divide(tallies, _UNIT)), np.rint(values * (1 / unit)).ravel()]
+    return np.concatenate(parts, dtype=np.int64, casting="unsafe")
+
+
+def _update(
+    state: np.ndarray, slope: np.ndarray, step: int, rate: float, penalty: float, widths: Sequence[int]
+) -> None:
+    """Apply Adam's update number ``step`` to ``state``, from a batch's mean gradient; the penalty spares biases."""
+    parameters, first, second = state
+    pull = penalty * parameters
+    for _, bias in layers.unpack(pull, widths):
+        bias[:] = 0
+    pull += slope
+    first += (1 - _BETA_1) * (pull - first)
+    second += (1 - _BETA_2) * (pull * pull - second)
+    parameters -= first * (rate / (1 - _BETA_1**step)) / (np.sqrt(second * (1 / (1 - _BETA_2**step))) + _EPSILON)
+    # The penalty drives idle weights towards subnormal numbers, which processors multiply very slowly.
+    parameters[:] = np.rint(parameters * (1 / _UNIT)) * _UNIT
+
+
+def _block_gradient(parameters: np.ndarray, widths: Sequence[int], matrix: np.ndarray) -> np.ndarray:
+    """A block's tallies and summed gradient."""
+    return _in_units(*_slope(parameters, widths, matrix), _UNIT)
+
+
+def _settle_worker() -> None:
+    """Spare a worker two chores that would each take longer than the arithmetic of a short task."""
+    if len(gc.get_objects(generation=2)) > 10_000:
+        # Spark collects garbage after every task, which otherwise walks through all imported modules.
+        gc.collect()
+        gc.freeze()
+        # Once it has freed a large array, the allocator stops handing smaller ones back to the system.
+        np.empty(16 << 20, np.uint8)
+
+
+def _sum_over(batch: RDD, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
+    """The sum of a ``measure`` over a batch's blocks; 0 if it has none."""
+
+    def add_block(sums: np.ndarray | int, block: bytes) -> np.ndarray:
+        if not np.ndim(sums):
+            _settle_worker()
+        return sums + measure(np.frombuffer(block, np.float32).reshape(-1, width))
+
+    # No task adds up more than about 64 results.
+    return batch.treeAggregate(0, add_block, add, max(math.ceil(math.log(batch.getNumPartitions() or 1, 64)), 1))
 
 
 @dataclass(frozen=True, eq=False)
 class Network:
     """All that is needed to score with a network or to train it further.
 
-    ``state`` has three rows: the parameters and Adam's two moments. ``history`` holds the training loss
+    ``state`` has three rows: the parameters and Adam's two moments. ``steps`` counts the updates that followed
+    one another, and ``batches_learned`` also those made side by side. ``history`` holds the training loss
     and accuracy measured during each pass so far.
     """
 
@@ -119,6 +147,7 @@ class Network:
     settings: Settings
     state: np.ndarray
     steps: int = 0
+    batches_learned: int = 0
     history: tuple[tuple[float, float], ...] = ()
 
     @classmethod
@@ -127,6 +156,36 @@ class Network:
         parameters = layers.random_parameters([len(features), *settings.hidden, 1], settings.seed)
         return cls(Scaling.fit(train, features), settings, np.stack([parameters, *[np.zeros_like(parameters)] * 2]))
 
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        label: str,
+        key: str,
+        models: ModelStore,
+        passes: int = PASSES,
+        settings: Settings = Settings(),
+    ) -> Network:
+        """A network after ``passes`` passes, which stores its progress in ``models`` as it goes.
+
+        Called again with the same rows and settings, it goes on from the last stored pass and ends exactly
+        where an unbroken run would have. If that run had finished, nothing is trained.
+        """
+        rows = fingerprint(train, [key, label, *features])
+        table = models.table("network", rows=rows, settings=settings._asdict(), passes=passes)
+        network = cls.load(models.spark, table.path) if table.exists() else cls.start(train, features, settings)
+        saved_at = time.monotonic()
+
+        def save_when_due(latest: Network) -> None:
+            nonlocal saved_at
+            overdue = time.monotonic() - saved_at >= SECONDS_PER_SAVE
+            if overdue or latest.passes % PASSES_PER_SAVE == 0 or latest.passes == passes:
+                latest.save(models.spark, table.path)
+                saved_at = time.monotonic()
+
+        return network.train(train, label, key, passes, save_when_due)
+
     @property
     def passes(self) -> int:
         """How many passes it has been trained for; 0 also if there was nothing to train on."""
@@ -137,6 +196,10 @@ class Network:
         """The width of each layer, from input to output."""
         return [len(self.scaling.features), *self.settings.hidden, 1]
 
+    def with_settings(self, **changes: object) -> Network:
+        """The same network, to be trained on in another way."""
+        return replace(self, settings=self.settings._replace(**changes))
+
     def train(
         self,
         train: DataFrame,
@@ -149,14 +212,13 @@ class Network:
 
         ``after_pass`` is shown the network after every pass, for example to save it.
         """
+        if self.settings.batches < 1 or (self.settings.batch_size is not None and self.settings.batch_size < 1):
+            raise ValueError("The number and the size of batches must be at least 1.")
         if not self.scaling.rows or self.passes >= passes:
             return self
-        examples = train.select(
-            F.xxhash64(key, F.lit(self.settings.seed)).alias("draw"),
-            F.array_append(self.scaling.inputs(), F.col(label).cast("double")).alias("values"),
-        )
-        network = self
-        with _cached_batches(examples, self.scaling.rows, self.settings.batches) as batches:
+        examples = train.select(F.xxhash64(key, F.lit(self.settings.seed)).alias("draw"), self._values(label))
+        layout, network = lay_out(examples, self.scaling.rows, self.settings.batches, self._lane_rows()), self
+        with cached_batches(layout, self.settings.batches) as batches:
             while network.passes < passes:
                 network = network._one_pass(batches)
                 logger.info("Pass %d: loss %.4f, accuracy %.4f", network.passes, *network.history[-1])
@@ -164,30 +226,57 @@ class Network:
                     after_pass(network)
         return network
 
+    def _values(self, label: str) -> Column:
+        return F.array_append(self.scaling.inputs(), F.col(label).cast("double")).alias("values")
+
+    def _lane_rows(self) -> int | None:
+        """A whole number of small batches, so that only the table's last batch can be short."""
+        return (size := self.settings.batch_size) and size * max(LANE_ROWS // size, 1)
+
     def _one_pass(self, batches: Sequence[RDD]) -> Network:
+        rate = self.settings.learning_rate / (1 + self.settings.rate_decay * self.passes)
+        update = partial(_update, rate=rate, penalty=self.settings.weight_penalty, widths=self.widths)
+        learn = Network._learn_in_lanes if self.settings.batch_size else Network._learn_together
         network, tallies = self, np.zeros(3)
         for batch in batches:
-            # No task adds up more than about 64 results.
-            depth = max(math.ceil(math.log(batch.getNumPartitions(), 64)), 1)
-            sums = batch.treeAggregate(0, partial(_add_block, network.state[0], self.widths), add, depth) * _UNIT
-            if np.ndim(sums):
-                network, tallies = network._step(sums[3:] / sums[0]), tallies + sums[:3]
+            network, own_tallies = learn(network, batch, update)
+            tallies += own_tallies
         rows, loss, right = tallies.tolist()
         return replace(network, history=(*self.history, (loss / rows, right / rows)))
 
-    def _step(self, slope: np.ndarray) -> Network:
-        """One Adam update from the mean gradient of a batch; the penalty spares the biases."""
-        (parameters, first, second), steps, settings = self.state, self.steps + 1, self.settings
-        penalty = settings.weight_penalty * parameters
-        for _, bias in layers.unpack(penalty, self.widths):
-            bias[:] = 0
-        first = first + (1 - _BETA_1) * (slope + penalty - first)
-        second = second + (1 - _BETA_2) * ((slope + penalty) ** 2 - second)
-        rate = settings.learning_rate / (1 + settings.rate_decay * self.passes)
-        move = rate * first / (1 - _BETA_1**steps) / (np.sqrt(second / (1 - _BETA_2**steps)) + _EPSILON)
-        # The penalty drives idle weights towards subnormal numbers, which processors multiply very slowly.
-        moved = np.rint((parameters - move) / _UNIT) * _UNIT
-        return replace(self, state=np.array([moved, first, second], np.float32), steps=steps)
+    def _learn_together(self, batch: RDD, update: Callable) -> tuple[Network, np.ndarray | int]:
+        """One update from the mean gradient of the whole batch."""
+        sums = _sum_over(batch, self.widths[0] + 1, partial(_block_gradient, self.state[0], self.widths))
+        if not np.ndim(sums):
+            return self, 0
+        update(state := self.state.copy(), sums[3:] / sums[0], self.steps + 1)
+        learned = replace(self, state=state, steps=self.steps + 1, batches_learned=self.batches_learned + 1)
+        return learned, sums[:3] * _UNIT
+
+    def _learn_in_lanes(self, batch: RDD, update: Callable) -> tuple[Network, np.ndarray | int]:
+        """Each block is shuffled and learned in small batches from the same start; the results are averaged by rows."""
+        start, widths, steps, size = self.state, self.widths, self.steps, self.settings.batch_size
+        all_rows, order_seed = self.scaling.rows, [self.settings.seed, self.passes]
+
+        def learn_lane(matrix: np.ndarray) -> np.ndarray:
+            state, tallies, shuffled = start.copy(), np.zeros(4), np.random.default_rng(order_seed).permutation(matrix)
+            for step, first_row in enumerate(range(0, len(matrix), size), steps + 1):
+                own_tallies, slope = _slope(state[0], widths, shuffled[first_row : first_row + size])
+                update(state, slope / own_tallies[0], step)
+                tallies += [*own_tallies, 1]
+            # The second moment is averaged by its root, which is of the size of the other two rows.
+            state[2] **= 0.5
+            return _in_units(tallies, state.astype(float) * (len(matrix) / all_rows), _FINE_UNIT)
+
+        sums = _sum_over(batch, widths[0] + 1, learn_lane)
+        if not np.ndim(sums):
+            return self, 0
+        rows, _, _, learned = tallies = sums[:4] * _UNIT
+        state = (sums[4:].reshape(3, -1) * (_FINE_UNIT * all_rows / rows)).astype(np.float32)
+        state[2] **= 2
+        steps_now = steps + math.ceil(min(rows, self._lane_rows()) / size)
+        batches_learned = self.batches_learned + int(learned)
+        return replace(self, state=state, steps=steps_now, batches_learned=batches_learned), tallies[:3]
 
     def probability(self) -> Column:
         """The chance of label 1, for any DataFrame or stream that has the feature columns."""
@@ -196,7 +285,7 @@ class Network:
         @F.arrow_udf("double")
         def chance(inputs: pa.Array) -> pa.Array:
             x, exact = inputs.flatten().to_numpy().reshape(-1, widths[0]), parameters.astype(np.float64)
-            blocks = np.array_split(x, len(x) // _BLOCK_ROWS + 1)
+            blocks = np.array_split(x, len(x) // BLOCK_ROWS + 1)
             return pa.array(np.concatenate([layers.forward(exact, widths, block)[1] for block in blocks]))
 
         return chance(self.scaling.inputs())
@@ -216,6 +305,7 @@ class Network:
             "scaling": asdict(self.scaling),
             "settings": self.settings._asdict(),
             "steps": self.steps,
+            "batches_learned": self.batches_learned,
             "history": self.history,
         }
         row = (self.passes, json.dumps(description), self.state.astype("<f4").tobytes())
@@ -231,5 +321,34 @@ class Network:
             Settings(**description["settings"]),
             np.frombuffer(row.state, "<f4").reshape(3, -1),
             description["steps"],
+            description["batches_learned"],
             tuple(map(tuple, description["history"])),
         )
+
+
+def measure_stages(stages: Sequence[Network], rows: DataFrame, label: str, by: str) -> DataFrame:
+    """Per ``pass_no`` of one run and value of the text column ``by``: the ``rows``, their ``loss`` and ``accuracy``.
+
+    One scan serves all ``stages``, whose weights every task receives, and yields only sums. ``batches`` says
+    how many each stage had learned.
+    """
+    widths, weights = stages[0].widths, [(stage.passes, stage.batches_learned, stage.state[0]) for stage in stages]
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["values"].flatten().to_numpy().reshape(-1, widths[0] + 1).astype(np.float32)
+            groups, sums = batch[by].dictionary_encode(null_encoding="encode"), []
+            for number, name in enumerate(groups.dictionary.to_pylist()):
+                own = matrix[groups.indices.to_numpy() == number]
+                blocks = np.array_split(own[:, :-1], len(own) // BLOCK_ROWS + 1)
+                for *progress, parameters in weights:
+                    chance = np.concatenate([layers.forward(parameters, widths, block)[1] for block in blocks])
+                    sums.append((name, *progress, *_tallies(chance, own[:, -1])))
+            yield pa.record_batch([pa.array(*column) for column in zip(zip(*sums), types, strict=True)], names)
+
+    names = [by, "pass_no", "batches", "rows", "loss", "right"]
+    types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+    schema = f"{by} string, pass_no int, batches bigint, rows bigint, loss double, right bigint"
+    examples = rows.select(by, stages[0]._values(label)).repartition(task_count(rows.sparkSession), "values")
+    totals = ["sum(rows) AS rows", "sum(loss) / sum(rows) AS loss", "sum(right) / sum(rows) AS accuracy"]
+    return examples.mapInArrow(tally, schema).groupBy("pass_no", "batches", by).agg(*map(F.expr, totals))

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seedline.functions.seeds import SEEDS
-from seedline.models.forest import DEPTH, TREES, Forest
+from seedline.models.cells import Cells
+from seedline.models.forest import TREES, Depth, Forest
+from seedline.models.model_store import ModelStore, fingerprint
 from seedline.models.naive_bayes import NaiveBayes, count_values
-from seedline.session import in_parallel, scratch_table
+from seedline.session import in_parallel
 from seedline.sources.store import StoredTable
 
 CLASS = "winning_seed"
@@ -28,38 +30,46 @@ MODELS = (*(f"bayes_{name}" for name in FEATURE_SETS), "forest")
 
 @dataclass(frozen=True)
 class SeedModels:
-    """The ``counts`` that all three naive Bayes models rest on, and the ``forest``."""
+    """The ``counts`` that all three naive Bayes models rest on, ``bayes`` ready to score, and the ``forest``."""
 
     counts: DataFrame
+    bayes: NaiveBayes
     forest: Forest
 
     @classmethod
-    def fit(cls, games: DataFrame, trees: int = TREES, depth: int = DEPTH) -> SeedModels:
-        """Learn from all of ``games``, which are history features."""
-        return cls(
-            *in_parallel(
-                games.sparkSession,
-                lambda: scratch_table(count_values(games, CLASS, BAYES_FEATURES)),
-                lambda: Forest.fit(games, CLASS, FOREST_FEATURES, "history_id", trees, depth),
-            )
-        )
+    def fit(
+        cls, games: DataFrame, trees: int = TREES, depth: Depth = None, models: ModelStore | None = None
+    ) -> SeedModels:
+        """Learn from all of ``games``, which are history features, unless ``models`` already holds the result."""
+        models = models or ModelStore(games.sparkSession)
+
+        def fit_bayes() -> tuple[DataFrame, NaiveBayes]:
+            rows = fingerprint(games, [CLASS, *BAYES_FEATURES])
+            counts = models.fetch("naive_bayes", lambda: count_values(games, CLASS, BAYES_FEATURES), rows=rows)
+            return counts, NaiveBayes(counts, CLASS, SEEDS)
+
+        def fit_forest() -> Forest:
+            return Forest.fit(Cells.count(games, CLASS, FOREST_FEATURES), trees, depth, models=models)
+
+        (counts, bayes), forest = in_parallel(games.sparkSession, fit_bayes, fit_forest)
+        return cls(counts, bayes, forest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SeedModels:
         """The models last saved in ``folder``."""
-        return cls(StoredTable(spark, f"{folder}/naive_bayes").read(), Forest.load(spark, f"{folder}/forest"))
+        counts = StoredTable(spark, f"{folder}/naive_bayes").read()
+        return cls(counts, NaiveBayes(counts, CLASS, SEEDS), Forest.load(spark, f"{folder}/forest"))
 
     def save(self, folder: str) -> None:
         """Replace the models in ``folder``. Both carry their category levels."""
-        spark = self.counts.sparkSession
-        self.forest.save(spark, f"{folder}/forest")
-        StoredTable(spark, f"{folder}/naive_bayes").replace(self.counts)
+        self.forest.save(f"{folder}/forest")
+        StoredTable(self.counts.sparkSession, f"{folder}/naive_bayes").replace(self.counts)
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add the pick of each of ``MODELS``, the six-feature model's ``posterior`` and the forest's ``support``.
 
         The games need no result. Models that had nothing to learn from give no rows.
         """
-        picks = NaiveBayes(self.counts, CLASS, SEEDS).predict(self.forest.predict(games), FEATURE_SETS)
+        picks = self.bayes.predict(self.forest.predict(games), FEATURE_SETS)
         bayes = [f"`{name}`.predicted AS bayes_{name}" for name in FEATURE_SETS]
         return picks.selectExpr(*games.columns, *bayes, "`all`.posterior", "predicted AS forest", "support")

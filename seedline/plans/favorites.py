@@ -1,4 +1,8 @@
-"""Jobs that learn from earlier seasons whether the favorite wins, and test that on later ones."""
+"""Jobs that learn from earlier seasons whether the favorite wins, and test that on later ones.
+
+The jobs that deliver one trained network store its progress in ``output_dir``. Started again after a stop,
+they resume by themselves and end with the same network.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,8 @@ from pyspark.sql import functions as F
 
 from seedline.functions.rates import threshold_prediction
 from seedline.models.logistic import Logistic
-from seedline.models.network import PASSES, Network, Settings
+from seedline.models.model_store import ModelStore
+from seedline.models.network import PASSES, Network, Settings, measure_stages
 from seedline.operators import evaluation
 from seedline.operators.joins import stack
 from seedline.operators.matchups import LABEL, feature_columns, possible_matchups
@@ -28,6 +33,12 @@ SHORT_BUDGETS = (1, 4, 16)
 # Changes to the network's default ``Settings``, such as {"hidden": [32, 16]}.
 Changes = Mapping[str, object] | None
 
+# Over thousands of updates, the default penalty would shrink a deep network to a constant.
+MANY_UPDATES = {"weight_penalty": 0.004}
+
+# The weights of at most this many passes are held, and sent to the tasks, at a time.
+_STAGES_PER_SCAN = 100
+
 
 def fit_network(
     spark: SparkSession,
@@ -36,22 +47,25 @@ def fit_network(
     passes: int = PASSES,
     settings: Changes = None,
     with_identifiers: bool = False,
+    output_dir: str | None = None,
 ) -> tuple[Network, DataFrame]:
     """A network trained on a variant's training seasons, and all the variant's rows with their split.
 
-    With ``with_identifiers`` it also learns from season, day and team ids.
+    With ``with_identifiers`` it also learns from season, day and team ids. Training goes on from whatever the
+    model store in ``output_dir`` holds for the same rows and settings.
     """
-    rows = materialize(variant.split(spark, data_dir))
-    train = rows.where(is_train())
-    untrained = Network.start(train, feature_columns(rows, with_identifiers), Settings(**(settings or {})))
-    return untrained.train(train, LABEL, "game_id", passes), rows
+    rows, models = materialize(variant.split(spark, data_dir)), ModelStore(spark, output_dir)
+    train, features = rows.where(is_train()), feature_columns(rows, with_identifiers)
+    return Network.fit(train, features, LABEL, "game_id", models, passes, Settings(**(settings or {}))), rows
 
 
-def stored_network(spark: SparkSession, data_dir: str, variant: Variant, path: str, passes: int = PASSES) -> Network:
+def stored_network(
+    spark: SparkSession, data_dir: str, variant: Variant, path: str, passes: int = PASSES, output_dir: str | None = None
+) -> Network:
     """The network stored at ``path``, which is first trained and stored if there is none."""
     if StoredTable(spark, path).exists() and (network := Network.load(spark, path)).passes:
         return network
-    fit_network(spark, data_dir, variant, passes)[0].save(spark, path)
+    fit_network(spark, data_dir, variant, passes, output_dir=output_dir)[0].save(spark, path)
     return Network.load(spark, path)
 
 
@@ -62,16 +76,24 @@ def _for_both_variants(spark: SparkSession, job: Callable[[Variant], DataFrame])
 def _predict_and_report(network: Network, rows: DataFrame, folder: str) -> DataFrame:
     """Store the network, its predictions for ``rows`` and the reports on them, and return the predictions."""
     spark = rows.sparkSession
-    chances = network.score(rows).select("game_id", "season", "split", LABEL, "probability")
-    predictions = store(chances.withColumn("prediction", threshold_prediction("probability")), folder, "predictions")
-    scored = predictions.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"})
-    reports = {
-        "training_curve": network.curve(spark),
-        "metrics": evaluation.error_metrics(scored, ["split"]),
-        "confusion": evaluation.confusion_matrix(scored, [0, 1], ["split"]),
-    }
-    in_parallel(spark, lambda: network.save(spark, f"{folder}/model"), lambda: store_all(spark, folder, reports))
-    return predictions
+
+    def predict() -> DataFrame:
+        chances = network.score(rows).select("game_id", "season", "split", LABEL, "probability")
+        stored = store(chances.withColumn("prediction", threshold_prediction("probability")), folder, "predictions")
+        scored = stored.withColumnsRenamed({LABEL: "actual", "prediction": "predicted"})
+        reports = {
+            "metrics": evaluation.error_metrics(scored, ["split"]),
+            "confusion": evaluation.confusion_matrix(scored, [0, 1], ["split"]),
+        }
+        store_all(spark, folder, reports)
+        return stored
+
+    return in_parallel(
+        spark,
+        predict,
+        lambda: network.save(spark, f"{folder}/model"),
+        lambda: store(network.curve(spark).coalesce(1), folder, "training_curve"),
+    )[0]
 
 
 def predict_favorite_basic(
@@ -87,7 +109,7 @@ def predict_favorite_basic(
     ``favorite_basic`` receives the model, its predictions and training curve, and each split's metrics
     and confusion counts.
     """
-    network, rows = fit_network(spark, data_dir, BASIC, passes, settings, with_identifiers)
+    network, rows = fit_network(spark, data_dir, BASIC, passes, settings, with_identifiers, output_dir)
     return _predict_and_report(network, rows, f"{output_folder(spark, output_dir)}/favorite_basic")
 
 
@@ -103,7 +125,7 @@ def predict_favorite_detailed(
 
     ``favorite_detailed`` receives the same tables as ``favorite_basic``.
     """
-    network, rows = fit_network(spark, data_dir, DETAILED, passes, settings, with_identifiers)
+    network, rows = fit_network(spark, data_dir, DETAILED, passes, settings, with_identifiers, output_dir)
     return _predict_and_report(network, rows, f"{output_folder(spark, output_dir)}/favorite_detailed")
 
 
@@ -114,7 +136,7 @@ def predict_favorite_outcome_blind(
 
     ``favorite_outcome_blind`` receives the same tables as ``favorite_basic``.
     """
-    network, rows = fit_network(spark, data_dir, OUTCOME_BLIND, passes, settings)
+    network, rows = fit_network(spark, data_dir, OUTCOME_BLIND, passes, settings, output_dir=output_dir)
     return _predict_and_report(network, rows, f"{output_folder(spark, output_dir)}/favorite_outcome_blind")
 
 
@@ -122,14 +144,15 @@ def train_basic_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = PASSES, settings: Changes = None
 ) -> DataFrame:
     """Train the basic network, store it as ``favorite_basic/model`` and return its loss and accuracy per pass."""
-    network, _ = fit_network(spark, data_dir, BASIC, passes, settings)
+    network, _ = fit_network(spark, data_dir, BASIC, passes, settings, output_dir=output_dir)
     network.save(spark, f"{output_folder(spark, output_dir)}/favorite_basic/model")
     return network.curve(spark)
 
 
 def score_held_out_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the games from 2010 on with the network in ``favorite_basic/model``, training it only if absent."""
-    network = stored_network(spark, data_dir, BASIC, f"{output_folder(spark, output_dir)}/favorite_basic/model")
+    path = f"{output_folder(spark, output_dir)}/favorite_basic/model"
+    network = stored_network(spark, data_dir, BASIC, path, output_dir=output_dir)
     scored = network.score(BASIC.matchups(spark, data_dir).where(F.col("season") >= BASIC.cutoff))
     return scored.select("game_id", LABEL, "probability", threshold_prediction("probability").alias("prediction"))
 
@@ -214,6 +237,52 @@ def short_pass_sweep(spark: SparkSession, data_dir: str, output_dir: str | None
     return network_pass_sweep(spark, data_dir, output_dir, SHORT_BUDGETS)
 
 
+def compare_network_update_schedules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = 32,
+    passes: int = PASSES,
+    settings: Changes = None,
+) -> DataFrame:
+    """What each pass buys when the weights move after every few games, and when they move once per pass.
+
+    Both runs of the basic network share their split, start and settings, and are measured on all training and
+    test games after every pass; there are no rows unless both splits have games. ``update_schedules`` receives
+    these ``curves`` and the final networks' test ``metrics`` and ``confusion`` counts.
+    """
+    folder = f"{output_folder(spark, output_dir)}/update_schedules"
+    start, rows = fit_network(spark, data_dir, BASIC, 0, {**MANY_UPDATES, **(settings or {})})
+    both_splits = rows.select("split").distinct().count() == 2
+
+    def run(schedule: str, size: int | None) -> tuple[DataFrame, DataFrame]:
+        stages, figures = [start], []
+
+        def measure_when_due(network: Network) -> None:
+            if len(stages) == _STAGES_PER_SCAN:
+                figures.append(materialize(measure_stages(stages, rows, LABEL, "split")))
+                stages.clear()
+            stages.append(network)
+
+        untrained, budget = start.with_settings(batch_size=size), passes if both_splits else 0
+        final = untrained.train(rows.where(is_train()), LABEL, "game_id", budget, measure_when_due)
+        curve = stack([*figures, measure_stages(stages, rows, LABEL, "split")])
+        scored = final.score(rows.where(~is_train())).select(F.col(LABEL).alias("actual"), "probability")
+        return curve.withColumn("schedule", F.lit(schedule)), scored.withColumn("schedule", F.lit(schedule))
+
+    runs = in_parallel(spark, partial(run, "small_batches", batch_size), partial(run, "whole_table", None))
+    curves, scored = map(stack, zip(*runs, strict=True))
+    curves = curves.groupBy("schedule", "pass_no", "batches").pivot("split", [TRAIN, TEST])
+    curves = curves.agg(*[F.max(name).alias(name) for name in ("rows", "loss", "accuracy")]).dropna()
+    figures = [f"{split}_{name}" for split in (TRAIN, TEST) for name in ("loss", "accuracy")]
+    reports = {
+        "curves": curves.select("schedule", "pass_no", "train_rows", "test_rows", "batches", *figures),
+        "metrics": evaluation.error_metrics(scored, ["schedule"]),
+        "confusion": evaluation.confusion_matrix(evaluation.with_prediction(scored), [0, 1], ["schedule"]),
+    }
+    return store_all(spark, folder, reports)["curves"]
+
+
 def network_resume_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 128, passes: int = PASSES
 ) -> DataFrame:
@@ -289,7 +358,7 @@ def score_all_pairings(
     field = load_entrants(spark, data_dir, require_both=False).where(F.col("season") >= OUTCOME_BLIND.cutoff)
     _, pairings = in_parallel(
         spark,
-        lambda: fit_network(spark, data_dir, OUTCOME_BLIND, passes)[0].save(spark, path),
+        lambda: fit_network(spark, data_dir, OUTCOME_BLIND, passes, output_dir=output_dir)[0].save(spark, path),
         lambda: possible_matchups(field, load_table(spark, data_dir, "teams")),
     )
     scored = Network.load(spark, path).score(pairings)

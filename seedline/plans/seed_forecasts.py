@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.seeds import SEEDS
-from seedline.models.forest import DEPTH, TREES
+from seedline.models.forest import TREES, Depth
+from seedline.models.model_store import ModelStore
 from seedline.models.network import PASSES
 from seedline.models.seed_models import CLASS, MODELS, SeedModels
 from seedline.operators import evaluation
@@ -29,7 +30,7 @@ def predict_upcoming_games(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = TREES,
-    depth: int = DEPTH,
+    depth: Depth = None,
     refit: bool = True,
 ) -> DataFrame:
     """Pick the winning seed of each first-round game that the delivered seedings imply, by stored models.
@@ -40,7 +41,7 @@ def predict_upcoming_games(
     folder = output_folder(spark, output_dir)
     if refit:
         history = with_bracket_seeds(history_features(spark, data_dir))
-        SeedModels.fit(history, trees, depth).save(f"{folder}/seed_models")
+        SeedModels.fit(history, trees, depth, ModelStore(spark, folder)).save(f"{folder}/seed_models")
     files, teams, seasons = load_tables(spark, data_dir, "delivered_files", "teams", "seasons")
     seedings, _ = deliveries.separate_lines(deliveries.read_lines(files, deliveries.SEEDINGS))
     games = scratch_table(opening_games(seedings, teams, seasons))
@@ -59,7 +60,7 @@ def evaluate_on_distinct_holdout(
     fraction: float = TRAIN_FRACTION,
     seed: int = SPLIT_SEED,
     trees: int = TREES,
-    depth: int = DEPTH,
+    depth: Depth = None,
 ) -> DataFrame:
     """Train the four models on an exact share of the history, and test them on the distinct games that it lacks.
 
@@ -73,7 +74,8 @@ def evaluate_on_distinct_holdout(
     rows = scratch_table(lookup(rows, unseen, ["history_id"]).withColumn("split", split))
 
     games = with_bracket_seeds(rows)
-    picks = SeedModels.fit(games.where(is_train()), trees, depth).predict(games.where(F.col("split") == TEST))
+    models = SeedModels.fit(games.where(is_train()), trees, depth, ModelStore(spark, output_dir))
+    picks = models.predict(games.where(F.col("split") == TEST))
     all_rows = lookup(rows.select("history_id", "split", CLASS), picks.select("history_id", *MODELS), ["history_id"])
     stored = store(all_rows, folder, "predictions")
     scored = evaluation.by_model(stored.dropna(subset="forest"), CLASS, MODELS)
@@ -88,7 +90,7 @@ def compare_network_and_seed_models(
     output_dir: str | None = None,
     passes: int = PASSES,
     trees: int = TREES,
-    depth: int = DEPTH,
+    depth: Depth = None,
 ) -> DataFrame:
     """The network, naive Bayes and the forest, all trained before 2010, on the later games that both sources hold.
 
@@ -105,8 +107,8 @@ def compare_network_and_seed_models(
 
     (network, matchups), models, linked = in_parallel(
         spark,
-        lambda: fit_network(spark, data_dir, BASIC, passes),
-        lambda: SeedModels.fit(games.where(F.col("year") < BASIC.cutoff), trees, depth),
+        lambda: fit_network(spark, data_dir, BASIC, passes, output_dir=output_dir),
+        lambda: SeedModels.fit(games.where(F.col("year") < BASIC.cutoff), trees, depth, ModelStore(spark, output_dir)),
         linked_games,
     )
     chances = scratch_table(network.score(matchups.where(~is_train())).select("game_id", "probability"))

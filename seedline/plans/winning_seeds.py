@@ -1,7 +1,8 @@
 """Jobs that predict which seed wins a game of the history, by naive Bayes and by random forest.
 
 All of them use the games whose seeds both lie between 1 and 16 and, unless they say otherwise, the
-same 70/30 split by a hash of the game's id.
+same 70/30 split by a hash of the game's id. Jobs that are given the same ``output_dir`` share the models
+stored there, so only the first of them grows a forest.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.seeds import SEEDS
-from seedline.models.forest import DEPTH, FOLDS, TREES, Forest, out_of_fold_errors
+from seedline.models.cells import Cells
+from seedline.models.forest import TREES, Depth, Forest
+from seedline.models.forest_errors import errors_by_class, out_of_bag_predictions, out_of_fold_predictions
+from seedline.models.model_store import ModelStore
 from seedline.models.naive_bayes import EARLIER_PARTS, NaiveBayes, count_values, with_probabilities
 from seedline.models.seed_models import BAYES_FEATURES, CLASS, FEATURE_SETS, FOREST_FEATURES, MODELS, SeedModels
 from seedline.operators import evaluation
@@ -131,109 +135,159 @@ def naive_bayes_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_forest(
-    spark: SparkSession, data_dir: str, trees: int, depth: int, label: str = CLASS
-) -> tuple[Forest, DataFrame]:
+    spark: SparkSession, data_dir: str, output_dir: str | None, trees: int, depth: Depth, label: str = CLASS
+) -> tuple[Forest, Cells, DataFrame]:
+    """The forest, from the model store if it is there, with its training cells and the held-out games."""
     train, test = _holdout(spark, data_dir)
-    return Forest.fit(train, label, FOREST_FEATURES, "history_id", trees, depth), test
+    cells = Cells.count(train, label, FOREST_FEATURES)
+    return Forest.fit(cells, trees, depth, models=ModelStore(spark, output_dir)), cells, test
 
 
-def forest_predict(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """The forest's pick for each held-out game, with the share of the trees' support that it has."""
-    forest, test = _fit_forest(spark, data_dir, trees, depth)
+def forest_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
+) -> DataFrame:
+    """The forest's pick for each held-out game, with the share of the trees that vote for it."""
+    forest, _, test = _fit_forest(spark, data_dir, output_dir, trees, depth)
     picks = forest.predict(test).withColumnRenamed("predicted", "predicted_seed")
     return picks.select("history_id", "high_seed", "low_seed", CLASS, "predicted_seed", "support")
 
 
-def forest_split_counts(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
-    """Train the forest and count how often each feature splits a node, and how often a root."""
-    forest, _ = _fit_forest(spark, data_dir, trees, depth)
-    return forest.split_counts(spark)
+def forest_split_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
+) -> DataFrame:
+    """Train and store the forest, and count how often each feature splits a node, and how often a root."""
+    forest, _, _ = _fit_forest(spark, data_dir, output_dir, trees, depth)
+    return forest.split_counts()
 
 
-def forest_error_estimate(
-    spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH, folds: int = FOLDS
+def export_full_grown_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
-    """The forest's out-of-fold error on the training games, for each winning seed and, under seed 0, overall."""
-    train, _ = _holdout(spark, data_dir)
-    by_seed = out_of_fold_errors(train, CLASS, FOREST_FEATURES, "history_id", trees, depth, folds)
-    with_total = by_seed.withColumn(CLASS, F.explode(F.array(CLASS, F.lit(0))))
+    """Store every node of the forest as a plain table that anyone can audit and score from, and return it.
+
+    ``full_grown_forest`` receives the ``nodes``, the held-out ``predictions`` made from that table alone,
+    and their ``accuracy`` and ``confusion`` counts.
+    """
+    folder = f"{output_folder(spark, output_dir)}/full_grown_forest"
+    forest, cells, test = _fit_forest(spark, data_dir, output_dir, trees, None)
+    exported = forest.export(cells)
+    nodes = store(exported.withColumnsRenamed({"tree": "tree_no", "predicted": "predicted_seed"}), folder, "nodes")
+
+    picks = Forest.from_export(nodes.toDF(*exported.columns), CLASS, FOREST_FEATURES).predict(test)
+    scored = store(picks.selectExpr("history_id", f"{CLASS} AS actual", "predicted", "support"), folder, "predictions")
+    reports = {"accuracy": evaluation.accuracy(scored), "confusion": evaluation.confusion_matrix(scored, SEEDS)}
+    store_all(spark, folder, reports)
+    return nodes
+
+
+def _error_report(predictions: DataFrame) -> DataFrame:
+    with_total = errors_by_class(predictions, CLASS).withColumn(CLASS, F.explode(F.array(CLASS, F.lit(0))))
     totals = with_total.groupBy(CLASS).agg(F.sum("games").alias("games"), F.sum("errors").alias("errors"))
     return totals.withColumn("error_rate", F.col("errors") / F.col("games"))
 
 
-def forest_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
+def forest_error_estimate(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = TREES,
+    depth: Depth = None,
+    folds: int | None = None,
+) -> DataFrame:
+    """The forest's error on the training games, for each winning seed and, under seed 0, overall.
+
+    A game is predicted by the trees whose resample left it out or, given ``folds``, by a forest grown
+    without its fold.
+    """
+    if folds is None:
+        forest, cells, _ = _fit_forest(spark, data_dir, output_dir, trees, depth)
+        return _error_report(out_of_bag_predictions(forest, cells))
+    (train, _), models = _holdout(spark, data_dir), ModelStore(spark, output_dir)
+    picks = out_of_fold_predictions(train, CLASS, FOREST_FEATURES, "history_id", trees, depth, folds, models)
+    return _error_report(picks)
+
+
+def forest_impurity_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
+) -> DataFrame:
     """The forest's features placed by their share of the fall in Gini impurity."""
-    forest, _ = _fit_forest(spark, data_dir, trees, depth)
-    return with_place_among_few(forest.impurity_importance(spark), "importance")
+    forest, _, _ = _fit_forest(spark, data_dir, output_dir, trees, depth)
+    return with_place_among_few(forest.impurity_importance(), "importance")
 
 
 def forest_permutation_importance(
-    spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
 ) -> DataFrame:
     """The forest's features placed by the held-out accuracy that shuffling each of them costs."""
-    forest, test = _fit_forest(spark, data_dir, trees, depth)
+    forest, _, test = _fit_forest(spark, data_dir, output_dir, trees, depth)
     return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
 
 
-def upset_impurity_importance(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
+def upset_impurity_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
+) -> DataFrame:
     """Which features tell upsets from other games, by the Gini impurity that they remove in a forest."""
-    forest, _ = _fit_forest(spark, data_dir, trees, depth, "is_upset")
-    return with_place_among_few(forest.impurity_importance(spark), "importance")
+    forest, _, _ = _fit_forest(spark, data_dir, output_dir, trees, depth, "is_upset")
+    return with_place_among_few(forest.impurity_importance(), "importance")
 
 
 def upset_permutation_importance(
-    spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
 ) -> DataFrame:
     """Which features a forest needs to call upsets in held-out games, by shuffling each of them."""
-    forest, test = _fit_forest(spark, data_dir, trees, depth, "is_upset")
+    forest, _, test = _fit_forest(spark, data_dir, output_dir, trees, depth, "is_upset")
     return with_place_among_few(forest.permutation_importance(test, "history_id"), "importance")
 
 
-def _fit_all(spark: SparkSession, data_dir: str, trees: int, depth: int) -> tuple[SeedModels, DataFrame]:
-    """The four models and the held-out games. The history is read and split once for all of them."""
+def _fit_all(
+    spark: SparkSession, data_dir: str, output_dir: str | None, trees: int, depth: Depth
+) -> tuple[SeedModels, DataFrame, DataFrame]:
+    """The four models, the training games and the held-out ones. The history is read and split once for all."""
     games = _games(spark, data_dir).select("history_id", CLASS, *BAYES_FEATURES)
     rows = scratch_table(hash_split(games, "history_id"))
-    return SeedModels.fit(rows.where(is_train()), trees, depth), rows.where(~is_train())
+    train, test = rows.where(is_train()), rows.where(~is_train())
+    return SeedModels.fit(train, trees, depth, ModelStore(spark, output_dir)), train, test
 
 
-def compare_models(spark: SparkSession, data_dir: str, trees: int = TREES, depth: int = DEPTH) -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
+) -> DataFrame:
     """The three naive Bayes models and the forest placed by held-out accuracy, with kappa."""
-    models, test = _fit_all(spark, data_dir, trees, depth)
+    models, _, test = _fit_all(spark, data_dir, output_dir, trees, depth)
     return evaluation.ranking(evaluation.by_model(models.predict(test), CLASS, MODELS))
 
 
 def predict_winning_seed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: int = DEPTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = TREES, depth: Depth = None
 ) -> DataFrame:
     """Train three naive Bayes models and the forest on one split, and return their held-out picks.
 
     ``winning_seed`` receives the picks, each model's confusion counts and statistics, their ranking,
-    and the forest's error estimate and feature importances.
+    and the forest's out-of-bag error and feature importances.
     """
     folder = f"{output_folder(spark, output_dir)}/winning_seed"
-    (models, test), _ = in_parallel(
-        spark,
-        lambda: _fit_all(spark, data_dir, trees, depth),
-        lambda: store(forest_error_estimate(spark, data_dir, trees, depth), folder, "forest_errors"),
-    )
+    models, train, test = _fit_all(spark, data_dir, output_dir, trees, depth)
+    forest = models.forest
 
     def report_on_models() -> DataFrame:
         stored = store(models.predict(test).select("history_id", CLASS, *MODELS), folder, "predictions")
         scored = evaluation.by_model(stored, CLASS, MODELS)
-        reports = {
-            "ranking": evaluation.ranking(scored),
-            "confusion": evaluation.confusion_matrix(scored, SEEDS, ["model"]),
-            "significance": evaluation.accuracy_significance(scored, ["model"]),
-            "per_class": evaluation.per_class_stats(scored, SEEDS, ["model"]),
-        }
-        store_all(spark, folder, reports)
+        in_parallel(
+            spark,
+            lambda: store(evaluation.accuracy_significance(scored, ["model"]), folder, "significance"),
+            lambda: store(evaluation.ranking(scored), folder, "ranking"),
+            lambda: store(evaluation.confusion_matrix(scored, SEEDS, ["model"]), folder, "confusion"),
+            lambda: store(evaluation.per_class_stats(scored, SEEDS, ["model"]), folder, "per_class"),
+        )
         return stored
 
-    def report_on_forest() -> None:
-        reports = {
-            "forest_impurity_importance": models.forest.impurity_importance(spark),
-            "forest_permutation_importance": models.forest.permutation_importance(test, "history_id"),
-        }
-        store_all(spark, folder, reports)
+    def errors() -> DataFrame:
+        return _error_report(out_of_bag_predictions(forest, Cells.count(train, CLASS, FOREST_FEATURES)))
 
-    return in_parallel(spark, report_on_models, report_on_forest)[0]
+    return in_parallel(
+        spark,
+        report_on_models,
+        lambda: store(errors(), folder, "forest_errors"),
+        lambda: store(forest.impurity_importance(), folder, "forest_impurity_importance"),
+        lambda: store(forest.permutation_importance(test, "history_id"), folder, "forest_permutation_importance"),
+    )[0]

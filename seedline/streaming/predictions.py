@@ -24,7 +24,7 @@ def stream_favorite_predictions(
     # The records are computed once per run, not once per micro-batch.
     network, teams = in_parallel(
         spark,
-        lambda: stored_network(spark, data_dir, BASIC, f"{job.folder}/model", passes),
+        lambda: stored_network(spark, data_dir, BASIC, f"{job.folder}/model", passes, output_dir),
         lambda: scratch_table(load_entrants(spark, data_dir, require_both=True).where(held_out)),
     )
     sides = [side + name for name in ("team_id", "seed", "win_pct") for side in ("high_", "low_")]

@@ -1,5 +1,6 @@
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from threading import Lock
 
 import pytest
@@ -36,9 +37,11 @@ def data_dirs(tmp_path_factory):
 def _once_per_call(function):
     locks, results = {}, {}
 
+    @wraps(function)
     def shared(*arguments, **options):
         call = inspect.signature(function).bind(*arguments, **options)
         call.apply_defaults()
+        del call.arguments["output_dir"]
         with locks.setdefault(key := repr(call), Lock()):
             if key not in results:
                 results[key] = function(*arguments, **options)

@@ -29,6 +29,7 @@ OTHER_JOBS = (
     "network_training_curve",
     "held_out_curve",
     "network_pass_sweep",
+    "compare_network_update_schedules",
     "network_resume_training",
     "compare_basic_and_detailed",
     "logistic_baseline",
@@ -130,6 +131,19 @@ def test_each_budget_is_used_in_full_and_a_larger_one_never_fits_much_worse(spar
         assert sweep.train_loss.nunique() == 3
 
 
+@runs("compare_network_update_schedules", "usual")
+def test_small_batches_buy_more_per_pass_from_the_same_start(spark, outcome):
+    labels, curves = training_labels(outcome, "basic"), outcome.frame.set_index(["schedule", "pass_no"]).sort_index()
+    small, whole = curves.loc["small_batches"], curves.loc["whole_table"]
+    assert list(whole.batches) == list(range(257)) == list(small.batches / -(-len(labels) // 32))
+    assert list(small.loc[0]) == pytest.approx(list(whole.loc[0])) and set(curves.train_rows) == {len(labels)}
+    assert small.train_loss.loc[1:8].mean() < whole.train_loss.loc[1:8].mean()
+    assert max(small.train_loss[256], whole.train_loss[256]) < constant_loss(labels) - 0.03
+    metrics = outcome.stored(spark, "update_schedules/metrics").set_index("schedule")
+    assert metrics.accuracy.to_dict() == pytest.approx(curves.test_accuracy[:, 256].to_dict(), abs=2e-3)
+    assert outcome.stored(spark, "update_schedules/confusion").cases.sum() == 2 * whole.test_rows[0]
+
+
 @runs("held_out_curve", "planted")
 def test_held_out_loss_falls_along_with_training_loss(outcome):
     losses = outcome.frame.pivot(index="pass_no", columns="split", values="log_loss")

@@ -1,9 +1,13 @@
 """The random forest, on made-up categories and on the history."""
 
+import json
+
 import numpy as np
 import pytest
 
-from seedline.models.forest import Forest, out_of_fold_errors
+from seedline.models.cells import Cells
+from seedline.models.forest import Forest
+from seedline.models.forest_errors import errors_by_class, out_of_bag_predictions, out_of_fold_predictions
 from seedline.plans.shared_sql import BOTH_SEEDS_IN_BRACKET, TRAINS
 from seedline.plans.winning_seeds_sql import NAIVE_BAYES_FEATURE_SETS, NAIVE_BAYES_PREDICT
 from seedline.sources.tables import small_table
@@ -11,10 +15,19 @@ from tests.helpers import runs, tuples
 
 SCHEMA = "id bigint, signal string, noise int, label int"
 FEATURES = ["signal", "noise"]
+FOREST_REPORTS = ["forest_error_estimate", "forest_permutation_importance", "export_full_grown_forest"]
 TRAINING_GAMES = f"FROM game_history WHERE {BOTH_SEEDS_IN_BRACKET} AND {TRAINS}"
 TEST_GAMES = f"FROM game_history WHERE {BOTH_SEEDS_IN_BRACKET} AND NOT {TRAINS}"
 
 
+def fit(rows, features, trees):
+    return Forest.fit(Cells.count(rows, "label", features), trees)
+
+
+def out_of_fold_errors(rows, features, **settings):
+    return errors_by_class(out_of_fold_predictions(rows, "label", features, "id", **settings), "label")
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Rows whose label follows from ``signal`` alone, with null and empty text as two of its values."""
@@ -24,9 +37,9 @@ def planted(spark):
 
 
 def test_a_planted_signal_is_learned_and_ranked_first(spark, planted):
-    forest = Forest.fit(planted, "label", FEATURES, "id", trees=64)
+    forest = fit(planted, FEATURES, trees=64)
     assert forest.predict(planted).where("predicted = label").count() == 4000
-    assert dict(tuples(forest.impurity_importance(spark).drop("train_rows")))["signal"] > 0.8
+    assert dict(tuples(forest.impurity_importance().drop("train_rows")))["signal"] > 0.8
     shuffled = dict(tuples(forest.permutation_importance(planted, "id").select("feature", "importance")))
     assert shuffled["signal"] > 0.3 and abs(shuffled["noise"]) < 0.05
 
@@ -34,9 +47,11 @@ def test_a_planted_signal_is_learned_and_ranked_first(spark, planted):
 def test_forests_that_left_a_row_out_cannot_have_memorized_it(spark):
     labels = np.random.default_rng(5).integers(0, 2, 400)
     rows = small_table(spark, [(n, str(n), 0, int(label)) for n, label in enumerate(labels)], SCHEMA)
-    forest = Forest.fit(rows, "label", ["signal"], "id", trees=200)
+    forest = fit(rows, ["signal"], trees=200)
     assert forest.predict(rows).where("predicted = label").count() == 400
-    assert out_of_fold_errors(rows, "label", ["signal"], "id", trees=20).toPandas().errors.sum() > 160
+    assert out_of_fold_errors(rows, ["signal"], trees=20).toPandas().errors.sum() > 160
+    left_out = out_of_bag_predictions(forest, Cells.count(rows, "label", ["signal"]))
+    assert errors_by_class(left_out, "label").toPandas().errors.sum() > 160
 
 
 def test_every_row_of_many_combinations_is_predicted_once_and_about_as_well_as_possible(spark):
@@ -47,15 +62,15 @@ def test_every_row_of_many_combinations_is_predicted_once_and_about_as_well_as_p
     labels = np.where(surprises, 16 - signals, 1 + signals)
     rows = small_table(spark, zip(range(12_000), map(str, signals), noise, labels, strict=True), SCHEMA)
     rows = rows.selectExpr("*", "noise % 50 AS round", "noise div 50 AS region")
-    report = out_of_fold_errors(rows, "label", ["signal", "round", "region"], "id", trees=30).toPandas()
+    report = out_of_fold_errors(rows, ["signal", "round", "region"], trees=30, depth=5).toPandas()
     assert dict(zip(report.label, report.games)) == dict(zip(*np.unique(labels, return_counts=True)))
     assert report.errors.sum() / 12_000 == pytest.approx(surprises.mean(), abs=0.02)
 
 
 def test_the_forest_ignores_row_layout_survives_storage_and_answers_unseen_values(spark, planted, tmp_path):
     strangers = small_table(spark, [(0, "new", None, 0), (1, None, 99, 0), (2, "a", 1, 0)], SCHEMA)
-    Forest.fit(planted.repartition(7), "label", FEATURES, "id", trees=40).save(spark, tmp_path)
-    forests = Forest.fit(planted, "label", FEATURES, "id", trees=40), Forest.load(spark, tmp_path)
+    fit(planted.repartition(7), FEATURES, trees=40).save(tmp_path)
+    forests = fit(planted, FEATURES, trees=40), Forest.load(spark, tmp_path)
     first, second = (tuples(forest.predict(strangers)) for forest in forests)
     assert first == second and len(first) == 3
     assert all(predicted in (3, 5, 7) and 0 < support <= 1 for *_, predicted, support in first)
@@ -63,10 +78,10 @@ def test_the_forest_ignores_row_layout_survives_storage_and_answers_unseen_value
 
 def test_a_single_training_row_decides_everything(spark, planted):
     only = small_table(spark, [(0, "a", 0, 9)], SCHEMA)
-    forest = Forest.fit(only, "label", FEATURES, "id", trees=10)
+    forest = fit(only, FEATURES, trees=10)
     assert tuples(forest.predict(planted).select("predicted", "support").distinct()) == [(9, 1.0)]
-    assert tuples(forest.impurity_importance(spark)) == [("noise", 1, 0.0), ("signal", 1, 0.0)]
-    assert tuples(out_of_fold_errors(only, "label", FEATURES, "id", trees=10)) == [(9, 1, 1)]
+    assert tuples(forest.impurity_importance()) == [("noise", 1, 0.0), ("signal", 1, 0.0)]
+    assert tuples(out_of_fold_errors(only, FEATURES, trees=10)) == [(9, 1, 1)]
 
 
 @runs("forest_predict", "usual", "awkward", "empty")
@@ -82,8 +97,46 @@ def test_held_out_accuracy_is_near_that_of_backing_the_favorite(outcome):
     assert (games.predicted_seed == games.winning_seed).mean() > (games.high_seed == games.winning_seed).mean() - 0.07
 
 
+@runs("forest_predict", "usual")
+def test_a_seed_that_did_not_play_is_picked_only_for_unheard_of_pairings_and_only_weakly(outcome):
+    games, train = outcome.frame, outcome.sql(TRAINING_GAMES)
+    known = set(map(frozenset, zip(train.winning_seed, train.losing_seed)))
+    impossible = games.query("predicted_seed != high_seed and predicted_seed != low_seed")
+    assert known.isdisjoint(map(frozenset, zip(impossible.high_seed, impossible.low_seed)))
+    assert len(impossible) < 0.01 * len(games) and (impossible.support < 0.5).all() and games.support.mean() > 0.8
+
+
+@runs("export_full_grown_forest", "usual")
+def test_the_exported_trees_are_deep_and_add_up(outcome):
+    nodes, train = outcome.frame.set_index(["tree_no", "path"], drop=False), outcome.sql(TRAINING_GAMES)
+    roots, children = nodes[nodes.path == ""], nodes[nodes.path != ""]
+    assert sorted(roots.tree_no) == list(range(1, 1001)) and nodes.index.is_unique and nodes.draws.min() > 0
+    assert set(roots.train_rows) == {len(train)} and roots.draws.mean() == pytest.approx(len(train), rel=0.005)
+    assert (nodes.path.str.len().groupby(level=0).max() > 10).mean() > 0.9
+
+    sums = children.assign(impurity=children.draws * children.gini, children=1)
+    sums = sums.groupby([children.tree_no, children.path.str[:-1]]).sum(numeric_only=True)
+    parents = nodes.dropna(subset="feature").sort_index()
+    assert list(sums.index) == list(parents.index) and set(sums.children) == {2}
+    assert (sums.draws == parents.draws).all() and (sums.train_rows == parents.train_rows).all()
+    assert (sums.impurity < parents.draws * parents.gini).all()
+    assert (nodes.feature.isna() == nodes.left_values.isna()).all()
+    seed_lists = map(json.loads, set(parents.query("feature == 'low_seed'").left_values))
+    assert set().union(*seed_lists) <= set(map(str, range(1, 17)))
+
+
+@runs("export_full_grown_forest", "usual")
+def test_the_export_alone_picks_every_held_out_game(spark, outcome):
+    picks, confusion, report = (
+        outcome.stored(spark, f"full_grown_forest/{name}") for name in ("predictions", "confusion", "accuracy")
+    )
+    assert sorted(picks.history_id) == sorted(outcome.sql(TEST_GAMES).history_id)
+    assert (len(confusion), confusion.cases.sum()) == (256, len(picks))
+    assert report.accuracy[0] == (picks.actual == picks.predicted).mean() > 0.65
+
+
 @runs("forest_error_estimate", "usual", "planted")
-def test_out_of_fold_error_is_near_the_rate_of_underdog_wins(outcome):
+def test_out_of_bag_error_is_near_the_rate_of_underdog_wins(outcome):
     train, report = outcome.sql(TRAINING_GAMES), outcome.frame.set_index("winning_seed")
     assert report.games.to_dict() == {0: len(train), **train.winning_seed.value_counts()}
     assert report.errors[0] == report.errors.drop(0).sum()
@@ -124,7 +177,7 @@ def test_the_forest_has_a_thousand_trees(outcome):
     assert outcome.frame.root_splits.sum() == 1000
 
 
-@runs(["forest_error_estimate", "forest_permutation_importance", "compare_models", "predict_winning_seed"], "empty")
+@runs([*FOREST_REPORTS, "compare_models", "predict_winning_seed"], "empty")
 def test_nothing_to_train_on_gives_no_rows(outcome):
     assert outcome.rows.num_rows == 0
 

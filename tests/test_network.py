@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from seedline.models import layers
-from seedline.models.network import Network, Settings, _cached_batches
+from seedline.models.batches import cached_batches, lay_out
+from seedline.models.network import Network, Settings, measure_stages
 from seedline.sources.tables import small_table
+from tests.helpers import final_plan, mean_log_loss, tuples
 
 SMALL = Settings(hidden=(16, 8), learning_rate=0.05, weight_penalty=0.0)
 
@@ -45,10 +47,14 @@ def test_learns_exclusive_or(exclusive_or, batches, passes):
     assert network.history[-1][0] < network.history[0][0] / 2
 
 
-def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch):
+@pytest.mark.parametrize(("schedule", "passes"), [({}, 4), ({"batches": 64}, 1), ({"batch_size": 32}, 2)])
+def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch, schedule, passes):
+    if "batches" in schedule:
+        monkeypatch.setattr("seedline.models.batches.BLOCK_ROWS", 16)
+
     def train_on(tasks):
-        monkeypatch.setattr("seedline.models.network.task_count", lambda _: tasks)
-        return start(exclusive_or).train(exclusive_or, "label", "id", passes=4)
+        monkeypatch.setattr("seedline.models.batches.task_count", lambda _: tasks)
+        return start(exclusive_or).with_settings(**schedule).train(exclusive_or, "label", "id", passes)
 
     alone, spread = train_on(1), train_on(32)
     assert (alone.steps, alone.history) == (spread.steps, spread.history)
@@ -57,11 +63,43 @@ def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch):
 
 def test_all_rows_are_spread_over_several_tasks(exclusive_or):
     examples = exclusive_or.selectExpr("xxhash64(id) AS draw", "array(b) AS values")
-    with _cached_batches(examples, 9000, 1) as [batch]:
+    with cached_batches(lay_out(examples, 9000, 1), 1) as [batch]:
         sizes = [len(b"".join(blocks)) // 4 for blocks in batch.glom().collect()]
     assert sum(sizes) == 9000 and len(sizes) == 3 and min(sizes) > 2500
 
 
+def test_with_64_batches_each_row_is_packed_once_and_a_batch_reads_only_its_own(exclusive_or):
+    layout = lay_out(exclusive_or.selectExpr("xxhash64(id) AS draw", "array(double(id)) AS values"), 9000, 64)
+    blocks = layout.collect()
+    assert sorted(np.frombuffer(b"".join(block.matrix for block in blocks), np.float32)) == list(range(9000))
+    assert {block.batch for block in blocks} == set(range(64))
+    plan = final_plan(layout.where("batch = 5"))
+    assert "PartitionFilters: [isnotnull(batch" in plan and "Arrow" not in plan and "Exchange" not in plan
+
+
+def test_small_batches_are_all_full_but_one_and_learn_in_few_passes(exclusive_or):
+    network = start(exclusive_or).with_settings(batch_size=32).train(exclusive_or, "label", "id", passes=3)
+    scored = network.score(exclusive_or).toPandas()
+    assert network.batches_learned == 3 * 282 and ((scored.probability > 0.5) == scored.label).mean() > 0.93
+
+
+def test_one_small_batch_that_holds_all_rows_learns_as_the_whole_table_does(exclusive_or):
+    untrained = start(few := exclusive_or.where("id < 300"))
+    whole, lane = (untrained.with_settings(batch_size=size).train(few, "label", "id", 3) for size in (None, 300))
+    assert lane.state == pytest.approx(whole.state, abs=1e-4) and lane.batches_learned == whole.batches_learned == 3
+
+
+def test_stages_are_measured_as_if_each_scored_the_rows(exclusive_or):
+    rows, stages = exclusive_or.selectExpr("*", "if(id % 3 = 0, 'few', 'many') AS part"), []
+    start(rows).train(rows, "label", "id", 2, stages.append)
+    found = tuples(measure_stages(stages, rows, "label", "part"))
+    assert [row[:4] for row in found] == [(n, n, *part) for n in (1, 2) for part in [("few", 3000), ("many", 6000)]]
+    for pass_no, _, part, _, loss, accuracy in found:
+        scored = stages[pass_no - 1].score(rows.where(rows.part == part)).toPandas()
+        assert loss == pytest.approx(mean_log_loss(scored.label, scored.probability), abs=1e-6)
+        assert accuracy == pytest.approx(((scored.probability > 0.5) == scored.label).mean(), abs=1e-3)
+
+
 def test_resuming_from_storage_equals_an_unbroken_run_on_any_layout(spark, exclusive_or, tmp_path):
     unbroken = start(exclusive_or).train(exclusive_or, "label", "id", passes=3)
     shuffled = exclusive_or.repartition(7)
