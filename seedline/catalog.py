@@ -17,6 +17,7 @@ from seedline.plans import (
     maintenance,
     matchup_steps,
     matchups,
+    new_season,
     quality,
     seasons,
     seed_forecasts,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     history,
     matchups,
     favorites,
+    new_season,
     winning_seeds,
     seed_forecasts,
     forecasters,
