@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,13 @@ BLOCK_ROWS = 512
 _BLOCKS_PER_TASK = 6
 
 
+class Batch(NamedTuple):
+    """The matrices of a batch's ``blocks``, and the number of ``tasks`` that they are spread over."""
+
+    blocks: RDD
+    tasks: int
+
+
 def lay_out(examples: DataFrame, rows: int, batches: int, exact_rows: int | None = None) -> DataFrame:
     """Pack ``rows`` examples, each a random ``draw`` and its ``values``, into a ``matrix`` per block of a ``batch``.
 
@@ -50,14 +58,14 @@ def lay_out(examples: DataFrame, rows: int, batches: int, exact_rows: int | None
 
 
 @contextmanager
-def cached_batches(layout: DataFrame, batches: int) -> Iterator[list[RDD]]:
+def cached_batches(layout: DataFrame, batches: int) -> Iterator[list[Batch]]:
     """Each batch as cached matrices. An RDD starts a job far sooner than a query does, and each step is a job."""
 
-    def one_batch(number: int) -> RDD:
-        batch = layout.where(F.col("batch") == number).rdd.map(lambda row: row.matrix)
+    def one_batch(number: int) -> Batch:
+        blocks = layout.where(F.col("batch") == number).rdd.map(lambda row: row.matrix)
         # Without a checkpoint, every step would send the whole query plan to its tasks.
-        batch.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        return batch
+        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        return Batch(blocks, blocks.getNumPartitions())
 
     shared_folder(layout.sparkSession)
     cached = [one_batch(number) for number in range(batches)]
@@ -65,4 +73,4 @@ def cached_batches(layout: DataFrame, batches: int) -> Iterator[list[RDD]]:
         yield cached
     finally:
         for batch in cached:
-            batch.unpersist()
+            batch.blocks.unpersist()

@@ -32,37 +32,34 @@ Depth = int | None
 
 
 def _as_trees(nodes: DataFrame) -> DataFrame:
-    """Per ``tree``, its ``nodes`` level by level; each parent has the place of its left ``child``, before the right."""
-    nodes = nodes.withColumn("depth", F.length("path"))
-    so_far = Window.partitionBy("tree").orderBy("depth", "path").rowsBetween(Window.unboundedPreceding, 0)
-    child = F.when(F.isnotnull("feature"), 2 * F.count("feature").over(so_far) - 1)
-    nodes = nodes.withColumn("child", child.cast("int"))
-    node = F.struct("depth", "path", *nodes.drop("tree", "depth", "path").columns)
+    """Per ``tree``, its ``nodes`` level by level, so that the n-th parent has its children at 2n - 1 and 2n."""
+    node = F.struct(F.length("path").alias("depth"), "path", *nodes.drop(*NODE).columns)
     return nodes.groupBy("tree").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
 
 
 def at_leaves(field: str, data_type: str) -> Column:
     """For each of a block of ``cells``, one ``field`` of the leaf among a tree's ``nodes`` that it reaches."""
 
-    def walk(child: pa.Array, feature: pa.Array, left_levels: pa.ListArray, cases: pa.ListArray) -> np.ndarray:
-        child, feature = child.fill_null(0).to_numpy(), feature.fill_null(0).to_numpy()
+    def walk(feature: pa.Array, left_levels: pa.ListArray, cases: pa.ListArray) -> np.ndarray:
+        feature = feature.fill_null(-1).to_numpy()
+        child = 2 * np.cumsum(feature >= 0) - 1
         values, place = cases.flatten().to_numpy().reshape(len(cases), -1), np.zeros(len(cases), np.int64)
         # Levels are hashes, so adding a node's place to them gives one key per node and level.
         left = np.sort(left_levels.flatten().to_numpy() + pc.list_parent_indices(left_levels).to_numpy())
         moving = np.arange(len(cases))
-        while len(moving := moving[child[place[moving]] > 0]):
+        while len(moving := moving[feature[place[moving]] >= 0]):
             here = place[moving]
             keys = values[moving, feature[here]] + here
             place[moving] = child[here] + (left.take(left.searchsorted(keys), mode="clip") != keys)
         return place
 
     @F.arrow_udf(f"array<{data_type}>")
-    def reach(fields: pa.Array, child: pa.Array, feature: pa.Array, left_levels: pa.Array, cases: pa.Array) -> pa.Array:
-        trees = zip(fields, child, feature, left_levels, cases, strict=True)
+    def reach(fields: pa.Array, feature: pa.Array, left_levels: pa.Array, cases: pa.Array) -> pa.Array:
+        trees = zip(fields, feature, left_levels, cases, strict=True)
         found = [own.values.take(walk(*(part.values for part in parts))) for own, *parts in trees]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]), pa.concat_arrays(found))
 
-    return reach(f"nodes.{field}", "nodes.child", "nodes.feature", "nodes.left_levels", "cells.levels").alias(field)
+    return reach(f"nodes.{field}", "nodes.feature", "nodes.left_levels", "cells.levels").alias(field)
 
 
 def plurality(votes: str, classes: Sequence[int]) -> Column:

@@ -12,23 +12,23 @@ import gc
 import json
 import logging
 import math
+import pickle
 import sys
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
-from operator import add
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import PROBABILITY_CLIP
 from seedline.models import layers
-from seedline.models.batches import BLOCK_ROWS, cached_batches, lay_out
+from seedline.models.batches import BLOCK_ROWS, Batch, cached_batches, lay_out
 from seedline.models.model_store import ModelStore, fingerprint
 from seedline.operators.features import Scaling
 from seedline.session import task_count
@@ -51,7 +51,14 @@ SECONDS_PER_SAVE = 120
 LANE_ROWS = 1024
 
 # Sums travel as whole multiples of a unit, which add up alike in any order. Means can afford a finer one.
-_UNIT, _FINE_UNIT = 2.0**-20, 2.0**-50
+_UNIT, _FINE_UNIT = 2.0**-16, 2.0**-50
+
+# The penalty drives idle weights towards subnormal numbers, which processors multiply very slowly. So weights
+# are kept at whole multiples of this.
+_WEIGHT_UNIT = 2.0**-20
+
+# Neither a task nor the driver adds up more than about this many results.
+_FAN_IN = 64
 
 # Adam's usual decay rates for its two moments, and the guard on its divisor.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
@@ -103,15 +110,28 @@ def _update(
     first += (1 - _BETA_1) * (pull - first)
     second += (1 - _BETA_2) * (pull * pull - second)
     parameters -= first * (rate / (1 - _BETA_1**step)) / (np.sqrt(second * (1 / (1 - _BETA_2**step))) + _EPSILON)
-    # The penalty drives idle weights towards subnormal numbers, which processors multiply very slowly.
-    parameters[:] = np.rint(parameters * (1 / _UNIT)) * _UNIT
+    parameters[:] = np.rint(parameters * (1 / _WEIGHT_UNIT)) * _WEIGHT_UNIT
 
 
-def _block_gradient(parameters: np.ndarray, widths: Sequence[int], matrix: np.ndarray) -> np.ndarray:
+def _block_gradient(matrix: np.ndarray, parameters: np.ndarray, widths: Sequence[int]) -> np.ndarray:
     """A block's tallies and summed gradient."""
     return _in_units(*_slope(parameters, widths, matrix), _UNIT)
 
 
+def _learn_lane(
+    matrix: np.ndarray, start: np.ndarray, widths: Sequence[int], update: Callable, steps: int, size: int, all_rows: int
+) -> np.ndarray:
+    """A lane's tallies and number of batches, and its share of the mean state after each lane has learned its own."""
+    state, tallies, shuffled = start.copy(), np.zeros(4), np.random.default_rng(steps).permutation(matrix)
+    for step, first_row in enumerate(range(0, len(matrix), size), steps + 1):
+        own_tallies, slope = _slope(state[0], widths, shuffled[first_row : first_row + size])
+        update(state, slope / own_tallies[0], step)
+        tallies += [*own_tallies, 1]
+    # The second moment is averaged by its root, which is of the size of the other two rows.
+    state[2] **= 0.5
+    return _in_units(tallies, state.astype(float) * (len(matrix) / all_rows), _FINE_UNIT)
+
+
 def _settle_worker() -> None:
     """Spare a worker two chores that would each take longer than the arithmetic of a short task."""
     if len(gc.get_objects(generation=2)) > 10_000:
@@ -122,16 +142,28 @@ def _settle_worker() -> None:
         np.empty(16 << 20, np.uint8)
 
 
-def _sum_over(batch: RDD, width: int, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | int:
-    """The sum of a ``measure`` over a batch's blocks; 0 if it has none."""
+@cache
+def _packed_task(measure: Callable[..., np.ndarray]) -> bytes:
+    """The code that sums a ``measure`` within a task. It is pickled once, as that takes a good part of a short job."""
+
+    def add_up(blocks: Iterable[bytes], width: int, arguments: Sequence) -> np.ndarray:
+        _settle_worker()
+        total = np.int64(0)
+        for block in blocks:
+            total += measure(np.frombuffer(block, np.float32).reshape(-1, width), *arguments)
+        return total.astype(np.int32) if np.abs(total).max() < 2**31 else total
+
+    return cloudpickle.dumps(add_up)
 
-    def add_block(sums: np.ndarray | int, block: bytes) -> np.ndarray:
-        if not np.ndim(sums):
-            _settle_worker()
-        return sums + measure(np.frombuffer(block, np.float32).reshape(-1, width))
 
-    # No task adds up more than about 64 results.
-    return batch.treeAggregate(0, add_block, add, max(math.ceil(math.log(batch.getNumPartitions() or 1, 64)), 1))
+def _sum_over(batch: Batch, width: int, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray | int:
+    """The sum of a ``measure`` of a block and ``arguments`` over a batch's blocks; 0 if it has none."""
+    task = _packed_task(measure)
+    sums = batch.blocks.mapPartitionsWithIndex(lambda _, blocks: [pickle.loads(task)(blocks, width, arguments)])
+    add = partial(np.add, dtype=np.int64)
+    if batch.tasks <= _FAN_IN:
+        return reduce(add, sums.collect(), 0)
+    return sums.treeReduce(add, math.ceil(math.log(batch.tasks, _FAN_IN)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -233,7 +265,7 @@ class Network:
         """A whole number of small batches, so that only the table's last batch can be short."""
         return (size := self.settings.batch_size) and size * max(LANE_ROWS // size, 1)
 
-    def _one_pass(self, batches: Sequence[RDD]) -> Network:
+    def _one_pass(self, batches: Sequence[Batch]) -> Network:
         rate = self.settings.learning_rate / (1 + self.settings.rate_decay * self.passes)
         update = partial(_update, rate=rate, penalty=self.settings.weight_penalty, widths=self.widths)
         learn = Network._learn_in_lanes if self.settings.batch_size else Network._learn_together
@@ -244,31 +276,19 @@ class Network:
         rows, loss, right = tallies.tolist()
         return replace(network, history=(*self.history, (loss / rows, right / rows)))
 
-    def _learn_together(self, batch: RDD, update: Callable) -> tuple[Network, np.ndarray | int]:
+    def _learn_together(self, batch: Batch, update: Callable) -> tuple[Network, np.ndarray | int]:
         """One update from the mean gradient of the whole batch."""
-        sums = _sum_over(batch, self.widths[0] + 1, partial(_block_gradient, self.state[0], self.widths))
+        sums = _sum_over(batch, self.widths[0] + 1, _block_gradient, self.state[0], self.widths)
         if not np.ndim(sums):
             return self, 0
         update(state := self.state.copy(), sums[3:] / sums[0], self.steps + 1)
         learned = replace(self, state=state, steps=self.steps + 1, batches_learned=self.batches_learned + 1)
         return learned, sums[:3] * _UNIT
 
-    def _learn_in_lanes(self, batch: RDD, update: Callable) -> tuple[Network, np.ndarray | int]:
+    def _learn_in_lanes(self, batch: Batch, update: Callable) -> tuple[Network, np.ndarray | int]:
         """Each block is shuffled and learned in small batches from the same start; the results are averaged by rows."""
-        start, widths, steps, size = self.state, self.widths, self.steps, self.settings.batch_size
-        all_rows, order_seed = self.scaling.rows, [self.settings.seed, self.passes]
-
-        def learn_lane(matrix: np.ndarray) -> np.ndarray:
-            state, tallies, shuffled = start.copy(), np.zeros(4), np.random.default_rng(order_seed).permutation(matrix)
-            for step, first_row in enumerate(range(0, len(matrix), size), steps + 1):
-                own_tallies, slope = _slope(state[0], widths, shuffled[first_row : first_row + size])
-                update(state, slope / own_tallies[0], step)
-                tallies += [*own_tallies, 1]
-            # The second moment is averaged by its root, which is of the size of the other two rows.
-            state[2] **= 0.5
-            return _in_units(tallies, state.astype(float) * (len(matrix) / all_rows), _FINE_UNIT)
-
-        sums = _sum_over(batch, widths[0] + 1, learn_lane)
+        widths, steps, size, all_rows = self.widths, self.steps, self.settings.batch_size, self.scaling.rows
+        sums = _sum_over(batch, widths[0] + 1, _learn_lane, self.state, widths, update, steps, size, all_rows)
         if not np.ndim(sums):
             return self, 0
         rows, _, _, learned = tallies = sums[:4] * _UNIT

@@ -10,13 +10,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from seedline.models.cells import Cells, block_count
 from seedline.operators.joins import lookup, stack
-from seedline.session import in_parallel, materialize, task_count
+from seedline.session import materialize, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -26,10 +25,6 @@ NODE = ["tree", "path"]
 # A task is worth starting for about this many pairs of a tree and a cell.
 _PAIRS_PER_TASK = 100_000
 
-# Trees grow in up to this many groves side by side, so that some keep the executors busy while others are planned.
-_MOST_GROVES = 3
-_TASKS_PER_GROVE = 4
-
 # The fall in Gini impurity, times the node's draws, if the levels ``before`` are parted from the others. It is
 # written as a sum of squares, which is exactly 0 when both sides have the same mix of classes.
 _GAIN = """
@@ -129,9 +124,7 @@ def grow_trees(cells: Cells, trees: int, depth: int | None, seed: int) -> DataFr
     spark = cells.table.sparkSession
     statement = _split_statement(len(cells.features), cells.classes or [0], depth, seed)
     one_block = block_count(cells.size) == 1
-    useful_tasks = max(cells.size * trees / _PAIRS_PER_TASK, 1)
-    groves = min(math.ceil(useful_tasks / _TASKS_PER_GROVE), _MOST_GROVES, trees)
-    tasks = min(math.ceil(useful_tasks / groves), task_count(spark))
+    tasks = min(cells.size * trees // _PAIRS_PER_TASK + 1, task_count(spark))
 
     def with_splits(blocks: DataFrame) -> DataFrame:
         if not one_block:
@@ -140,15 +133,12 @@ def grow_trees(cells: Cells, trees: int, depth: int | None, seed: int) -> DataFr
         blocks = blocks.repartition(tasks, *NODE)
         return blocks.hint("merge").join(spark.sql(statement, blocks=blocks), NODE)
 
-    def grow(grove: int) -> DataFrame:
-        numbers = spark.range(1 + grove, 1 + trees, groves, tasks).selectExpr("int(id) AS tree")
-        roots = cells.resamples(numbers, trees, seed).selectExpr("tree", "'' AS path", f"{_DRAWN} AS cells")
-        levels = [materialize(with_splits(materialize(roots)))]
-        while not (parents := levels[-1].where("feature IS NOT NULL")).isEmpty():
-            logger.info("Growing level %d of grove %d", len(levels), grove)
-            children = parents.selectExpr(*NODE, _CHILDREN)
-            levels.append(materialize(with_splits(children.selectExpr("tree", _CHILD_PATH, "cells"))))
-        return reduce(lambda upper, lower: upper.union(lower), levels).drop("cells")
-
-    nodes = stack(in_parallel(spark, *[partial(grow, grove) for grove in range(groves)]))
+    numbers = spark.range(1, trees + 1, numPartitions=tasks).selectExpr("int(id) AS tree")
+    roots = cells.resamples(numbers, trees, seed).selectExpr("tree", "'' AS path", f"{_DRAWN} AS cells")
+    levels = [materialize(with_splits(materialize(roots)))]
+    while not (parents := levels[-1].where("feature IS NOT NULL")).isEmpty():
+        logger.info("Growing level %d", len(levels))
+        children = parents.selectExpr(*NODE, _CHILDREN).selectExpr("tree", _CHILD_PATH, "cells")
+        levels.append(materialize(with_splits(children)))
+    nodes = stack(levels).drop("cells")
     return nodes if one_block else nodes.distinct()

@@ -51,6 +51,7 @@ def test_learns_exclusive_or(exclusive_or, batches, passes):
 def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch, schedule, passes):
     if "batches" in schedule:
         monkeypatch.setattr("seedline.models.batches.BLOCK_ROWS", 16)
+    monkeypatch.setattr("seedline.models.network._FAN_IN", 3)
 
     def train_on(tasks):
         monkeypatch.setattr("seedline.models.batches.task_count", lambda _: tasks)
@@ -64,7 +65,7 @@ def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch, schedule
 def test_all_rows_are_spread_over_several_tasks(exclusive_or):
     examples = exclusive_or.selectExpr("xxhash64(id) AS draw", "array(b) AS values")
     with cached_batches(lay_out(examples, 9000, 1), 1) as [batch]:
-        sizes = [len(b"".join(blocks)) // 4 for blocks in batch.glom().collect()]
+        sizes = [len(b"".join(blocks)) // 4 for blocks in batch.blocks.glom().collect()]
     assert sum(sizes) == 9000 and len(sizes) == 3 and min(sizes) > 2500
 
 
