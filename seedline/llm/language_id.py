@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.functions.text import quoted
@@ -55,19 +55,32 @@ class LanguageModel:
         ]
 
 
-def _sample(labelled: DataFrame, shape: Shape, sample_windows: int) -> pa.Table:
+def _chosen_texts(usable: DataFrame, budget: int) -> DataFrame:
+    """Each language's share of ``budget`` distinct texts, and at least one: those with the smallest ``draw``."""
+    draws = scratch_table(usable.select("lang", "draw").distinct())
+    sizes = scratch_table(draws.groupBy("lang").agg(F.count("*").alias("texts")))
+    share = max(budget // max(sizes.count(), 1), 1)
+    # Only draws in the lowest range are sorted. It holds too few for fewer than one language in 10^20.
+    in_range = F.col("draw") / 2.0**63 * F.col("texts") <= 2 * share + 64
+    shortlist = lookup(draws, broadcast_if_small(sizes), ["lang"], "inner").where(in_range)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("rank")
+    return scratch_table(shortlist.select("lang", "draw", rank).where(F.col("rank") <= share))
+
+
+def _sample(labelled: DataFrame, shape: Shape, sample_windows: int, windows_per_text: int) -> pa.Table:
     """Windows spread over a hashed sample of texts, in which every language has the same share if it can fill it."""
-    sizes = scratch_table(labelled.groupBy("lang").agg(F.count("*").alias("texts")))
-    texts_per_language = max(sample_windows // WINDOWS_PER_TEXT // max(sizes.count(), 1), 1)
-    drawn = F.pmod(F.xxhash64("text", F.lit(shape.seed)), F.col("texts")) < texts_per_language
-    chosen = lookup(labelled, broadcast_if_small(sizes), ["lang"], "inner").where(drawn & F.col("text").rlike(_LETTER))
-    step = f"greatest({shape.window}, int(ceil(length(bytes) / {WINDOWS_PER_TEXT})))"
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(shape.seed)), 1)
+    usable = labelled.where(F.col("text").rlike(_LETTER)).withColumn("draw", draw)
+    chosen = broadcast_if_small(_chosen_texts(usable, sample_windows // windows_per_text))
+    step = f"greatest({shape.window}, int(ceil(length(bytes) / {windows_per_text})))"
     windows = (
-        chosen.selectExpr("lang", "binary(text) AS bytes")
+        lookup(usable, chosen, ["lang", "draw"], "inner")
+        .selectExpr("lang", "rank", "binary(text) AS bytes")
         .selectExpr("*", f"explode(sequence(1, greatest(length(bytes) - {shape.window // 2}, 1), {step})) AS start")
-        .selectExpr("lang", f"substring(bytes, start, {shape.window}) AS bytes")
+        .groupBy("lang", F.expr(f"substring(bytes, start, {shape.window}) AS bytes"))
+        .agg(F.expr("bool_or(rank = 1 AND start = 1) AS leads"))
     )
-    return windows.distinct().orderBy(F.xxhash64("bytes"), "lang", "bytes").limit(sample_windows).toArrow()
+    return windows.orderBy(F.desc("leads"), F.xxhash64("bytes"), "lang", "bytes").limit(sample_windows).toArrow()
 
 
 def fit_language_model(
@@ -76,13 +89,16 @@ def fit_language_model(
     lang_col: str = "lang",
     shape: Shape = Shape(),
     sample_windows: int = SAMPLE_WINDOWS,
+    windows_per_text: int = WINDOWS_PER_TEXT,
 ) -> LanguageModel:
     """Learn from at most ``sample_windows`` distinct windows of the rows that have a language and a letter.
 
-    The sample depends on texts and languages alone, not on ids, order or partitioning.
+    A text gives at most ``windows_per_text``, spread over its whole length. The sample depends on the distinct
+    pairs of text and language alone: ids, order, partitioning, repeated rows and texts that are null or without
+    a letter change nothing. Every language is learned, unless there are more of them than windows.
     """
     labelled = docs.select(whole_text(text_col).alias("text"), F.col(quoted(lang_col)).cast("string").alias("lang"))
-    sample = _sample(labelled.dropna(subset="lang"), shape, sample_windows)
+    sample = _sample(labelled.dropna(subset="lang"), shape, sample_windows, windows_per_text)
     if not sample.num_rows:
         return LanguageModel([], None, shape)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)

@@ -2,10 +2,12 @@
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from seedline.llm import byte_cnn, jobs
 from seedline.llm.byte_cnn import PADDING, Shape, Weights
@@ -66,6 +68,40 @@ def test_the_model_ignores_ids_and_layout(spark, model):
     assert all(map(np.array_equal, model.weights, again.weights))
 
 
+def test_a_million_copies_or_null_texts_change_nothing(spark, model):
+    flood = spark.range(2_000_000).select(F.when(F.col("id") % 2 == 0, greek(1, 40)), F.lit("el"))
+    again = fit_language_model(labelled(spark).select("text", "lang").union(flood), shape=QUICK)
+    assert again.languages == ["el", "ka"] and all(map(np.array_equal, model.weights, again.weights))
+
+
+def test_the_tightest_budget_still_learns_every_language(spark):
+    rows = [(n, prose(n, 200), f"l{min(n, 29):02d}") for n in range(400)]
+    tight = fit_language_model(documents(spark, rows, ", lang string"), shape=Shape(steps=1), sample_windows=30)
+    assert tight.languages == [f"l{n:02d}" for n in range(30)]
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(model):
+    weights, shape, widest = model.weights, model.shape, max(model.shape.widths)
+    texts = [greek(5, 2), f"{greek(6, 12)} {prose(6, 20)}", prose(7, 19)]
+    names, scores = model.predict_chunk(pa.array(texts))
+    for data, name, score in zip(map(str.encode, texts), names.to_pylist(), scores.to_pylist(), strict=True):
+        mean = 0
+        for covered in range(0, len(data), shape.window):
+            start = min(covered, max(len(data) - shape.window, 0))
+            window = data[start : start + shape.window_bytes].ljust(shape.window_bytes, bytes([PADDING]))
+            patches = [weights.embedding[list(window[at : at + widest])].ravel() for at in range(shape.window)]
+            strongest = [max(patch @ taps for patch in patches) for taps in weights.filters.T]
+            odds = np.exp(np.maximum(strongest + weights.filter_bias, 0) @ weights.head + weights.head_bias)
+            mean += odds / odds.sum() * min(len(data) - covered, shape.window) / len(data)
+        assert (name, score) == (model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4))
+
+
+def test_of_equally_likely_languages_the_first_by_name_is_predicted(model):
+    undecided = model.weights._replace(head=0 * model.weights.head, head_bias=0 * model.weights.head_bias)
+    found = replace(model, weights=undecided).predict_chunk(pa.array([prose(1, 9)]))
+    assert [column.to_pylist() for column in found] == [["el"], [0.5]]
+
+
 def test_nothing_to_learn_from(spark):
     nothing = documents(spark, [], ", lang string")
     untrained = fit_language_model(nothing)
