@@ -11,11 +11,15 @@ TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommer
 
 
 class Template(NamedTuple):
-    """One wording of a ``license``, which is named by its SPDX identifier where it has one."""
+    """One wording of a ``license``, which is named by its SPDX identifier where it has one.
+
+    The heading of a license's full legal text also has the ``closing`` words of that text.
+    """
 
     license: str
     terms: str
     text: str
+    closing: str = ""
 
 
 # The standard notices, as their stewards publish them for inclusion in licensed works.
@@ -73,6 +77,30 @@ UNLICENSE = """This is free and unencumbered software released into the public d
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+FREE_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the
+{name}, Version {version} or any later version published by the Free Software Foundation"""
+
+_LIBRARY_GPL = "GNU Library General Public License"
+
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
+# The first and the last words of the full legal texts.
+_FULL_TEXTS = {
+    "Apache-2.0": ("Apache License Version 2.0, January 2004", "permissions and limitations under the License"),
+    "Artistic-1.0-Perl": ('The "Artistic License" Preamble', "FOR A PARTICULAR PURPOSE. The End"),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", "with respect to this CC0 or use of the Work"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002", "permit their use in free software"),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008", "permit their use in free software"),
+    "GPL-1.0": ("GNU GENERAL PUBLIC LICENSE Version 1, February 1989", "That's all there is to it"),
+    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991", "Public License instead of this License"),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "Public License instead of this License"),
+    "LGPL-2.0": ("GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991", "That's all there is to it"),
+    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", "That's all there is to it"),
+    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "choose that version for the Library"),
+    "MPL-1.1": ("MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions", "Source Code for Your Modifications"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions", "defined by the Mozilla Public License, v. 2.0"),
+}
+
 # Each license with its terms and its wordings.
 _SINGLE_LICENSES = {
     "MIT": ("permissive", MIT, "MIT License"),
@@ -93,18 +121,23 @@ _SINGLE_LICENSES = {
     "Apache-2.0": ("permissive", APACHE, "Apache License, Version 2.0", "Apache 2.0 License"),
     "LicenseRef-Apache": ("permissive", "Apache License"),
     "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
+    "Artistic-1.0-Perl": ("copyleft", "Perl Artistic License"),
+    "Artistic-2.0": ("copyleft", "Artistic License 2.0"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, Version 1.1"),
     "MPL-2.0": ("copyleft", MOZILLA, "Mozilla Public License, Version 2.0"),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0"),
     "Unlicense": ("public_domain", UNLICENSE, "under the Unlicense"),
     "CC0-1.0": ("public_domain", "CC0 1.0", "Creative Commons Zero"),
-    "LicenseRef-All-Rights-Reserved": ("proprietary", "All rights reserved"),
+    "LGPL-2.0": ("copyleft", GNU.format(name=_LIBRARY_GPL, version=2), f"{_LIBRARY_GPL}, version 2", "LGPL 2.0"),
+    ALL_RIGHTS_RESERVED: ("proprietary", "All rights reserved"),
 }
 
 # The GNU licenses with their full names and versions.
 _GNU_LICENSES = {
-    "GPL": ("GNU General Public License", "2.0", "3.0"),
+    "GPL": ("GNU General Public License", "1.0", "2.0", "3.0"),
     "LGPL": ("GNU Lesser General Public License", "2.1", "3.0"),
     "AGPL": ("GNU Affero General Public License", "3.0"),
+    "GFDL": ("GNU Free Documentation License", "1.2", "1.3"),
 }
 
 # The Creative Commons licenses with their terms and full names, and their versions.
@@ -125,7 +158,7 @@ def _licenses() -> Iterator[tuple[str, ...]]:
     for short, (name, *versions) in _GNU_LICENSES.items():
         yield f"LicenseRef-{short}", "copyleft", name
         for version in versions:
-            notice = GNU.format(name=name, version=version)
+            notice = (FREE_DOCUMENTATION if short == "GFDL" else GNU).format(name=name, version=version)
             yield f"{short}-{version}", "copyleft", notice, f"{name}, version {version}", f"{short} {version}"
     for (code, (terms, name)), version in product(_COMMONS_LICENSES.items(), _COMMONS_VERSIONS):
         yield f"CC-{code}-{version}", terms, f"CC {code} {version}", f"Creative Commons {name} {version}"
@@ -136,6 +169,8 @@ def _templates() -> Iterator[Template]:
         if not identifier.startswith("LicenseRef-"):
             wordings.append(f"SPDX-License-Identifier: {identifier}")
         yield from (Template(identifier, terms, wording) for wording in wordings)
+        if identifier in _FULL_TEXTS:
+            yield Template(identifier, terms, *_FULL_TEXTS[identifier])
 
 
 TEMPLATES = tuple(_templates())

@@ -12,6 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,10 +25,12 @@ from pyspark.sql.types import DataType
 
 from seedline.llm.arrays import map_texts
 from seedline.llm.corpus import plain_texts
-from seedline.llm.license_templates import TEMPLATES, TERMS, Template
+from seedline.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, TERMS, Template
 
 # A block is all text within this many characters of a cue. No part of a template lies further from one.
-CUES = r"(?i)licen[cs]|copyright|reserved|permission|redistribut|warrant|liab|software|commons|gpl|\bcc[ -]?(?:by|0)"
+CUES = (
+    r"(?i)licen[cs]|copyright|reserved|permission|redistribut|warrant|liab|software|commons|gpl|gfdl|\bcc[ -]?(?:by|0)"
+)
 CUE_REACH = 300
 
 # This many templates are compared word by word, if they save this share of what they save on their own text.
@@ -41,6 +44,19 @@ MOST_DIFFERENCE = 0.25
 # Words whose coming or going changes what a license allows.
 DECISIVE_WORDS = frozenset("not no non never only except unless must shall commercial noncommercial prohibited".split())
 
+# A sentence beside a license is a rider if it has one of these forms.
+_USES = r"(?:use|used|usage|sell|sold|resale|(?:re)?distribut\w+|modif\w+)"
+_RIDER = re.compile(
+    rf"(?i)\b{_USES}\b.{{0,80}}\b(?:prohibited|forbidden|not\W+(?:allowed|permitted))\b"
+    rf"|\b(?:may|must|shall|can|do)\W*not\W+(?:be\W+)?{_USES}\b(?!.{{0,40}}\bexcept\W+in\W+compliance)"
+    r"|\b(?:no|not\W+for)\W+commercial\b|\bnon-?commercial\W+(?:use|purposes)\W+only\b",
+    re.DOTALL,
+)
+_SENTENCE_END = re.compile(r"[.!?]\s|\n[^\w\n]*\n")
+
+# No license's full text is longer than this many characters.
+FULL_TEXT_REACH = 50_000
+
 # Spellings that mean the same, and words that mean nothing beside a version's number.
 _SAME_AS = {"licence": "license", "licenced": "licensed", "https": "http", "noderivs": "noderivatives"}
 _SAME_AS |= {"gplv": "gpl", "lgplv": "lgpl", "agplv": "agpl"}
@@ -96,6 +112,52 @@ class _Match(NamedTuple):
         return "altered" if renumbered or changed & DECISIVE_WORDS else "reworded" if changed else "exact"
 
 
+def _precedence(match: _Match) -> tuple:
+    return match.quality, TERMS.index(match.template.terms), match.template.license, match.first
+
+
+class Finding(NamedTuple):
+    """A license in a text; ``scan_licenses`` describes the fields."""
+
+    license: str
+    terms: str
+    start: int
+    end: int
+    saving: float
+    wording: str
+    missing: list[str]
+    added: list[str]
+
+
+def _standing_alone(text: str, found: Sequence[tuple[Finding, Template]]) -> Iterator[tuple[Finding, int]]:
+    """The findings that are no part of another license, each with the place where its own license ends.
+
+    A full legal text owns all that it mentions, and a notice or full text the copyright line just above it.
+    """
+    owned_until = 0
+    for (finding, template), (following, its_template) in pairwise([*found, (None, None)]):
+        heads_next = finding.license == ALL_RIGHTS_RESERVED and following and following.start - finding.end < CUE_REACH
+        if heads_next and (its_template.closing or len(its_template.text.split()) >= FREE_WORDING_FROM):
+            continue
+        if template.closing:
+            last_words = re.compile(r"\W+".join(re.findall(r"\w+", template.closing)), re.IGNORECASE)
+            closing = last_words.search(text, finding.end, finding.start + FULL_TEXT_REACH)
+            owned_until = closing.end() if closing else finding.end
+            yield finding, owned_until
+        elif finding.start >= owned_until:
+            yield finding, finding.end
+
+
+def _with_riders(finding: Finding, before: str, after: str) -> Finding:
+    """The finding as altered by any restriction in the sentence ``before`` or ``after`` its license."""
+    earlier, later = ([it for it in _SENTENCE_END.split(side) if _WORD.search(it)] for side in (before, after))
+    riders = " ".join(filter(_RIDER.search, [*earlier[-1:], *later[:1]]))
+    terms = "noncommercial" if re.search(r"(?i)commercial|\b(?:sell|sold|resale)\b", riders) else "proprietary"
+    if not riders or TERMS.index(finding.terms) >= TERMS.index(terms):
+        return finding
+    return finding._replace(terms=terms, wording="altered", added=finding.added + _words(riders, 0, len(riders))[0])
+
+
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, window_log=14, hash_log=12, chain_log=12, search_log=4, min_match=6
@@ -146,20 +208,29 @@ class LicenseScanner:
         self._references = [_Reference(template, self._plain) for template in templates]
         self._longest = int(max(len(reference.words) for reference in self._references) * (1 + MOST_DIFFERENCE))
 
-    def scan(self, text: str) -> Iterator[tuple]:
+    def scan(self, text: str) -> Iterator[Finding]:
         """The findings of a text, in order and without overlaps."""
+        licenses, free_from = [*_standing_alone(text, list(self._wordings(text))), (None, None)], 0
+        for (finding, end), (following, _) in pairwise(licenses):
+            free_until = min(following.start if following else len(text), end + CUE_REACH)
+            before = text[max(free_from, finding.start - CUE_REACH) : finding.start]
+            yield _with_riders(finding, before, text[end:free_until])
+            free_from = end
+
+    def _wordings(self, text: str) -> Iterator[tuple[Finding, Template]]:
         for start, end in _blocks(text, self._cues):
             words, spans = _words(text, start, end)
             for match in sorted(self._best_matches(words), key=lambda match: match.first):
-                place = spans[match.first][0], spans[match.end - 1][1]
-                yield *match.template[:2], *place, min(match.saving, 1.0), match.wording, match.missing, match.added
+                place, changes = (spans[match.first][0], spans[match.end - 1][1]), (match.missing, match.added)
+                finding = Finding(*match.template[:2], *place, min(match.saving, 1.0), match.wording, *changes)
+                yield finding, match.template
 
     def _best_matches(self, words: list[str]) -> Iterator[_Match]:
         """A long block is searched in overlapping stretches, one of which holds any notice whole."""
         stretches = range(0, max(len(words) - self._longest, 1), self._longest)
         found = [match for at in stretches for match in self._matches(words, at, at + 2 * self._longest)]
         taken: set[int] = set()
-        for match in sorted(found, reverse=True):
+        for match in sorted(found, key=_precedence, reverse=True):
             if taken.isdisjoint(range(match.first, match.end)):
                 taken.update(range(match.first, match.end))
                 yield match
@@ -173,7 +244,7 @@ class LicenseScanner:
             for place in range(0, len(ranking), WINNERS):
                 winners = ranking[place : place + WINNERS]
                 confirmed = [reference.confirm(words[first:end], first, saving) for saving, reference in winners]
-                if best := max(filter(None, confirmed), default=None):
+                if best := max(filter(None, confirmed), key=_precedence, default=None):
                     yield best
                     hopeful = [reference for _, reference in ranking]
                     pending += [(first, best.first, hopeful), (best.end, end, hopeful)]
@@ -201,9 +272,14 @@ def scan_licenses(
     of its template, the words that are ``missing`` and ``added``, and a ``wording`` of 'exact', 'reworded'
     or, if the changes touch what is allowed, 'altered'. Own templates need ``cues`` that occur in them.
 
+    A restriction in the sentence before or after a license alters it too, and tightens its terms. A notice
+    absorbs the 'All rights reserved' of its copyright line. A full legal text is known by its heading, which
+    alone is compared, and absorbs the licenses that it mentions up to its closing words.
+
     Whole texts are scanned, without a shuffle. Null and empty ones have no findings, and a text without
-    findings has null terms. Where templates overlap, the one with most words in common wins. Repeated
-    rows and null ids pass through, no rows give no rows, and other columns are ignored.
+    findings has null terms. Where templates overlap, the one with most words in common wins; of equals, that
+    with the stricter terms, and then the license that sorts last. Repeated rows and null ids pass through,
+    no rows give no rows, and other columns are ignored.
     """
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 

@@ -1,18 +1,28 @@
 """License scans on planted notices."""
 
 import json
+import random
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from seedline.llm import jobs
-from seedline.llm.license_templates import APACHE, GNU, MIT, TEMPLATES
+from seedline.llm.license_templates import APACHE, BSD_CONDITIONS, BSD_DISCLAIMER, GNU, MIT, TEMPLATES, Template
 from seedline.llm.licenses import LicenseScanner, scan_licenses
 from tests.helpers import shared_data, tuples
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, prose, shared_table
 
 BEFORE, AFTER = prose(1, 80) + ". ", "\n" + prose(2, 80)
 
+# The license files that Debian ships, each with its license and terms.
+SYSTEM_LICENSES = """
+    Apache-2.0 Apache-2.0 permissive, Artistic Artistic-1.0-Perl copyleft, BSD BSD-3-Clause permissive,
+    CC0-1.0 CC0-1.0 public_domain, GFDL-1.2 GFDL-1.2 copyleft, GFDL-1.3 GFDL-1.3 copyleft, GPL-1 GPL-1.0 copyleft,
+    GPL-2 GPL-2.0 copyleft, GPL-3 GPL-3.0 copyleft, LGPL-2 LGPL-2.0 copyleft, LGPL-2.1 LGPL-2.1 copyleft,
+    LGPL-3 LGPL-3.0 copyleft, MPL-1.1 MPL-1.1 copyleft, MPL-2.0 MPL-2.0 copyleft
+"""
+
 
 @pytest.fixture(scope="module")
 def scan():
@@ -42,6 +52,54 @@ def test_changes_of_wording_are_reported(scan):
     assert (renumbered[1], renumbered[5], renumbered[7]) == ("copyleft", "altered", ["7"])
 
 
+@pytest.mark.parametrize(("name", "identifier", "terms"), [line.split() for line in SYSTEM_LICENSES.split(",")])
+def test_real_license_files_give_their_own_license_and_no_other(scan, name, identifier, terms):
+    if not (file := Path("/usr/share/common-licenses") / name).exists():
+        pytest.skip(f"this system has no {file}")
+    found = scan(file.read_text())
+    assert {finding[:2] for finding in found} == {(identifier, terms)}
+    assert all(finding.wording != "altered" for finding in found)
+
+
+def test_a_license_absorbs_its_copyright_line_and_what_its_full_text_mentions(scan):
+    bsd = f"Copyright (c) Someone. All rights reserved.\n\n{BSD_CONDITIONS} {BSD_DISCLAIMER}"
+    # A made-up abridgement that keeps only the real heading and closing words.
+    heading, rest = "GNU GENERAL PUBLIC LICENSE Version 1, February 1989", "unlike the MIT License."
+    whole = f"{heading} {rest} That's all there is to it! {bsd}"
+    assert [it.license for it in scan(whole)] == ["GPL-1.0", "BSD-2-Clause"]
+    assert [it.license for it in scan(f"{heading} {rest}")] == ["GPL-1.0", "MIT"]
+
+
+@pytest.mark.parametrize(
+    ("layout", "terms", "wording"),
+    [
+        ("{} Commercial use is prohibited.", "noncommercial", "altered"),
+        ("For non-commercial use only.\n\n{}", "noncommercial", "altered"),
+        ("{}\n\nIt may not be used in weapons.", "proprietary", "altered"),
+        ("{} This file has no tests. Commercial use of other things is prohibited.", "permissive", "exact"),
+    ],
+)
+def test_a_restriction_next_to_a_license_alters_it(scan, layout, terms, wording):
+    [found] = scan(layout.format(MIT))
+    assert (found.license, found.terms, found.wording, bool(found.added)) == ("MIT", terms, wording, wording != "exact")
+
+
+def test_of_equally_good_templates_the_stricter_wins():
+    rivals = [("A", "copyleft"), ("B", "copyleft"), ("Z", "permissive")]
+    scanner = LicenseScanner([Template(*rival, "Own License") for rival in rivals])
+    assert [found.license for found in scanner.scan("own license")] == ["B"]
+
+
+def test_compression_loses_nothing_against_comparing_every_template(scan, monkeypatch):
+    draw = random.Random(0)
+    notices = [f"{prose(0, draw.randrange(40))} {it.text.replace(' any ', ' some ')}" for it in TEMPLATES]
+    texts = [" ".join(draw.sample(notices, 3)) for _ in range(25)]
+    ranked = [[found._replace(saving=0) for found in scan(text)] for text in texts]
+    monkeypatch.setattr("seedline.llm.licenses.WINNERS", len(TEMPLATES))
+    monkeypatch.setattr(LicenseScanner, "_rank", lambda self, words, references: [(0, it) for it in references])
+    assert ranked == [scan(text) for text in texts]
+
+
 def test_talk_about_licenses_is_no_license(scan):
     assert scan("A fishing license from MIT is no software warranty; all seats are reserved. cc by Friday") == []
 
