@@ -8,10 +8,12 @@ import pytest
 
 from seedline.llm import jobs
 from seedline.llm.chat_template import format_conversations, read_back
+from seedline.llm.corpus import read_table
+from seedline.llm.jobs_sql import FORMATTING_AUDIT
 from seedline.llm.reply_trees import format_reply_trees
 from seedline.sources.tables import small_table
-from tests.helpers import shared_data, tuples
-from tests.llm.samples import LONG_TEXT, shared_table
+from tests.helpers import assert_same_rows, shared_data, tuples
+from tests.llm.samples import LONG_TEXT, run_sql, shared_table
 
 MESSAGES = "tree_id bigint, message_id bigint, parent_id int, role string, text string, score double"
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
@@ -99,3 +101,8 @@ def test_job_reads_back_as_the_shared_conversations(spark):
     expected = {key: [row[2:] for row in own] for key, own in groupby(rows, lambda row: row[0])}
     formatted = jobs.formatted_conversations(spark, shared_data("sf0.01"))
     assert dict(formatted.select("conv_id", read_back()["turns"]).collect()) == expected
+
+
+def test_the_audit_of_the_shared_conversations_matches_its_sql(spark):
+    expected = run_sql(FORMATTING_AUDIT, conversations=shared_table("conversations"))
+    assert_same_rows(jobs.audit_formatting(read_table(spark, shared_data("sf0.01"), "conversations")), expected)
