@@ -2,12 +2,38 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seedline.llm.feistel import let
 
 MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
+
+# The countries whose bank accounts have each length, after the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _matches(value: Column, pattern: str) -> Column:
@@ -30,6 +56,10 @@ class Format:
     kind: str
     pattern: str
 
+    def parts(self, match: Column) -> Column | None:
+        """A match cut into values and what lies between them; null if it is one value, or of another format."""
+        return None
+
     def valid(self, value: Column) -> Column:
         """Whether a match of the pattern is a real value."""
         return F.lit(True)
@@ -66,10 +96,32 @@ class Phone(Format):
 
 
 class Card(Format):
-    """Payment cards that pass the Luhn check. A pseudonym keeps the first digit and passes as well."""
+    """Payment cards that pass the Luhn check. A pseudonym passes as well, and keeps the first digit, or two after a 2.
+
+    In a longer run of four-digit groups, every four groups are tried from left to right.
+    """
 
     kind = "card"
-    pattern = r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"
+    _ISSUER = "(?:2[1-9]|[3-6][0-9])[0-9]{2}"
+    _GROUP = "[ -][0-9]{4}"
+    # A further group is left alone if a date, an address or a card of 15 digits starts with it.
+    _MORE_GROUPS = rf"(?:{_GROUP}(?![-/][0-9]{{1,2}}[-/]|[\w.%+-]{{0,64}}@|[ -][0-9]{{6}}[ -]))*"
+    pattern = f"{_ISSUER}(?:[0-9]{{9,15}}|(?:{_GROUP}){{3}}{_MORE_GROUPS}|[ -][0-9]{{6}}[ -][0-9]{{5}})"
+
+    def parts(self, match: Column) -> Column:
+        group, card = len("1234 "), len("1234 1234 1234 1234")
+
+        def try_at(cuts: Column, start: Column) -> Column:
+            is_card = (start >= F.element_at(cuts, -1)) & self.valid(F.substr(match, start, F.lit(card)))
+            return F.when(is_card, F.concat(cuts, F.array(start, start + card))).otherwise(cuts)
+
+        def pieces(cuts: Column) -> Column:
+            ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.length(match) + 1)
+            return F.zip_with(cuts, ends, lambda start, end: F.substr(match, start, end - start))
+
+        starts = F.sequence(F.lit(1), F.length(match) - card + 1, F.lit(group))
+        is_run = match.rlike(f"^{self._ISSUER}(?:{self._GROUP}){{4,}}$")
+        return F.when(is_run, F.aggregate(starts, F.array(F.lit(1)), try_at, pieces))
 
     @staticmethod
     def _check_digit(body: Column) -> Column:
@@ -78,21 +130,24 @@ class Card(Format):
         return F.pmod(F.aggregate(terms, F.lit(0).cast("bigint"), lambda total, term: total - term), 10)
 
     def valid(self, value: Column) -> Column:
-        return self.write(value, self.digits(value)) == value
+        return value.rlike(f"^{self._ISSUER}.{{9,15}}$") & (self.write(value, self.digits(value)) == value)
 
     def digits(self, value: Column) -> Column:
-        return _numbers(value, "(?<!^)[0-9](?!$)")
+        return _numbers(value, "(?<!^2?)[0-9](?!$)")
 
     def write(self, value: Column, digits: Column) -> Column:
-        body = F.concat(_numbers(value, "^[0-9]"), digits)
+        body = F.concat(_numbers(value, "(?<=^2?)[0-9]"), digits)
         return refill(value, "[0-9]", F.concat(body, F.array(self._check_digit(body))))
 
 
 class Iban(Format):
-    """Bank accounts whose check digits are right. A pseudonym keeps the letters and gets right ones too."""
+    """Bank accounts of their country's length with right check digits. So is a pseudonym, which keeps the letters."""
 
     kind = "iban"
-    pattern = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    pattern = "(?=[A-Z]{2}[0-9]{2})(?:%s)" % "|".join(
+        f"(?:{'|'.join(countries.split())})..(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
 
     def valid(self, value: Column) -> Column:
         return self.write(value, self.digits(value)) == value
@@ -152,85 +207,111 @@ class IpAddress(Format):
 
 
 class Email(Format):
-    """Addresses, linked whatever their case. Letters stay letters and digits digits; the last label is kept."""
+    """Addresses, linked whatever their case. Digits, Latin and Russian letters each stay so; the last label is kept."""
 
     kind = "email"
-    pattern = r"[A-Za-z0-9][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-    _SYMBOL = r"[A-Za-z0-9](?=.*\.)"
+    pattern = r"[A-Za-z0-9А-я][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+    _SYMBOL = r"[A-Za-z0-9А-я](?=.*\.)"
+    # The first and the last symbol of each alphabet, in code point order.
+    _ALPHABETS = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in ("09", "AZ", "az", "АЯ", "ая")]
+
+    def _alphabet(self, symbol: Column) -> Column:
+        return F.coalesce(*[F.when(symbol <= alphabet[-1], alphabet) for alphabet in self._ALPHABETS])
 
     def digits(self, value: Column) -> Column:
-        codes = F.transform(_matches(value, self._SYMBOL), lambda symbol: F.conv(symbol, 36, 10).cast("bigint"))
-        return F.transform(codes, lambda code: F.when(code < 10, code).otherwise(code - 10))
+        return F.transform(_matches(value, self._SYMBOL), lambda it: F.position(it, self._alphabet(it)) - 1)
 
     def radices(self, value: Column) -> Column:
-        return F.transform(_matches(value, self._SYMBOL), lambda symbol: F.when(symbol <= "9", 10).otherwise(26))
+        return F.transform(_matches(value, self._SYMBOL), lambda it: F.length(self._alphabet(it)))
 
     def write(self, value: Column, digits: Column) -> Column:
         def like(symbol: Column, digit: Column) -> Column:
-            return F.char(digit + F.when(symbol <= "9", ord("0")).when(symbol <= "Z", ord("A")).otherwise(ord("a")))
+            return F.substr(self._alphabet(symbol), digit.cast("int") + 1, F.lit(1))
 
         return refill(value, self._SYMBOL, F.zip_with(_matches(value, self._SYMBOL), digits, like))
 
 
 class Date(Format):
-    """Real days of the years 1900 to 2099, linked across layouts. ``order`` names the fields, as in 'mdy'.
+    """Real days of the years 1900 to 2099, linked across layouts.
 
-    Days and months are padded with zeros, unless the original has a month's name or a one-digit field.
+    Between dots the day comes first. Between slashes or dashes the month does, unless the first number is over
+    12; so that a pseudonym is read the same way, its day is over 12 only if the original's is. Leap days stay
+    leap days. Days and months are padded with zeros, unless the original has a name or a one-digit field.
     """
 
     kind = "date"
+    pattern = (
+        "{year}[-/]{number}[-/]{number}|{number}(?:/{number}/|-{number}-|[.]{number}[.]| {name} ){year}"
+        "|{name} {number}, {year}"
+    ).format(year="(?:19|20)[0-9]{2}", number="[0-9]{1,2}", name=f"(?=[A-Z])(?:{'|'.join(MONTHS + SHORT_MONTHS)})")
     _FIELD = "[0-9]+|[A-Za-z]+"
-    # The two centuries have 17 times 4,297 days.
-    _FIRST_DAY, _SPANS, _DAYS_PER_SPAN = "1900-01-01", 17, 4297
+    _FIRST_YEAR, _YEARS = 1900, 200
+    # The days of a common year as 100 times the month plus the day: those up to the 12th, and the others.
+    _DAYS = [
+        [100 * month + day for month in range(1, 13) for day in range(1, 13)],
+        [100 * month + day for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)],
+    ]
+    # The two centuries have 7 times 7 leap days, from 1904 on.
+    _LEAP_DAY, _LEAP_RADIX = 229, 7
+
+    @staticmethod
+    def _order(value: Column) -> Column:
+        day_first = value.rlike("^(?:[0-9]{1,2}[. ]|1[3-9]|[2-9][0-9])")
+        return F.when(value.rlike("^[0-9]{4}"), "ymd").when(day_first, "dmy").otherwise("mdy")
+
+    def _with_day(self, value: Column, body: Callable[[Column, Column], Column]) -> Column:
+        """``body`` of the years since the first one, and of the day as ``_DAYS`` has it."""
 
-    def __init__(self, order: str, layout: str):
-        self.order = order
-        self.pattern = layout.format(year="(?:19|20)[0-9]{2}", number="[0-9]{1,2}", name=f"(?:{'|'.join(MONTHS)})")
+        def read(fields: Column) -> Column:
+            by_name = F.array_position(F.lit(SHORT_MONTHS), F.left(fields["m"], F.lit(3)))
+            day = 100 * F.coalesce(fields["m"].try_cast("int"), by_name) + fields["d"].cast("int")
+            return F.array(fields["y"].cast("int") - self._FIRST_YEAR, day.cast("int"))
 
-    def _day_number(self, value: Column) -> Column:
-        def from_fields(fields: Column) -> Column:
-            year, month, day = (fields[self.order.index(field)] for field in "ymd")
-            month = F.when(month.isin(MONTHS), F.array_position(F.lit(MONTHS), month).cast("string")).otherwise(month)
-            return F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(self._FIRST_DAY))
+        fields = F.map_from_arrays(F.split(self._order(value), ""), _matches(value, self._FIELD))
+        return let(let(fields, read), lambda numbers: body(numbers[0], numbers[1]))
 
-        return let(_matches(value, self._FIELD), from_fields)
+    def _days_like(self, day: Column) -> Column:
+        early, late = (F.split(F.lit(" ".join(map(str, days))), " ").cast("array<int>") for days in self._DAYS)
+        return F.when(day % 100 <= 12, early).otherwise(late)
 
     def valid(self, value: Column) -> Column:
-        return self._day_number(value).isNotNull()
+        def exists(year: Column, day: Column) -> Column:
+            return F.array_contains(self._days_like(day), day) | (day == self._LEAP_DAY) & (year % 4 == 0) & (year > 0)
+
+        return self._with_day(value, exists)
 
     def digits(self, value: Column) -> Column:
-        span = self._DAYS_PER_SPAN
-        return let(self._day_number(value), lambda number: F.array(F.floor(number / span), number % span))
+        def numbered(year: Column, day: Column) -> Column:
+            leap = F.floor(year / 4) - 1
+            if_leap = F.when(day == self._LEAP_DAY, F.array(F.floor(leap / self._LEAP_RADIX), leap % self._LEAP_RADIX))
+            return if_leap.otherwise(F.array(year, F.array_position(self._days_like(day), day) - 1))
+
+        return self._with_day(value, numbered)
 
     def radices(self, value: Column) -> Column:
-        return F.lit([self._SPANS, self._DAYS_PER_SPAN])
+        def sizes(_: Column, day: Column) -> Column:
+            if_leap = F.when(day == self._LEAP_DAY, F.lit([self._LEAP_RADIX] * 2))
+            return if_leap.otherwise(F.array(F.lit(self._YEARS), F.size(self._days_like(day))))
+
+        return self._with_day(value, sizes)
 
     def write(self, value: Column, digits: Column) -> Column:
+        def moved(_: Column, day: Column) -> Column:
+            if_leap = F.when(day == self._LEAP_DAY, F.array(4 * (digits[0] * self._LEAP_RADIX + digits[1] + 1), day))
+            return if_leap.otherwise(F.array(digits[0], self._days_like(day)[digits[1]]))
+
         def spelled(number: Column) -> Column:
-            unpadded = value.rlike(r"[A-Z]|\b[0-9]\b")
-            return F.when(unpadded, number.cast("string")).otherwise(F.format_string("%02d", number))
+            return F.printf(F.when(value.rlike(r"[A-Z]|\b[0-9]\b"), "%d").otherwise("%02d"), number)
 
         def fields(date: Column) -> Column:
-            name = F.element_at(F.lit(MONTHS), F.month(date))
-            month = F.when(value.rlike("[A-Z]"), name).otherwise(spelled(F.month(date)))
-            by_letter = {"y": F.year(date).cast("string"), "m": month, "d": spelled(F.day(date))}
-            return F.array(*[by_letter[field] for field in self.order])
+            number, is_short = F.floor(date[1] / 100), value.rlike(r"(?!May)[A-Z][a-z]{2}\b")
+            name = F.when(is_short, F.lit(SHORT_MONTHS)).otherwise(F.lit(MONTHS))[number - 1]
+            month = F.when(value.rlike("[A-Z]"), name).otherwise(spelled(number))
+            texts = F.array(spelled(date[0] + self._FIRST_YEAR), month, spelled(date[1] % 100))
+            return F.transform(F.split(self._order(value), ""), lambda it: texts[F.position(it, F.lit("ymd")) - 1])
 
-        days = (digits[0] * self._DAYS_PER_SPAN + digits[1]).cast("int")
-        return refill(value, self._FIELD, let(F.date_add(F.lit(self._FIRST_DAY), days), fields))
+        return refill(value, self._FIELD, let(self._with_day(value, moved), fields))
 
 
 # Where two formats match at the same place, the earlier one wins.
-FORMATS = (
-    Email(),
-    Iban(),
-    IpAddress(),
-    SocialSecurityNumber(),
-    Date("ymd", "{year}[-/]{number}[-/]{number}"),
-    Date("mdy", "{number}/{number}/{year}"),
-    Date("dmy", r"{number}\.{number}\.{year}"),
-    Date("mdy", "{name} {number}, {year}"),
-    Date("dmy", "{number} {name} {year}"),
-    Phone(),
-    Card(),
-)
+FORMATS = (Email(), Iban(), IpAddress(), SocialSecurityNumber(), Date(), Phone(), Card())

@@ -23,6 +23,10 @@ _STARTS_ALONE = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _ENDS_ALONE = r"(?:(?=T[0-9])|(?![A-Za-z0-9]|\.[0-9]))"
 
 
+def _parts(match: Column, formats: Sequence[Format]) -> Column:
+    return F.coalesce(*[parts for form in formats if (parts := form.parts(match)) is not None], F.array(match))
+
+
 def _read(value: Column, formats: Sequence[Format]) -> Column:
     """A match as its format, kind, digits and radices; null if it is not valid."""
 
@@ -49,7 +53,7 @@ def _replace(value: Column, read: Column, formats: Sequence[Format], key: str, r
 
 
 def _count(kind: str) -> Column:
-    return F.size(F.filter("read", lambda read: read["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return F.size(F.filter(F.flatten("read"), lambda read: read["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
 
 def pseudonymize(
@@ -62,22 +66,31 @@ def pseudonymize(
 ) -> DataFrame:
     """Per row, ``doc_id``, the whole ``text`` with pseudonyms, and how many values were replaced, in all and by kind.
 
-    Look-alikes that fail their check, such as 30 February or a card with a wrong Luhn digit, stay. With
-    ``restore`` the pseudonyms are turned back; only the zero padding of a date can differ from the original.
+    Look-alikes that fail their check, such as 30 February or a card with a wrong Luhn digit, stay. Of candidates
+    that overlap, the one that starts first is taken.
+
+    With ``restore`` the pseudonyms are turned back; only a date's zero padding, or whether its month is cut short,
+    can differ from the original. The exception is a card that directly follows another group of four digits from
+    2100 to 6999: one time in ten, that group and the pseudonym's first three pass for the card.
+
     A null text stays null and an empty one empty, both with counts of 0. Rows are treated one by one, so
     repeated rows and null ids pass through, no rows give no rows, and other columns are ignored.
     """
     if not key:
         raise ValueError("Pseudonyms need a key.")
     candidate = f"{_STARTS_ALONE}(?:{'|'.join(form.pattern for form in formats)}){_ENDS_ALONE}"
-    text, replaced = F.col("text"), F.size(F.array_compact("read")).cast("bigint")
+    text, replaced = F.col("text"), F.size(F.array_compact(F.flatten("read"))).cast("bigint")
     # Every format has a digit or an at sign, and looking for those is much quicker.
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(candidate), 0)).otherwise(F.array())
-    pseudonyms = F.zip_with("values", "read", lambda value, read: _replace(value, read, formats, key, restore))
+    matches = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(candidate), 0)).otherwise(F.array())
+
+    def rewritten(values: Column, reads: Column) -> Column:
+        return F.concat_ws("", F.zip_with(values, reads, lambda it, read: _replace(it, read, formats, key, restore)))
+
+    pseudonyms = F.zip_with("values", "read", rewritten)
     return (
         docs.select(F.col(quoted(id_col)).alias("doc_id"), F.col(quoted(text_col)).cast("string").alias("text"))
-        .withColumn("values", values)
-        .withColumn("read", F.transform("values", lambda value: _read(value, formats)))
+        .withColumn("values", F.transform(matches, lambda match: _parts(match, formats)))
+        .withColumn("read", F.transform("values", lambda values: F.transform(values, lambda it: _read(it, formats))))
         .select(
             "doc_id",
             F.when(replaced > 0, refill(text, candidate, pseudonyms)).otherwise(text).alias("text"),

@@ -1,7 +1,8 @@
 """Format-preserving pseudonyms. Every personal value here is made up or a published test number."""
 
+import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -14,14 +15,15 @@ from seedline.sources.tables import small_table
 from tests.helpers import final_plan, shared_data
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, shared_table
 
+LAYOUTS = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y", "%d-%m-%Y", "%B %d, %Y", "%b %d, %Y", "%d %B %Y"]
 VALID = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "2223 0031 2200 3222"],
+    "iban": ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "BE68 5390 0754 7034", "NO9386011117947"],
     "ssn": ["078-05-1120", "667-01-0001"],
     "ip": ["192.0.2.17", "255.255.99.0"],
     "phone": ["+1 (202) 555-0143", "202.555.0143", "+44 20 7946 0958"],
-    "email": ["jo.doe42@mail.example.com", "Jo.Doe42@Mail.Example.com"],
-    "date": ["1984-12-25", "12/25/1984", "25.12.1984", "December 25, 1984", "25 December 1984", "2099-12-31"],
+    "email": ["jo.doe42@mail.example.com", "Jo.Doe42@Mail.Example.com", "иван@example.com"],
+    "date": [*map(date(1984, 12, 25).strftime, LAYOUTS), "2099-12-31", "2000-02-29"],
 }
 INVALID = ["4111111111111112", "GB83 WEST 1234 5698 7654 32", "666-12-3456", "256.1.1.1", "1.2.3.4.5", "2023-02-30"]
 VALUES = [*sum(VALID.values(), []), *INVALID]
@@ -48,7 +50,7 @@ def test_the_network_permutes_its_domain_under_its_key_and_runs_backwards(spark)
 
 def test_valid_values_change_and_keep_their_shape(results):
     def shape(text):
-        return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+        return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[а-я]", "я", re.sub(r"\d", "9", text))))
 
     for kind, values in VALID.items():
         for value in values:
@@ -77,8 +79,7 @@ def test_equal_values_stay_linked_across_layouts(results):
     )
     assert digits(cards[0]) == digits(cards[1]) and digits(phones[0]) == "1" + digits(phones[1])
     assert emails[0] == emails[1].lower()
-    layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
-    assert len(set(map(datetime.strptime, dates, layouts))) == 1
+    assert len(set(map(datetime.strptime, dates, LAYOUTS))) == 1
 
 
 def test_the_key_restores_odd_and_crowded_texts(spark):
@@ -90,6 +91,26 @@ def test_the_key_restores_odd_and_crowded_texts(spark):
     assert restored.select("doc_id", "text").collect() == rows
 
 
+def test_every_day_of_some_years_gets_its_own_real_day_and_comes_back(spark):
+    days = [date(1999, 1, 1) + timedelta(number) for number in range(800)]
+    rows = [(number, day.strftime("%d/%m/%Y" if day.day > 12 else "%m/%d/%Y")) for number, day in enumerate(days)]
+    hidden = pseudonymize(documents(spark, rows), "test key").select("doc_id", "text").collect()
+    moved = [datetime.strptime(row.text, "%d/%m/%Y" if days[row.doc_id].day > 12 else "%m/%d/%Y") for row in hidden]
+    assert len(set(moved)) == 800 and len({day.year for day in moved}) > 150
+    assert pseudonymize(documents(spark, hidden), "test key", restore=True).select("doc_id", "text").collect() == rows
+
+
+def test_a_value_gets_the_same_pseudonym_whatever_stands_next_to_it(spark, results):
+    draw, values = random.Random(0), sum(VALID.values(), [])
+    before, after = ["IBAN", "exp 2024", "no. 0012", "paid", "ref 5550"], ["EUR", "BIC GKCCBEBB", "2024", "1234 5678"]
+    mentions = [[draw.choice(before), value, draw.choice(after)] for value in values * 12]
+    mentions += [[first, second] for first in VALID["card"] + VALID["iban"] for second in values]
+    found = pseudonymize(documents(spark, enumerate(map(" ".join, mentions))), "test key").collect()
+    pseudonyms = {value: results[value].text for value in values}
+    expected = [" ".join(pseudonyms.get(part, part) for part in mention) for mention in mentions]
+    assert {row.text: text for row, text in zip(found, expected, strict=True) if row.text != text} == {}
+
+
 def test_no_rows_give_no_rows(spark):
     assert pseudonymize(documents(spark, []), "test key").collect() == []
 
