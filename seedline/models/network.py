@@ -51,7 +51,7 @@ SECONDS_PER_SAVE = 120
 LANE_ROWS = 1024
 
 # Sums travel as whole multiples of a unit, which add up alike in any order. Means can afford a finer one.
-_UNIT, _FINE_UNIT = 2.0**-16, 2.0**-50
+_UNIT, _FINE_UNIT = 2.0**-18, 2.0**-50
 
 # The penalty drives idle weights towards subnormal numbers, which processors multiply very slowly. So weights
 # are kept at whole multiples of this.
