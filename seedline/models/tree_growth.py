@@ -3,6 +3,9 @@
 Spark sums each open node's draws by feature value and class, the best split is read off those sums, and the
 node's cells are sent on to its two children. Nodes are rows from first to last, so the driver holds none of
 them and nothing limits their number or depth. Each level is checkpointed and holds only the open nodes.
+
+Trees whose cells fit one block are dealt to the tasks once, and all their levels then run without a shuffle.
+Larger trees are spread over the cluster block by block, and only their sums meet.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from seedline.models.cells import Cells, block_count
 from seedline.operators.joins import lookup, stack
-from seedline.session import materialize, task_count
+from seedline.session import in_own_session, materialize, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -25,6 +28,13 @@ NODE = ["tree", "path"]
 # A task is worth starting for about this many pairs of a tree and a cell.
 _PAIRS_PER_TASK = 100_000
 
+# Under these a checkpoint remembers that it is partitioned by tree, and a join by node makes do with that.
+_WITHOUT_SHUFFLES = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 # The fall in Gini impurity, times the node's draws, if the levels ``before`` are parted from the others. It is
 # written as a sum of squares, which is exactly 0 when both sides have the same mix of classes.
 _GAIN = """
@@ -92,13 +102,10 @@ _DRAWN = """filter(
     cell -> cell.draws > 0D
 )"""
 
-_CHILDREN = """inline(filter(array(
+_CHILDREN = """CASE WHEN feature IS NOT NULL THEN filter(array(
     struct('L' AS turn, filter(cells, it -> array_contains(left_levels, it.levels[feature])) AS cells),
     struct('R' AS turn, filter(cells, it -> NOT array_contains(left_levels, it.levels[feature])) AS cells)
-), child -> size(child.cells) > 0))"""
-
-# Unlike concat, this is known not to be null, so Spark adds no filter that would set the join's two sides apart.
-_CHILD_PATH = "concat_ws('', path, turn) AS path"
+), child -> size(child.cells) > 0) END AS children"""
 
 
 def _split_statement(features: int, classes: Sequence[int], depth: int | None, seed: int) -> str:
@@ -126,19 +133,19 @@ def grow_trees(cells: Cells, trees: int, depth: int | None, seed: int) -> DataFr
     one_block = block_count(cells.size) == 1
     tasks = min(cells.size * trees // _PAIRS_PER_TASK + 1, task_count(spark))
 
-    def with_splits(blocks: DataFrame) -> DataFrame:
-        if not one_block:
-            return lookup(blocks, spark.sql(statement, blocks=blocks), NODE, "inner")
-        # A node is then a single row, and one shuffle serves the sums as well as the join.
-        blocks = blocks.repartition(tasks, *NODE)
-        return blocks.hint("merge").join(spark.sql(statement, blocks=blocks), NODE)
+    def split(blocks: DataFrame) -> DataFrame:
+        splits = blocks.sparkSession.sql(statement, blocks=blocks)
+        joined = blocks.join(splits.hint("shuffle_hash"), NODE) if one_block else lookup(blocks, splits, NODE, "inner")
+        return materialize(joined.selectExpr(*splits.columns, _CHILDREN))
 
     numbers = spark.range(1, trees + 1, numPartitions=tasks).selectExpr("int(id) AS tree")
     roots = cells.resamples(numbers, trees, seed).selectExpr("tree", "'' AS path", f"{_DRAWN} AS cells")
-    levels = [materialize(with_splits(materialize(roots)))]
+    if one_block:
+        roots = in_own_session(roots, _WITHOUT_SHUFFLES).repartition(tasks, "tree")
+    levels = [split(materialize(roots))]
     while not (parents := levels[-1].where("feature IS NOT NULL")).isEmpty():
         logger.info("Growing level %d", len(levels))
-        children = parents.selectExpr(*NODE, _CHILDREN).selectExpr("tree", _CHILD_PATH, "cells")
-        levels.append(materialize(with_splits(children)))
-    nodes = stack(levels).drop("cells")
+        children = parents.selectExpr(*NODE, "inline(children)")
+        levels.append(split(children.selectExpr("tree", "concat(path, turn) AS path", "cells")))
+    nodes = stack(levels).drop("children")
     return nodes if one_block else nodes.distinct()

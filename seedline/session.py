@@ -90,6 +90,15 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Like ``scratch_table``, but queries on the result run with ``settings``, which reach no other query."""
+    path, session = output_folder(rows.sparkSession), rows.sparkSession.newSession()
+    rows.write.parquet(path)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block runs several actions on them."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seedline.models.cells import Cells, levels
 from seedline.models.forest import Forest, with_each_shuffled
 from seedline.models.forest_errors import out_of_bag_ballots, out_of_bag_predictions
+from seedline.session import materialize
 from seedline.sources.tables import small_table
 from tests.helpers import tuples
 
@@ -126,6 +127,23 @@ def test_importance_equals_a_sum_worked_by_hand(spark, monkeypatch):
     assert tuples(forest.impurity_importance()) == [("color", 8, pytest.approx(0.6)), ("size", 8, pytest.approx(0.4))]
 
 
+def test_small_trees_grow_without_shuffles_to_the_nodes_that_shuffles_give(spark, monkeypatch):
+    shuffles = []
+
+    def watched(rows):
+        if "children" in rows.columns:
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return materialize(rows)
+
+    monkeypatch.setattr("seedline.models.tree_growth.materialize", watched)
+    monkeypatch.setattr("seedline.models.tree_growth._PAIRS_PER_TASK", 100)
+    cells = Cells.count(small_table(spark, noisy_rows([1, 2, 3]), SCHEMA), "label", FEATURES)
+    in_place = Forest.fit(cells, trees=6, depth=3).trees.collect()
+    assert shuffles == [0] * 4 and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    monkeypatch.setattr("seedline.models.tree_growth.block_count", lambda size: 2)
+    assert sorted(Forest.fit(cells, trees=6, depth=3).trees.collect()) == sorted(in_place) and all(shuffles[4:])
+
+
 def staircase(spark, steps):
     """Cells that stand for up to a trillion rows: one pure color per class, each twice as common as the last."""
     rows = [([str(step)], step, 100 << step) for step in range(steps)]
