@@ -19,6 +19,7 @@ from seedline.operators.picks import FORECASTER
 from seedline.session import cached, in_parallel, scratch_table
 from seedline.sources import deliveries
 from seedline.streaming.runner import Pace, StreamJob
+from seedline.streaming.settlement import settle_picks
 
 _LINE_STATUSES = (deliveries.OK, deliveries.BAD_SHAPE, deliveries.BAD_NUMBER)
 
@@ -102,20 +103,18 @@ def stream_pick_accuracy(
 ) -> DataFrame:
     """Keep each forecaster's running score; a pick waits, for as long as it takes, until its game arrives.
 
-    The picks of one game wait under ``salts`` different keys, a number that must stay the same across restarts.
+    Only waiting picks are kept. Those of one game wait under ``salts`` different keys, a number that must stay
+    the same across restarts.
     """
     job = StreamJob(spark, data_dir, output_dir, "live_pick_accuracy", pace)
     picks = job.follow("game_picks").where(is_bracket_seed("picked_seed"))
-    picks = picks.selectExpr("history_id", *FORECASTER, "picked_seed", f"int(pmod(xxhash64(pick_id), {salts})) AS salt")
-    games = job.follow("game_history").where(is_bracket_seed("winning_seed"))
-    games = games.selectExpr("history_id", "winning_seed", f"explode(sequence(0, {salts - 1})) AS salt")
 
-    # A pick is one event when it is made, with a null ``hit``, and another when it is settled.
-    settled = picks.join(games, ["history_id", "salt"]).selectExpr(*FORECASTER, "picked_seed = winning_seed AS hit")
+    # A pick is one event when it is made, with a null ``settled``, and part of another when it is settled.
+    settled = settle_picks(picks, job.follow("game_history"), salts)
     events = job.relay(stack([settled, picks.select(*FORECASTER)]), "events")
     scores = events.groupBy(*FORECASTER).agg(
-        F.expr("count(hit) AS settled"),
-        F.expr("count_if(hit IS NULL) - count(hit) AS unsettled"),
-        F.expr("count_if(hit) AS correct"),
+        F.expr("coalesce(sum(settled), 0) AS settled"),
+        F.expr("sum(coalesce(-settled, 1)) AS unsettled"),
+        F.expr("coalesce(sum(correct), 0) AS correct"),
     )
     return job.keep_current(scores.withColumn("accuracy", F.try_divide("correct", "settled")), "scores", FORECASTER)

@@ -2,6 +2,8 @@
 
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from seedline.catalog import JOBS
@@ -96,3 +98,25 @@ def test_each_game_is_scored_once_by_the_model_of_the_first_run(spark, tmp_path)
 def test_a_table_without_files_gives_an_empty_result(spark, tmp_path):
     (tmp_path / "game_history.parquet").mkdir()
     assert stream_seed_frequencies(spark, tmp_path).collect() == []
+
+
+def test_picks_leave_the_state_when_their_game_arrives(spark, tmp_path):
+    def arrive(name, part, **columns):
+        (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet/{part}.parquet")
+
+    def scores_and_waiting_bytes():
+        scores = JOBS["stream_pick_accuracy"](spark, tmp_path, tmp_path / "out").collect()
+        state = spark.read.format("statestore").load(f"{tmp_path}/out/live_pick_accuracy/events_progress").collect()
+        return {row[0]: row[1:4] for row in scores}, sum(len(row.value.groupState.waiting) for row in state)
+
+    large = 2**62 + 1
+    picks = [(-5, large, 3)] * 30_000 + [(-5, None, 4), (7, large, 1), (None, large, 1)]
+    games, forecasters, seeds = zip(*picks, strict=True)
+    arrive("game_picks", 1, history_id=games, forecaster_id=forecasters, picked_seed=pa.array(seeds, pa.int32()))
+    arrive("game_history", 1, history_id=[8], winning_seed=pa.array([1], pa.int32()))
+    scores, waiting = scores_and_waiting_bytes()
+    assert scores == {large: (0, 30_002, 0), None: (0, 1, 0)} and 0 < waiting < 200
+
+    arrive("game_history", 2, history_id=[-5, 7], winning_seed=pa.array([3, None], pa.int32()))
+    assert scores_and_waiting_bytes() == ({large: (30_000, 2, 30_000), None: (1, 0, 0)}, 0)
