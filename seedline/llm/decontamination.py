@@ -2,8 +2,11 @@
 
 Every window of words is represented by the smallest hash among the k-grams inside it. Equal windows
 choose the same k-gram, so joining the fingerprints of documents and benchmark items misses no shared
-window. Each fingerprint carries the words around it; a hit is extended over those words, and counts
-if the shared run fills a window. Hashes only propose: the result rests on the words themselves.
+window. Each fingerprint carries the words around it; a hit is extended to the windows that those words
+fill, and counts where an item has the same window. Hashes only propose: the result rests on the words themselves.
+
+Documents meet distinct fingerprints and windows, not items, so a passage that many items share is joined once.
+Item ids are looked up last, once for all documents that hit the same sets of items.
 
 The benchmark may have any size. Only a bitmap of fixed size is broadcast, which keeps nearly all
 fingerprints of clean text out of the join.
@@ -16,7 +19,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.llm.arrays import as_lists, map_texts, offsets_of
@@ -113,38 +116,51 @@ def _document_prints(texts: DataFrame, item_prints: DataFrame, window: int, gram
     return scratch_table(map_texts(texts, fingerprint, _PRINTS))
 
 
-def _agreeing(places: range) -> Column:
-    """For how many of these places in a row the two contexts have the same word."""
-    agreements = [(F.col("context")[place] == F.col("item_context")[place]).eqNullSafe(True) for place in places]
-    return F.array_position(F.array(*agreements, F.lit(False)), False) - 1
+def _extend(prints: DataFrame, window: int, gram: int) -> DataFrame:
+    """The ``words`` of every full window around each fingerprint, and how many of them come ``before`` it."""
+    first = f"{window - gram} - before"
+    around = prints.withColumn("before", F.expr(f"explode(sequence(0, int(greatest(width - {gram}, 0))))"))
+    full = around.where(f"context[{first}] IS NOT NULL AND context[{first} + int(width) - 1] IS NOT NULL")
+    return full.withColumn("words", F.expr(f"array_join(slice(context, {first} + 1, int(width)), ' ')")).drop("context")
+
+
+def _item_windows(item_prints: DataFrame, window: int, gram: int) -> DataFrame:
+    """The distinct windows of the items by fingerprint, with their ``item_ids`` and a digest of those, ``item_set``."""
+    windows = _extend(item_prints, window, gram).groupBy("fingerprint", "words")
+    windows = windows.agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+    return scratch_table(windows.withColumn("item_set", F.expr("unhex(sha2(to_json(item_ids), 256))")))
 
 
-def _shared_runs(doc_prints: DataFrame, item_prints: DataFrame, window: int, gram: int) -> DataFrame:
-    """The runs of words, from ``start`` to before ``end``, that fill a window of an item."""
+def _shared_runs(doc_prints: DataFrame, item_windows: DataFrame, window: int, gram: int) -> DataFrame:
+    """The runs of words, from ``start`` to before ``end``, that are a window of the items in ``item_set``."""
     prints = doc_prints.select("row_key", F.inline("prints"))
-    items = item_prints.withColumnRenamed("context", "item_context")
-    hits = salted_lookup(prints, items, ["fingerprint", "width"], "inner")
-    anchor = window - gram
-    before, after = _agreeing(range(anchor - 1, -1, -1)), _agreeing(range(anchor, anchor + window))
-    runs = hits.withColumns({"start": F.col("position") - before, "end": F.col("position") + after})
-    return runs.where("end - start >= width").select("row_key", "item_id", "start", "end")
+    hits = salted_lookup(prints, item_windows.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    runs = salted_lookup(_extend(hits, window, gram), item_windows.drop("item_ids"), ["fingerprint", "words"], "inner")
+    return runs.selectExpr("row_key", "item_set", "position - before AS start", "position - before + width AS end")
 
 
 def _overlaps(runs: DataFrame) -> DataFrame:
-    """Per document with shared runs, the words that they cover, as a count and as merged spans, and their items."""
-    covered = runs.withColumn("word", F.explode(F.sequence("start", F.col("end") - 1))).groupBy("row_key")
-    return covered.agg(
-        F.expr("sort_array(collect_set(word)) AS words"), F.expr("sort_array(collect_set(item_id)) AS item_ids")
-    ).selectExpr(
-        "row_key",
-        "bigint(size(words)) AS n_hit",
-        "item_ids",
-        """zip_with(filter(words, (word, i) -> NOT get(words, i - 1) <=> word - 1),
-                    filter(words, (word, i) -> NOT get(words, i + 1) <=> word + 1),
-                    (head, tail) -> named_struct('start', head, 'end', tail + 1)) AS spans""",
+    """Per document with shared runs: the words that they cover, as a count and as merged spans, and ``item_sets``."""
+    earlier = "PARTITION BY row_key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    swept = runs.distinct().withColumn("reach", F.expr(f"max(end) OVER ({earlier})"))
+    return swept.groupBy("row_key").agg(
+        F.expr("sum(greatest(end - greatest(start, reach), 0)) AS n_hit"),
+        F.expr("""zip_with(sort_array(collect_list(if(start <= reach, NULL, start))),
+                           array_append(sort_array(collect_list(if(start > reach, reach, NULL))), max(end)),
+                           (head, tail) -> named_struct('start', head, 'end', tail)) AS spans"""),
+        F.expr("sort_array(collect_set(hex(item_set))) AS item_sets"),
     )
 
 
+def _name_items(overlaps: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Replace the ``item_sets`` of stored overlaps by the sorted ``item_ids`` in any of them."""
+    members = item_windows.selectExpr("hex(item_set) AS item_set", "item_ids").distinct()
+    wanted = scratch_table(overlaps.select("item_sets").distinct()).withColumn("item_set", F.explode("item_sets"))
+    items = salted_lookup(wanted, members, ["item_set"], "inner").selectExpr("item_sets", "explode(item_ids) AS id")
+    named = items.groupBy("item_sets").agg(F.expr("sort_array(collect_set(id)) AS item_ids"))
+    return salted_lookup(overlaps, named, ["item_sets"], "inner").drop("item_sets")
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -170,8 +186,10 @@ def benchmark_overlap(
     items = plain_texts(benchmark, "item_id", "text").withColumn("doc_id", F.expr("coalesce(string(doc_id), '')"))
     item_prints = _item_prints(items, window, gram)
     doc_prints = _document_prints(keyed_texts(docs, id_col, text_col), item_prints, window, gram)
-    overlaps = scratch_table(_overlaps(_shared_runs(doc_prints, item_prints, window, gram)))
-    return salted_lookup(doc_prints.drop("prints"), overlaps, ["row_key"]).selectExpr(
+    item_windows = _item_windows(item_prints, window, gram)
+    overlaps = scratch_table(_overlaps(_shared_runs(doc_prints, item_windows, window, gram)))
+    named = scratch_table(_name_items(overlaps, item_windows))
+    return salted_lookup(doc_prints.drop("prints"), named, ["row_key"]).selectExpr(
         "doc_id",
         "n_words",
         "coalesce(n_hit, 0) AS n_hit",
