@@ -44,7 +44,8 @@ _GAIN = """
 
 # A feature's levels are lined up by their share of the node's commonest class, and cut at the best place. That
 # is the best of all splits for two classes; for more, it finds a split that helps whenever there is one. The
-# smaller side goes left, so that values which the node never saw go with the larger.
+# smaller side goes left, so that values which the node never saw go with the larger. Deep nodes mix few
+# classes, so the search looks only at those ``present``, and a pure node has none to look at.
 _BEST_SPLITS = """
 WITH tallies AS (
     SELECT tree, path, feature, cell.levels[feature] AS level, sum(cell.draws) AS draws, array({sums}) AS counts
@@ -61,13 +62,18 @@ WITH tallies AS (
         tallies[0].counts, (total, it) -> zip_with(total, it.counts, (a, b) -> a + b)
     ) AS counts
     FROM nodes
+), classes AS (
+    SELECT *, int(array_position(counts, array_max(counts))) - 1 AS commonest,
+           CASE WHEN array_max(counts) < draws THEN filter(array({places}), n -> counts[n] > 0D) END AS present
+    FROM totals
 ), lined_up AS (
-    SELECT tree, path, draws, counts, commonest, CASE WHEN counts[commonest] < draws AND {may_split} THEN
-        sort_array(transform(tallies, it -> struct(
+    SELECT tree, path, draws, transform(present, n -> counts[n]) AS counts, commonest,
+        CASE WHEN present IS NOT NULL AND {may_split} THEN sort_array(transform(tallies, it -> struct(
             it.feature, it.counts[commonest] / it.draws AS share,
-            array_position(it.counts, array_max(it.counts)) AS own_commonest, it.level, it.draws, it.counts
+            array_position(it.counts, array_max(it.counts)) AS own_commonest, it.level, it.draws,
+            transform(present, n -> it.counts[n]) AS counts
         ))) END AS line
-    FROM (SELECT *, int(array_position(counts, array_max(counts))) - 1 AS commonest FROM totals)
+    FROM classes
 ), cut AS (
     SELECT *, aggregate(
         line,
@@ -92,7 +98,7 @@ SELECT tree, path,
        ).level END AS left_levels,
        array({classes})[commonest] AS predicted,
        bigint(draws) AS draws,
-       if(counts[commonest] = draws, 0D, 1D - aggregate(counts, 0D, (sum, n) -> sum + n * n) / draws / draws) AS gini,
+       coalesce(1D - aggregate(counts, 0D, (sum, n) -> sum + n * n) / draws / draws, 0D) AS gini,
        coalesce(best.gain, 0D) AS gain
 FROM cut
 """
@@ -114,6 +120,7 @@ def _split_statement(features: int, classes: Sequence[int], depth: int | None, s
         tries=math.ceil(math.sqrt(features)),
         sums=", ".join(f"sum(if(cell.label = {label}, cell.draws, 0D))" for label in classes),
         classes=", ".join(map(str, classes)),
+        places=", ".join(map(str, range(len(classes)))),
         may_split="true" if depth is None else f"length(path) < {depth}",
         gain=_GAIN,
     )

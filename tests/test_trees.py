@@ -136,6 +136,7 @@ def test_small_trees_grow_without_shuffles_to_the_nodes_that_shuffles_give(spark
         return materialize(rows)
 
     monkeypatch.setattr("seedline.models.tree_growth.materialize", watched)
+    monkeypatch.setattr("seedline.models.cells.BLOCK_CELLS", 1000)
     monkeypatch.setattr("seedline.models.tree_growth._PAIRS_PER_TASK", 100)
     cells = Cells.count(small_table(spark, noisy_rows([1, 2, 3]), SCHEMA), "label", FEATURES)
     in_place = Forest.fit(cells, trees=6, depth=3).trees.collect()
