@@ -40,7 +40,7 @@ class ShingleSets(NamedTuple):
     @classmethod
     def of_texts(cls, texts: pa.StringArray, size: int) -> ShingleSets:
         """Shingles of ``size`` lower-cased words, weighing 1 + ln(occurrences). A shorter text is one shingle."""
-        words = Words(pc.utf8_lower(texts))
+        words = Words.of_any_script(pc.utf8_lower(texts))
         starts = (words.remaining >= size) | (words.position == 0)
         keys = (words.text[starts].view(np.uint64) << _SHINGLE_BITS) | (words.grams(size)[starts] >> 64 - _SHINGLE_BITS)
         keys, occurrences = np.unique(keys, return_counts=True)

@@ -145,10 +145,11 @@ def near_duplicates(
 
     Exactly one row of each class is kept: the one with the largest id, which is the ``class_id``; a null
     id counts as the smallest. Whole texts are compared, whatever their length, ignoring case and
-    punctuation. A text of fewer words than a shingle matches only the same words, and a text without
-    words only its exact copies, null being the empty text. A repeated row counts in ``class_size`` each
-    time and is kept once at most. No rows give no rows; other columns are ignored. ``slice_texts`` sets
-    the size of a tile and has no effect on the result.
+    punctuation; in scripts without spaces, such as Chinese, each character is a word. A text of fewer
+    words than a shingle matches only the same words, and a text without words only its exact copies, null
+    being the empty text. A repeated row counts in ``class_size`` each time and is kept once at most. No
+    rows give no rows; other columns are ignored. ``slice_texts`` sets the size of a tile and has no effect
+    on the result.
     """
     texts = keyed_texts(docs, id_col, text_col)
     described = texts.selectExpr(

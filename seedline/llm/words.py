@@ -11,6 +11,12 @@ from seedline.llm.arrays import GOLDEN, flat_bytes, mix, unroll
 # The masks that keep the first 0 to 8 bytes of a little-endian 64-bit integer.
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
+# The scripts that put no spaces between their words.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+
+# A non-ASCII punctuation mark or space, or else one character of those scripts with its accents.
+_BREAKS = r"[^\x00-\x7F\PP]|[^\x00-\x7F\PZ]|([%s]\pM*)" % "".join(rf"\p{{{name}}}" for name in UNSPACED_SCRIPTS)
+
 
 class Words:
     """All words of some texts, in order: runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered.
@@ -33,6 +39,11 @@ class Words:
         self._heads = self._read(self._starts, self.lengths)
         self.hashes = self._hash()
 
+    @classmethod
+    def of_any_script(cls, texts: pa.StringArray) -> Words:
+        """Words that also end at non-ASCII punctuation and spaces; each character of an unspaced script is one."""
+        return cls(pc.replace_substring_regex(texts, _BREAKS, r" \1 "))
+
     def stems(self, length: int) -> np.ndarray:
         """A hash of the first ``length`` bytes, at most 8, of each word."""
         return mix(self._heads & _FIRST_BYTES[length])

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
@@ -23,6 +24,7 @@ BASE, BOILERPLATE = prose(1, 100), prose(2, 80)
 
 
 def weights(text):
+    text = text.translate({ord(sign): " " for sign in set(text) if unicodedata.category(sign)[0] in "PZ"})
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
     shingles = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
     return {shingle: 1 + math.log(count) for shingle, count in shingles.items()}
@@ -103,3 +105,16 @@ def test_no_rows_give_no_rows(spark):
 def test_job_finds_the_classes_of_the_shared_documents(spark):
     rows = tuples(shared_table("documents").select(["doc_id", "text"]))
     assert_classes(jobs.near_duplicates(spark, shared_data("sf0.01")), rows)
+
+
+def test_one_changed_character_links_texts_of_unspaced_scripts(spark):
+    # Made-up Chinese, Japanese and Thai: random letters, with another comma in the copy.
+    alphabets = [range(0x4E00, 0x5600), [*range(0x3042, 0x3094), *range(0x30A2, 0x30F4)], range(0xE01, 0xE2F)]
+    rows = []
+    for n in range(60):
+        draw = random.Random(n)
+        text = "，".join("".join(map(chr, draw.choices(alphabets[n % 3], k=19))) for _ in range(20))
+        rows += [(2 * n, text), (2 * n + 1, f"{text[:205]}字{text[206:]}".replace("，", "、"))]
+    rows += [(200, BASE), (201, "«" + BASE.replace(" ", "\N{NO-BREAK SPACE}—") + "»")]
+    found = near_duplicates(documents(spark, rows)).collect()
+    assert {row.doc_id: row.class_id for row in found} == {doc_id: doc_id | 1 for doc_id, _ in rows}
