@@ -87,5 +87,25 @@ def test_further_kinds_are_found_to_the_end_of_a_long_text_and_odd_rows_pass(spa
     assert [(it.kind, text[it.start : it.end]) for it in findings] == [(kind, it[1]) for kind, it in planted.items()]
 
 
+def test_a_hex_string_is_live_only_when_announced_as_a_credential(spark):
+    # Made-up values: digests of small numbers.
+    places = {"sha256 {}": "checksum", "Author: Kim, commit {}": "checksum", "{} token": "checksum"}
+    places |= {"the signing key is {}": "live", "X-Auth: {}": "live"}
+    rows = [(n, place.format(hashlib.sha256(bytes(n)).hexdigest()), "repo", "user") for n, place in enumerate(places)]
+    assert [row.findings[0].verdict for row in sorted(scan(spark, rows))] == list(places.values())
+
+
+def test_owners_and_repositories_equal_a_plain_count(spark):
+    # Made-up tokens, of which the first are much commoner than the last.
+    draw, names = random.Random(0), [None, *"abcde"]
+    tokens = [f"ghp_{made_up(int(draw.expovariate(0.1)), 36)}" for _ in range(300)]
+    rows = [(n, token, draw.choice(names), draw.choice(names)) for n, token in enumerate(tokens)]
+    for token, (_, [finding]) in zip(tokens, sorted(scan(spark, rows)), strict=True):
+        holders = {row[2:] for row in rows if row[1] == token}
+        owners = len({owner for _, owner in holders})
+        assert finding[-3:-1] == (len(holders), owners) and finding[:3] == ("vendor_token", 0, len(token))
+        assert (finding.verdict == "copied") == (owners >= 3 or owners == 2 and len(holders) >= 10)
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan(spark, []) == []
