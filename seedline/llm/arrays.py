@@ -86,21 +86,25 @@ def _release_memory() -> None:
 
 def map_texts(
     rows: DataFrame,
-    kernel: Callable[[pa.StringArray], Sequence[pa.Array]],
+    kernel: Callable[..., Sequence[pa.Array]],
     added: str | StructType,
     chunk_bytes: int = CHUNK_BYTES,
+    beside: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the column ``text`` by the columns ``added``, which ``kernel`` computes chunk by chunk.
 
-    The kernel sees null as the empty text. Results leave the task as they are made, so they may be large.
+    The kernel sees null as the empty text, and after the texts gets the columns ``beside``, which are replaced
+    as well. Results leave the task as they are made, so they may be large.
     """
-    carried, added_fields = rows.drop("text").schema, StructType.fromDDL(added) if isinstance(added, str) else added
+    carried = rows.drop("text", *beside).schema
+    added_fields = StructType.fromDDL(added) if isinstance(added, str) else added
     names = carried.names + added_fields.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in _text_chunks(batch["text"], chunk_bytes):
-                yield pa.record_batch([*batch[part].drop_columns("text").columns, *kernel(texts)], names)
+                results = kernel(texts, *(batch[name][part] for name in beside))
+                yield pa.record_batch([*batch[part].drop_columns(["text", *beside]).columns, *results], names)
         _release_memory()
 
     bound_batches(rows.sparkSession)

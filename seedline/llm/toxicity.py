@@ -6,15 +6,16 @@
    voters are and how they depend on each other.
 4. Logistic regression learns that model's posterior labels from all training texts, and gives the scores.
 
-Nothing is sampled. The only results that are collected are the hashes of the learned terms, the counts of
-the vote patterns, whose number the voters bound, and the classifier's weights, whose number is bounded too.
+Nothing is sampled, and all that is collected is bounded: the counts of the vote patterns, the classifier's
+weights, and the hashes of the learned terms if they prove few. More terms stay a table and are joined.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +27,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seedline.functions.text import quoted
-from seedline.llm.arrays import as_lists, bound_batches, chunks, map_texts, offsets_of, text_function
+from seedline.llm.arrays import as_lists, bound_batches, chunks, offsets_of, text_function
 from seedline.llm.corpus import plain_texts, whole_text
 from seedline.llm.label_model import LabelModel
 from seedline.llm.near_dedup import near_duplicates
 from seedline.llm.skew import lookup_in_place
-from seedline.llm.toxicity_voters import LEANINGS, TERM_BITS, VOTERS, Panel, terms
+from seedline.llm.toxicity_terms import map_readings, seat_panel
+from seedline.llm.toxicity_voters import LEANINGS, TERM_BITS, VOTERS, Panel, Reading, terms
 from seedline.llm.words import Words
 from seedline.session import scratch_table
 from seedline.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 
+# The classifier stops when its loss no longer falls, or with a warning after this many iterations.
+ITERATIONS = 200
+
 # This many learned terms, those that labels tie most firmly to toxicity, have features of their own. The rest share.
 VOCABULARY_TERMS = 8192
 
@@ -49,7 +56,6 @@ _MOST_OCCURRENCES = 3
 
 _TALLIES = ("seen", "toxic", "toxic_texts")
 _COUNTING_CHUNK_BYTES = 2 << 20
-_CLASSIFIER_ITERATIONS = 40
 
 # The penalty on the classifier's squared weights, against the summed loss of all texts.
 _RIDGE = 0.2
@@ -57,24 +63,28 @@ _RIDGE = 0.2
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The voters, what the label model made of them, and the linear classifier."""
+    """The voters, what the label model made of them, and the linear classifier.
+
+    ``further_terms`` is the table of learned terms, if they are more than the panel can carry.
+    """
 
     panel: Panel
     label_model: LabelModel
     coefficients: np.ndarray
     intercept: float
+    converged: bool = True
+    further_terms: DataFrame | None = None
 
-    def score_chunk(self, texts: pa.StringArray) -> pa.Array:
+    def score_reading(self, reading: Reading) -> pa.Array:
         """The chance that each text is toxic."""
-        reading = self.panel.read(texts)
-        margin = np.bincount(reading.text, reading.value * self.coefficients[reading.feature], len(texts))
+        margin = np.bincount(reading.text, reading.value * self.coefficients[reading.feature], len(reading.votes))
         return pa.array(0.5 + 0.5 * np.tanh((margin + self.intercept) / 2))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(pc.binary_length(batch["text"]).to_numpy(), _COUNTING_CHUNK_BYTES):
-            words = Words(batch["text"][rows].cast(pa.string()))
+            words = Words.of_any_script(batch["text"][rows].cast(pa.string()))
             uses = np.concatenate([(term << 63 - TERM_BITS) | text for text, term in terms(words)])
             uses, occurrences = np.unique(uses, return_counts=True)
             term, text = np.divmod(uses, 1 << 63 - TERM_BITS)
@@ -103,12 +113,12 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
     return scratch_table(counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in _TALLIES]))
 
 
-def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
+def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> tuple[Panel, DataFrame | None]:
     """Find the terms that toxic texts use more often than chance would explain among so many terms."""
     counts = _term_counts(labelled)
     term_count, usual = counts.selectExpr("count_if(seen > 2)", "try_divide(sum(toxic), sum(seen))").first()
     if not term_count or not 0 < usual < 1:
-        return Panel(np.empty(0, np.int64), np.empty(0, np.int64))
+        return Panel(np.empty(0, np.int64), np.empty(0, np.int64)), None
 
     share = F.least(F.col("toxic") / F.col("seen"), F.lit(1 - 1e-9))
     evidence = F.col("seen") * (share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual)))
@@ -116,27 +126,26 @@ def _learn_panel(labelled: DataFrame, vocabulary_terms: int) -> Panel:
     by_chance = math.log(term_count)
     listed = (share >= LEXICON_PRECISION) & (evidence >= by_chance)
     telling = counts.where((share > usual) & (F.col("toxic_texts") >= 2) & (evidence >= by_chance / 2))
-    chosen = telling.select("term", listed.alias("listed"), evidence.alias("evidence")).toArrow()
-    chosen = chosen.sort_by([("evidence", "descending"), ("term", "ascending")])
-    return Panel(chosen["term"].to_numpy(), chosen["term"].filter(chosen["listed"]).to_numpy(), vocabulary_terms)
+    return seat_panel(telling.select("term", listed.alias("listed"), evidence.alias("evidence")), vocabulary_terms)
 
 
-def _vote(texts: DataFrame, panel: Panel) -> DataFrame:
+def _vote(texts: DataFrame, panel: Panel, further_terms: DataFrame | None) -> DataFrame:
     """Per text, its votes as the bits of ``pattern``, and its sparse ``features``."""
 
-    def vote(chunk: pa.StringArray) -> list[pa.Array]:
-        reading = panel.read(chunk)
-        offsets = offsets_of(np.bincount(reading.text, minlength=len(chunk)))
+    def vote(reading: Reading) -> list[pa.Array]:
+        count = len(reading.votes)
+        offsets = offsets_of(np.bincount(reading.text, minlength=count))
         sparse_vector = {
-            "type": np.zeros(len(chunk), np.int8),
-            "size": np.full(len(chunk), panel.feature_count, np.int32),
+            "type": np.zeros(count, np.int8),
+            "size": np.full(count, panel.feature_count, np.int32),
             "indices": as_lists(offsets, reading.feature.astype(np.int32)),
             "values": as_lists(offsets, reading.value),
         }
         pattern = reading.votes @ (1 << np.arange(len(VOTERS)))
         return [pa.array(pattern), pa.StructArray.from_arrays(sparse_vector.values(), list(sparse_vector))]
 
-    return map_texts(texts, vote, StructType().add("pattern", "long").add("features", VectorUDT()))
+    added = StructType().add("pattern", "long").add("features", VectorUDT())
+    return map_readings(texts, panel, further_terms, vote, added)
 
 
 def _fit_label_model(ballots: DataFrame) -> tuple[LabelModel, DataFrame]:
@@ -157,13 +166,15 @@ def fit_toxicity_model(
     text_col: str = "text",
     label_col: str = "toxic",
     vocabulary_terms: int = VOCABULARY_TERMS,
+    iterations: int = ITERATIONS,
 ) -> ToxicityModel:
     """Learn from all ``docs``. ``labels`` may give some of their ids a 0 or 1, which is then their posterior too.
 
     Null labels and labels of other ids are ignored, and an id with several gets their mean. A class of
     exact or near copies vouches once for each term that any of them uses. Every term with enough evidence
     is kept: the strongest ``vocabulary_terms`` have features of their own, and the others are hashed into
-    shared ones. Without any documents, the model scores every text 0.
+    shared ones. The classifier gets up to ``iterations``, and the model says whether it ``converged``.
+    Without any documents, the model scores every text 0.
     """
     texts = plain_texts(docs, id_col, text_col).selectExpr("string(doc_id) AS id", "text")
     known = small_table(docs.sparkSession, [], "id string, label double")
@@ -172,8 +183,8 @@ def fit_toxicity_model(
         known = labels.groupBy(F.col(quoted(id_col)).cast("string").alias("id")).agg(label)
         known = scratch_table(known.dropna())
 
-    panel = _learn_panel(lookup_in_place(texts, known, "id", "inner"), vocabulary_terms)
-    ballots = scratch_table(lookup_in_place(scratch_table(_vote(texts, panel)), known, "id").drop("id"))
+    panel, further_terms = _learn_panel(lookup_in_place(texts, known, "id", "inner"), vocabulary_terms)
+    ballots = scratch_table(lookup_in_place(scratch_table(_vote(texts, panel, further_terms)), known, "id").drop("id"))
     label_model, posteriors = _fit_label_model(ballots)
     if not (rows := ballots.count()):
         return ToxicityModel(panel, label_model, np.zeros(panel.feature_count), -math.inf)
@@ -186,9 +197,12 @@ def fit_toxicity_model(
         weightCol="weight",
         regParam=_RIDGE / rows,
         standardization=False,
-        maxIter=_CLASSIFIER_ITERATIONS,
+        maxIter=iterations,
     ).fit(examples)
-    return ToxicityModel(panel, label_model, classifier.coefficients.toArray(), classifier.intercept)
+    if not (converged := classifier.summary.totalIterations < iterations):
+        logger.warning("The toxicity classifier was still improving after %d iterations.", iterations)
+    weights = classifier.coefficients.toArray()
+    return ToxicityModel(panel, label_model, weights, classifier.intercept, converged, further_terms)
 
 
 def voter_report(spark: SparkSession, model: ToxicityModel) -> DataFrame:
@@ -204,7 +218,12 @@ def voter_report(spark: SparkSession, model: ToxicityModel) -> DataFrame:
 
 def _score(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     bound_batches(docs.sparkSession)
-    return text_function(model.score_chunk, "double")(whole_text(text_col))
+    return text_function(lambda chunk: model.score_reading(model.panel.read(chunk)), "double")(whole_text(text_col))
+
+
+def _score_by_join(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    score = replace(model, further_terms=None).score_reading
+    return map_readings(texts, model.panel, model.further_terms, lambda reading: [score(reading)], "score double")
 
 
 def score_toxicity(
@@ -213,15 +232,23 @@ def score_toxicity(
     """Per row: ``doc_id``, the ``score`` of its whole text, and ``predicted``, which is 1 from ``threshold`` on.
 
     A score depends on the text alone; null and empty texts score like any text that draws no vote. Rows
-    are treated one by one, without a shuffle, so repeated rows and null ids pass through, no rows give no
-    rows, and other columns are ignored.
+    are treated one by one, so repeated rows and null ids pass through, no rows give no rows, and other
+    columns are ignored. Nothing is shuffled unless the model has ``further_terms``.
     """
-    scored = docs.select(F.col(quoted(id_col)).alias("doc_id"), _score(docs, model, text_col).alias("score"))
+    if model.further_terms is None:
+        scored = docs.select(F.col(quoted(id_col)).alias("doc_id"), _score(docs, model, text_col).alias("score"))
+    else:
+        scored = _score_by_join(plain_texts(docs, id_col, text_col), model)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score under ``threshold``, with all their columns."""
-    return docs.where(_score(docs, model, text_col) < threshold)
+    """The rows that score under ``threshold``, not at it, with all their columns; repeated rows fare alike."""
+    if model.further_terms is None:
+        return docs.where(_score(docs, model, text_col) < threshold)
+    rows = docs.select(F.struct("*").alias("row"), whole_text(text_col).alias("text"))
+    rows = rows.withColumn("digest", F.sha2("text", 256))
+    toxic = _score_by_join(rows.drop("row"), model).where(F.col("score") >= threshold).select("digest").distinct()
+    return lookup_in_place(rows.drop("text"), scratch_table(toxic), "digest", "left_anti").select("row.*")

@@ -59,6 +59,11 @@ def terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.text[long_enough], ((words.stems(length)[long_enough] >> 64 - TERM_BITS) | 1).view(np.int64)
 
 
+def seed_terms() -> tuple[np.ndarray, np.ndarray]:
+    """The lexicon and the term of each word in ``SEED_LEXICONS``."""
+    return next(terms(Words(pa.array(SEED_LEXICONS.values()))))
+
+
 class Reading(NamedTuple):
     """A chunk's ``votes`` by text and voter, and its non-zero features, ordered by ``text`` and ``feature``."""
 
@@ -77,7 +82,8 @@ class Panel:
     """
 
     def __init__(self, telling: np.ndarray, listed: np.ndarray, own_slots: int | None = None):
-        lexicon_of_seed, seeds = next(terms(Words(pa.array(SEED_LEXICONS.values()))))
+        self._telling, self._listed, self._own_slots = telling, listed, len(telling[:own_slots])
+        lexicon_of_seed, seeds = seed_terms()
         self._terms = np.union1d(seeds, telling)
         self._membership = np.zeros((len(self._terms), len(LEXICONS)), np.int8)
         self._membership[self._terms.searchsorted(seeds), lexicon_of_seed] = 1
@@ -90,9 +96,13 @@ class Panel:
         self._slot_count = len(used_keys)
         self.feature_count = len(VOTERS) + len(LEXICONS) + 2 * self._slot_count
 
+    def extended(self, telling: np.ndarray, listed: np.ndarray) -> Panel:
+        """A panel that knows these terms too. It has the same features if their shared slots are already in use."""
+        return Panel(np.append(self._telling, telling), np.append(self._listed, listed), self._own_slots)
+
     def read(self, texts: pa.StringArray) -> Reading:
         """Let every voter read the whole of each text."""
-        words = Words(texts)
+        words = Words.of_any_script(texts)
         text, term, occurrences = self._known_terms(words)
         hits = np.zeros((len(texts), len(LEXICONS)))
         np.add.at(hits, text, self._membership[term] * occurrences[:, None])

@@ -1,6 +1,8 @@
 """The label model on simulated voters, and toxicity scores. The abusive texts are made up for the tests."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 from string import ascii_lowercase
 
 import numpy as np
@@ -10,8 +12,8 @@ import pytest
 
 from seedline.llm import jobs
 from seedline.llm.label_model import LabelModel
-from seedline.llm.toxicity import fit_toxicity_model, score_toxicity, voter_report
-from seedline.llm.toxicity_voters import LEXICONS, VOTERS, Panel, terms
+from seedline.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity, voter_report
+from seedline.llm.toxicity_voters import LEXICONS, SHARED_SLOTS, VOTERS, Panel, terms
 from seedline.llm.words import Words
 from seedline.sources.tables import small_table
 from tests.helpers import roc_area, shared_data
@@ -89,6 +91,35 @@ def test_every_telling_term_votes_and_is_weighed_however_many_there_are(spark):
     assert len(set(reading.text[weighed])) == len(words)
 
 
+def test_joined_terms_give_the_scores_of_carried_ones_and_the_threshold_itself_is_toxic(spark, monkeypatch):
+    words = [*rare_words(4, 30), "idiot"]
+    toxic = [f"{prose(n, 20)} {' '.join(random.Random(n).sample(words, 20))}" for n in range(20)]
+    docs = documents(spark, [*enumerate([*toxic, *(prose(n, 60) for n in range(20, 120))]), *ODD_ROWS])
+    labels = small_table(spark, [(n, int(n < 20)) for n in range(120)], "doc_id int, toxic int")
+    carried = fit_toxicity_model(docs, labels, vocabulary_terms=10)
+    monkeypatch.setattr("seedline.llm.toxicity_terms.CARRIED_TERMS", 0)
+    joined = fit_toxicity_model(docs, labels, vocabulary_terms=10)
+    assert carried.further_terms is None and joined.further_terms.count() > 100
+    assert carried.converged and joined.coefficients == pytest.approx(carried.coefficients, abs=1e-3)
+
+    joined = replace(joined, coefficients=carried.coefficients, intercept=carried.intercept)
+    scores = score_toxicity(docs, carried).collect()
+    assert Counter(score_toxicity(docs, joined).collect()) == Counter(scores)
+    mildest = min(row.score for row in scores if row.predicted)
+    for model in (carried, joined):
+        kept = drop_toxic(docs, model, threshold=mildest)
+        assert kept.columns == docs.columns and kept.count() == 100 + len(ODD_ROWS)
+
+
+def test_a_panel_extended_by_terms_of_its_shared_slots_reads_like_the_whole_one():
+    texts = pa.array([" ".join(rare_words(5, 3000))])
+    _, telling = next(terms(Words(texts)))
+    _, one_per_slot = np.unique(telling[10:] % SHARED_SLOTS, return_index=True)
+    part = Panel(np.append(telling[:10], telling[10:][one_per_slot]), telling[:0], 10)
+    assert len(one_per_slot) < len(telling) - 10
+    assert all(map(np.array_equal, part.extended(telling, telling).read(texts), Panel(telling, telling, 10).read(texts)))
+
+
 def test_shared_slots_bound_the_features_and_lose_no_vote_or_count():
     words = rare_words(1, 60_000)
     texts = pa.array([" ".join(words), "", f"idiot {words[-1]}", " ".join(rare_words(2, 1000))])
