@@ -17,7 +17,7 @@ from seedline.session import scratch_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from these documents and ``labels`` calls toxic; equal texts fare alike."""
+    """Drop what a model learned from these documents and ``labels`` calls toxic; repeated rows fare alike."""
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -32,12 +32,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that shares ten words in a row, or a whole shorter item, with ``benchmark``."""
+    """Drop every row, repeated or not, that shares ten words in a row or a whole shorter item with ``benchmark``."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as its ``doc_id``, ``n_tokens`` and token ``ids``, of which an empty text has none."""
+    """Each row, repeated or not, as its ``doc_id``, ``n_tokens`` and token ``ids``, of which an empty text has none."""
     return bpe.encode(docs, default_vocabulary()).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
 
 
