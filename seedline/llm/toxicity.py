@@ -42,7 +42,9 @@ logger = logging.getLogger(__name__)
 
 THRESHOLD = 0.3
 
-# The classifier stops when its loss no longer falls, or with a warning after this many iterations.
+# The classifier has converged once its loss changes by less than this relative tolerance. Failing that, it stops
+# with a warning after this many iterations.
+TOLERANCE = 1e-4
 ITERATIONS = 200
 
 # This many learned terms, those that labels tie most firmly to toxicity, have features of their own. The rest share.
@@ -198,6 +200,7 @@ def fit_toxicity_model(
         regParam=_RIDGE / rows,
         standardization=False,
         maxIter=iterations,
+        tol=TOLERANCE,
     ).fit(examples)
     if not (converged := classifier.summary.totalIterations < iterations):
         logger.warning("The toxicity classifier was still improving after %d iterations.", iterations)
