@@ -14,6 +14,7 @@ from seedline.functions.rates import margin
 from seedline.operators.joins import HotKeys, stack
 from seedline.operators.seasons import TEAM_SEASON, between_two_teams, team_games
 from seedline.session import scratch_table
+from seedline.sources.loop_state import LoopState
 from seedline.sources.tables import small_table
 
 _ON_OPPONENT = {"season": "season", "opponent_id": "team_id"}
@@ -91,7 +92,8 @@ def adjusted_ratings(games: DataFrame, steps: int = 20, start: float = 100.0) ->
 def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0, scale: float = 400.0) -> DataFrame:
     """Each team's Elo rating at the end of its season, updated once a week by its mean surprise.
 
-    All seasons advance together. Games are first laid out by week, so each step reads only its own.
+    All seasons advance together. Games are first laid out by week, so each step reads only its own,
+    and a week's ratings are dropped as soon as the next week's are stored.
     """
     dated = between_two_teams(games).where(is_season_day("day_num"))
     by_week = dated.selectExpr("season", "w_team_id", "l_team_id", "day_num div 7 AS week")
@@ -109,11 +111,11 @@ def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0,
         (F.coalesce(F.max("rating"), F.lit(start)) + movement).alias("rating"),
     ]
     schema = "season bigint, team_id bigint, games bigint, weeks bigint, rating double"
-    ratings = small_table(games.sparkSession, [], schema)
+    ratings, state = small_table(games.sparkSession, [], schema), LoopState(games.sparkSession)
     for week in weeks:
         rated, latest = by_week.where(F.col("week") == week), ratings.select(*TEAM_SEASON, "rating")
         for side in ("w_", "l_"):
             rated = hot.lookup(rated, latest, {"season": "season", f"{side}team_id": "team_id"}, prefix=side)
         results = team_games(rated, stats=()).select(*TEAM_SEASON, surprise)
-        ratings = scratch_table(stack([ratings, results]).groupBy(*TEAM_SEASON).agg(*updates))
+        ratings = state.advance(stack([ratings, results]).groupBy(*TEAM_SEASON).agg(*updates))
     return ratings
