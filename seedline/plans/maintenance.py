@@ -16,12 +16,13 @@ from seedline.operators.corrections import (
     usable_corrections,
 )
 from seedline.operators.history import history_features, seed_frequencies
-from seedline.operators.joins import lookup
+from seedline.operators.joins import exclude, lookup
 from seedline.operators.matchups import build_matchups, entrants
 from seedline.operators.profiles import table_shapes
-from seedline.operators.seasons import BOX_FEATURES, TEAM_SEASON, season_box_stats, season_records
+from seedline.operators.seasons import BOX_FEATURES, TEAM_SEASON, season_box_stats, season_records, team_games
 from seedline.plans.history import BY_YEAR, HISTORY_TABLE
 from seedline.session import in_parallel, materialize, output_folder, scratch_table
+from seedline.sources.growing import GrowingInput
 from seedline.sources.schemas import GAME_COLUMNS
 from seedline.sources.store import BY_SEASON, DELETED, StoredTable, store
 from seedline.sources.tables import input_fingerprint, load_table, load_tables, require_columns
@@ -106,43 +107,67 @@ def merge_corrections(corrections: DataFrame, folder: str) -> None:
     corrected_games(spark, folder).upsert(deciding.drop("issued_at").withColumnRenamed("voided", DELETED))
 
 
-def merge_game_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the corrections feed to the stored ``corrected_games`` and return the whole table.
-
-    The games are copied in again only if the game log has changed, and then with the corrections of
-    earlier runs already applied. Corrections that name no game are stored as ``rejected_corrections``.
-    """
-    folder = output_folder(spark, output_dir)
-    games, corrections = load_tables(spark, data_dir, "regular_games", "game_corrections")
-    table, ledger = corrected_games(spark, folder), _ledger(spark, folder)
-    known = apply_corrections(games, ledger.read()) if ledger.exists() else uncorrected(games)
+def _load_games(log: GrowingInput, folder: str) -> None:
+    """Bring the stored games level with the game log, without undoing a correction of an earlier run."""
+    table, ledger = corrected_games(log.rows.sparkSession, folder), _ledger(log.rows.sparkSession, folder)
+    if table.source() == log.fingerprint:
+        return
+    if (added := log.added_since(table.source())) is None:
+        known = apply_corrections(log.rows, ledger.read()) if ledger.exists() else uncorrected(log.rows)
+        table.replace(known, source=log.fingerprint)
+    else:
+        # A correction may overtake its game, and then already stands in the table for it.
+        standing = exclude(uncorrected(added), ledger.read(), GAME_KEY) if ledger.exists() else uncorrected(added)
+        table.insert(standing, source=log.fingerprint)
+
+
+def _merge_feed(spark: SparkSession, data_dir: str, folder: str) -> GrowingInput:
+    """Load what is new in the game log, merge the corrections feed, and return the log as it was loaded."""
+    log = GrowingInput(spark, data_dir, "regular_games", folder)
+    corrections = load_table(spark, data_dir, "game_corrections")
     in_parallel(
         spark,
-        lambda: table.replace(known, input_fingerprint(spark, data_dir, ["regular_games"])),
+        lambda: _load_games(log, folder),
         lambda: store(unusable_corrections(corrections), folder, "rejected_corrections"),
     )
     merge_corrections(corrections, folder)
-    return table.read().select(*GAME_COLUMNS, "correction_id")
+    return log
+
+
+def merge_game_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the corrections feed to the stored ``corrected_games`` and return the whole table.
+
+    Of the game log, only the files that are new since the last run are read. It is copied in whole only if a
+    loaded file was changed or removed, and then with the corrections of earlier runs already applied.
+    Corrections that name no game are stored as ``rejected_corrections``.
+    """
+    folder = output_folder(spark, output_dir)
+    _merge_feed(spark, data_dir, folder)
+    return corrected_games(spark, folder).read().select(*GAME_COLUMNS, "correction_id")
 
 
 def refresh_season_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the corrections feed, then update the stored ``corrected_records`` to match, and return them.
 
-    Only team-seasons with a deciding correction that the records do not yet reflect are recomputed,
-    whichever job merged it. All records are computed only when the game log is new or has changed.
+    A team-season is recomputed only if it plays in a new file of the game log, or has a deciding correction that
+    the records do not yet reflect, whichever job merged it. All are computed only in the first run, or if a
+    loaded file was changed or removed. ``touched`` says whether any correction names the team-season.
     """
-    folder, games = output_folder(spark, output_dir), load_table(spark, data_dir, "regular_games")
+    folder = output_folder(spark, output_dir)
     records = StoredTable(spark, f"{folder}/corrected_records", TEAM_SEASON, partition_by=BY_SEASON)
     reflected = StoredTable(spark, f"{folder}/reflected_corrections", GAME_KEY)
-    version, log_tag = [*GAME_KEY, "correction_id"], input_fingerprint(spark, data_dir, ["regular_games"])
-    merge_game_corrections(spark, data_dir, folder)
+    log, version = _merge_feed(spark, data_dir, folder), [*GAME_KEY, "correction_id"]
     deciding = _ledger(spark, folder).read()
-    reflected.replace(deciding.select(*version).limit(0), log_tag)
-    records.replace(season_records(games).withColumn("touched", F.lit(False)), log_tag)
+    if (added := log.added_since(records.source())) is None:
+        reflected.replace(deciding.select(*version).limit(0))
+        records.replace(season_records(log.rows).withColumn("touched", F.lit(False)), source=log.fingerprint)
+        added = log.rows.limit(0)
 
     pending = scratch_table(lookup(deciding.select(*version), reflected.read(), version, "left_anti"))
-    touched = touched_teams(pending)
-    changes = touched.join(corrected_records(games, deciding, touched), list(TEAM_SEASON), "left")
-    records.upsert(changes.withColumns({"touched": F.lit(True), DELETED: F.col("wins").isNull()}))
+    stale = scratch_table(touched_teams(pending).union(team_games(added).select(*TEAM_SEASON)).distinct())
+    changes = stale.join(corrected_records(log.rows, deciding, stale), list(TEAM_SEASON), "left")
+    changes = lookup(changes, touched_teams(deciding).withColumn("touched", F.lit(True)), TEAM_SEASON)
+    changes = changes.fillna(False, ["touched"]).withColumn(DELETED, F.col("wins").isNull())
+    records.upsert(changes, source=log.fingerprint)
     reflected.upsert(pending)
     return records.read()

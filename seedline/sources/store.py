@@ -46,6 +46,7 @@ class _Write(NamedTuple):
     tier: int
     partition_by: list[str]
     schema: dict
+    source: str | None = None
 
 
 def _manifest(version: int) -> str:
@@ -62,6 +63,9 @@ class StoredTable:
     makes it safe to repeat a micro-batch or a step of a restarted job. To keep reading cheap, every
     ``writes_per_fold`` upserts are folded into a new snapshot, and as many appends into a larger one.
     A fold remembers the tags of its snapshot and of its last write.
+
+    A write may also name a ``source``: the state of the input that the table reflects with it. That is
+    published together with the rows, and stays until another is named or the table is replaced.
     """
 
     def __init__(
@@ -89,6 +93,11 @@ class StoredTable:
         """Whether a finished write with this tag is part of the current contents."""
         return any(tag in write.tags for write in self._writes(self.version()))
 
+    def source(self) -> str | None:
+        """The state of the input that the current contents reflect, if their writer named one."""
+        writes = self._writes(self.version())
+        return writes[-1].source if writes else None
+
     def version(self) -> int:
         """The number of finished writes. Manifests are numbered without gaps, so a few probes find the last."""
         version, step = self._known_version, 1
@@ -99,23 +108,27 @@ class StoredTable:
         self._known_version = version
         return version
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
+    def replace(self, rows: DataFrame, tag: str | None = None, source: str | None = None) -> StoredTable:
         """Make ``rows`` the whole contents."""
-        self._write(rows, "snapshot", tag)
+        self._write(rows, "snapshot", tag, source)
         return self
 
     def append(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
         """Add ``rows`` to a table that has no key."""
         if self.key:
             raise ValueError(f"{self.path} has a key, so rows must be upserted.")
-        self._write(rows, "append", tag)
+        return self.insert(rows, tag)
+
+    def insert(self, rows: DataFrame, tag: str | None = None, source: str | None = None) -> StoredTable:
+        """Add ``rows`` beside the stored ones. They may repeat a key, but must hold none that was upserted before."""
+        self._write(rows, "append", tag, source or self.source())
         for tier in count():
             peers = [write for write in self._writes(self.version()) if (write.kind, write.tier) == ("append", tier)]
             if len(peers) < self.writes_per_fold:
                 return self
-            self._write_folder(self._scan(peers).hint("rebalance"), "append", peers[-1].tags, peers)
+            self._write_folder(self._scan(peers).hint("rebalance"), "append", peers[-1].tags, self.source(), peers)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> StoredTable:
+    def upsert(self, rows: DataFrame, tag: str | None = None, source: str | None = None) -> StoredTable:
         """Replace all stored rows of each key in ``rows``, which holds a key at most once.
 
         Only the changes are written. Rows whose ``DELETED`` column is true remove their key.
@@ -123,9 +136,9 @@ class StoredTable:
         if not self.key:
             raise ValueError(f"{self.path} needs a key for upserts.")
         changes = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        self._write(changes.withMetadata(DELETED, {"key": self.key}), "upsert", tag)
+        self._write(changes.withMetadata(DELETED, {"key": self.key}), "upsert", tag, source or self.source())
         if len(current := self._writes(self.version())) > self.writes_per_fold:
-            self._write_folder(self.read(), "snapshot", current[0].tags[:1] + current[-1].tags)
+            self._write_folder(self.read(), "snapshot", current[0].tags[:1] + current[-1].tags, self.source())
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -168,13 +181,15 @@ class StoredTable:
         rows = self.spark.read.schema(schema).parquet(*[escape_glob(f"{self.path}/{write.folder}") for write in writes])
         return rows.selectExpr(*map(quoted, schema.names)) if writes[-1].partition_by else rows
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, source: str | None) -> None:
         if tag is not None and not _TAG.fullmatch(tag):
             raise ValueError(f"A tag may hold only letters, digits, '_' and '-': {tag!r}")
         if tag is None or not self.has(tag):
-            self._write_folder(rows, kind, [tag] if tag else [])
+            self._write_folder(rows, kind, [tag] if tag else [], source)
 
-    def _write_folder(self, rows: DataFrame, kind: str, tags: list[str], merged: Sequence[_Write] = ()) -> None:
+    def _write_folder(
+        self, rows: DataFrame, kind: str, tags: list[str], source: str | None, merged: Sequence[_Write] = ()
+    ) -> None:
         """Write ``rows`` and publish the next version, in which they stand for the ``merged`` writes."""
         version = self.version()
         kept = [] if kind == "snapshot" else [write for write in self._writes(version) if write not in merged]
@@ -188,7 +203,7 @@ class StoredTable:
         laid_out.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
 
         tier = merged[0].tier + 1 if merged else 0
-        writes = [*kept, _Write(folder, kind, tags, tier, partition_by, rows.schema.jsonValue())]
+        writes = [*kept, _Write(folder, kind, tags, tier, partition_by, rows.schema.jsonValue(), source)]
         self._files.publish(_manifest(version + 1), json.dumps([write._asdict() for write in writes]))
         self._known_version, self._last_opened = version + 1, (version + 1, writes)
         logger.info("Stored %s/%s", self.path, folder)

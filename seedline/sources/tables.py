@@ -64,12 +64,22 @@ def require_columns(spark: SparkSession, data_dir: str, needed: Mapping[str, Ite
         raise MissingInputError("; ".join(problems))
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
-    """A short digest of the tables' file listing, which changes when a file is added or rewritten."""
+def input_files(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time of each file of the tables, without opening any."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([table_path(data_dir, name) for name in names])
-    listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr(tuple(listing)).encode()).hexdigest()[:12]
+    return files.selectExpr("_metadata.file_path AS path", "length", "modificationTime AS modified")
+
+
+def listing_fingerprint(files: DataFrame) -> str:
+    """A short digest of some ``input_files``, in whatever order they come."""
+    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return hashlib.sha256(repr(tuple(summary)).encode()).hexdigest()[:12]
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A short digest of the tables' file listing, which changes when a file is added or rewritten."""
+    return listing_fingerprint(input_files(spark, data_dir, names))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

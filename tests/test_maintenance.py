@@ -1,11 +1,14 @@
 """Rebuilds and corrections survive stops, repeats and any order of delivery."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 from seedline.operators.corrections import uncorrected
 from seedline.operators.seasons import season_records
 from seedline.plans import maintenance, maintenance_sql
+from seedline.sources.growing import GrowingInput
 from seedline.sources.schemas import GAME_COLUMNS
 from seedline.sources.store import StoredTable
 from seedline.sources.tables import MissingInputError, load_tables
@@ -13,6 +16,7 @@ from tests.awkward_tables import awkward_tables
 from tests.helpers import (
     arrow_table,
     assert_same_rows,
+    deliver,
     run_job,
     run_sql,
     runs,
@@ -99,3 +103,43 @@ def test_records_stay_in_step_with_the_games_over_separate_feeds(spark, data_dir
     assert_same_rows(records, run_sql(maintenance_sql.REFRESH_SEASON_RECORDS, data_dirs["awkward"]))
     stored_games = maintenance.corrected_games(spark, tmp_path / "out").read()
     assert_same_rows(records.drop("touched"), season_records(stored_games))
+
+
+def test_new_files_are_read_alone_and_a_changed_file_calls_for_a_full_load(spark, tmp_path):
+    data_dir = tmp_path / "in put 100%"
+
+    def current():
+        return GrowingInput(spark, data_dir, "regular_games", tmp_path / "out")
+
+    deliver(data_dir, "regular_games", [{"season": 2001}])
+    first = current()
+    assert first.added_since(None) is None and first.added_since("unknown") is None
+    assert first.added_since(first.fingerprint).isEmpty()
+
+    # The loaded file is spoiled on purpose, with its size and time kept, so that opening it would fail.
+    before = (loaded := data_dir / "regular_games.parquet/part-0.parquet").stat()
+    loaded.write_bytes(bytes(before.st_size))
+    os.utime(loaded, ns=(before.st_atime_ns, before.st_mtime_ns))
+    deliver(data_dir, "regular_games", [{"season": 2002}] * 2)
+    assert [row.season for row in current().added_since(first.fingerprint).collect()] == [2002, 2002]
+    pq.write_table(arrow_table("regular_games", []), loaded)
+    assert current().added_since(first.fingerprint) is None
+
+
+def test_a_log_that_grows_by_files_is_copied_once_also_after_a_stop(spark, tmp_path):
+    tables, data_dir, output_dir = awkward_tables(), tmp_path / "in", tmp_path / "out"
+    deliver(data_dir, "game_corrections", tables["game_corrections"][::2])
+    deliver(data_dir, "regular_games", tables["regular_games"][::3])
+    maintenance.refresh_season_records(spark, data_dir, output_dir)
+    deliver(data_dir, "regular_games", tables["regular_games"][1::3])
+    with stopped_before_writing(output_dir / "corrected_records"):
+        maintenance.refresh_season_records(spark, data_dir, output_dir)
+    deliver(data_dir, "game_corrections", tables["game_corrections"][1::2])
+    deliver(data_dir, "regular_games", tables["regular_games"][2::3])
+
+    records = maintenance.refresh_season_records(spark, data_dir, output_dir)
+    assert_same_rows(records, run_sql(maintenance_sql.REFRESH_SEASON_RECORDS, data_dir))
+    expected = run_sql(maintenance_sql.MERGE_GAME_CORRECTIONS, data_dir)
+    assert_same_rows(maintenance.corrected_games(spark, output_dir).read().select(*expected.column_names), expected)
+    for name in ("corrected_games", "corrected_records"):
+        assert [path.name for path in (output_dir / name).glob("*-snapshot*")] == ["00000001-snapshot"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from seedline.sources.files import Folder
+from seedline.sources.loop_state import LoopState
 from seedline.sources.store import DELETED, StoredTable
 from seedline.sources.tables import small_table
 from tests.helpers import final_plan, runs, tuples
@@ -119,3 +120,18 @@ def test_the_stored_records_are_laid_out_by_season(spark, outcome):
     one_season = StoredTable(spark, outcome.output_dir / "season_records").read().where(f"season = {season}")
     assert "PartitionFilters: [isnotnull(season" in final_plan(one_season)
     assert one_season.count() == (outcome.frame.season == season).sum() < outcome.rows.num_rows
+
+
+def test_the_source_outlasts_folds_and_upserts_reach_inserted_rows(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path, ["id"], writes_per_fold=2).replace(rows((1, "a")), source="first")
+    table.insert(rows((1, "a"), (2, "b"), (2, "b")), source="second").insert(rows((None, "c")))
+    assert tuples(table.upsert(rows((2, "new"))).read()) == [(1, "a"), (1, "a"), (2, "new"), (None, "c")]
+    assert StoredTable(spark, tmp_path).source() == "second" and len(table.superseded()) == 5
+    assert table.replace(rows()).source() is None
+
+
+def test_a_loop_keeps_only_its_latest_step(spark, rows):
+    state, carried = LoopState(spark), rows((0, "a"))
+    for _ in range(3):
+        carried = state.advance(carried.selectExpr("id + 1 AS id", "name"))
+    assert tuples(carried) == [(3, "a")] and state.names() == ["step-3"]
