@@ -1,8 +1,10 @@
 """The label model on simulated voters, and toxicity scores. The abusive texts are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 from string import ascii_lowercase
 
 import numpy as np
@@ -47,6 +49,30 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     assert echoed < 0.05 and independent > 0.7
 
 
+def test_posteriors_equal_bayes_rule_on_plain_counts_along_the_voters_chain():
+    draw, cases = random.Random(0), []
+    for _ in range(4000):
+        label = int(draw.random() < 0.3)
+        votes = [int(draw.random() < 0.2 + 0.5 * label)]
+        for _ in range(3):
+            votes.append(int(draw.random() < 0.1 + 0.2 * label + 0.5 * votes[-1]))
+        cases.append((label, tuple(votes)))
+    tally, patterns = Counter(cases), list(product((0, 1), repeat=4))
+
+    def count(label, pattern, voters):
+        return sum(n for (own, seen), n in tally.items() if own == label and all(seen[v] == pattern[v] for v in voters))
+
+    def weight(label, pattern):
+        steps = [count(label, pattern, [voter, voter + 1]) / count(label, pattern, [voter]) for voter in range(3)]
+        return count(label, pattern, [0]) * math.prod(steps)
+
+    labels, votes = map(np.array, zip(*tally, strict=True))
+    model = LabelModel.fit(votes, np.array(list(tally.values())), labels.astype(float), np.ones(4, int))
+    expected = [weight(1, pattern) / (weight(0, pattern) + weight(1, pattern)) for pattern in patterns]
+    assert list(model.parents) == [0, 0, 1, 2]
+    assert model.posterior(np.array(patterns)) == pytest.approx(expected, abs=1e-3)
+
+
 def test_each_voter_answers_to_its_own_signs():
     expected = {
         "Thank you kindly": {"courtesy"},
