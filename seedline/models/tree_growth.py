@@ -14,7 +14,8 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from seedline.models.cells import Cells, block_count
 from seedline.operators.joins import lookup, stack
@@ -140,19 +141,23 @@ def grow_trees(cells: Cells, trees: int, depth: int | None, seed: int) -> DataFr
     one_block = block_count(cells.size) == 1
     tasks = min(cells.size * trees // _PAIRS_PER_TASK + 1, task_count(spark))
 
-    def split(blocks: DataFrame) -> DataFrame:
-        splits = blocks.sparkSession.sql(statement, blocks=blocks)
+    def split(blocks: DataFrame) -> tuple[DataFrame, bool]:
+        """A level, and whether another follows. That is noted while the level is written, which spares a job."""
+        splits, seen = blocks.sparkSession.sql(statement, blocks=blocks), Observation()
         joined = blocks.join(splits.hint("shuffle_hash"), NODE) if one_block else lookup(blocks, splits, NODE, "inner")
-        return materialize(joined.selectExpr(*splits.columns, _CHILDREN))
+        level = materialize(joined.selectExpr(*splits.columns, _CHILDREN).observe(seen, F.count("feature").alias("n")))
+        return level, seen.get["n"] > 0
 
     numbers = spark.range(1, trees + 1, numPartitions=tasks).selectExpr("int(id) AS tree")
     roots = cells.resamples(numbers, trees, seed).selectExpr("tree", "'' AS path", f"{_DRAWN} AS cells")
     if one_block:
         roots = in_own_session(roots, _WITHOUT_SHUFFLES).repartition(tasks, "tree")
-    levels = [split(materialize(roots))]
-    while not (parents := levels[-1].where("feature IS NOT NULL")).isEmpty():
+    levels, open_nodes, growing = [], materialize(roots), True
+    while growing:
         logger.info("Growing level %d", len(levels))
-        children = parents.selectExpr(*NODE, "inline(children)")
-        levels.append(split(children.selectExpr("tree", "concat(path, turn) AS path", "cells")))
+        level, growing = split(open_nodes)
+        levels.append(level)
+        children = level.selectExpr(*NODE, "inline(children)")
+        open_nodes = children.selectExpr("tree", "concat(path, turn) AS path", "cells")
     nodes = stack(levels).drop("children")
     return nodes if one_block else nodes.distinct()
