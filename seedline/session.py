@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Noting the Python line behind every column takes several calls to the JVM, which adds up in iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stored table has a folder per season. Listing those directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     # Skew is measured in compressed bytes, and the rows of a hot key compress well, so splitting starts early.
