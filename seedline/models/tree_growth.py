@@ -4,8 +4,11 @@ Spark sums each open node's draws by feature value and class, the best split is
 node's cells are sent on to its two children. Nodes are rows from first to last, so the driver holds none of
 them and nothing limits their number or depth. Each level is checkpointed and holds only the open nodes.
 
-Trees whose cells fit one block are dealt to the tasks once, and all their levels then run without a shuffle.
+Trees whose cells fit a few blocks are dealt to the tasks once, and all their levels then run without a shuffle.
 Larger trees are spread over the cluster block by block, and only their sums meet.
+
+Both joins name their strategy. Spark estimates an array as one element, so it would take a level of any size
+for a small table and gather it on the driver to broadcast it.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ NODE = ["tree", "path"]
 # A task is worth starting for about this many pairs of a tree and a cell.
 _PAIRS_PER_TASK = 100_000
 
+# A tree of up to this many blocks, a few megabytes, stays within one task.
+_BLOCKS_IN_PLACE = 16
+
 # Under these a checkpoint remembers that it is partitioned by tree, and a join by node makes do with that.
 _WITHOUT_SHUFFLES = {
     "spark.sql.adaptive.enabled": "false",
@@ -138,20 +144,24 @@ def grow_trees(cells: Cells, trees: int, depth: int | None, seed: int) -> DataFr
         raise ValueError("A forest needs at least one tree.")
     spark = cells.table.sparkSession
     statement = _split_statement(len(cells.features), cells.classes or [0], depth, seed)
-    one_block = block_count(cells.size) == 1
+    in_place = block_count(math.ceil(cells.size / _BLOCKS_IN_PLACE)) == 1
     tasks = min(cells.size * trees // _PAIRS_PER_TASK + 1, task_count(spark))
 
     def split(blocks: DataFrame) -> tuple[DataFrame, bool]:
         """A level, and whether another follows. That is noted while the level is written, which spares a job."""
         splits, seen = blocks.sparkSession.sql(statement, blocks=blocks), Observation()
-        joined = blocks.join(splits.hint("shuffle_hash"), NODE) if one_block else lookup(blocks, splits, NODE, "inner")
+        if in_place:
+            joined = blocks.join(splits.hint("shuffle_hash"), NODE)
+        else:
+            joined = lookup(blocks, splits.hint("merge"), NODE, "inner")
         level = materialize(joined.selectExpr(*splits.columns, _CHILDREN).observe(seen, F.count("feature").alias("n")))
         return level, seen.get["n"] > 0
 
     numbers = spark.range(1, trees + 1, numPartitions=tasks).selectExpr("int(id) AS tree")
     roots = cells.resamples(numbers, trees, seed).selectExpr("tree", "'' AS path", f"{_DRAWN} AS cells")
-    if one_block:
+    if in_place:
         roots = in_own_session(roots, _WITHOUT_SHUFFLES).repartition(tasks, "tree")
+        roots = roots.groupBy(*NODE).agg(F.flatten(F.collect_list("cells")).alias("cells"))
     levels, open_nodes, growing = [], materialize(roots), True
     while growing:
         logger.info("Growing level %d", len(levels))
@@ -160,4 +170,4 @@ def grow_trees(cells: Cells, trees: int, depth: int | None, seed: int) -> DataFr
         children = level.selectExpr(*NODE, "inline(children)")
         open_nodes = children.selectExpr("tree", "concat(path, turn) AS path", "cells")
     nodes = stack(levels).drop("children")
-    return nodes if one_block else nodes.distinct()
+    return nodes if in_place else nodes.distinct()

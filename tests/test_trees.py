@@ -145,6 +145,27 @@ def test_small_trees_grow_without_shuffles_to_the_nodes_that_shuffles_give(spark
     assert sorted(Forest.fit(cells, trees=6, depth=3).trees.collect()) == sorted(in_place) and all(shuffles[4:])
 
 
+def test_trees_of_several_blocks_are_never_broadcast_and_grow_alike_in_place_and_spread(spark, monkeypatch):
+    def grow(blocks_in_place):
+        plans = []
+
+        def watched(rows):
+            level = materialize(rows)
+            if "children" in rows.columns:
+                plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return level
+
+        monkeypatch.setattr("seedline.models.tree_growth.materialize", watched)
+        monkeypatch.setattr("seedline.models.tree_growth._BLOCKS_IN_PLACE", blocks_in_place)
+        return sorted(Forest.fit(cells, trees=4).trees.collect()), "".join(plans)
+
+    monkeypatch.setattr("seedline.models.cells.BLOCK_CELLS", 8)
+    cells = Cells.count(small_table(spark, noisy_rows([1, 2, 3]), SCHEMA), "label", FEATURES)
+    (spread, spread_plans), (in_place, plans_in_place) = grow(1), grow(16)
+    assert "Exchange" in spread_plans and "Broadcast" not in spread_plans
+    assert in_place == spread and "Exchange" not in plans_in_place
+
+
 def staircase(spark, steps):
     """Cells that stand for up to a trillion rows: one pure color per class, each twice as common as the last."""
     rows = [([str(step)], step, 100 << step) for step in range(steps)]
