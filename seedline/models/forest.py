@@ -200,16 +200,18 @@ class Forest:
         nodes, split = self.nodes, ["feature", "left_levels"]
         texts = cells.table.select(F.posexplode("values").alias("feature", "value")).distinct()
         members = nodes.select(*split).distinct().withColumn("level", F.explode("left_levels"))
-        lists = lookup(members, texts.withColumn("level", level(F.col("value"))), ["feature", "level"]).groupBy(*split)
+        # Stored trees look far smaller than their nodes are, so no join here may be left to choose a broadcast.
+        texts = texts.withColumn("level", level(F.col("value"))).hint("merge")
+        lists = lookup(members, texts, ["feature", "level"]).groupBy(*split)
         lists = lists.agg(F.expr("to_json(sort_array(collect_list(struct(value))).value) AS left_values"))
-        parents = lookup(nodes.where("feature IS NOT NULL"), lists, split)
+        parents = lookup(nodes.where("feature IS NOT NULL"), lists.hint("merge"), split)
         described = parents.unionByName(nodes.where("feature IS NULL"), allowMissingColumns=True)
 
         ends = self._leaves(cells.table.select("levels", "rows"), cells.size, "path", "string")
         ends = ends.groupBy(*NODE).agg(F.sum("rows").alias("rows"))
         passing = ends.selectExpr("*", "explode(sequence(0, length(path))) AS depth")
         passing = passing.groupBy("tree", F.expr("left(path, depth) AS path")).agg(F.sum("rows").alias("train_rows"))
-        return described.join(passing, NODE).select(
+        return described.join(passing.hint("merge"), NODE).select(
             *NODE, self._feature_name(), "left_values", "draws", "gini", "predicted", "train_rows"
         )
 

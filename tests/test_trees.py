@@ -14,7 +14,7 @@ from seedline.models.forest import Forest, with_each_shuffled
 from seedline.models.forest_errors import out_of_bag_ballots, out_of_bag_predictions
 from seedline.session import materialize
 from seedline.sources.tables import small_table
-from tests.helpers import tuples
+from tests.helpers import final_plan, tuples
 
 SCHEMA = "id bigint, color string, size int, label int"
 FEATURES = ["color", "size"]
@@ -166,6 +166,12 @@ def test_trees_of_several_blocks_are_never_broadcast_and_grow_alike_in_place_and
     assert in_place == spread and "Exchange" not in plans_in_place
 
 
+def test_an_export_broadcasts_the_blocks_of_cells_and_none_of_the_nodes(spark):
+    cells = Cells.count(small_table(spark, noisy_rows([1, 2]), SCHEMA), "label", FEATURES)
+    plan = final_plan(Forest.fit(cells, trees=3, depth=2).export(cells))
+    assert plan.count("BroadcastHashJoin") == plan.count("BroadcastHashJoin [block") == 1
+
+
 def staircase(spark, steps):
     """Cells that stand for up to a trillion rows: one pure color per class, each twice as common as the last."""
     rows = [([str(step)], step, 100 << step) for step in range(steps)]
