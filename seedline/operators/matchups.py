@@ -2,6 +2,9 @@
 
 A game log names a winner and a loser, which nobody knows beforehand. A matchup orders the two teams
 by seed instead and keeps the result only as its label.
+
+Tables of teams grow with the games, so they are joined by merging. Seeds take only two or three bytes a row
+in Parquet, so Spark would otherwise broadcast millions of them, as hash tables fifty times that size.
 """
 
 from __future__ import annotations
@@ -40,13 +43,13 @@ def team_seeds(seedings: DataFrame) -> DataFrame:
 
 def entrants(seedings: DataFrame, stats: DataFrame) -> DataFrame:
     """The seeded team-seasons that have statistics: their seed, then the columns of ``stats``."""
-    return team_seeds(seedings).join(stats, list(TEAM_SEASON))
+    return team_seeds(seedings).join(stats.hint("merge"), list(TEAM_SEASON))
 
 
 def attach_to_sides(games: DataFrame, team_seasons: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of a team-season table for the winner (``w_``) and for the loser (``l_``)."""
     for side in ("w_", "l_"):
-        games = lookup(games, team_seasons, {"season": "season", f"{side}team_id": "team_id"}, how, side)
+        games = lookup(games, team_seasons.hint("merge"), {"season": "season", f"{side}team_id": "team_id"}, how, side)
     return games
 
 
