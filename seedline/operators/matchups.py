@@ -55,7 +55,7 @@ def attach_to_sides(games: DataFrame, team_seasons: DataFrame, how: str = "inner
 
 def attach_team_names(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Add ``w_team_name`` and ``l_team_name``, null for ids that ``teams`` lacks."""
-    names = teams.select("team_id", "team_name")
+    names = teams.select("team_id", "team_name").hint("merge")
     for side in ("w_", "l_"):
         games = lookup(games, names, {f"{side}team_id": "team_id"}, prefix=side)
     return games

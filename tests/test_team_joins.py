@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from seedline.plans import matchup_steps, matchups
+from seedline.plans import matchup_steps, matchups, tournaments
 from tests.helpers import final_plan
 
 SEEDED_JOBS = [
@@ -13,6 +13,7 @@ SEEDED_JOBS = [
     matchup_steps.favorite_wins,
     matchup_steps.seed_only_matchups,
     matchups.basic_matchups,
+    tournaments.underdog_wins,
 ]
 
 
