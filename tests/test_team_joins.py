@@ -14,6 +14,7 @@ SEEDED_JOBS = [
     matchup_steps.seed_only_matchups,
     matchups.basic_matchups,
     tournaments.underdog_wins,
+    tournaments.team_tournament_record,
 ]
 
 
