@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -16,6 +17,9 @@ HOT_ROWS = 50_000
 _HOT_KEY_SAMPLE = 0.01
 _MOST_HOT_KEYS = 1000
 
+# A task of ``summarize`` groups about this many rows.
+GROUPED_ROWS = 500_000
+
 
 def lookup(
     rows: DataFrame,
@@ -92,6 +96,21 @@ def exclude(rows: DataFrame, listed: DataFrame, on: Sequence[str], hot_rows: int
     return lookup(rows.where(~is_hot), listed, on, "left_anti").union(hot)
 
 
+def summarize(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate ``rows``, read from storage, by keys that are so many that a scan task meets few of them twice.
+
+    Summing before the shuffle would then fill each task's memory with a buffer per row, spill those, and shuffle
+    more than the rows themselves. So rows are dealt out first, and only ``HotKeys`` are summed where they are read.
+    """
+    tasks = math.ceil(rows.count() / GROUPED_ROWS)
+    if tasks <= 1:
+        return rows.groupBy(*by).agg(*aggregates)
+    hot_keys, tasks = HotKeys(rows, by).hashes, max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    is_hot = F.xxhash64(*by).isin(hot_keys)
+    groups = rows.where(~is_hot).repartition(tasks, *by).groupBy(*by).agg(*aggregates)
+    return groups.union(rows.where(is_hot).groupBy(*by).agg(*aggregates)) if hot_keys else groups
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,6 +1,6 @@
 """Team strength that takes the opponents into account.
 
-A season is never gathered in one task: each step joins games to the current team values and sums
+A large season is never gathered in one task: each step joins games to the current team values and sums
 them up again, so a team that meets nearly everyone is no harder than any other.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seedline.functions.dates import is_season_day
 from seedline.functions.rates import margin
 from seedline.operators.joins import HotKeys, stack
+from seedline.operators.schedule import PLACED_TEAM, cached_schedule, meetings
 from seedline.operators.seasons import TEAM_SEASON, between_two_teams, team_games
 from seedline.session import scratch_table
 from seedline.sources.loop_state import LoopState
@@ -28,26 +29,21 @@ _HASHED_TEAMS = 2_000_000
 
 def strength_of_schedule(games: DataFrame) -> DataFrame:
     """Each team's win share, that of its opponents in their other games, and that of theirs."""
-    sides = team_games(between_two_teams(games))
-    hot = HotKeys(sides, TEAM_SEASON)
-    tallies = [F.count("*").alias("games"), F.count_if("won").alias("wins")]
-    meetings = sides.groupBy(*TEAM_SEASON, "opponent_id").agg(*tallies)
-    faced = hot.lookup(meetings, sides.groupBy(*TEAM_SEASON).agg(*tallies), _ON_OPPONENT, prefix="their_")
-    share_elsewhere = F.expr("try_divide(their_wins - (games - wins), their_games - games)")
-    counted_games = F.when(share_elsewhere.isNotNull(), F.col("games"))
-    first_order = scratch_table(
-        faced.groupBy(*TEAM_SEASON).agg(
-            F.sum("games").alias("games"),
-            (F.sum("wins") / F.sum("games")).alias("win_pct"),
-            (F.sum(share_elsewhere * counted_games) / F.sum(counted_games)).alias("opponent_win_pct"),
-        )
-    )
-    second_order = (
-        hot.lookup(sides, first_order.select(*TEAM_SEASON, "opponent_win_pct"), _ON_OPPONENT)
-        .groupBy(*TEAM_SEASON)
-        .agg(F.avg("opponent_win_pct").alias("second_order_win_pct"))
-    )
-    return first_order.join(second_order, list(TEAM_SEASON))
+    with cached_schedule(meetings(games, "wins")) as schedule:
+
+        def mean_over_games(faced: DataFrame, share: Column, name: str, **others: str) -> DataFrame:
+            counted = F.when(share.isNotNull(), F.col("games"))
+            sums = schedule.sum_by_team(faced, **others, total=share * counted, counted=counted)
+            return sums.withColumn(name, F.col("total") / F.col("counted")).drop("total", "counted")
+
+        record = {"games": "games", "wins": "wins"}
+        faced = schedule.facing(schedule.sum_by_team(schedule.rows, **record), *record)
+        share_elsewhere = F.expr("try_divide(their_wins - (games - wins), their_games - games)")
+        first_order = schedule.stored(mean_over_games(faced, share_elsewhere, "opponent_win_pct", **record))
+        faced = schedule.facing(first_order, "opponent_win_pct")
+        second_order = mean_over_games(faced, F.col("their_opponent_win_pct"), "second_order_win_pct")
+        shares = first_order.selectExpr(*PLACED_TEAM, "games", "wins / games AS win_pct", "opponent_win_pct")
+        return schedule.result(shares.join(second_order.hint("shuffle_hash"), PLACED_TEAM))
 
 
 def adjusted_ratings(games: DataFrame, steps: int = 20, start: float = 100.0) -> DataFrame:
