@@ -25,6 +25,9 @@ BLOCK_ROWS = 512
 # A task is not worth starting for fewer blocks than this.
 _BLOCKS_PER_TASK = 6
 
+# Every task of every step sends on a whole gradient, so a core gets a further task only beyond this many blocks.
+_BLOCKS_PER_WAVE = 2048
+
 
 class Batch(NamedTuple):
     """The matrices of a batch's ``blocks``, and the number of ``tasks`` that they are spread over."""
@@ -41,6 +44,8 @@ def lay_out(examples: DataFrame, rows: int, batches: int, exact_rows: int | None
     """
     blocks = math.ceil(rows / batches / (exact_rows or BLOCK_ROWS))
     tasks = min(task_count(examples.sparkSession), blocks if exact_rows else math.ceil(blocks / _BLOCKS_PER_TASK))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(tasks, cores * math.ceil(blocks / cores / _BLOCKS_PER_WAVE))
     if exact_rows:
         numbered = running_totals(examples, [], ["draw", "values"], {"place": F.lit(1)})
         placed = numbered.selectExpr(f"(place - 1) div {exact_rows} AS block", "values")

@@ -60,6 +60,9 @@ _WEIGHT_UNIT = 2.0**-20
 # Neither a task nor the driver adds up more than about this many results.
 _FAN_IN = 64
 
+# Up to this many rows, a further stage would take longer than a batch's few results take to reach the driver.
+_SHORT_JOB_ROWS = 50_000
+
 # Adam's usual decay rates for its two moments, and the guard on its divisor.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
 
@@ -156,14 +159,21 @@ def _packed_task(measure: Callable[..., np.ndarray]) -> bytes:
     return cloudpickle.dumps(add_up)
 
 
-def _sum_over(batch: Batch, width: int, measure: Callable[..., np.ndarray], *arguments: object) -> np.ndarray | int:
-    """The sum of a ``measure`` of a block and ``arguments`` over a batch's blocks; 0 if it has none."""
-    task = _packed_task(measure)
+def _sum_over(
+    batch: Batch, shape: tuple[int, int], measure: Callable[..., np.ndarray], *arguments: object
+) -> np.ndarray | int:
+    """The sum of a ``measure`` of a block and ``arguments`` over a batch of about this ``shape``; 0 if it is empty.
+
+    Each task's sum is as large as the network. So unless the job is short, the executors add them up, and the
+    driver receives one sum however many tasks there are.
+    """
+    task, (rows, width) = _packed_task(measure), shape
     sums = batch.blocks.mapPartitionsWithIndex(lambda _, blocks: [pickle.loads(task)(blocks, width, arguments)])
-    add = partial(np.add, dtype=np.int64)
-    if batch.tasks <= _FAN_IN:
-        return reduce(add, sums.collect(), 0)
-    return sums.treeReduce(add, math.ceil(math.log(batch.tasks, _FAN_IN)))
+    add, tasks = partial(np.add, dtype=np.int64), batch.tasks
+    while tasks > (_FAN_IN if rows <= _SHORT_JOB_ROWS else 1):
+        tasks = math.ceil(tasks / _FAN_IN)
+        sums = sums.repartition(tasks).mapPartitionsWithIndex(lambda _, parts: [reduce(add, parts, 0)])
+    return reduce(add, sums.collect(), 0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -265,6 +275,10 @@ class Network:
         """A whole number of small batches, so that only the table's last batch can be short."""
         return (size := self.settings.batch_size) and size * max(LANE_ROWS // size, 1)
 
+    def _batch_shape(self) -> tuple[int, int]:
+        """The mean number of rows in a batch, and the values in each: its features and its label."""
+        return self.scaling.rows // self.settings.batches, self.widths[0] + 1
+
     def _one_pass(self, batches: Sequence[Batch]) -> Network:
         rate = self.settings.learning_rate / (1 + self.settings.rate_decay * self.passes)
         update = partial(_update, rate=rate, penalty=self.settings.weight_penalty, widths=self.widths)
@@ -278,7 +292,7 @@ class Network:
 
     def _learn_together(self, batch: Batch, update: Callable) -> tuple[Network, np.ndarray | int]:
         """One update from the mean gradient of the whole batch."""
-        sums = _sum_over(batch, self.widths[0] + 1, _block_gradient, self.state[0], self.widths)
+        sums = _sum_over(batch, self._batch_shape(), _block_gradient, self.state[0], self.widths)
         if not np.ndim(sums):
             return self, 0
         update(state := self.state.copy(), sums[3:] / sums[0], self.steps + 1)
@@ -288,7 +302,7 @@ class Network:
     def _learn_in_lanes(self, batch: Batch, update: Callable) -> tuple[Network, np.ndarray | int]:
         """Each block is shuffled and learned in small batches from the same start; the results are averaged by rows."""
         widths, steps, size, all_rows = self.widths, self.steps, self.settings.batch_size, self.scaling.rows
-        sums = _sum_over(batch, widths[0] + 1, _learn_lane, self.state, widths, update, steps, size, all_rows)
+        sums = _sum_over(batch, self._batch_shape(), _learn_lane, self.state, widths, update, steps, size, all_rows)
         if not np.ndim(sums):
             return self, 0
         rows, _, _, learned = tallies = sums[:4] * _UNIT

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from seedline.models import layers
 from seedline.models.batches import cached_batches, lay_out
@@ -62,6 +63,21 @@ def test_the_number_of_tasks_changes_nothing(exclusive_or, monkeypatch, schedule
     assert np.array_equal(alone.state, spread.state)
 
 
+@pytest.mark.parametrize("schedule", [{}, {"batch_size": 32}])
+def test_a_large_batch_sends_the_driver_one_sum_and_learns_the_same(exclusive_or, monkeypatch, schedule):
+    untrained, received, collect = start(exclusive_or).with_settings(**schedule), [], RDD.collect
+
+    def watched(sums):
+        received.append(len(results := collect(sums)))
+        return results
+
+    short = untrained.train(exclusive_or, "label", "id", 2)
+    monkeypatch.setattr("seedline.models.network._SHORT_JOB_ROWS", 1000)
+    monkeypatch.setattr(RDD, "collect", watched)
+    large = untrained.train(exclusive_or, "label", "id", 2)
+    assert received == [1, 1] and large.history == short.history and np.array_equal(large.state, short.state)
+
+
 def test_all_rows_are_spread_over_several_tasks(exclusive_or):
     examples = exclusive_or.selectExpr("xxhash64(id) AS draw", "array(b) AS values")
     with cached_batches(lay_out(examples, 9000, 1), 1) as [batch]:
