@@ -10,22 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seedline.functions.dates import is_season_day
-from seedline.functions.rates import margin
-from seedline.operators.joins import HotKeys, stack
+from seedline.operators.joins import HotKeys, stack, summarize
 from seedline.operators.schedule import PLACED_TEAM, cached_schedule, meetings
 from seedline.operators.seasons import TEAM_SEASON, between_two_teams, team_games
 from seedline.session import scratch_table
 from seedline.sources.loop_state import LoopState
 from seedline.sources.tables import small_table
 
-_ON_OPPONENT = {"season": "season", "opponent_id": "team_id"}
-
-# Rating steps that share one query, and so one shuffle of the schedule, before the lineage is cut.
+# Rating steps that share one query before the lineage is cut.
 _STEPS_PER_QUERY = 10
 
-# Up to this many teams per partition fit a hash table, which spares sorting the schedule in every step.
-_HASHED_TEAMS = 2_000_000
-
 
 def strength_of_schedule(games: DataFrame) -> DataFrame:
     """Each team's win share, that of its opponents in their other games, and that of theirs."""
@@ -53,36 +47,20 @@ def adjusted_ratings(games: DataFrame, steps: int = 20, start: float = 100.0) ->
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
-    lead = margin("w_score", "l_score")
-    played = F.col("opponent_id") != F.col("team_id")
-    # Every team also gets an entry against itself, without games, which hands it its own last rating.
-    schedule = scratch_table(
-        team_games(between_two_teams(games).where("w_score > l_score AND l_score >= 0"))
-        .withColumn("opponent_id", F.explode(F.array("opponent_id", "team_id")))
-        .groupBy(*TEAM_SEASON, "opponent_id")
-        .agg(
-            F.count_if(played).alias("games"),
-            F.sum(F.when(~played, 0).when(F.col("won"), lead).otherwise(-lead)).alias("margin"),
-        )
-    )
-    own_rating = F.max(F.when(~played, F.col("rating")))
-    target = F.sum(F.col("margin") + F.col("games") * F.col("rating")) / F.sum("games")
-    updates = [
-        F.sum("games").alias("games"),
-        (F.sum("margin") / F.sum("games")).alias("mean_margin"),
-        ((own_rating + target) / 2).alias("rating"),
-    ]
-    ratings = schedule.withColumn("rating", F.lit(float(start))).groupBy(*TEAM_SEASON).agg(*updates)
-    partitions = int(games.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if schedule.where("games = 0").count() <= partitions * _HASHED_TEAMS else "merge"
-    hot = HotKeys(schedule, list(_ON_OPPONENT))
-    for done in range(1, steps):
-        latest = ratings.select(*TEAM_SEASON, "rating")
-        if done % _STEPS_PER_QUERY == 0:
-            latest = scratch_table(latest)
-        faced = hot.lookup(schedule, latest.hint(strategy), _ON_OPPONENT, "inner")
-        ratings = faced.groupBy(*TEAM_SEASON).agg(*updates)
-    return ratings
+    played = meetings(games.where("w_score > l_score AND l_score >= 0"), "margin")
+    # Every team also draws with itself as often as it played others, so the mean over all its games lies halfway.
+    teams = scratch_table(summarize(played, TEAM_SEASON, F.sum("games").alias("games")))
+    with cached_schedule(stack([played, teams.selectExpr("*", "team_id AS opponent_id", "0L AS margin")])) as schedule:
+        faced = schedule.rows.withColumn("their_rating", F.lit(float(start)))
+        for done in range(1, steps + 1):
+            points = F.expr("margin + games * their_rating")
+            ratings = schedule.sum_by_team(faced, weight="games", margin="margin", points=points).selectExpr(
+                *PLACED_TEAM, "weight div 2 AS games", "2 * margin / weight AS mean_margin", "points / weight AS rating"
+            )
+            latest = ratings.select(*PLACED_TEAM, "rating")
+            if done < steps:
+                faced = schedule.facing(latest if done % _STEPS_PER_QUERY else schedule.stored(latest), "rating")
+        return schedule.result(ratings)
 
 
 def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0, scale: float = 400.0) -> DataFrame:

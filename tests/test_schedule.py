@@ -25,7 +25,7 @@ def test_a_step_sends_one_sum_per_team_of_a_small_season_and_leaves_the_meetings
 
 
 @pytest.mark.parametrize("hot_rows", [1, 50_000])
-@pytest.mark.parametrize("job", ["strength_of_schedule"])
+@pytest.mark.parametrize("job", ["strength_of_schedule", "opponent_adjusted_ratings"])
 def test_slicing_seasons_and_copying_hot_teams_changes_no_result(spark, data_dirs, monkeypatch, job, hot_rows):
     monkeypatch.setattr("seedline.operators.schedule.SLICE_TEAMS", 5)
     monkeypatch.setattr("seedline.operators.schedule._MEETINGS_PER_TASK", 1000)
