@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seedline.functions.rates import blended_mean, win_share
+from seedline.operators.joins import summarize
 
 TEAM_SEASON = ("season", "team_id")
 
@@ -65,12 +67,12 @@ def outcome_splits(games: DataFrame) -> DataFrame:
     return totals.select(*TEAM_SEASON, "wins", "losses", win_share().alias("win_pct"), *means)
 
 
-def _season_means(sides: DataFrame, stats: Mapping[str, str], require_both: bool) -> DataFrame:
-    """Wins, losses and one per-game mean for each ``{output name: statistic}``, in one aggregation."""
-    team_seasons, counts = sides.groupBy(*TEAM_SEASON), [*TEAM_SEASON, "wins", "losses"]
+def _season_means(per_team: Callable[..., DataFrame], stats: Mapping[str, str], require_both: bool) -> DataFrame:
+    """Wins, losses and one per-game mean for each ``{output name: statistic}``, in one aggregation ``per_team``."""
+    counts = [*TEAM_SEASON, "wins", "losses"]
     if not require_both:
-        return team_seasons.agg(*wins_and_losses(), *map(F.avg, stats.values())).toDF(*counts, *stats)
-    means = team_seasons.agg(
+        return per_team(*wins_and_losses(), *map(F.avg, stats.values())).toDF(*counts, *stats)
+    means = per_team(
         *wins_and_losses(),
         *[F.expr(f"avg(if(won, {stat}, NULL)) AS {stat}_in_wins") for stat in stats.values()],
         *[F.expr(f"avg(if(won, NULL, {stat})) AS {stat}_in_losses") for stat in stats.values()],
@@ -90,7 +92,7 @@ def season_records(games: DataFrame, require_both: bool = True) -> DataFrame:
 
 def records_of_sides(sides: DataFrame, require_both: bool = True) -> DataFrame:
     """``season_records`` from ``team_games``, which the caller may have narrowed to some teams."""
-    records = _season_means(sides, {"ppg": "score"}, require_both)
+    records = _season_means(sides.groupBy(*TEAM_SEASON).agg, {"ppg": "score"}, require_both)
     return records.select(*TEAM_SEASON, "wins", "losses", win_share().alias("win_pct"), "ppg")
 
 
@@ -98,8 +100,8 @@ def season_box_stats(
     box_scores: DataFrame, stats: Sequence[str] = BOX_FEATURES, require_both: bool = True
 ) -> DataFrame:
     """Wins, losses, points per game and per-game ``stats``, averaged as in ``season_records``."""
-    sides = team_games(box_scores, ("score", *stats))
-    return _season_means(sides, {"ppg": "score", **{stat: stat for stat in stats}}, require_both)
+    per_team = partial(summarize, team_games(box_scores, ("score", *stats)), TEAM_SEASON)
+    return _season_means(per_team, {"ppg": "score", **{stat: stat for stat in stats}}, require_both)
 
 
 def box_means_by_outcome(box_scores: DataFrame, stats: Sequence[str] = BOX_FEATURES) -> DataFrame:
