@@ -166,7 +166,8 @@ def test_trees_of_several_blocks_are_never_broadcast_and_grow_alike_in_place_and
     assert in_place == spread and "Exchange" not in plans_in_place
 
 
-def test_an_export_broadcasts_the_blocks_of_cells_and_none_of_the_nodes(spark):
+def test_an_export_broadcasts_the_blocks_of_cells_and_none_of_the_nodes(spark, monkeypatch):
+    monkeypatch.setattr("seedline.models.cells.BROADCAST_CELLS", 1000)
     cells = Cells.count(small_table(spark, noisy_rows([1, 2]), SCHEMA), "label", FEATURES)
     plan = final_plan(Forest.fit(cells, trees=3, depth=2).export(cells))
     assert plan.count("BroadcastHashJoin") == plan.count("BroadcastHashJoin [block") == 1
