@@ -44,6 +44,11 @@ def block_count(size: int) -> int:
     return max(math.ceil(size / BLOCK_CELLS), 1)
 
 
+def for_lookup(cells: DataFrame, size: int) -> DataFrame:
+    """A stored table of ``size`` cells, broadcast or merged by their number, of which its few bytes say little."""
+    return cells.hint("broadcast" if size <= BROADCAST_CELLS else "merge")
+
+
 def deal_to_trees(cells: DataFrame, size: int, trees: DataFrame, tree_count: int) -> DataFrame:
     """Give each ``tree``, numbered from 1, all ``size`` rows of ``cells``: one row per ``block`` of ``cells``."""
     blocks = cells.groupBy(F.pmod(F.xxhash64("levels"), F.lit(block_count(size))).cast("int").alias("block"))

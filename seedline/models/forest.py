@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seedline.models.cells import Cells, deal_to_trees, level, levels
+from seedline.models.cells import Cells, deal_to_trees, for_lookup, level, levels
 from seedline.models.model_store import ModelStore
 from seedline.models.tree_growth import NODE, grow_trees
 from seedline.operators.joins import lookup
@@ -144,7 +144,7 @@ class Forest:
         if not self.train_rows:
             return rows.limit(0).selectExpr("*", "int(NULL) AS predicted", "double(NULL) AS support")
         cases = materialize(rows.select(levels(self.features).alias("levels")).distinct())
-        ballots = self._leaves(cases, cases.count(), "predicted", "int")
+        ballots = self._leaves(cases, size := cases.count(), "predicted", "int")
         votes = F.expr(f"array({', '.join(f'count_if(predicted = {label})' for label in self.classes)}) AS votes")
         answers = ballots.groupBy("levels").agg(votes)
         answers = answers.select(
@@ -153,7 +153,7 @@ class Forest:
             (F.array_max("votes") / self.tree_count).alias("support"),
         )
         asked = rows.withColumn("_levels", levels(self.features))
-        return lookup(asked, scratch_table(answers), ["_levels"]).drop("_levels")
+        return lookup(asked, for_lookup(scratch_table(answers), size), ["_levels"]).drop("_levels")
 
     def _leaves(self, cases: DataFrame, size: int, field: str, data_type: str) -> DataFrame:
         """Per ``tree`` and each of ``size`` cases: the case's columns and one field of the leaf that it reaches."""

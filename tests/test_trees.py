@@ -173,6 +173,17 @@ def test_an_export_broadcasts_the_blocks_of_cells_and_none_of_the_nodes(spark, m
     assert plan.count("BroadcastHashJoin") == plan.count("BroadcastHashJoin [block") == 1
 
 
+def test_the_answers_to_many_cases_are_not_broadcast_however_small_their_file(spark, monkeypatch):
+    monkeypatch.setattr("seedline.models.cells.BROADCAST_CELLS", 1000)
+    rows = small_table(spark, noisy_rows([1, 2]), SCHEMA)
+    forest = Forest.fit(Cells.count(rows, "label", FEATURES), trees=3, depth=1)
+    few = forest.predict(rows)
+    monkeypatch.setattr("seedline.models.cells.BROADCAST_CELLS", 2)
+    many = forest.predict(rows)
+    assert "Broadcast" in final_plan(few) and "Broadcast" not in final_plan(many)
+    assert Counter(many.collect()) == Counter(few.collect())
+
+
 def staircase(spark, steps):
     """Cells that stand for up to a trillion rows: one pure color per class, each twice as common as the last."""
     rows = [([str(step)], step, 100 << step) for step in range(steps)]
