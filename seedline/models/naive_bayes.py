@@ -26,6 +26,9 @@ PROBABILITY_FLOOR = 0.001
 # Classes that score within this fraction of the best are tied, and the first of them is predicted.
 TIE_TOLERANCE = 1e-9
 
+# The shares of a feature with more values than this are never broadcast, however small their files are.
+BROADCAST_VALUES = 50_000
+
 # Which parts train a part's model: all the others (cross-validation) or those before it (a backtest).
 OTHER_PARTS = "sum({count}) OVER (PARTITION BY feature, value) - {count}"
 EARLIER_PARTS = "sum({count}) OVER (PARTITION BY feature, value ORDER BY {part}) - {count}"
@@ -88,6 +91,7 @@ class NaiveBayes:
         shares = lookup(wide.where("value IS NOT NULL"), wide.where("value IS NULL"), scope, "inner", "all_")
         log_shares = self._per_class(f"ln(if({slot} > 0, {slot} / all_{slot}, {floor!r}D))" for slot in self._slots)
         self._shares = scratch_table(shares.select(*scope, "value", log_shares.alias("logs")))
+        self._sizes = dict(self._shares.groupBy("feature").count().collect())
 
     def predict(self, rows: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
         """Add a struct per feature set with the ``predicted`` class, its ``posterior`` and all ``posteriors``.
@@ -100,6 +104,8 @@ class NaiveBayes:
         scored, on = rows, {**{column: column for column in self._by}, "_value": "value"}
         for number, name in enumerate(features):
             shares = self._shares.where(F.col("feature") == name).drop("feature")
+            if self._sizes.get(name, 0) > BROADCAST_VALUES:
+                shares = shares.hint("merge")
             scored = scored.withColumn("_value", F.expr(f"string({quoted(name)})"))
             scored = lookup(scored, shares, on, prefix=f"_{number}_")
         if self._by:

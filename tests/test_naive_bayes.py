@@ -4,6 +4,7 @@ import pytest
 
 from seedline.models.naive_bayes import NaiveBayes, count_values
 from seedline.sources.tables import small_table
+from tests.helpers import final_plan
 
 FEATURES = ["high", "low"]
 GAMES = [(1, 16, 1), (8, 10, 8), (8, 10, 10), (8, 8, 8), (1, 8, 8), (8, 11, 11)]
@@ -26,3 +27,15 @@ def test_picks_and_posteriors(spark):
     assert {(row.high, row.low): (row.pick.predicted, row.pick.posteriors) for row in picks} == {
         seeds: (predicted, pytest.approx(posteriors, abs=1e-6)) for seeds, (predicted, posteriors) in EXPECTED.items()
     }
+
+
+def test_only_features_with_few_values_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("seedline.models.naive_bayes.BROADCAST_VALUES", 2)
+    counts = count_values(small_table(spark, GAMES, "high int, low int, won int"), "won", FEATURES)
+    model = NaiveBayes(counts, "won", [1, 2, 8, 10, 11])
+    picks = model.predict(small_table(spark, EXPECTED, "high int, low int"), {"pick": FEATURES})
+    plan = final_plan(picks)
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 1)
+    assert {(row.high, row.low): row.pick.predicted for row in picks.collect()} == {
+        seeds: predicted for seeds, (predicted, _) in EXPECTED.items()
+    }

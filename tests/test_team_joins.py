@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from seedline.operators.tournaments import opening_meetings
 from seedline.plans import matchup_steps, matchups, tournaments
-from tests.helpers import final_plan
+from tests.helpers import final_plan, tuples
 
 SEEDED_JOBS = [
     matchup_steps.games_with_seeds,
@@ -22,3 +23,13 @@ SEEDED_JOBS = [
 def test_seeds_records_and_names_are_not_broadcast(spark, data_dirs, job):
     plan = final_plan(job(spark, data_dirs["planted"]))
     assert re.search("SortMergeJoin.*team_id", plan) and not re.search("BroadcastHashJoin.*team_id", plan)
+
+
+def test_opening_meetings_broadcast_neither_the_teams_nor_the_field(spark):
+    teams = spark.range(1, 17).selectExpr("id AS team_id", "1L AS league_id", "string(id) AS team_name")
+    seedings = spark.range(1, 17).selectExpr("2020L AS season", "id AS team_id", "printf('W%02d', id) AS seed_code")
+    games = opening_meetings(seedings, teams).select("high_team_id", "low_team_id")
+    assert tuples(games) == [(seed, 17 - seed) for seed in range(1, 9)]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("seedline.operators.tournaments.materialize", lambda rows: rows)
+        assert "Broadcast" not in final_plan(opening_meetings(seedings, teams))
