@@ -78,6 +78,21 @@ def test_a_large_batch_sends_the_driver_one_sum_and_learns_the_same(exclusive_or
     assert received == [1, 1] and large.history == short.history and np.array_equal(large.state, short.state)
 
 
+def test_a_large_batch_is_tied_to_no_executor_and_learns_the_same(exclusive_or, monkeypatch):
+    untrained, kept, one_pass = start(exclusive_or), [], Network._one_pass
+
+    def watched(network, batches):
+        kept.extend((batch.blocks.getStorageLevel().useMemory, batch.blocks.isCheckpointed()) for batch in batches)
+        return one_pass(network, batches)
+
+    cached = untrained.train(exclusive_or, "label", "id", 2)
+    monkeypatch.setattr("seedline.models.batches.CACHED_ROWS", 1000)
+    monkeypatch.setattr(Network, "_one_pass", watched)
+    stored = untrained.train(exclusive_or, "label", "id", 2)
+    assert kept == [(False, True)] * 2
+    assert stored.history == cached.history and np.array_equal(stored.state, cached.state)
+
+
 def test_all_rows_are_spread_over_several_tasks(exclusive_or):
     examples = exclusive_or.selectExpr("xxhash64(id) AS draw", "array(b) AS values")
     with cached_batches(lay_out(examples, 9000, 1), 1) as [batch]:
