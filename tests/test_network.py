@@ -1,5 +1,7 @@
 """The network itself, on made-up points."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -39,6 +41,19 @@ def test_gradient_matches_finite_differences():
     assert layers.gradient(parameters, widths, signals, chance - y) == pytest.approx(numeric, abs=1e-7)
 
 
+def test_the_gradient_needs_no_second_copy_of_a_layer():
+    widths = [3, 256, 8, 1]
+    parameters = layers.random_parameters(widths, 0)
+    signals, chance = layers.forward(parameters, widths, np.ones((2000, 3), np.float32))
+    tracemalloc.start()
+    try:
+        layers.gradient(parameters, widths, signals, chance)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < signals[1].nbytes / 2
+
+
 @pytest.mark.parametrize(("batches", "passes"), [(1, 30), (3, 10)])
 def test_learns_exclusive_or(exclusive_or, batches, passes):
     untrained = Network.start(exclusive_or, ["a", "b", "c"], SMALL._replace(batches=batches))
