@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from seedline.functions.dates import is_season_day
 from seedline.operators.joins import HotKeys, stack, summarize
 from seedline.operators.schedule import PLACED_TEAM, cached_schedule, meetings
+from seedline.operators.season_replay import RATINGS, large_seasons, replay_seasons
 from seedline.operators.seasons import TEAM_SEASON, between_two_teams, team_games
 from seedline.session import scratch_table
 from seedline.sources.loop_state import LoopState
@@ -66,12 +67,23 @@ def adjusted_ratings(games: DataFrame, steps: int = 20, start: float = 100.0) ->
 def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0, scale: float = 400.0) -> DataFrame:
     """Each team's Elo rating at the end of its season, updated once a week by its mean surprise.
 
+    Seasons are dealt out to tasks and replayed there. Those too large for that advance by joins, a week at a time.
+    """
+    dated = between_two_teams(games).where(is_season_day("day_num"))
+    dated = dated.selectExpr("season", "w_team_id", "l_team_id", "day_num div 7 AS week")
+    large, tasks = large_seasons(dated)
+    is_large = F.isnull("season") | F.col("season").isin([season for season in large if season is not None])
+    ratings = replay_seasons(dated.where(~is_large), tasks, k_factor, start, scale)
+    return stack([ratings, _elo_by_joins(dated.where(is_large), k_factor, start, scale)]) if large else ratings
+
+
+def _elo_by_joins(games: DataFrame, k_factor: float, start: float, scale: float) -> DataFrame:
+    """``weekly_elo`` for seasons of any size, from games that have their ``week``.
+
     All seasons advance together. Games are first laid out by week, so each step reads only its own,
     and a week's ratings are dropped as soon as the next week's are stored.
     """
-    dated = between_two_teams(games).where(is_season_day("day_num"))
-    by_week = dated.selectExpr("season", "w_team_id", "l_team_id", "day_num div 7 AS week")
-    by_week = scratch_table(by_week.hint("rebalance", "week"), ["week"])
+    by_week = scratch_table(games.hint("rebalance", "week"), ["week"])
     hot = HotKeys(team_games(by_week, stats=()), TEAM_SEASON)
     weeks = sorted(row.week for row in by_week.select("week").distinct().collect())
 
@@ -84,8 +96,7 @@ def weekly_elo(games: DataFrame, k_factor: float = 20.0, start: float = 1500.0,
         (F.coalesce(F.max("weeks"), F.lit(0)) + F.least(F.count("surprise"), F.lit(1))).alias("weeks"),
         (F.coalesce(F.max("rating"), F.lit(start)) + movement).alias("rating"),
     ]
-    schema = "season bigint, team_id bigint, games bigint, weeks bigint, rating double"
-    ratings, state = small_table(games.sparkSession, [], schema), LoopState(games.sparkSession)
+    ratings, state = small_table(games.sparkSession, [], RATINGS), LoopState(games.sparkSession)
     for week in weeks:
         rated, latest = by_week.where(F.col("week") == week), ratings.select(*TEAM_SEASON, "rating")
         for side in ("w_", "l_"):
