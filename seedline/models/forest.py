@@ -135,11 +135,14 @@ class Forest:
         """One row per node, as ``grow_trees`` describes it."""
         return self.trees.select("tree", F.inline("nodes"))
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, counted: bool = False) -> DataFrame:
         """Add the class ``predicted`` by most trees, the smallest on ties, and their share as its ``support``.
 
         The trees are asked once per distinct combination of features, and the answers joined back. Null and
         unseen values are answered too. A forest that had nothing to learn from gives no rows.
+
+        Rows that are already ``counted`` by their features are about as many as the answers, so the two are merged
+        on the executors. A broadcast would gather the answers on the driver and spare next to no shuffle.
         """
         if not self.train_rows:
             return rows.limit(0).selectExpr("*", "int(NULL) AS predicted", "double(NULL) AS support")
@@ -152,8 +155,9 @@ class Forest:
             plurality("votes", self.classes).alias("predicted"),
             (F.array_max("votes") / self.tree_count).alias("support"),
         )
-        asked = rows.withColumn("_levels", levels(self.features))
-        return lookup(asked, for_lookup(scratch_table(answers), size), ["_levels"]).drop("_levels")
+        asked, answers = rows.withColumn("_levels", levels(self.features)), scratch_table(answers)
+        answers = answers.hint("merge") if counted else for_lookup(answers, size)
+        return lookup(asked, answers, ["_levels"]).drop("_levels")
 
     def _leaves(self, cases: DataFrame, size: int, field: str, data_type: str) -> DataFrame:
         """Per ``tree`` and each of ``size`` cases: the case's columns and one field of the leaf that it reaches."""
@@ -179,7 +183,7 @@ class Forest:
         """Per feature, the accuracy on ``test`` before and after its values are shuffled among the rows."""
         variants = with_each_shuffled(test.select(key, self.label, *self.features), self.features, key, seed)
         variants = variants.groupBy("feature", F.col(self.label).alias("actual"), *self.features)
-        scores = self.predict(materialize(variants.agg(F.expr("count(*) AS games")))).groupBy("feature")
+        scores = self.predict(materialize(variants.agg(F.expr("count(*) AS games"))), counted=True).groupBy("feature")
         scores = scores.agg(
             F.expr("sum(games) AS test_rows"),
             F.expr("sum(if(predicted = actual, games, 0)) / sum(games) AS shuffled_accuracy"),

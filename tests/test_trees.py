@@ -184,6 +184,17 @@ def test_the_answers_to_many_cases_are_not_broadcast_however_small_their_file(sp
     assert Counter(many.collect()) == Counter(few.collect())
 
 
+def test_the_answers_to_shuffled_features_stay_on_the_executors(spark):
+    rows = small_table(spark, noisy_rows([1, 2]), SCHEMA)
+    forest = Forest.fit(Cells.count(rows, "label", FEATURES), trees=3, depth=1)
+    importance = forest.permutation_importance(rows, "id")
+    assert "Broadcast" not in final_plan(importance)
+    picks = forest.predict(with_each_shuffled(rows, FEATURES, "id")).collect()
+    right = Counter(pick.feature for pick in picks if pick.predicted == pick.label)
+    found = tuples(importance.drop("importance"))
+    assert found == [(name, 150, right[None] / 150, right[name] / 150) for name in FEATURES]
+
+
 def staircase(spark, steps):
     """Cells that stand for up to a trillion rows: one pure color per class, each twice as common as the last."""
     rows = [([str(step)], step, 100 << step) for step in range(steps)]
