@@ -48,7 +48,10 @@ def compare_game_logs(
 
 
 def link_history(history: DataFrame, games: DataFrame, teams: DataFrame, seasons: DataFrame) -> DataFrame:
-    """Find each history row among the numbered tournament games, by date and both team names."""
+    """Find each history row among the numbered tournament games, by date and both team names.
+
+    Both joins merge. Spark sizes the named games by their files, which hold only ids, and would broadcast them.
+    """
     fixture, scores = ["day", "winner", "loser"], ["winning_score", "losing_score"]
     first_days = seasons.select("season", F.unix_date(parse_date("day_zero")).cast("bigint").alias("day_zero"))
     named = attach_team_names(
@@ -80,7 +83,8 @@ def link_history(history: DataFrame, games: DataFrame, teams: DataFrame, seasons
         .when(F.col("agreeing_id").isNull(), "scores_differ")
         .otherwise("agrees")
     )
-    return lookup(lookup(reported, fixtures, fixture), results, [*fixture, *scores]).select(
+    matched = lookup(reported, fixtures.hint("merge"), fixture)
+    return lookup(matched, results.hint("merge"), [*fixture, *scores]).select(
         "history_id",
         F.coalesce("matches", F.lit(0)).alias("matches"),
         status.alias("status"),

@@ -95,13 +95,14 @@ def compare_network_and_seed_models(
     """The network, naive Bayes and the forest, all trained before 2010, on the later games that both sources hold.
 
     ``network_and_seed_models`` receives the picks and a ranking that includes always picking the smaller seed.
+    Links and chances have a row per game, so they are merged and never gathered on the driver.
     """
     folder = f"{output_folder(spark, output_dir)}/network_and_seed_models"
     games = with_bracket_seeds(history_features(spark, data_dir))
 
     def linked_games() -> DataFrame:
         links = reconcile_history_and_results(spark, data_dir).select("history_id", "game_id").dropna()
-        linked = lookup(games.where("high_seed != low_seed"), links, ["history_id"], "inner")
+        linked = lookup(games.where("high_seed != low_seed"), links.hint("merge"), ["history_id"], "inner")
         first = linked.groupBy("game_id").agg(F.min_by(F.struct(*games.columns), "history_id").alias("game"))
         return scratch_table(first.select("game_id", "game.*"))
 
@@ -112,7 +113,7 @@ def compare_network_and_seed_models(
         linked_games,
     )
     chances = scratch_table(network.score(matchups.where(~is_train())).select("game_id", "probability"))
-    picks = models.predict(linked.join(chances, "game_id")).selectExpr(
+    picks = models.predict(linked.join(chances.hint("merge"), "game_id")).selectExpr(
         *("game_id", "history_id", "high_seed", "low_seed", CLASS, "probability"),
         "if(probability > 0.5, high_seed, low_seed) AS network_seed",
         "bayes_all AS bayes_seed",

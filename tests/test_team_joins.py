@@ -5,7 +5,7 @@ import re
 import pytest
 
 from seedline.operators.tournaments import opening_meetings
-from seedline.plans import matchup_steps, matchups, tournaments
+from seedline.plans import matchup_steps, matchups, seed_forecasts, tournaments
 from tests.helpers import final_plan, tuples
 
 SEEDED_JOBS = [
@@ -33,3 +33,20 @@ def test_opening_meetings_broadcast_neither_the_teams_nor_the_field(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("seedline.operators.tournaments.materialize", lambda rows: rows)
         assert "Broadcast" not in final_plan(opening_meetings(seedings, teams))
+
+
+def test_comparing_the_models_broadcasts_neither_games_nor_their_links_nor_chances(spark, data_dirs, monkeypatch):
+    plans = []
+
+    def noting_the_plan(write):
+        def noted(rows, *place):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return write(rows, *place)
+
+        return noted
+
+    for name in ("scratch_table", "store"):
+        monkeypatch.setattr(seed_forecasts, name, noting_the_plan(getattr(seed_forecasts, name)))
+    seed_forecasts.compare_network_and_seed_models(spark, data_dirs["planted"], passes=1, trees=2, depth=1)
+    for key in ("winner", "winning_score", "history_id", "game_id"):
+        assert set(re.findall(rf"(\w+Join) .*\b{key}#", "\n".join(plans))) == {"SortMergeJoin"}
