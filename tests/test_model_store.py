@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from seedline.models import forest, seed_models
+from seedline.models.batches import lay_out
 from seedline.models.forest import Forest
 from seedline.models.forest_errors import out_of_fold_predictions
 from seedline.models.model_store import ModelStore, fingerprint
@@ -112,3 +113,15 @@ def test_a_job_stopped_at_pass_100_resumes_to_the_same_probabilities(spark, outc
         with watched(Network, "_one_pass") as trained:
             assert run() == tuples(outcome.rows)
         assert trained.call_count == passes_left
+
+
+def test_all_budgets_of_a_sweep_share_one_training_run_per_network(spark, data_dirs, own_fits):
+    def sweep(*budgets):
+        return favorites.network_pass_sweep(spark, data_dirs["planted"], budgets=budgets, settings={"hidden": [4]})
+
+    with patch("seedline.models.network.lay_out", wraps=lay_out) as packed:
+        together = sweep(3, 0, 1, 2)
+    assert packed.call_count == 2
+    found = {row[:2]: row[2:] for row in tuples(together)}
+    assert list(found) == [(variant, passes) for variant in ("basic", "detailed") for passes in (1, 2, 3)]
+    assert [found["basic", 2], found["detailed", 2]] == [pytest.approx(row[2:]) for row in tuples(sweep(2))]
