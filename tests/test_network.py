@@ -8,7 +8,7 @@ from pyspark import RDD
 
 from seedline.models import layers
 from seedline.models.batches import cached_batches, lay_out
-from seedline.models.network import Network, Settings, measure_stages
+from seedline.models.network import Network, Settings, _update, measure_stages
 from seedline.sources.tables import small_table
 from tests.helpers import final_plan, mean_log_loss, tuples
 
@@ -54,6 +54,23 @@ def test_the_gradient_needs_no_second_copy_of_a_layer():
     assert peak < signals[1].nbytes / 2
 
 
+def test_an_update_is_adams_to_the_bit_and_needs_one_spare_array():
+    widths = [10, 256, 128, 1]
+    parameters = layers.random_parameters(widths, 0)
+    first, root, slope = np.random.default_rng(0).standard_normal((3, len(parameters)), np.float32)
+    state, pull = np.stack([parameters, first, root * root]), 0.02 * parameters + slope
+    first, second = first + (1 - 0.9) * (pull - first), state[2] + (1 - 0.999) * (pull * pull - state[2])
+    moved = parameters - first * (0.002 / (1 - 0.9**7)) / (np.sqrt(second * (1 / (1 - 0.999**7))) + 1e-7)
+    tracemalloc.start()
+    try:
+        _update(state, slope, 7, 0.002, 0.02, widths)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(state, [np.rint(moved * 2**20) / 2**20, first, second])
+    assert peak < 2 * parameters.nbytes
+
+
 @pytest.mark.parametrize(("batches", "passes"), [(1, 30), (3, 10)])
 def test_learns_exclusive_or(exclusive_or, batches, passes):
     untrained = Network.start(exclusive_or, ["a", "b", "c"], SMALL._replace(batches=batches))
