@@ -91,6 +91,13 @@ def _tallies(chance: np.ndarray, label: np.ndarray) -> list[float]:
     return [len(label), loss.sum(), np.count_nonzero((chance > 0.5) == label)]
 
 
+def _chances(parameters: np.ndarray, widths: Sequence[int], inputs: pa.Array) -> np.ndarray:
+    """The chance of label 1 for each row of ``inputs``, in double precision."""
+    x, exact = inputs.flatten().to_numpy().reshape(-1, widths[0]), parameters.astype(np.float64)
+    blocks = np.array_split(x, len(x) // BLOCK_ROWS + 1)
+    return np.concatenate([layers.forward(exact, widths, block)[1] for block in blocks])
+
+
 def _slope(parameters: np.ndarray, widths: Sequence[int], matrix: np.ndarray) -> tuple[list[float], np.ndarray]:
     (signals, chance), label = layers.forward(parameters, widths, matrix[:, :-1]), matrix[:, -1]
     return _tallies(chance, label), layers.gradient(parameters, widths, signals, chance - label)
@@ -325,9 +332,7 @@ class Network:
 
         @F.arrow_udf("double")
         def chance(inputs: pa.Array) -> pa.Array:
-            x, exact = inputs.flatten().to_numpy().reshape(-1, widths[0]), parameters.astype(np.float64)
-            blocks = np.array_split(x, len(x) // BLOCK_ROWS + 1)
-            return pa.array(np.concatenate([layers.forward(exact, widths, block)[1] for block in blocks]))
+            return pa.array(_chances(parameters, widths, inputs))
 
         return chance(self.scaling.inputs())
 
@@ -367,6 +372,25 @@ class Network:
         )
 
 
+def score_stages(stages: Sequence[Network], rows: DataFrame, *kept: str | Column) -> DataFrame:
+    """For each row and each trained stage of one run: the ``kept`` columns, ``pass_no`` and ``probability``.
+
+    One function serves all ``stages``, so the plan does not grow with their number. A row costs far more than its
+    size shows, so the rows are first spread over all tasks.
+    """
+    widths, weights = stages[0].widths, [stage.state[0] for stage in stages]
+
+    @F.arrow_udf("array<double>")
+    def chances(inputs: pa.Array) -> pa.Array:
+        table = np.column_stack([_chances(parameters, widths, inputs) for parameters in weights])
+        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(weights), np.int32), table.ravel())
+
+    spread = rows.repartition(task_count(rows.sparkSession))
+    scored = spread.select(*kept, F.posexplode(chances(stages[0].scaling.inputs())).alias("pass_no", "probability"))
+    passes = F.lit([stage.passes for stage in stages])
+    return scored.withColumn("pass_no", passes[F.col("pass_no")]).where("pass_no > 0")
+
+
 def measure_stages(stages: Sequence[Network], rows: DataFrame, label: str, by: str) -> DataFrame:
     """Per ``pass_no`` of one run and value of the text column ``by``: the ``rows``, their ``loss`` and ``accuracy``.
 

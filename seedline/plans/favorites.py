@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seedline.functions.rates import threshold_prediction
 from seedline.models.logistic import Logistic
 from seedline.models.model_store import ModelStore
-from seedline.models.network import PASSES, Network, Settings, measure_stages
+from seedline.models.network import PASSES, Network, Settings, measure_stages, score_stages
 from seedline.operators import evaluation
 from seedline.operators.joins import stack
 from seedline.operators.matchups import LABEL, feature_columns, possible_matchups
@@ -176,11 +176,7 @@ def held_out_curve(
     untrained, rows = fit_network(spark, data_dir, OUTCOME_BLIND, passes=0, settings=settings)
     stages: list[Network] = []
     final = untrained.train(rows.where(is_train()), LABEL, "game_id", passes, after_pass=stages.append)
-    chances = [
-        F.struct(F.lit(network.passes).alias("pass_no"), network.probability().alias("probability"))
-        for network in [*stages[:-1:every], final]
-    ]
-    scored = rows.select("split", F.col(LABEL).alias("actual"), F.inline(F.array(*chances))).where("pass_no > 0")
+    scored = score_stages([*stages[:-1:every], final], rows, "split", F.col(LABEL).alias("actual"))
     return evaluation.error_metrics(scored, ["pass_no", "split"]).select("pass_no", "split", "log_loss", "accuracy")
 
 

@@ -1,9 +1,11 @@
 """The favorite-wins jobs: right rows, sound probabilities and skill on held-out seasons."""
 
+import re
+
 import numpy as np
 import pytest
 
-from seedline.plans.favorites import fit_network, logistic_baseline, predict_winning_team
+from seedline.plans.favorites import fit_network, held_out_curve, logistic_baseline, predict_winning_team
 from seedline.plans.matchups import BASIC
 from seedline.plans.matchups_sql import (
     BASIC_FEATURES,
@@ -14,7 +16,8 @@ from seedline.plans.matchups_sql import (
 )
 from seedline.plans.seasons_sql import TEAM_OUTCOME_SPLITS
 from seedline.plans.shared_sql import TEAM_SEEDS
-from tests.helpers import mean_log_loss, roc_area, runs, tuples, write_tables
+from seedline.session import task_count
+from tests.helpers import final_plan, mean_log_loss, roc_area, runs, tuples, write_tables
 from tests.planted_tables import planted_tables
 
 WHOLE_JOBS = {
@@ -153,6 +156,14 @@ def test_held_out_loss_falls_along_with_training_loss(outcome):
     assert losses.test.iloc[-1] < constant_loss(held_out.high_seed_won)
 
 
+def test_one_function_scores_every_point_of_the_held_out_curve_on_all_tasks(spark, data_dirs):
+    curve = held_out_curve(spark, data_dirs["planted"], passes=6, every=2, settings={"hidden": [4]})
+    plan = final_plan(curve)
+    assert len(set(re.findall(r"pythonUDF\d+", plan))) == 1
+    assert f"RoundRobinPartitioning({task_count(spark)})" in plan
+    assert [row[:2] for row in tuples(curve)] == [(n, split) for n in (1, 3, 5, 6) for split in ("test", "train")]
+
+
 @runs("short_pass_sweep", "planted")
 def test_the_first_passes_each_improve_the_fit(outcome):
     losses = outcome.frame.pivot(index="passes", columns="variant", values="train_loss")

@@ -8,7 +8,7 @@ from pyspark import RDD
 
 from seedline.models import layers
 from seedline.models.batches import cached_batches, lay_out
-from seedline.models.network import Network, Settings, _update, measure_stages
+from seedline.models.network import Network, Settings, _update, measure_stages, score_stages
 from seedline.sources.tables import small_table
 from tests.helpers import final_plan, mean_log_loss, tuples
 
@@ -164,6 +164,15 @@ def test_stages_are_measured_as_if_each_scored_the_rows(exclusive_or):
         assert accuracy == pytest.approx(((scored.probability > 0.5) == scored.label).mean(), abs=1e-3)
 
 
+def test_stages_score_together_as_each_does_alone(exclusive_or):
+    rows = exclusive_or.where("id < 600")
+    stages = [start(rows)]
+    stages[0].train(rows, "label", "id", 4, stages.append)
+    found = score_stages(stages[::2], rows.union(rows), "id").select("pass_no", "id", "probability")
+    alone = [(n, *row) for n in (2, 4) for row in tuples(stages[n].score(rows).select("id", "probability"))]
+    assert np.array(tuples(found)) == pytest.approx(np.repeat(alone, 2, axis=0), abs=1e-12)
+
+
 def test_resuming_from_storage_equals_an_unbroken_run_on_any_layout(spark, exclusive_or, tmp_path):
     unbroken = start(exclusive_or).train(exclusive_or, "label", "id", passes=3)
     shuffled = exclusive_or.repartition(7)
